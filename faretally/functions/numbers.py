@@ -95,17 +95,8 @@ def exact_sum(value: ColumnOrName, scale: int) -> Column:
 def format_double(value: ColumnOrName) -> Column:
     """A double as the shortest text that identifies it: ``10.0``, ``1.25E-4``, ``NaN``.
 
-    Before Java 19 a cast prints some very large and very small values with surplus digits, 2e23
-    as ``1.9999999999999998E23``. Long exponent forms are therefore tried with fewer digits.
+    Before Java 19 a cast prints some values with surplus digits, 2e23 as
+    ``1.9999999999999998E23``. The printer of Jackson, which comes with Spark, never does.
     """
-    value = as_column(value)
-    text = value.cast("string")
-    shorter = [_exponent_form(value, digits) for digits in (15, 16, 17)]
-    shortest = F.coalesce(*(F.when(form.try_cast("double") == value, form) for form in shorter))
-    has_surplus = ~F.abs(value).between(1e-3, 1e15) & (F.length(text) > 17)
-    return F.when(has_surplus, F.coalesce(shortest, text)).otherwise(text)
-
-
-def _exponent_form(value: Column, digits: int) -> Column:
-    padded = F.format_string(f"%.{digits - 1}E", value)
-    return F.regexp_replace(padded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    return F.when(F.isnotnull(value), F.java_method(printer, F.lit("toString"), value, F.lit(True)))

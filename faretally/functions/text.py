@@ -28,6 +28,13 @@ def tokens(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def percent_encode(text: ColumnOrName, characters: str) -> Column:
+    """A text with the given ASCII characters spelled as in a URL, a comma as ``%2C``."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return as_column(text)
+
+
 def join_numbers(numbers: ColumnOrName) -> Column:
     """An array of integers as text, joined by single spaces."""
     return F.array_join(as_column(numbers).cast("array<string>"), " ")

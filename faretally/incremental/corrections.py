@@ -15,7 +15,7 @@ from faretally.incremental.batches import DEFAULT_BATCHES, pending_batches
 from faretally.operators.aggregates import last_by_key
 from faretally.operators.rows import filter_complete, union_all
 from faretally.sources.scratch import materialize
-from faretally.sources.stored import AppendTable, KeyedTable
+from faretally.sources.stored import KeyedTable
 from faretally.sources.tables import SCHEMAS
 from faretally.trips.feed import MEASURES, distinct_trips, trip_day
 
@@ -47,8 +47,11 @@ class CorrectedTrips:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.quarantine = AppendTable(
-            spark, posixpath.join(path, "quarantine"), SCHEMAS["trip_corrections"]
+        self.quarantine = KeyedTable(
+            spark,
+            posixpath.join(path, "quarantine"),
+            SCHEMAS["trip_corrections"],
+            ["correction_id"],
         )
         self._table = KeyedTable(
             spark,
@@ -69,7 +72,7 @@ class CorrectedTrips:
         Any correction beats an uncorrected trip, so the batch is compared with earlier
         corrections only. The bulk of the table is neither read nor rewritten.
         """
-        self.quarantine.append(label, corrections.where(~is_valid_correction()))
+        self.quarantine.upsert(label, corrections.where(~is_valid_correction()))
         in_force = (
             self._table.read()
             .where(F.isnotnull("correction_id"))
@@ -98,12 +101,18 @@ class CabDayTotals:
     """Stored totals per cab and day, refreshed only where corrections touch them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "cab_id bigint, trip_day date, trip_count bigint, distance double, earnings double"
-        self._table = KeyedTable(spark, path, schema, _CAB_DAY)
+        self._table = KeyedTable(
+            spark,
+            path,
+            "cab_id bigint, trip_day date, trip_count bigint, distance double, earnings double,"
+            " touched boolean",
+            _CAB_DAY,
+        )
 
     def create(self, trips: DataFrame) -> None:
         """Start the table from the uncorrected trips, unless it exists."""
-        self._table.create(_totals(distinct_trips(_grouped(trips))))
+        untouched = distinct_trips(_grouped(trips)).withColumn("touched", F.lit(False))
+        self._table.create(_totals(untouched))
 
     def refresh(self, trips: DataFrame, corrections: DataFrame) -> DataFrame:
         """Bring the touched groups in line with all corrections so far, and return their totals.
@@ -117,25 +126,33 @@ class CabDayTotals:
         if not self._table.has(label):
             latest = materialize(latest_corrections(corrections))
             before, puts = _grouped(trips), _grouped(latest.where(~F.col("voided")))
-            replaced = before.join(latest, "trip_id", "left_semi")
-            touched = materialize(replaced.unionByName(puts).select(*_CAB_DAY).distinct())
-            others = before.join(touched, _CAB_DAY, "left_semi")
-            others = distinct_trips(others).join(latest, "trip_id", "left_anti")
-            totals = _totals(union_all([others, puts, touched]))
+            stale = materialize(self._stale_groups(before.join(latest, "trip_id", "semi"), puts))
+            uncorrected = distinct_trips(before.join(stale, _CAB_DAY, "semi")).join(
+                latest, "trip_id", "anti"
+            )
+            totals = _totals(union_all([uncorrected, puts, stale]))
             self._table.upsert(label, totals, delete_where=F.col("trip_count") == 0)
-        return self._table.read_batch(label)
+        return self._table.read_batch(label).where("touched").drop("touched")
 
     def read(self) -> DataFrame:
         """The totals of all groups that hold a trip."""
-        return self._table.read()
+        return self._table.read().drop("touched")
+
+    def _stale_groups(self, replaced: DataFrame, puts: DataFrame) -> DataFrame:
+        """The touched groups, and those that may hold a put that has since been overruled."""
+        now = replaced.unionByName(puts).select(*_CAB_DAY, F.lit(True).alias("touched"))
+        earlier = self._table.read().where("touched").select(*_CAB_DAY, F.lit(False))
+        return now.union(earlier).groupBy(*_CAB_DAY).agg(F.bool_or("touched").alias("touched"))
 
 
 def _grouped(trips: DataFrame) -> DataFrame:
     return filter_complete(trips.select("trip_id", "cab_id", trip_day(), *MEASURES), _CAB_DAY)
 
 
-def _totals(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(*_CAB_DAY).agg(
+def _totals(rows: DataFrame) -> DataFrame:
+    """Sum up each group. A row without a ``trip_id`` only makes its group appear."""
+    return rows.groupBy(*_CAB_DAY).agg(
         F.count("trip_id").alias("trip_count"),
         *(F.zeroifnull(F.sum(finite_or_null(name))).alias(name) for name in MEASURES),
+        F.bool_or("touched").alias("touched"),
     )

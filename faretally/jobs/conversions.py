@@ -9,15 +9,41 @@ from pyspark.sql import functions as F
 
 from faretally.functions.columns import with_columns_once
 from faretally.functions.text import split_fields
-from faretally.operators.ordering import number_rows, sorted_ranges
+from faretally.operators.ordering import RANGE, ROW, number_rows, sorted_ranges
 from faretally.operators.rows import filter_complete
 from faretally.sources.delimited import Layout, parse_lines
-from faretally.sources.lines import Paths, read_lines
+from faretally.sources.folders import exists
+from faretally.sources.lines import Paths, is_line_table, read_lines
+from faretally.sources.scratch import checkpoint, materialize
 from faretally.sources.sinks import write_delimited, write_lines, write_table
 from faretally.sources.tables import SCHEMAS
 from faretally.trips.feed import MEASURES, trip_day
 
 
+def run_landing(
+    spark: SparkSession, text: Paths, table: str, fleet_id: int | None = None
+) -> DataFrame:
+    """Append the text files that a table of lines does not hold yet, and return the table.
+
+    New lines are numbered on from the highest ``line_id``, by path and place in the file. That
+    takes the size of each block of input, but no shuffle of the lines.
+    """
+    if not is_line_table(table):
+        raise ValueError(f"the path of a table of lines must end in .parquet, got {table}")
+    reader = spark.read.schema(SCHEMAS["trip_lines"])
+    lines, last_id = read_lines(spark, text), 0
+    if exists(spark, table):
+        landed = reader.parquet(table)
+        last_id = landed.agg(F.max("line_id")).first()[0] or 0
+        known = materialize(landed.select("file_name").distinct())
+        lines = lines.join(known, "file_name", "left_anti")
+    blocks = {RANGE: F.struct("line_id.file", "line_id.block"), ROW: F.col("line_id.row")}
+    numbered = number_rows(checkpoint(lines.withColumns(blocks).drop("line_id")))
+    ids = {"line_id": F.col("pos") + last_id, "fleet_id": F.lit(fleet_id).cast("bigint")}
+    numbered.withColumns(ids).drop("pos").write.mode("append").parquet(table)
+    return reader.parquet(table)
+
+
 def run_typed_import(
     spark: SparkSession, lines: Paths, output: str, layout: Layout, strict: bool = False
 ) -> DataFrame:

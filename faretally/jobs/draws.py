@@ -13,6 +13,7 @@ from faretally.operators.rows import swap_columns
 from faretally.sources import layouts
 from faretally.sources.delimited import malformed, parse_lines
 from faretally.sources.lines import Paths, read_lines
+from faretally.sources.scratch import checkpoint
 
 # The folders that these jobs write.
 COUNTER = "counter"
@@ -62,12 +63,7 @@ def run_top_numbers(
 
 
 def run_top_numbers_from_counts(
-    spark: SparkSession,
-    counts: Paths,
-    output: str,
-    k: int = 5,
-    strict: bool = False,
-    resume: bool = False,
+    spark: SparkSession, counts: Paths, output: str, k: int = 5, strict: bool = False
 ) -> DataFrame:
     """Rank the counts that earlier runs saved, each file on its own, without their draws.
 
@@ -75,11 +71,11 @@ def run_top_numbers_from_counts(
     """
     check_k(k)
     top = TOP.format(k=k)
-    out = JobOutput(spark, output, [top], ["counts"], resume)
-    if out.lacks(top):
-        saved = _reload_counts(read_lines(spark, counts), out, "counts", strict)
-        out.write_text(top, top_k_per_key(saved, ["file_name"], by_frequency(), k), layouts.TAB)
-    return out.read_text(top, layouts.SAVED_RANKING_PER_FILE)
+    out = JobOutput(spark, output, [top], ["counts"])
+    saved = _reload_counts(read_lines(spark, counts), out, "counts", strict)
+    ranking = checkpoint(top_k_per_key(saved, ["file_name"], by_frequency(), k))
+    out.write_text(top, ranking, layouts.TAB)
+    return ranking
 
 
 def _count(draw_lines: DataFrame, out: JobOutput, strict: bool) -> None:

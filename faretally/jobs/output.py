@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faretally.functions.text import percent_encode
 from faretally.sources.delimited import Layout, read_delimited
 from faretally.sources.folders import exists, refuse_existing
 from faretally.sources.sinks import write_delimited, write_table
@@ -44,7 +45,9 @@ class JobOutput:
         return not exists(self._spark, self.path(folder))
 
     def write_text(self, folder: str, rows: DataFrame, separator: str) -> None:
-        """Write a subfolder of delimited text."""
+        """Write a subfolder of delimited text. Separators in a ``file_name`` are encoded."""
+        if "file_name" in rows.columns:
+            rows = rows.withColumn("file_name", percent_encode("file_name", f"{separator}\n\r"))
         write_delimited(rows, self.path(folder), separator)
 
     def read_text(self, folder: str, layout: Layout) -> DataFrame:

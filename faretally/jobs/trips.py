@@ -12,6 +12,7 @@ from faretally.operators.ordering import sort_by_key
 from faretally.sources import layouts
 from faretally.sources.delimited import aggregate_lines, parse_lines
 from faretally.sources.lines import Paths, read_lines
+from faretally.sources.scratch import checkpoint
 from faretally.sources.sinks import write_table
 from faretally.trips.daily import day_totals_and_rejects, saved_totals_and_rejects
 from faretally.trips.feed import MEASURES
@@ -71,21 +72,19 @@ def run_daily_net_from_totals(
     output: str,
     distance_per_unit: float = DISTANCE_PER_UNIT,
     strict: bool = False,
-    resume: bool = False,
 ) -> DataFrame:
     """Price the totals that earlier runs saved, each file on its own, without their trips.
 
     Writes ``join/`` as ``file_name,day_key,distance,earnings,price,net_earnings``.
     """
     net = net_earnings(distance_per_unit)
-    out = JobOutput(spark, output, [JOIN], ["totals", "fuel"], resume)
-    if out.lacks(JOIN):
-        saved, rejected = saved_totals_and_rejects(read_lines(spark, totals), strict)
-        out.quarantine("totals", rejected)
-        priced = saved.join(_price(read_lines(spark, fuel), out, strict), "day_key")
-        rows = priced.select("file_name", "day_key", *MEASURES, "price", net)
-        out.write_text(JOIN, rows, layouts.COMMA)
-    return out.read_text(JOIN, layouts.SAVED_NET_PER_FILE)
+    out = JobOutput(spark, output, [JOIN], ["totals", "fuel"])
+    saved, rejected = saved_totals_and_rejects(read_lines(spark, totals), strict)
+    out.quarantine("totals", rejected)
+    priced = saved.join(_price(read_lines(spark, fuel), out, strict), "day_key")
+    rows = priced.select("file_name", "day_key", *MEASURES, "price", net)
+    out.write_text(JOIN, rows, layouts.COMMA)
+    return rows
 
 
 def run_whole_file_totals(spark: SparkSession, trips: Paths, output: str) -> DataFrame:
@@ -106,13 +105,13 @@ def run_whole_file_totals(spark: SparkSession, trips: Paths, output: str) -> Dat
         .select("file_name", "first.*")
     )
     rejected_files = write_table(first_faults, out.path(REJECTED_FILES))
-    totals = (
+    totals = checkpoint(
         file_days.join(rejected_files, "file_name", "left_anti")
         .groupBy("day_key")
         .agg(*sums("trip_count"), row_count("file_count"), *sums(*MEASURES))
     )
     _write_by_day(out, TOTALS, totals)
-    return out.read_text(TOTALS, layouts.SAVED_WHOLE_FILE_TOTALS)
+    return totals
 
 
 def _total(trip_lines: DataFrame, out: JobOutput, strict: bool) -> DataFrame:

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from faretally.functions.dates import day_of, minutes_between
 from faretally.functions.numbers import clamp, is_finite, is_positive, log_bin
 from faretally.models.solvers import fit_huber, weighted_median
+from faretally.models.tariffs import MIN_TRIPS
 from faretally.operators.aggregates import row_count, sums
 from faretally.sources.scratch import materialize
 from faretally.trips.feed import MAX_DISTANCE_PER_MINUTE, distinct_trips, with_fleet
 
 TRAIN_BEFORE = date(2024, 7, 1)
 
-# A fleet with fewer trips to learn from uses the tariff of all fleets together.
-MIN_FLEET_TRIPS = 30
-
 # A longer duration comes from a wrong clock.
 MAX_MINUTES = 12 * 60
 
@@ -51,7 +49,11 @@ def with_basis(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FareModel:
-    """Linear tariffs per fleet and basis. Those with a null ``fleet_id`` cover all fleets."""
+    """Linear tariffs per fleet and basis.
+
+    Those with a null ``fleet_id`` are learned from all trips. They serve the cabs without a fleet
+    and the fleets with too few trips.
+    """
 
     tariffs: DataFrame
 
@@ -71,10 +73,12 @@ class FareModel:
             .agg(row_count("trips"), *sums(*_READINGS))
         )
         own_and_all = F.array_distinct(F.array("fleet_id", F.lit(None)))
+        # Single precision hides the order of summation, so every run learns the same tariffs.
+        means = [(F.sum(name) / F.sum("trips")).cast("float").alias(name) for name in _READINGS]
         pooled = (
             cells.withColumn("fleet_id", F.explode(own_and_all))
             .groupBy("fleet_id", "basis", *bins)
-            .agg(*sums("trips", *_READINGS))
+            .agg(*sums("trips"), *means)
         )
         return cls(materialize(_fit_tariffs(pooled, list(bins))))
 
@@ -98,10 +102,10 @@ class FareModel:
 def _fit_tariffs(cells: DataFrame, bins: list[str]) -> DataFrame:
     def fit_one(used: pd.DataFrame, features: list[str]) -> tuple[float, float, float]:
         trips = used["trips"].to_numpy()
-        readings = np.nan_to_num(used[features].to_numpy()) / trips[:, None]
-        earnings = np.nan_to_num(used["earnings"].to_numpy()) / trips
-        usual = [weighted_median(column, trips) for column in readings.T]
-        length = np.nan_to_num(1 + (readings / usual).sum(axis=1))
+        readings = np.nan_to_num(used[features].to_numpy()).astype(float)
+        earnings = np.nan_to_num(used["earnings"].to_numpy()).astype(float)
+        usual = [weighted_median(column, trips) or 1.0 for column in readings.T]
+        length = 1 + np.abs(readings / usual).sum(axis=1)
         design = np.column_stack([np.ones(len(used)), readings]) / length[:, None]
         threshold = 0.02 * weighted_median(np.abs(earnings), trips) or 1.0
         base_fare, *rates = fit_huber(design, earnings / length, trips, threshold)
@@ -114,7 +118,7 @@ def _fit_tariffs(cells: DataFrame, bins: list[str]) -> DataFrame:
         tariffs = []
         for basis, features in BASES.items():
             used = fleet[fleet["basis"].isin(["both", basis])]
-            if used["trips"].sum() >= (1 if fleet_id is None else MIN_FLEET_TRIPS):
+            if used["trips"].sum() >= (1 if fleet_id is None else MIN_TRIPS):
                 tariffs.append((fleet_id, basis, *fit_one(used, features)))
             elif fleet_id is None:
                 tariffs.append((fleet_id, basis, *fit_one(fleet, ["distance"])))

@@ -1,45 +1,35 @@
-"""Recovering each fleet's tariff from its trips."""
+"""Each fleet's tariff by least squares."""
 
 from __future__ import annotations
 
-import logging
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretally.functions.dates import minutes_between
-from faretally.functions.numbers import log_bin
-from faretally.models.solvers import fit_huber, huber_loss
 from faretally.operators.aggregates import row_count
-from faretally.operators.joins import join_by_key
-from faretally.operators.rows import union_all
-from faretally.sources.scratch import materialize
-from faretally.trips.feed import MAX_DISTANCE_PER_MINUTE, MEASURES, paid_trips, with_fleet
-
-log = logging.getLogger(__name__)
+from faretally.trips.feed import MAX_DISTANCE_PER_MINUTE, paid_trips, with_fleet
 
+# A fleet with fewer trips gets no tariff of its own.
 MIN_TRIPS = 30
 
-# A residual up to this size counts quadratically in the robust fit, a larger one linearly.
-HUBER_THRESHOLD = 1.0
-
-# The robust fit stops once its mean loss is provably this close to the least possible.
-RELATIVE_TOLERANCE = 8e-4
-ABSOLUTE_TOLERANCE = 8e-7
-
 # Distance and minutes count as collinear if 1 - r^2 is below this.
 _COLLINEAR = 1e-12
 
 
-def least_squares_tariffs(trips: DataFrame, cabs: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
+def fleet_trips(trips: DataFrame, cabs: DataFrame) -> DataFrame:
+    """The paid trips whose fleet is known."""
+    return with_fleet(paid_trips(trips), cabs).where(F.isnotnull("fleet_id"))
+
+
+def least_squares_tariffs(
+    trips: DataFrame, cabs: DataFrame, min_trips: int = MIN_TRIPS
+) -> DataFrame:
     """Fit ``earnings = base_fare + distance_rate * distance + minute_rate * minutes`` per fleet.
 
     Trips at an impossible speed are left out. One aggregation yields each fleet's means and
     covariances, from which the fit follows in closed form. Where it is not unique, it is null.
     """
-    timed = _fleet_trips(trips, cabs).withColumn(
+    timed = fleet_trips(trips, cabs).withColumn(
         "minutes", minutes_between("pickup_at", "dropoff_at")
     )
     plausible = timed.where(F.col("distance") <= MAX_DISTANCE_PER_MINUTE * F.col("minutes"))
@@ -69,77 +59,5 @@ def least_squares_tariffs(trips: DataFrame, cabs: DataFrame, min_trips: int = MI
     )
 
 
-def robust_tariffs(
-    trips: DataFrame, cabs: DataFrame, min_trips: int = MIN_TRIPS, max_passes: int = 12
-) -> DataFrame:
-    """Fit ``earnings = base_fare + rate * distance`` per fleet under the Huber loss.
-
-    Each pass measures the exact loss of the current line, and sums the trips into cells by their
-    distance and their residual. The next line is the best one for the cells' centres. The loss is
-    convex, so no line can do better on the trips than that one does on the centres, and a fleet
-    is finished as soon as its exact loss comes close to this bound. Three passes are usual.
-    """
-    points = materialize(_fleet_trips(trips, cabs).select("fleet_id", *MEASURES))
-    fitted = points.withColumns({"base_fare": F.lit(0.0), "rate": F.lit(0.0)})
-    gap = F.col("mean_loss") - F.col("loss_bound")
-    is_close = gap <= F.greatest(RELATIVE_TOLERANCE * F.col("loss_bound"), F.lit(ABSOLUTE_TOLERANCE))
-
-    finished = []
-    for passes in range(1, max_passes + 1):
-        fits = materialize(_improve(fitted, min_trips, fineness=1 + passes // 3))
-        # The zero line is only a start, however little it loses beside a huge faulty reading.
-        is_finished = is_close & F.lit(passes > 1)
-        unfinished = fits.where(~is_finished)
-        finished.append(fits.where(is_finished))
-        if unfinished.isEmpty():
-            break
-        fitted = join_by_key(points, unfinished.select("fleet_id", "next.*"), ["fleet_id"])
-    else:
-        log.warning("some tariffs could not be shown to be optimal in %d passes", max_passes)
-        finished.append(unfinished)
-    return union_all(finished).select("fleet_id", "trip_count", "base_fare", "rate", "mean_loss")
-
-
-def _fleet_trips(trips: DataFrame, cabs: DataFrame) -> DataFrame:
-    return with_fleet(paid_trips(trips), cabs).where(F.isnotnull("fleet_id"))
-
-
 def _varies(column: str) -> Column:
     return F.min(column) < F.max(column)
-
-
-def _improve(fitted: DataFrame, min_trips: int, fineness: int) -> DataFrame:
-    """Per fleet: the loss of its current line, a bound on the least loss, and a better line."""
-    residual = F.col("earnings") - F.col("base_fare") - F.col("rate") * F.col("distance")
-    capped = F.least(F.abs(residual), F.lit(HUBER_THRESHOLD))
-    cells = fitted.groupBy(
-        "fleet_id",
-        "base_fare",
-        "rate",
-        log_bin(F.col("distance") * 10, 4 * fineness).alias("distance_bin"),
-        log_bin(residual * 30, 16 * fineness).alias("residual_bin"),
-    ).agg(
-        row_count("trips"),
-        F.avg("distance").alias("distance"),
-        F.min("distance").alias("shortest"),
-        F.max("distance").alias("longest"),
-        F.avg(residual).alias("residual"),
-        F.sum(capped * (F.abs(residual) - capped / 2)).alias("loss"),
-    )
-
-    def solve(line: tuple, fleet: pd.DataFrame) -> pd.DataFrame:
-        trips = fleet["trips"].to_numpy()
-        if trips.sum() < min_trips or fleet["shortest"].min() == fleet["longest"].max():
-            return pd.DataFrame()
-        design = np.column_stack([np.ones(len(fleet)), np.nan_to_num(fleet["distance"])])
-        residuals = np.nan_to_num(fleet["residual"])
-        change = fit_huber(design, residuals, trips, HUBER_THRESHOLD)
-        bound = np.average(huber_loss(residuals - design @ change, HUBER_THRESHOLD), weights=trips)
-        better = dict(zip(("base_fare", "rate"), line[1:] + change))
-        return pd.DataFrame([(*line, trips.sum(), fleet["loss"].sum() / trips.sum(), bound, better)])
-
-    return cells.groupBy("fleet_id", "base_fare", "rate").applyInPandas(
-        solve,
-        "fleet_id bigint, base_fare double, rate double, trip_count bigint, mean_loss double,"
-        " loss_bound double, next struct<base_fare: double, rate: double>",
-    )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from faretally.functions.columns import ColumnOrName
 from faretally.sources.scratch import checkpoint
 
+# The range that a row lies in, and a number that rises by one from row to row within a range.
 RANGE = "_range"
-_ROW = "_row"
+ROW = "_row"
 
 # Spark pads the numbers of part files to five digits, so more would not sort by name.
 _MAX_RANGES = 100_000
@@ -31,26 +32,26 @@ def sort_by_key(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def sorted_ranges(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort and save the rows, marking each with the number of its range as ``RANGE``.
+    """Sort and save the rows, marking each with its ``RANGE`` and ``ROW``.
 
     Spark picks the borders of the ranges by sampling. Saving the result makes sure that all who
     read it see the same borders.
     """
-    marks = {RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}
+    marks = {RANGE: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     return checkpoint(sort_by_key(df, keys).withColumns(marks))
 
 
 def number_rows(ranges: DataFrame) -> DataFrame:
-    """Number the rows of ``sorted_ranges`` from 1, as a first column ``pos``.
+    """Number rows from 1 in the order of ``RANGE`` and ``ROW``, as a first column ``pos``.
 
     Each range adds the sizes of the earlier ones to its own row numbers. Only those sizes, one
-    row per partition, pass through a single task and are broadcast.
+    row per range, pass through a single task and are broadcast.
     """
-    sizes = ranges.groupBy(RANGE).agg(F.count("*").alias("size"), F.max(_ROW).alias("last_row"))
+    sizes = ranges.groupBy(RANGE).agg(F.count("*").alias("size"), F.max(ROW).alias("last_row"))
     last_position = F.sum("size").over(Window.orderBy(RANGE))
     shifts = sizes.select(RANGE, (last_position - F.col("last_row")).alias("_shift"))
-    columns = [column for column in ranges.columns if column not in (RANGE, _ROW)]
-    position = (F.col(_ROW) + F.col("_shift")).alias("pos")
+    columns = [column for column in ranges.columns if column not in (RANGE, ROW)]
+    position = (F.col(ROW) + F.col("_shift")).alias("pos")
     return ranges.join(F.broadcast(shifts), RANGE).select(position, *columns)
 
 

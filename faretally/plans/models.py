@@ -8,7 +8,8 @@ from faretally.models.anomalies import score_trips
 from faretally.models.clusters import cluster_trips
 from faretally.models.fares import impute_earnings
 from faretally.models.forecast import forecast_earnings
-from faretally.models.tariffs import least_squares_tariffs, robust_tariffs
+from faretally.models.robust import robust_tariffs
+from faretally.models.tariffs import least_squares_tariffs
 from faretally.sources.tables import read_table, read_tables
 from faretally.trips.cabs import clipped_rates
 

@@ -42,7 +42,7 @@ class Field:
     optional: bool = False
 
     def __post_init__(self) -> None:
-        if self.name in ("line", "reason"):
+        if self.name in MALFORMED_COLUMNS:
             raise ValueError(f"the field name {self.name} is reserved")
         if self.position < 0:
             raise ValueError(f"the position of {self.name} is negative")

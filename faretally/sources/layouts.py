@@ -24,33 +24,3 @@ SAVED_TOTALS = Layout(
     [Field("day_key", 0), Field("distance", 1, "double"), Field("earnings", 2, "double")]
 )
 SAVED_NET = Layout([Field("day_key", 0), Field("net_earnings", 1, "double")])
-SAVED_WHOLE_FILE_TOTALS = Layout(
-    [
-        Field("day_key", 0),
-        Field("trip_count", 1, "bigint"),
-        Field("file_count", 2, "bigint"),
-        Field("distance", 3, "double"),
-        Field("earnings", 4, "double"),
-    ]
-)
-
-# Results that were finished from the saved files of many runs.
-SAVED_RANKING_PER_FILE = Layout(
-    [
-        Field("file_name", 0),
-        Field("pos", 1, "int"),
-        Field("number", 2, "int"),
-        Field("freq", 3, "bigint"),
-    ],
-    TAB,
-)
-SAVED_NET_PER_FILE = Layout(
-    [
-        Field("file_name", 0),
-        Field("day_key", 1),
-        Field("distance", 2, "double"),
-        Field("earnings", 3, "double"),
-        Field("price", 4, "double"),
-        Field("net_earnings", 5, "double"),
-    ]
-)

@@ -1,14 +1,17 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from faretally.sources.stored import AppendTable
 from faretally.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -126,3 +129,17 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def interrupted_after(writes: int):
+    """Raise ``InterruptedError`` as soon as that many batches were written to stored tables."""
+    append, counter = AppendTable.append, itertools.count(1)
+
+    def append_and_count(*arguments, **options):
+        append(*arguments, **options)
+        if next(counter) >= writes:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(AppendTable, "append", append_and_count):
+        yield
