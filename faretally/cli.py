@@ -17,6 +17,7 @@ from faretally.plans.catalog import named_queries
 from faretally.session import build_session
 from faretally.sources.delimited import Field, Layout
 from faretally.sources.lines import stream_lines
+from faretally.sources.scratch import discard_scratch
 from faretally.sources.sinks import write_table
 from faretally.sources.tables import SCHEMAS
 from faretally.streaming.draws import WeeklyTopStream
@@ -158,9 +159,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     function = arguments.pop("function")
+    spark = build_session()
     try:
-        function(build_session(), **arguments)
+        function(spark, **arguments)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"faretally: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_scratch(spark)
     return 0

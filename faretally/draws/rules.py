@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import has_non_integer_token, integer_tokens
+from faretally.operators.joins import join_lookup
 
 
 def check_draws(draws: DataFrame, games: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def check_draws(draws: DataFrame, games: DataFrame) -> DataFrame:
     values = integer_tokens(F.coalesce("numbers", F.lit("")))
     rules = games.select("game_id", "pick_count", "max_number")
     parsed = with_columns_once(draws, {"values": F.sort_array(values)})
-    return parsed.join(rules, "game_id", "left").withColumn("reason", _broken_rule())
+    return join_lookup(parsed, rules, ["game_id"], "left").withColumn("reason", _broken_rule())
 
 
 def _broken_rule() -> Column:

@@ -22,7 +22,7 @@ def numbered_draws(draws: DataFrame, games: DataFrame) -> DataFrame:
 
 def gaps(draws: DataFrame, games: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:
     """For how many draws each number has been absent: now, and at most between appearances."""
-    in_chunk = Window.partitionBy("chunk", "game_id", "number").orderBy("pos")
+    in_chunk = Window.partitionBy("number", "chunk", "game_id").orderBy("pos")
     stretches = (
         numbered_draws(draws, games)
         .withColumn("chunk", chunk_of("pos", chunk_bits))

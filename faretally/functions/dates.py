@@ -9,6 +9,7 @@ from faretally.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
 
@@ -49,7 +50,12 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_micros(moment: ColumnOrName) -> Column:
     """A timestamp as microseconds since 1970."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
+    return micros_between(F.expr(_EPOCH), moment)
+
+
+def moment_at(micros: int) -> Column:
+    """The timestamp that lies some microseconds after the start of 1970."""
+    return F.expr(f"{_EPOCH} + INTERVAL {micros:d} MICROSECOND")
 
 
 def whole_periods(micros: Column, period_seconds: int) -> Column:

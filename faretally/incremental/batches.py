@@ -1,56 +1,76 @@
 """Cutting the input that a table has not seen yet into batches.
 
-A batch is labelled with the highest value of the cursor that it covers. The labels of a table so
-tell where to go on, also if the input has grown or is now cut differently. New input must have a
-higher cursor than any that was merged before.
+A batch is labelled with the last time or id that it covers. The labels of a table so tell where
+to go on, also if the input has grown or is now cut differently. New input must come after all
+that was merged before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretally.functions.dates import epoch_micros
+from faretally.functions.dates import day_of, epoch_micros, moment_at
 
 DEFAULT_BATCHES = 3
 
 _PREFIX = "through_"
 
 
-def pending_batches(
-    rows: DataFrame, cursor: Column, id_column: str, applied: Iterable[str], batches: int
-) -> list[tuple[str, DataFrame]]:
-    """Labels and rows of up to ``batches`` batches of similar size, beyond the applied labels.
+def batches_by_arrival(
+    lines: DataFrame, applied: Iterable[str], batches: int
+) -> dict[str, DataFrame]:
+    """The new lines by label, in up to ``batches`` batches of whole days of arrival.
 
-    ``cursor`` is an integer. Each batch is also limited to the range of ids that it spans. That
-    filter reaches the Parquet reader, which skips the row groups of the other batches.
+    Each batch is also limited to the range of line ids that it spans. That filter reaches the
+    Parquet reader, which skips the row groups of all other batches.
     """
-    if batches < 1:
-        raise ValueError(f"batches must be at least 1, got {batches}")
-    marks = [int(label.removeprefix(_PREFIX)) for label in applied if label.startswith(_PREFIX)]
-    pending = rows.where(cursor > max(marks)) if marks else rows
-
-    levels = [step / batches for step in range(1, batches + 1)]
-    cuts = pending.agg(F.percentile_approx(cursor, levels, 100 * batches)).first()[0] or []
-    batch_number = sum(((cursor > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    _check(batches)
+    arrived_at, line_id = F.col("arrived_at"), F.col("line_id")
+    if (mark := _last_mark(applied)) is not None:
+        lines = lines.where(arrived_at > moment_at(mark))
+    days = lines.groupBy(day_of(arrived_at)).agg(
+        F.min(arrived_at).alias("first"),
+        F.max(arrived_at).alias("last"),
+        F.min(line_id).alias("low"),
+        F.max(line_id).alias("high"),
+    )
     spans = (
-        pending.groupBy(batch_number.alias("batch"))
-        .agg(F.min(cursor), F.max(cursor), F.min(id_column), F.max(id_column))
-        .collect()
+        days.withColumn("batch", F.ntile(batches).over(Window.orderBy("first")))
+        .groupBy("batch")
+        .agg(epoch_micros(F.min("first")), epoch_micros(F.max("last")), F.min("low"), F.max("high"))
     )
-    return [
-        (
-            f"{_PREFIX}{last}",
-            rows.where(F.col(id_column).between(low_id, high_id) & cursor.between(first, last)),
+    return {
+        f"{_PREFIX}{last}": lines.where(
+            line_id.between(low, high) & arrived_at.between(moment_at(first), moment_at(last))
         )
-        for _, first, last, low_id, high_id in sorted(spans)
-    ]
+        for _, first, last, low, high in sorted(spans.collect())
+    }
 
 
-def pending_arrivals(
-    lines: DataFrame, applied: Iterable[str], batches: int
-) -> list[tuple[str, DataFrame]]:
-    """``pending_batches`` of a table of lines, by the time at which their files arrived."""
-    return pending_batches(lines, epoch_micros("arrived_at"), "line_id", applied, batches)
+def batches_by_id(
+    rows: DataFrame, id_column: str, applied: Iterable[str], batches: int
+) -> dict[str, DataFrame]:
+    """The new rows by label, in up to ``batches`` equally wide ranges of an integer id."""
+    _check(batches)
+    row_id = F.col(id_column)
+    if (mark := _last_mark(applied)) is not None:
+        rows = rows.where(row_id > mark)
+    low, high = rows.agg(F.min(row_id), F.max(row_id)).first()
+    if low is None:
+        return {}
+    width = (high - low) // batches + 1
+    spans = [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
+    return {f"{_PREFIX}{last}": rows.where(row_id.between(first, last)) for first, last in spans}
+
+
+def _check(batches: int) -> None:
+    if batches < 1:
+        raise ValueError(f"batches must be at least 1, got {batches}")
+
+
+def _last_mark(labels: Iterable[str]) -> int | None:
+    marks = [int(label.removeprefix(_PREFIX)) for label in labels if label.startswith(_PREFIX)]
+    return max(marks, default=None)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.functions.numbers import finite_or_null
-from faretally.incremental.batches import DEFAULT_BATCHES, pending_batches
+from faretally.incremental.batches import DEFAULT_BATCHES, batches_by_id
 from faretally.operators.aggregates import last_by_key
+from faretally.operators.joins import join_lookup
 from faretally.operators.rows import filter_complete, union_all
 from faretally.sources.scratch import materialize
 from faretally.sources.stored import KeyedTable
@@ -87,8 +88,8 @@ class CorrectedTrips:
 
     def catch_up(self, corrections: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Apply the corrections that were delivered after those that were applied before."""
-        cursor, applied = F.col("correction_id"), self._table.labels()
-        for label, batch in pending_batches(corrections, cursor, "correction_id", applied, batches):
+        pending = batches_by_id(corrections, "correction_id", self._table.labels(), batches)
+        for label, batch in pending.items():
             self.merge(label, batch)
 
     def read(self) -> DataFrame:
@@ -126,10 +127,10 @@ class CabDayTotals:
         if not self._table.has(label):
             latest = materialize(latest_corrections(corrections))
             before, puts = _grouped(trips), _grouped(latest.where(~F.col("voided")))
-            stale = materialize(self._stale_groups(before.join(latest, "trip_id", "semi"), puts))
-            uncorrected = distinct_trips(before.join(stale, _CAB_DAY, "semi")).join(
-                latest, "trip_id", "anti"
-            )
+            replaced = join_lookup(before, latest.select("trip_id"), ["trip_id"], "semi")
+            stale = materialize(self._stale_groups(replaced, puts))
+            members = distinct_trips(join_lookup(before, stale.select(*_CAB_DAY), _CAB_DAY, "semi"))
+            uncorrected = members.join(latest, "trip_id", "anti")
             totals = _totals(union_all([uncorrected, puts, stale]))
             self._table.upsert(label, totals, delete_where=F.col("trip_count") == 0)
         return self._table.read_batch(label).where("touched").drop("touched")

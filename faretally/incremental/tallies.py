@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.draws.tokens import token_counts
-from faretally.incremental.batches import DEFAULT_BATCHES, pending_arrivals
+from faretally.incremental.batches import DEFAULT_BATCHES, batches_by_arrival
 from faretally.operators.aggregates import last_by_key, sum_by_key
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import SAVED_TOKEN_COUNTS, SAVED_TOTALS
@@ -36,7 +36,7 @@ class Tally(ABC):
 
     def catch_up(self, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Add the lines that arrived after those that were added before."""
-        for label, batch in pending_arrivals(lines, self._table.labels(), batches):
+        for label, batch in batches_by_arrival(lines, self._table.labels(), batches).items():
             self.merge(label, batch)
 
     def read(self) -> DataFrame:

@@ -36,7 +36,7 @@ def run_landing(
         landed = reader.parquet(table)
         last_id = landed.agg(F.max("line_id")).first()[0] or 0
         known = materialize(landed.select("file_name").distinct())
-        lines = lines.join(known, "file_name", "left_anti")
+        lines = lines.join(known, "file_name", "anti")
     blocks = {RANGE: F.struct("line_id.file", "line_id.block"), ROW: F.col("line_id.row")}
     numbered = number_rows(checkpoint(lines.withColumns(blocks).drop("line_id")))
     ids = {"line_id": F.col("pos") + last_id, "fleet_id": F.lit(fleet_id).cast("bigint")}
@@ -49,18 +49,18 @@ def run_typed_import(
 ) -> DataFrame:
     """Turn delimited lines into a typed table.
 
-    One pass writes both partitions of the table: ``outcome=typed`` with the good lines, and
-    ``outcome=quarantine`` with the file, reason and text of the malformed ones.
+    One pass writes both partitions of the table: ``quarantined=false`` with the good lines, and
+    ``quarantined=true`` with the file, reason and text of the malformed ones.
     """
     is_malformed = F.isnotnull("reason")
     rows = parse_lines(read_lines(spark, lines), layout, strict).select(
         "line_id",
         *layout.names,
         F.when(is_malformed, F.struct("file_name", "reason", "line")).alias("malformed"),
-        F.when(is_malformed, "quarantine").otherwise("typed").alias("outcome"),
+        is_malformed.alias("quarantined"),
     )
-    stored = write_table(rows, output, partition_by=["outcome"])
-    return stored.where(F.col("outcome") == "typed").select("line_id", *layout.names)
+    stored = write_table(rows, output, partition_by=["quarantined"])
+    return stored.where(~F.col("quarantined")).select("line_id", *layout.names)
 
 
 def run_trip_export(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faretally.functions.fuel import DISTANCE_PER_UNIT, net_earnings
 from faretally.jobs.output import JobOutput
 from faretally.operators.aggregates import row_count, sums
+from faretally.operators.joins import join_lookup
 from faretally.operators.ordering import sort_by_key
 from faretally.sources import layouts
 from faretally.sources.delimited import aggregate_lines, parse_lines
@@ -81,7 +82,7 @@ def run_daily_net_from_totals(
     out = JobOutput(spark, output, [JOIN], ["totals", "fuel"])
     saved, rejected = saved_totals_and_rejects(read_lines(spark, totals), strict)
     out.quarantine("totals", rejected)
-    priced = saved.join(_price(read_lines(spark, fuel), out, strict), "day_key")
+    priced = join_lookup(saved, _price(read_lines(spark, fuel), out, strict), ["day_key"])
     rows = priced.select("file_name", "day_key", *MEASURES, "price", net)
     out.write_text(JOIN, rows, layouts.COMMA)
     return rows
@@ -106,7 +107,7 @@ def run_whole_file_totals(spark: SparkSession, trips: Paths, output: str) -> Dat
     )
     rejected_files = write_table(first_faults, out.path(REJECTED_FILES))
     totals = checkpoint(
-        file_days.join(rejected_files, "file_name", "left_anti")
+        join_lookup(file_days, rejected_files.select("file_name"), ["file_name"], "anti")
         .groupBy("day_key")
         .agg(*sums("trip_count"), row_count("file_count"), *sums(*MEASURES))
     )

@@ -16,7 +16,8 @@ from faretally.functions.numbers import clamp, is_finite, is_positive, log_bin
 from faretally.models.solvers import fit_huber, weighted_median
 from faretally.models.tariffs import MIN_TRIPS
 from faretally.operators.aggregates import row_count, sums
-from faretally.sources.scratch import materialize
+from faretally.operators.joins import join_lookup
+from faretally.sources.scratch import checkpoint
 from faretally.trips.feed import MAX_DISTANCE_PER_MINUTE, distinct_trips, with_fleet
 
 TRAIN_BEFORE = date(2024, 7, 1)
@@ -80,7 +81,7 @@ class FareModel:
             .groupBy("fleet_id", "basis", *bins)
             .agg(*sums("trips"), *means)
         )
-        return cls(materialize(_fit_tariffs(pooled, list(bins))))
+        return cls(checkpoint(_fit_tariffs(pooled, list(bins))))
 
     def predict(self, trips: DataFrame, name: str) -> DataFrame:
         """Add the finite, expected earnings as ``name``; null without a basis or any training."""
@@ -93,7 +94,7 @@ class FareModel:
         fare = base_fare + per_distance * distance + per_minute * F.zeroifnull("minutes")
         finite = F.when(fare.isNotNull(), clamp(fare, -sys.float_info.max, sys.float_info.max))
         return (
-            trips.join(own, ["fleet_id", "basis"], "left")
+            join_lookup(trips, own, ["fleet_id", "basis"], "left")
             .join(F.broadcast(common), "basis", "left")
             .select(*trips.columns, finite.alias(name))
         )

@@ -21,9 +21,9 @@ from faretally.functions.numbers import log_bin
 from faretally.models.solvers import fit_huber, huber_loss, weighted_median
 from faretally.models.tariffs import MIN_TRIPS, fleet_trips
 from faretally.operators.aggregates import row_count
-from faretally.operators.joins import join_by_key
+from faretally.operators.joins import join_lookup
 from faretally.operators.rows import union_all
-from faretally.sources.scratch import materialize
+from faretally.sources.scratch import checkpoint, materialize
 from faretally.trips.feed import MEASURES
 
 log = logging.getLogger(__name__)
@@ -50,13 +50,13 @@ def robust_tariffs(
         raise ValueError(f"max_passes must be at least 2, got {max_passes}")
     points = materialize(fleet_trips(trips, cabs).select("fleet_id", *MEASURES))
     start = points.withColumns({name: F.lit(value) for name, value in _START.items()})
-    unfinished = materialize(_solve(_cells(start, fineness=2), min_trips))
+    unfinished = checkpoint(_solve(_cells(start, fineness=2), min_trips))
 
     margin = F.greatest(RELATIVE_MARGIN * F.col("loss_bound"), F.lit(ABSOLUTE_MARGIN))
     tried = []
     for fineness in range(1, max_passes):
-        lines = join_by_key(points, unfinished.select("fleet_id", "next.*"), ["fleet_id"])
-        tried.append(materialize(_solve(_cells(lines, fineness), min_trips)))
+        lines = join_lookup(points, unfinished.select("fleet_id", "next.*"), ["fleet_id"])
+        tried.append(checkpoint(_solve(_cells(lines, fineness), min_trips)))
         unfinished = tried[-1].where(F.col("mean_loss") > F.col("loss_bound") + margin)
         if unfinished.isEmpty():
             break

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretally.functions.columns import with_columns_once
-from faretally.operators.aggregates import count_by_key
-from faretally.operators.joins import join_by_key
+from faretally.operators.aggregates import count_by_key, row_count
+from faretally.operators.joins import join_lookup
 from faretally.operators.rows import union_all
-from faretally.sources.scratch import materialize
+from faretally.sources.scratch import checkpoint, materialize
 
-# A key with at most this many values is clipped as one array, which then takes 400 KB.
-ARRAY_LIMIT = 50_000
-
-_RESULT = ("value_count", "kept_count", "passes", "mean", "min", "max")
+# The most values of one key that are ever brought together in a window.
+WINDOW_LIMIT = 50_000
 
 
 @dataclass(frozen=True)
@@ -32,94 +29,76 @@ class ClipRule:
         return F.abs(value - mean) <= deviation * self.sigmas + self.slack
 
 
+THREE_SIGMAS = ClipRule()
+
+
 def sigma_clip(
-    df: DataFrame, key: str, value: str, rule: ClipRule = ClipRule(), array_limit: int = ARRAY_LIMIT
+    df: DataFrame,
+    key: str,
+    value: str,
+    rule: ClipRule = THREE_SIGMAS,
+    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
     """Clip each key's non-null values until a pass discards nothing or the passes are used up.
 
     The result has ``value_count``, ``kept_count``, the ``passes`` that discarded something, and
     the ``mean``, ``min`` and ``max`` of what is left.
 
-    Keys with up to ``array_limit`` values take one shuffle for all passes. The values of larger
+    Keys with up to ``window_limit`` values take one shuffle for all passes. The values of larger
     keys are never brought together: each pass over them is an aggregation.
     """
     values = materialize(df.where(F.isnotnull(value)).select(key, F.col(value).alias("value")))
     sizes = count_by_key(values, [key], "value_count")
-    large = materialize(sizes.where(F.col("value_count") > array_limit))
+    large = checkpoint(sizes.where(F.col("value_count") > window_limit))
     if large.isEmpty():
-        return _clip_arrays(values, key, rule)
-    sized = join_by_key(values, large, [key], "left")
-    return _clip_arrays(sized.where(F.isnull("value_count")), key, rule).unionByName(
-        _clip_by_aggregation(materialize(sized.where(F.isnotnull("value_count"))), key, rule)
+        return _clip_in_windows(values, key, rule)
+    return _clip_in_windows(join_lookup(values, large, [key], "anti"), key, rule).unionByName(
+        _clip_by_aggregation(materialize(join_lookup(values, large, [key])), key, rule)
     )
 
 
-def _clip_arrays(values: DataFrame, key: str, rule: ClipRule) -> DataFrame:
-    def one_pass(state: Column, done: Column) -> Column:
-        kept, size = state["kept"], F.size(state["kept"])
-
-        def with_mean(total: Column) -> Column:
-            mean = total / size
-            return F.aggregate(
-                kept,
-                F.lit(0.0),
-                lambda squares, x: squares + (x - mean) * (x - mean),
-                lambda squares: F.filter(
-                    kept, lambda x: rule.keeps(x, mean, F.sqrt(squares / size))
-                ),
-            )
+def _describe(kept: Column, passes: Column) -> list[Column]:
+    return [
+        F.count(kept).alias("kept_count"),
+        passes.alias("passes"),
+        F.avg(kept).alias("mean"),
+        F.min(kept).alias("min"),
+        F.max(kept).alias("max"),
+    ]
 
-        survivors = F.aggregate(kept, F.lit(0.0), lambda total, x: total + x, with_mean)
-        goes_on = (size < state["size_before"]) & (done < rule.max_passes)
-        return F.when(goes_on, _state(survivors, size, done)).otherwise(state)
-
-    arrays = values.groupBy(key).agg(F.collect_list("value").alias("values"))
-    start = _state(F.col("values"), F.size("values") + 1, F.lit(-1))
-    end = F.aggregate(F.sequence(F.lit(0), F.lit(rule.max_passes)), start, one_pass)
-    kept = F.col("end.kept")
-    last_pass_discarded = (F.size(kept) < F.col("end.size_before")).cast("int")
-    return with_columns_once(arrays, {"end": end}).select(
-        key,
-        F.size("values").cast("bigint").alias("value_count"),
-        F.size(kept).cast("bigint").alias("kept_count"),
-        (F.col("end.earlier_passes") + last_pass_discarded).alias("passes"),
-        (F.aggregate(kept, F.lit(0.0), lambda total, x: total + x) / F.size(kept)).alias("mean"),
-        F.array_min(kept).alias("min"),
-        F.array_max(kept).alias("max"),
-    )
 
+def _clip_in_windows(values: DataFrame, key: str, rule: ClipRule) -> DataFrame:
+    """A discarded value becomes null. All windows share one partitioning and one sort."""
+    value, whole_key = F.col("value"), Window.partitionBy(key)
+    keeps = rule.keeps(value, F.avg(value).over(whole_key), F.stddev_pop(value).over(whole_key))
+    survivor = F.when(F.col("keeps"), value).alias("value")
+    # Each value counts the passes that it has entered.
+    entered = (F.col("entered") + value.isNotNull().cast("int")).alias("entered")
 
-def _state(kept: Column, size_before: Column, earlier_passes: Column) -> Column:
-    return F.struct(
-        kept.alias("kept"), size_before.alias("size_before"), earlier_passes.alias("earlier_passes")
-    )
+    values = values.withColumn("entered", F.lit(0))
+    for _ in range(rule.max_passes):
+        values = values.withColumn("keeps", keeps).select(key, survivor, entered)
+    passes = F.max(F.when(value.isNull(), F.col("entered")).otherwise(0))
+    return values.groupBy(key).agg(row_count("value_count"), *_describe(value, passes))
 
 
 def _clip_by_aggregation(values: DataFrame, key: str, rule: ClipRule) -> DataFrame:
     """What is left of a key always lies between a minimum and a maximum, so one row tracks it."""
-    mean, deviation = F.col("mean"), F.col("deviation")
-    is_settled = rule.keeps(F.col("min"), mean, deviation) & rule.keeps(
-        F.col("max"), mean, deviation
-    )
-    survives = F.col("value").between(F.col("min"), F.col("max")) & rule.keeps(
-        F.col("value"), mean, deviation
-    )
+    value, low, high, mean, deviation = map(F.col, ("value", "min", "max", "mean", "deviation"))
+    is_settled = rule.keeps(low, mean, deviation) & rule.keeps(high, mean, deviation)
+    survives = value.between(low, high) & rule.keeps(value, mean, deviation)
+
     settled, remaining = [], values
     for passes in range(rule.max_passes + 1):
-        summary = materialize(
+        summary = checkpoint(
             remaining.groupBy(key, "value_count").agg(
-                F.count("*").alias("kept_count"),
-                F.lit(passes).alias("passes"),
-                F.avg("value").alias("mean"),
-                F.stddev_pop("value").alias("deviation"),
-                F.min("value").alias("min"),
-                F.max("value").alias("max"),
+                *_describe(value, F.lit(passes)), F.stddev_pop(value).alias("deviation")
             )
         )
-        unsettled = summary.where(~is_settled).select(key, "mean", "deviation", "min", "max")
+        unsettled = summary.where(~is_settled).select(key, low, high, mean, deviation)
         if passes == rule.max_passes or unsettled.isEmpty():
             settled.append(summary)
             break
         settled.append(summary.where(is_settled))
-        remaining = join_by_key(values, unsettled, [key]).where(survives)
-    return union_all(settled).select(key, *_RESULT)
+        remaining = join_lookup(values, unsettled, [key]).where(survives)
+    return union_all(settled).drop("deviation")

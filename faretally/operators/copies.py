@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretally.operators.aggregates import count_by_key
-from faretally.operators.joins import join_by_key
+from faretally.operators.joins import join_by_key, join_lookup
 from faretally.operators.rows import union_all
-from faretally.sources.scratch import materialize
+from faretally.sources.scratch import checkpoint
 
 _FINGERPRINT = ["size", "hash_sum"]
 
@@ -31,7 +31,7 @@ def copied_groups(
     compared, each group with the earliest of its kind, so the answer does not rest on the hash.
     """
     rows = df.select(F.col(group).alias("group"), F.col(value).alias("value"), order_by)
-    undecided = materialize(
+    undecided = checkpoint(
         rows.groupBy("group").agg(
             F.count("*").alias("size"),
             F.sum(hash_function("value").cast("decimal(19,0)")).alias("hash_sum"),
@@ -40,7 +40,7 @@ def copied_groups(
     )
     copies = []
     while True:
-        verdicts = materialize(_compare(rows, materialize(_with_earliest_match(undecided))))
+        verdicts = checkpoint(_compare(rows, checkpoint(_with_earliest_match(undecided))))
         copies.append(verdicts.where("is_copy"))
         # Groups that only shared a fingerprint with their original may still equal each other.
         undecided = verdicts.where(~F.col("is_copy")).select(*undecided.columns)
@@ -61,7 +61,7 @@ def _with_earliest_match(groups: DataFrame) -> DataFrame:
 def _compare(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``is_copy`` to the suspects that are not originals. Their sizes are known to agree."""
     is_original = F.col("group").eqNullSafe(F.col("original"))
-    members = join_by_key(rows, suspects.select("group", "original"), ["group"])
+    members = join_lookup(rows, suspects.select("group", "original"), ["group"])
     counts = count_by_key(members, ["group", "original", "value"])
     expected = counts.where(is_original).select("original", "value", F.col("freq").alias("wanted"))
     agreement = (

@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.operators.aggregates import count_by_key
-from faretally.operators.joins import join_by_key
+from faretally.operators.joins import join_lookup
 from faretally.operators.rows import union_all
-from faretally.sources.scratch import materialize
+from faretally.sources.scratch import checkpoint, materialize
+
+# A set is known by the id of the set that it extends, and by the item that it adds.
+_EXTENSION = ["parent_id", "item"]
 
 
 def frequent_itemsets(
@@ -28,14 +31,14 @@ def frequent_itemsets(
     ``freq`` and the key's number of ``baskets``. Sets have no greatest size.
     """
     distinct = materialize(count_by_key(baskets, [*keys, items], "weight"))
-    level = materialize(
+    level = checkpoint(
         distinct.groupBy(*keys)
         .agg(F.sum("weight").alias("baskets"), F.count("*").alias("holders"))
         .withColumn("itemset", F.array().cast(distinct.schema[items].dataType))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     # One row for each open set and each basket that holds it, with the basket's later items.
-    holders = join_by_key(distinct, level.select(*keys, "set_id"), keys).select(
+    holders = join_lookup(distinct, level.select(*keys, "set_id"), keys).select(
         "set_id", F.col(items).alias("later"), "weight"
     )
     saved_rows = _holder_count(level)
@@ -48,13 +51,13 @@ def frequent_itemsets(
             "later",
             "weight",
         )
-        frequent = materialize(_next_level(grown, level, keys, min_count, min_share))
+        frequent = checkpoint(_next_level(grown, level, keys, min_count, min_share))
         found.append(frequent.select(*keys, "itemset", "freq", "baskets"))
         level = frequent.where("is_open")
         rows = _holder_count(level)
         if rows == 0:
             return union_all(found)
-        holders = grown.join(level.select("parent_id", "item", "set_id"), ["parent_id", "item"])
+        holders = join_lookup(grown, level.select(*_EXTENSION, "set_id"), _EXTENSION)
         later = F.slice("later", F.col("place") + 2, F.size("later")).alias("later")
         holders = holders.select("set_id", later, "weight")
         # Recomputing is cheaper than saving while the holders outnumber the rows they come from.
@@ -74,7 +77,7 @@ def _next_level(
     A set stays open only if its parent is also frequent with some later item. Otherwise no
     extension of it can be frequent.
     """
-    counts = grown.groupBy("parent_id", "item").agg(
+    counts = grown.groupBy(*_EXTENSION).agg(
         F.sum("weight").alias("freq"), F.count("*").alias("holders")
     )
     parents = parents.select(F.col("set_id").alias("parent_id"), *keys, "itemset", "baskets")

@@ -1,8 +1,4 @@
-"""Joins that attach at most one row to each row of their left side.
-
-None of them forces a broadcast. Spark broadcasts a side whose size is below its threshold, and
-otherwise shuffles both and splits the partitions that a hot key makes too large.
-"""
+"""Joins that attach at most one row to each row of their left side, whose keys may be hot."""
 
 from __future__ import annotations
 
@@ -10,11 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from faretally.functions.columns import all_of
 from faretally.operators.aggregates import last_by_key
 from faretally.operators.rows import filter_complete, union_all
 
+# The largest lookup table that is sent to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+# What one value takes in a broadcast table, text aside, with its share of the overhead.
+_BYTES_PER_VALUE = 24
+
 
 def join_by_key(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,6 +33,26 @@ def join_by_key(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``join_by_key`` to a stored table that has one row per key and may or may not be small.
+
+    The table is measured, and broadcast if it takes at most ``broadcast_bytes``. Otherwise both
+    sides are shuffled, and adaptive execution splits the partitions of hot keys.
+    """
+    size = F.lit(_BYTES_PER_VALUE * len(lookup.columns)).cast("bigint")
+    for field in lookup.schema:
+        if not isinstance(field.dataType, NumericType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    is_small = (lookup.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
+    return join_by_key(rows, F.broadcast(lookup) if is_small else lookup, keys, how)
+
+
 def join_last(left: DataFrame, right: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """An inner join to the last right row of each key, so repeated keys never multiply rows."""
     return left.join(last_by_key(right, keys, order_by).drop(order_by), list(keys))

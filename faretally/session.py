@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     # Adaptive execution sizes shuffle partitions and splits the skewed partitions of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Iterative jobs leave a checkpoint behind with every pass.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

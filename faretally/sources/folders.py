@@ -10,22 +10,24 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms. PySpark has no API for it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -47,11 +49,11 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     refuse_existing(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
     draft = posixpath.join(parent, f"_draft-{name}-{uuid.uuid4().hex}")
-    file_system, draft_location = _locate(spark, draft)
+    file_system, draft_location = locate(spark, draft)
     try:
         yield draft
         refuse_existing(spark, path)
-        if not file_system.rename(draft_location, _locate(spark, path)[1]):
+        if not file_system.rename(draft_location, locate(spark, path)[1]):
             raise OSError(f"could not rename {draft} to {path}")
     except Exception:
         file_system.delete(draft_location, True)

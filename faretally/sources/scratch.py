@@ -2,46 +2,61 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faretally.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that holds everything this process puts into the shared folder.
+_OWN_FOLDER = f"faretally-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
-def _session_folder(spark: SparkSession) -> str:
-    """This session's own folder under ``spark.checkpoint.dir``.
 
-    Where the setting is missing, a local session gets a temporary folder. A cluster does not,
-    because its executors could not read each other's files.
+def _require_shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names, which is then also where Spark puts checkpoints.
+
+    Where it names none, a local session gets a temporary folder. A cluster does not, because its
+    executors could not read each other's files.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared and not context.master.startswith("local"):
+    context, shared = spark.sparkContext, _shared_folder(spark)
+    if not shared:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="faretally-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="faretally-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return _shared_folder(spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in shared storage."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    return posixpath.join(_require_shared_folder(spark), _OWN_FOLDER, name)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders of this process. Results that rest on them become unreadable."""
+    if shared := _shared_folder(spark):
+        file_system, own_folder = locate(spark, posixpath.join(shared, _OWN_FOLDER))
+        file_system.delete(own_folder, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a result once and keep its partitions and row order."""
-    _session_folder(df.sparkSession)
+    """Compute a result once and keep it as it is, with its partitions and row order."""
+    _require_shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a result once and keep it as a Parquet table.
-
-    Unlike a checkpoint, the table has a known size, so a later join broadcasts it if it is
-    below Spark's threshold and shuffles it if not.
-    """
+    """Compute a result once and keep it as Parquet, which suits large ones that are read often."""
     path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -68,8 +68,9 @@ class AppendTable:
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
         paths = [batch.path for batch in (self.batches() if batches is None else batches)]
-        rows = self._spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if not paths:
+            return self._spark.range(0).drop("id").to(self.schema).limit(0)
+        return self._spark.read.schema(self.schema).parquet(*paths)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
@@ -135,7 +136,7 @@ class KeyedTable:
         if len(changes) > 1:
             changed = last_by_key(changed, self._keys, "_sequence")
         changed_keys = self._log.read(changes).select(*self._keys)
-        unchanged = join_by_key(self._log.read(snapshot), changed_keys, self._keys, "left_anti")
+        unchanged = join_by_key(self._log.read(snapshot), changed_keys, self._keys, "anti")
         return unchanged.unionByName(changed.where(~F.col("_deleted"))).select(*self._columns)
 
     def read_batch(self, label: str) -> DataFrame:

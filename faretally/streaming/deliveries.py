@@ -24,7 +24,7 @@ class DeliveryLog:
     """A table with the first delivery of each id. Deliveries of one id must be identical rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str) -> None:
-        self._table = AppendTable(spark, path, f"{schema}, sent_at timestamp_ntz, sent_day date")
+        self._table = AppendTable(spark, path, f"{schema}, sent_at timestamp_ntz, sent_day int")
         self._id_column = id_column
 
     def land(self, label: str, batch: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ class DeliveryLog:
         the days on which its own rows were sent, and Parquet skips the rest of the history.
         """
         if not self._table.has(label):
-            rows = batch.withColumn("sent_day", day_of("sent_at")).select(*self._table.schema.names)
-            new = rows.distinct()
+            rows = batch.withColumn("sent_day", F.unix_date(day_of("sent_at")))
+            new = rows.select(*self._table.schema.names).distinct()
             if self._table.batches():
-                new = new.join(self._landed_on_days_of(rows), self._id_column, "left_anti")
+                new = new.join(self._landed_on_days_of(rows), self._id_column, "anti")
             self._table.append(label, new.sortWithinPartitions("sent_day"))
         return self._table.read_batch(label).drop("sent_day")
 
@@ -46,6 +46,5 @@ class DeliveryLog:
         return self._table.read().drop("sent_day")
 
     def _landed_on_days_of(self, rows: DataFrame) -> DataFrame:
-        literal = F.format_string("DATE '%s'", F.col("sent_day").cast("string"))
-        days = [row[0] for row in rows.select("sent_day").distinct().select(literal).collect()]
-        return self._table.read().where(f"sent_day IN ({', '.join(days) or 'NULL'})")
+        days = rows.agg(F.collect_set("sent_day")).first()[0]
+        return self._table.read().where(F.col("sent_day").isin(days))

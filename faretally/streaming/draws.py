@@ -60,5 +60,5 @@ class WeeklyTopStream(StreamJob):
         self._counts.accumulate(label, count_by_key(numbers, [*_GAME_WEEK, "number"]))
 
         touched = self._counts.read_batch(label).select(*_GAME_WEEK).distinct()
-        counts = self._counts.read().join(touched, _GAME_WEEK, "left_semi")
+        counts = self._counts.read().join(touched, _GAME_WEEK, "semi")
         self._table.upsert(label, top_k_per_key(counts, _GAME_WEEK, by_frequency(), self._k))

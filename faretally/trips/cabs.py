@@ -9,7 +9,7 @@ from faretally.functions.dates import month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, fuel_cost
 from faretally.functions.numbers import is_positive
 from faretally.operators.aggregates import sum_by_key
-from faretally.operators.clipping import ClipRule, sigma_clip
+from faretally.operators.clipping import THREE_SIGMAS, ClipRule, sigma_clip
 from faretally.operators.joins import join_as_of
 from faretally.operators.sessions import sessionize
 from faretally.sources.scratch import checkpoint
@@ -55,7 +55,7 @@ def shifts(trips: DataFrame, break_seconds: int = SHIFT_BREAK_SECONDS) -> DataFr
     )
 
 
-def clipped_rates(trips: DataFrame, rule: ClipRule = ClipRule()) -> DataFrame:
+def clipped_rates(trips: DataFrame, rule: ClipRule = THREE_SIGMAS) -> DataFrame:
     """Each cab's usual earnings per unit of distance, once outlying trips are discarded."""
     rates = paid_trips(trips.where(F.isnotnull("cab_id"))).select(
         "cab_id", (F.col("earnings") / F.col("distance")).alias("rate")

@@ -15,11 +15,12 @@ from faretally.functions.dates import calendar_date, month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, net_earnings
 from faretally.functions.numbers import is_finite
 from faretally.operators.aggregates import last_by_key, last_values, row_count, sum_by_key, sums
-from faretally.operators.joins import join_by_key, join_last
+from faretally.operators.joins import join_by_key, join_last, join_lookup
 from faretally.operators.quantiles import exact_quantiles, value_counts
 from faretally.operators.rows import filter_complete
 from faretally.sources.delimited import aggregate_lines, good_lines, parse_lines
 from faretally.sources.layouts import FUEL, SAVED_TOTALS, TRIPS
+from faretally.sources.scratch import checkpoint
 from faretally.trips.feed import MEASURES
 from faretally.trips.prices import area_prices, day_prices, price_lines
 
@@ -125,12 +126,12 @@ def earnings_quartiles(trip_lines: DataFrame, fence: float = 3.0) -> DataFrame:
     """
     finite = good_lines(trip_lines, TRIPS).where(is_finite("earnings"))
     counts = value_counts(finite, ["day_key"], "earnings")
-    quartiles = exact_quantiles(counts, ["day_key"], "earnings", QUARTILES)
+    quartiles = checkpoint(exact_quantiles(counts, ["day_key"], "earnings", QUARTILES))
     low, high = F.col("earnings_p25"), F.col("earnings_p75")
     is_outlier = F.col("earnings") > high + fence * (high - low) + 1e-6
     outliers = F.when(is_outlier, F.col("freq")).otherwise(0)
     return (
-        join_by_key(counts, quartiles, ["day_key"])
+        join_lookup(counts, quartiles, ["day_key"])
         .groupBy("day_key")
         .agg(
             F.sum("freq").alias("trip_count"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faretally.functions.dates import day_of
 from faretally.functions.numbers import is_finite, is_positive
+from faretally.operators.joins import join_lookup
 
 MEASURES = ("distance", "earnings")
 
@@ -40,9 +41,5 @@ def paid_trips(trips: DataFrame) -> DataFrame:
 
 
 def with_fleet(df: DataFrame, cabs: DataFrame) -> DataFrame:
-    """Add the ``fleet_id`` of each row's cab; null if the cab or its fleet is unknown.
-
-    The table of cabs grows with the data, so it is not forced into a broadcast. Beyond Spark's
-    threshold the join shuffles, and adaptive execution splits the partition of a hot cab.
-    """
-    return df.join(cabs.select("cab_id", "fleet_id"), "cab_id", "left")
+    """Add the ``fleet_id`` of each row's cab; null if the cab or its fleet is unknown."""
+    return join_lookup(df, cabs.select("cab_id", "fleet_id"), ["cab_id"], "left")

@@ -12,7 +12,7 @@ from faretally.operators.aggregates import sum_by_key, sums
 from faretally.operators.ranking import both_ends_per_key
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import TRIPS
-from faretally.trips.feed import MEASURES, usable_trips, with_fleet
+from faretally.trips.feed import MEASURES, distinct_trips, is_usable, trip_day, with_fleet
 from faretally.trips.prices import date_prices, day_prices
 
 
@@ -24,17 +24,20 @@ def net_rollup(
 ) -> DataFrame:
     """Earnings, fuel cost and net of the priced trips per fleet and month, per fleet and in all.
 
-    ``grain`` tells a subtotal from the rows of cabs without a fleet. Trips are summed per cab
-    before fleets are looked up, so a hot cab brings one row per month to that join.
+    ``grain`` tells a subtotal from the rows of cabs without a fleet. The subtotals are added up
+    from the monthly rows, so the trips are not repeated for each level.
     """
     prices = date_prices(fuel_lines, "trip_day", finite_only=True)
+    # Pricing comes first, so that unpriced trips are never shuffled.
     priced = (
-        usable_trips(trips)
+        trips.where(is_usable())
+        .select("*", trip_day())
         .join(F.broadcast(prices), "trip_day")
         .withColumn("fuel_cost", fuel_cost(distance_per_unit))
     )
+    counted = with_fleet(distinct_trips(priced), cabs)
     month = month_start("trip_day").alias("month_start")
-    cab_months = sum_by_key(priced, ["cab_id", month], ["earnings", "fuel_cost"], "trip_count")
+    months = sum_by_key(counted, ["fleet_id", month], ["earnings", "fuel_cost"], "trip_count")
     grain = (
         F.when(F.grouping("fleet_id") == 1, "total")
         .when(F.grouping("month_start") == 1, "fleet")
@@ -42,8 +45,7 @@ def net_rollup(
     )
     figures = ["trip_count", "earnings", "fuel_cost"]
     return (
-        with_fleet(cab_months, cabs)
-        .rollup("fleet_id", "month_start")
+        months.rollup("fleet_id", "month_start")
         .agg(grain.alias("grain"), *sums(*figures))
         .select("grain", "fleet_id", "month_start", *figures)
         .withColumn("net_earnings", F.col("earnings") - F.col("fuel_cost"))

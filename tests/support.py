@@ -1,8 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import itertools
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -143,3 +144,9 @@ def interrupted_after(writes: int):
 
     with mock.patch.object(AppendTable, "append", append_and_count):
         yield
+
+
+def plan_of(df, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode)
+    return text.getvalue()

@@ -239,7 +239,7 @@ def test_an_import_takes_any_layout_and_loses_no_line(spark, text, out):
     lines = text("lines", ["1|a,b|2.5|more", "2||1e3", "x|a|1", "3|a"])
     typed = conversions.run_typed_import(spark, lines, str(out), layout)
     assert sorted(rows(typed.drop("line_id"))) == [(2.5, 1), (1000.0, 2)]
-    rejected = spark.read.parquet(str(out / "outcome=quarantine"))
+    rejected = spark.read.parquet(str(out / "quarantined=true"))
     assert sorted(rows(rejected.select("malformed.line", "malformed.reason"))) == [
         ("3|a", "too_few_fields"),
         ("x|a|1", "bad_number"),

@@ -1,9 +1,11 @@
 """Every named query against the SQL that states it."""
 
+import re
+
 import pytest
 
 from faretally.plans.catalog import named_queries, sql_of
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -11,8 +13,9 @@ STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_of(QUERIES[name]))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
 
 
 @pytest.mark.parametrize("name", QUERIES)

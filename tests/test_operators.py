@@ -172,13 +172,13 @@ def clip(values: list[float], max_passes: int = 10) -> tuple:
     return len(values), len(kept), passes, statistics.fmean(kept), min(kept), max(kept)
 
 
-@pytest.mark.parametrize(("array_limit", "max_passes"), [(0, 10), (100, 3), (9999, 10), (100, 0)])
-def test_clipping_is_the_same_for_small_and_large_keys(spark, rng, array_limit, max_passes):
+@pytest.mark.parametrize(("window_limit", "max_passes"), [(0, 10), (100, 3), (9999, 10), (100, 0)])
+def test_clipping_is_the_same_for_small_and_large_keys(spark, rng, window_limit, max_passes):
     records = [(rng.choice(KEYS), rng.lognormvariate(0, 1)) for _ in range(700)]
     records += [("endless", 10.0**power) for power in range(40)]
     records += [("flat", 0.1)] * 30 + [("single", 2.0)]
     df = spark.createDataFrame([*records, ("a", None)], "key string, x double")
-    result = sigma_clip(df, "key", "x", ClipRule(max_passes=max_passes), array_limit)
+    result = sigma_clip(df, "key", "x", ClipRule(max_passes=max_passes), window_limit)
     expected = [(key, *clip(values, max_passes)) for key, values in grouped(records).items()]
     assert_same_rows(rows(result), expected)
 
