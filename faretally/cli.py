@@ -136,13 +136,13 @@ def build_parser() -> argparse.ArgumentParser:
             settings = {"nargs": "+"} if argument == "inputs" else _OPTIONS.get(argument, {})
             command.add_argument(argument, **settings)
 
-    staged, economy = "--strict --resume", "--distance-per-unit"
-    add("draw-frequencies", draws.run_draw_frequencies, f"draws output {staged}")
-    add("top-numbers", draws.run_top_numbers, f"draws output --k {staged}")
-    add("daily-totals", trips.run_daily_totals, f"trips output {staged}")
-    add("daily-net", trips.run_daily_net, f"trips fuel output {economy} {staged}")
+    pricing = "fuel output --distance-per-unit --strict"
+    add("draw-frequencies", draws.run_draw_frequencies, "draws output --strict --resume")
+    add("top-numbers", draws.run_top_numbers, "draws output --k --strict --resume")
+    add("daily-totals", trips.run_daily_totals, "trips output --strict --resume")
+    add("daily-net", trips.run_daily_net, f"trips {pricing} --resume")
     add("top-from-counts", draws.run_top_numbers_from_counts, "counts output --k --strict")
-    add("net-from-totals", trips.run_daily_net_from_totals, f"totals fuel output {economy} --strict")
+    add("net-from-totals", trips.run_daily_net_from_totals, f"totals {pricing}")
     add("whole-file-totals", trips.run_whole_file_totals, "trips output")
     add("validate", validation.run_validation, "trips fuel draws output")
     add("land", conversions.run_landing, "text table --fleet-id")

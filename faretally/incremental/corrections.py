@@ -1,46 +1,30 @@
-"""Back-office corrections: a ``put`` gives a trip new values or adds it, a ``void`` removes it.
-
-Of a trip's corrections only the one that was issued last applies, whenever it is delivered.
-"""
+"""Stored tables that follow the back office's corrections."""
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.functions.numbers import finite_or_null
 from faretally.incremental.batches import DEFAULT_BATCHES, batches_by_id
-from faretally.operators.aggregates import last_by_key
 from faretally.operators.joins import join_lookup
 from faretally.operators.rows import filter_complete, union_all
 from faretally.sources.scratch import materialize
 from faretally.sources.stored import KeyedTable
 from faretally.sources.tables import SCHEMAS
+from faretally.trips.corrections import (
+    TRIP_COLUMNS,
+    VERSION,
+    is_valid_correction,
+    latest_corrections,
+)
 from faretally.trips.feed import MEASURES, distinct_trips, trip_day
 
-PUT = "put"
-VOID = "void"
-
-_TRIP = ("trip_id", "cab_id", "dropoff_at", *MEASURES)
-_VERSION = ("issued_at", "correction_id")
 _CAB_DAY = ["cab_id", "trip_day"]
 
 
-def is_valid_correction() -> Column:
-    """Whether a correction names a trip and is exactly a put or a void. Never null."""
-    return F.isnotnull("trip_id") & F.col("change_kind").isin(PUT, VOID).eqNullSafe(True)
-
-
-def latest_corrections(corrections: DataFrame) -> DataFrame:
-    """The valid correction that applies to each trip."""
-    valid = corrections.where(is_valid_correction()).select(
-        *_TRIP, *_VERSION, (F.col("change_kind") == VOID).alias("voided")
-    )
-    return last_by_key(valid, ["trip_id"], F.struct(*_VERSION))
-
-
 class CorrectedTrips:
     """The stored trips with corrections applied. Invalid corrections go to ``quarantine``.
 
@@ -64,7 +48,7 @@ class CorrectedTrips:
 
     def create(self, trips: DataFrame) -> None:
         """Start the table with each trip once, unless it exists."""
-        uncorrected = {name: F.lit(None) for name in _VERSION} | {"voided": F.lit(False)}
+        uncorrected = {name: F.lit(None) for name in VERSION} | {"voided": F.lit(False)}
         self._table.create(distinct_trips(trips).withColumns(uncorrected))
 
     def merge(self, label: str, corrections: DataFrame) -> None:
@@ -77,12 +61,12 @@ class CorrectedTrips:
         in_force = (
             self._table.read()
             .where(F.isnotnull("correction_id"))
-            .select("trip_id", F.struct(*_VERSION).alias("in_force"))
+            .select("trip_id", F.struct(*VERSION).alias("in_force"))
         )
         newer = (
             latest_corrections(corrections)
             .join(in_force, "trip_id", "left")
-            .where(F.isnull("in_force") | (F.struct(*_VERSION) > F.col("in_force")))
+            .where(F.isnull("in_force") | (F.struct(*VERSION) > F.col("in_force")))
         )
         self._table.upsert(label, newer)
 
@@ -95,7 +79,7 @@ class CorrectedTrips:
     def read(self) -> DataFrame:
         """The remaining trips, with ``corrected`` set where the values come from a put."""
         remaining = self._table.read().where(~F.col("voided"))
-        return remaining.select(*_TRIP, F.isnotnull("correction_id").alias("corrected"))
+        return remaining.select(*TRIP_COLUMNS, F.isnotnull("correction_id").alias("corrected"))
 
 
 class CabDayTotals:

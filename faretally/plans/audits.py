@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretally.plans import sql
 from faretally.sources.tables import read_table, read_tables
-from faretally.trips import audits
+from faretally.trips import audits, corrections, monitoring
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ GROUP BY day_key HAVING extra_lines > 0
 
 def trip_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's trips arrive."""
-    return audits.arrival_delays(read_table(spark, data_dir, "trips"))
+    return monitoring.arrival_delays(read_table(spark, data_dir, "trips"))
 
 
 TRIP_ARRIVAL_DELAYS_SQL = f"""
@@ -77,3 +77,66 @@ FROM (SELECT day_key, count(DISTINCT price) AS price_count, min(price) AS min_pr
       FROM {sql.FUEL_ROWS} WHERE isfinite(price) GROUP BY ALL HAVING price_count > 1) AS conflicts
 LEFT JOIN {sql.DAY_TOTALS} USING (day_key)
 """
+
+
+def missing_fleet_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months for which a fleet's trip files never arrived."""
+    return audits.missing_fleet_months(read_table(spark, data_dir, "trip_lines"))
+
+
+MISSING_FLEET_MONTHS_SQL = f"""
+WITH months AS (SELECT DISTINCT fleet_id, {sql.month(sql.CALENDAR_DATE)} AS m FROM {sql.TRIP_ROWS})
+SELECT a.fleet_id, (a.m + INTERVAL 1 MONTH)::DATE AS first_missing,
+       (min(b.m) - INTERVAL 1 MONTH)::DATE AS last_missing
+FROM months a JOIN months b ON a.fleet_id = b.fleet_id AND b.m > a.m
+GROUP BY a.fleet_id, a.m HAVING first_missing <= last_missing
+"""
+
+
+def trip_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each fleet's meters sent again, or sent with faults, in each month."""
+    return monitoring.feed_quality(*read_tables(spark, data_dir, "trips", "cabs"))
+
+
+TRIP_FEED_QUALITY_SQL = f"""
+SELECT fleet_id, {sql.month("sent_at")} AS sent_month, count(DISTINCT trip_id) AS trip_count,
+       count(*) - trip_count AS redeliveries,
+       trip_count - count(DISTINCT trip_id) FILTER (
+           dropoff_at IS NOT NULL AND isfinite(distance) AND isfinite(earnings)) AS unusable,
+       count(DISTINCT trip_id) FILTER (distance <= 0 OR earnings <= 0) AS not_positive,
+       count(DISTINCT trip_id) FILTER (dropoff_at < pickup_at) AS ends_before_start,
+       count(DISTINCT trip_id) FILTER (pickup_zone IS NULL OR dropoff_zone IS NULL) AS without_route
+FROM trips LEFT JOIN cabs USING (cab_id) GROUP BY fleet_id, sent_month
+"""
+
+
+def station_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station prices that lie more than a tenth from the median of their day."""
+    return monitoring.price_outliers(read_table(spark, data_dir, "fuel_quotes"))
+
+
+STATION_PRICE_OUTLIERS_SQL = f"""
+SELECT *, quantile_disc(price, 0.5) OVER (PARTITION BY business_day) AS median_price
+FROM {sql.STATION_PRICES} QUALIFY abs(price - median_price) > 0.1 * abs(median_price)
+"""
+
+
+def daily_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and earnings that corrections take out of each day, and put into it."""
+    return corrections.daily_impact(*read_tables(spark, data_dir, "trips", "trip_corrections"))
+
+
+DAILY_CORRECTION_IMPACT_SQL = f"""
+WITH latest AS {sql.LATEST_CORRECTIONS},
+removed AS (
+    SELECT trip_day, count(*) AS n, sum(earnings) AS e
+    FROM {sql.USABLE_TRIPS} SEMI JOIN latest USING (trip_id) GROUP BY ALL),
+added AS (
+    SELECT trip_day, count(*) AS n, sum(earnings) AS e FROM latest
+    WHERE change_kind = 'put' AND trip_day IS NOT NULL AND isfinite(distance) AND isfinite(earnings)
+    GROUP BY ALL)
+SELECT trip_day, coalesce(removed.n, 0) AS trips_removed,
+       coalesce(removed.e, 0) AS earnings_removed, coalesce(added.n, 0) AS trips_added,
+       coalesce(added.e, 0) AS earnings_added
+FROM removed FULL JOIN added USING (trip_day)
+"""

@@ -47,16 +47,11 @@ def daily_net_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.net_by_calendar_date(*read_tables(spark, data_dir, "trip_lines", "fuel_lines"))
 
 
-_CALENDAR_DATE = r"""CASE
-    WHEN regexp_full_match(day_key, ' *(0000-|\d+/\d+/0000).*') THEN NULL
-    WHEN regexp_full_match(day_key, ' *(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})( .*)?')
-    THEN try_strptime(regexp_extract(day_key, '[^ ]+'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE END"""
-
 DAILY_NET_CALENDAR_DATES_SQL = f"""
 SELECT *, {sql.NET} AS net_earnings
-FROM (SELECT {_CALENDAR_DATE} AS trip_day, count(*) AS trip_count, {sql.TOTALS}
+FROM (SELECT {sql.CALENDAR_DATE} AS trip_day, count(*) AS trip_count, {sql.TOTALS}
       FROM {sql.TRIP_ROWS} GROUP BY ALL)
-JOIN (SELECT {_CALENDAR_DATE} AS trip_day, arg_max(price, line_id) AS price
+JOIN (SELECT {sql.CALENDAR_DATE} AS trip_day, arg_max(price, line_id) AS price
       FROM {sql.FUEL_ROWS} GROUP BY ALL) USING (trip_day)
 """
 
@@ -188,9 +183,7 @@ def cab_monthly_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAB_MONTHLY_NET_SQL = f"""
-WITH prices AS (
-    SELECT station_id AS station, business_day, arg_max(price, quote_id) AS price
-    FROM fuel_quotes WHERE isfinite(price) AND business_day IS NOT NULL GROUP BY ALL),
+WITH prices AS (SELECT station_id AS station, business_day, price FROM {sql.STATION_PRICES}),
 priced AS (
     SELECT cab_id, trip_day, if(price IS NULL, NULL, earnings) AS earned,
            price * (distance / if(isfinite(distance_per_unit) AND distance_per_unit > 0,

@@ -10,12 +10,6 @@ from faretally.plans import sql
 from faretally.sources.scratch import scratch_folder
 from faretally.sources.tables import read_table, read_tables
 
-_LATEST_CORRECTIONS = """(
-    SELECT *, dropoff_at::DATE AS trip_day FROM trip_corrections
-    WHERE trip_id IS NOT NULL AND change_kind IN ('put', 'void')
-    QUALIFY row_number() OVER (
-        PARTITION BY trip_id ORDER BY issued_at DESC, correction_id DESC) = 1)"""
-
 
 def merge_token_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All-time token counts: the archived ones, with the draw files merged in as they arrived."""
@@ -63,7 +57,7 @@ def trip_corrections_upsert(
 
 
 TRIP_CORRECTIONS_UPSERT_SQL = f"""
-WITH latest AS {_LATEST_CORRECTIONS}
+WITH latest AS {sql.LATEST_CORRECTIONS}
 SELECT trip_id, cab_id, dropoff_at, distance, earnings, false AS corrected
 FROM {sql.DISTINCT_TRIPS} ANTI JOIN latest USING (trip_id)
 UNION ALL
@@ -82,7 +76,7 @@ def cab_day_totals_refresh(
 
 
 CAB_DAY_TOTALS_REFRESH_SQL = f"""
-WITH latest AS {_LATEST_CORRECTIONS},
+WITH latest AS {sql.LATEST_CORRECTIONS},
 touched AS (
     SELECT cab_id, trip_day FROM {sql.DISTINCT_TRIPS} SEMI JOIN latest USING (trip_id)
     UNION SELECT cab_id, trip_day FROM latest WHERE change_kind = 'put'),

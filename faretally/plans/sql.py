@@ -47,6 +47,11 @@ TAB = "chr(9)"
 NET = "earnings - price * (distance / 21.3)"
 TOTALS = "sum(distance) AS distance, sum(earnings) AS earnings"
 
+CALENDAR_DATE = r"""CASE
+    WHEN regexp_full_match(day_key, ' *(0000-|\d+/\d+/0000).*') THEN NULL
+    WHEN regexp_full_match(day_key, ' *(\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4})( .*)?')
+    THEN try_strptime(regexp_extract(day_key, '[^ ]+'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE END"""
+
 TRIP_ROWS = f"""(
     FROM (SELECT *, {field(1)} AS day_key, {number(field(6))} AS distance,
                  {number(field(7))} AS earnings FROM trip_lines)
@@ -91,6 +96,16 @@ USABLE_TRIPS = f"""(
     FROM {DISTINCT_TRIPS}
     WHERE dropoff_at IS NOT NULL AND isfinite(distance) AND isfinite(earnings))"""
 
+LATEST_CORRECTIONS = """(
+    SELECT *, dropoff_at::DATE AS trip_day FROM trip_corrections
+    WHERE trip_id IS NOT NULL AND change_kind IN ('put', 'void')
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id ORDER BY issued_at DESC, correction_id DESC) = 1)"""
+
+STATION_PRICES = """(
+    SELECT station_id, business_day, arg_max(price, quote_id) AS price FROM fuel_quotes
+    WHERE station_id IS NOT NULL AND business_day IS NOT NULL AND isfinite(price) GROUP BY ALL)"""
+
 VALID_DRAWS = f"""(
     FROM (SELECT *, list_sort([{integer("t")} FOR t IN {tokens("numbers")}]) AS picks
           FROM (SELECT DISTINCT * FROM draws) JOIN games USING (game_id))

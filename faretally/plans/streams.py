@@ -102,10 +102,9 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(replay_table(spark, data_dir, "fuel_quotes"))
 
 
-STREAM_LATEST_PRICES_SQL = """
+STREAM_LATEST_PRICES_SQL = f"""
 SELECT *, lag(business_day) OVER days AS previous_day, lag(price) OVER days AS previous_price
-FROM (SELECT station_id, business_day, arg_max(price, quote_id) AS price FROM fuel_quotes
-      WHERE station_id IS NOT NULL AND business_day IS NOT NULL AND isfinite(price) GROUP BY ALL)
+FROM {sql.STATION_PRICES}
 WINDOW days AS (PARTITION BY station_id ORDER BY business_day)
 QUALIFY lead(business_day) OVER days IS NULL
 """

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faretally.session import configured
 from faretally.sources.stored import KeyedTable
 
 
@@ -38,13 +39,18 @@ class StreamJob(ABC):
         try:
             for name, writer in self._writers(*inputs).items():
                 location = self._path("checkpoints", name)
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
+                with configured(self.spark, self._settings()):
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
             _wait(queries, until=any if interval else all)
         finally:
             for query in queries:
                 query.stop()
         return self.read()
 
+    def _settings(self) -> dict[str, str]:
+        """Session settings for the job's queries, each of which takes a copy as it starts."""
+        return {}
+
     def _path(self, *names: str) -> str:
         return posixpath.join(self.folder, *names)
 

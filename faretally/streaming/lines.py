@@ -27,14 +27,23 @@ _QUARANTINE_SCHEMA = "source string, line_id bigint, file_name string, reason st
 
 
 class LineStream(StreamJob):
-    """An aggregation over streams of lines, one for each of its ``sources``."""
+    """An aggregation over streams of lines, one for each of its ``sources``.
+
+    Lines are summed before they reach the state, so it needs far fewer partitions than a batch
+    job does, and each one costs files in every batch. ``state_partitions`` defaults to one per 16
+    cores and at least 4. Spark fixes the number when a stream first starts.
+    """
 
     sources: dict[str, Layout]
     key: str
     schema: str
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, *, state_partitions: int | None = None
+    ) -> None:
         super().__init__(spark, folder)
+        cores = spark.sparkContext.defaultParallelism
+        self._state_partitions = state_partitions or max(4, cores // 16)
         self._table = KeyedTable(spark, self._path("table"), self.schema, [self.key])
 
     def read(self) -> DataFrame:
@@ -48,6 +57,9 @@ class LineStream(StreamJob):
     def _aggregate(self, good: DataFrame) -> DataFrame:
         """The stored rows, from the parsed good lines of all sources."""
 
+    def _settings(self) -> dict[str, str]:
+        return {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+
     def _writers(self, *inputs: DataFrame) -> dict[str, DataStreamWriter]:
         pairs = zip(self.sources.items(), inputs, strict=True)
         parsed = union_tagged({name: parse_lines(lines, layout) for (name, layout), lines in pairs})
@@ -103,10 +115,15 @@ class DailyNetStream(LineStream):
     schema = "day_key string, distance double, earnings double, price double, net_earnings double"
 
     def __init__(
-        self, spark: SparkSession, folder: str, distance_per_unit: float = DISTANCE_PER_UNIT
+        self,
+        spark: SparkSession,
+        folder: str,
+        distance_per_unit: float = DISTANCE_PER_UNIT,
+        *,
+        state_partitions: int | None = None,
     ) -> None:
         check_distance_per_unit(distance_per_unit)
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, state_partitions=state_partitions)
         self._distance_per_unit = distance_per_unit
 
     def _aggregate(self, good: DataFrame) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretally.functions.dates import micros_between, whole_periods
+from faretally.functions.columns import with_columns_once
+from faretally.functions.dates import calendar_date, month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, fuel_cost
 from faretally.functions.numbers import is_finite
 from faretally.operators.aggregates import count_by_key, last_by_key, row_count
 from faretally.operators.copies import copied_groups
+from faretally.operators.rows import filter_complete
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import TRIPS
 from faretally.trips.daily import all_days, day_totals
-from faretally.trips.feed import MEASURES, distinct_trips, trip_day
+from faretally.trips.feed import MEASURES
 from faretally.trips.prices import price_lines
 
-DELAY_LIMITS_SECONDS = {"within_hour": 3600, "within_day": 86_400, "within_week": 604_800}
-
 
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files that hold exactly the lines of an earlier file and would be counted twice."""
@@ -78,19 +78,14 @@ def price_conflicts(
     )
 
 
-def arrival_delays(trips: DataFrame) -> DataFrame:
-    """How soon after their drop-off each day's trips were sent, to judge when to close a day."""
-    delay = whole_periods(micros_between("dropoff_at", "sent_at"), period_seconds=1)
-    timed = trips.where(F.isnotnull("dropoff_at"))
-    return (
-        distinct_trips(timed.select("trip_id", trip_day(), delay.alias("delay")))
-        .groupBy("trip_day")
-        .agg(
-            row_count("trip_count"),
-            *(
-                F.count_if(F.col("delay") <= limit).alias(name)
-                for name, limit in DELAY_LIMITS_SECONDS.items()
-            ),
-            F.max("delay").alias("max_delay_seconds"),
-        )
-    )
+def missing_fleet_months(trip_lines: DataFrame) -> DataFrame:
+    """Runs of months without a trip in the middle of a fleet's history: files that never came."""
+    days = good_lines(trip_lines, TRIPS).select("fleet_id", "day_key").distinct()
+    dated = with_columns_once(days, {"month": month_start(calendar_date("day_key"))})
+    months = filter_complete(dated.drop("day_key"), ["fleet_id", "month"]).distinct()
+    following = F.lead("month").over(Window.partitionBy("fleet_id").orderBy("month"))
+    return months.select(
+        "fleet_id",
+        F.add_months("month", 1).alias("first_missing"),
+        F.add_months(following, -1).alias("last_missing"),
+    ).where(F.col("first_missing") <= F.col("last_missing"))

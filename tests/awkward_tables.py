@@ -14,8 +14,8 @@ DAY_KEYS = [
     *["2024-01-05"] * 8,
     *["2023-12-29", "2023-12-31", "2024-01-01", "2024-01-08", "2024-02-29", "2024-03-10"] * 2,
     *["1/5/2024", "01/05/2024", "2024-01-05 10:00:00", "  2024-01-08", "2024-01-08 ", "2024-1-5"],
-    *["2023-02-29", "13/01/2024", "0000-01-01", "２０２４-01-05", '"2024-01-05"', "2024-01-05T1"],
-    *["", "NULL", "Zebra", "apple", "10", "9", "\U0001f695", "～", "\t2024-01-05"],
+    *["2023-02-29", "13/01/2024", "0000-01-01", "２０２４-01-05", '"2024-01-05"'],
+    *["2024-01-05T1", "", "NULL", "Zebra", "apple", "10", "9", "\U0001f695", "～", "\t2024-01-05"],
 ]
 NUMBER_TEXTS = ["7", "7.", "-.5", "1.0E7", "+2.25", " 3.5 ", "\x014\x1f", "0", "-0.0", "1e-4"]
 SPECIAL_TEXTS = ["NaN", "-NaN", "Infinity", "-Infinity", "1e999"]

@@ -1,18 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
-import itertools
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from faretally.sources.stored import AppendTable
 from faretally.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -116,36 +113,6 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-@contextmanager
-def interrupted_after(writes: int):
-    """Raise ``InterruptedError`` as soon as that many batches were written to stored tables."""
-    append, counter = AppendTable.append, itertools.count(1)
-
-    def append_and_count(*arguments, **options):
-        append(*arguments, **options)
-        if next(counter) >= writes:
-            raise InterruptedError("stopped by the test")
-
-    with mock.patch.object(AppendTable, "append", append_and_count):
-        yield
-
-
 def plan_of(df, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain(mode)

@@ -32,7 +32,7 @@ def test_frequent_values_stand_out_from_far_more_junk_than_a_sketch_holds(spark)
     slot = F.col("id") % 1000
     value = F.when(slot < 10, "edge").when(slot < 18, "below").when(slot < 300, "hot")
     df = spark.range(0, 1_000_000, 1, 5).select(value.otherwise(F.hex("id")).alias("value"))
-    found = {row.value: row.freq_estimate for row in frequent_values(df, "value", 0.01, 4e-4).collect()}
+    found = dict(rows(frequent_values(df, "value", 0.01, 4e-4).drop("total")))
     assert found.keys() == {"edge", "hot"}
     assert abs(found["edge"] - 10_000) <= 400 and abs(found["hot"] - 282_000) <= 400
 
@@ -92,7 +92,8 @@ def test_sampled_totals_lie_within_six_standard_errors(spark, data_dir):
         FROM {sql.USABLE_TRIPS} GROUP BY 1 ORDER BY 1
     """
     actual = sorted(rows(estimates.sampled_monthly_totals(spark, data_dir)))
-    for got, (month, n, totals, squares) in zip(actual, query_rows(data_dir, statement), strict=True):
+    exact = query_rows(data_dir, statement)
+    for got, (month, n, totals, squares) in zip(actual, exact, strict=True):
         assert got[0] == month and abs(got[1] - n / 10) <= 1 + 1.8 * math.sqrt(n)
         for estimate, total, square in zip(got[2:], totals, squares):
             assert abs(estimate - total) <= 18 * math.sqrt(square)

@@ -13,8 +13,9 @@ import pytest
 from faretally.functions import dates, numbers, text
 from faretally.operators.aggregates import sum_by_key
 from faretally.plans.basics import sink_comma
+from faretally.session import configured
 from tests.awkward_tables import NON_NUMBERS, NUMBER_TEXTS, ODD_TOKENS, SPECIAL_TEXTS
-from tests.support import assert_same_rows, query_rows, rows, settings
+from tests.support import assert_same_rows, query_rows, rows
 
 
 @pytest.fixture(params=["true", "false"])
@@ -25,7 +26,7 @@ def evaluate(spark, request):
         df = spark.createDataFrame([(value,) for value in values], f"value {data_type}")
         return [row[0] for row in df.select(function("value")).collect()]
 
-    with settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
         yield apply
 
 
@@ -61,7 +62,8 @@ def test_integers_are_unpadded_ascii_within_their_type(evaluate):
 
 
 def test_a_whole_list_is_judged_like_its_tokens(evaluate):
-    lists = ["".join(p) for n in range(6) for p in itertools.product("1+- x", repeat=n)] + ODD_TOKENS
+    lists = ["".join(p) for n in range(6) for p in itertools.product("1+- x", repeat=n)]
+    lists += ODD_TOKENS
     pieces = [[token for token in value.split(" ") if token] for value in lists]
     assert evaluate(numbers.has_non_integer_token, lists) == [
         not all(re.fullmatch("[+-]?[0-9]+", token) for token in tokens) for tokens in pieces
@@ -131,5 +133,5 @@ def test_durations_ignore_the_sessions_change_of_clocks(spark, evaluate):
     def seconds(moment):
         return dates.whole_periods(dates.epoch_micros(moment), 1)
 
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert evaluate(seconds, moments, "timestamp_ntz") == [1_710_037_800, -1]

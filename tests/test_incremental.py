@@ -10,15 +10,8 @@ from faretally.incremental.tallies import DailyTally, TokenTally
 from faretally.plans import merges
 from faretally.sources.stored import AppendTable, KeyedTable
 from faretally.sources.tables import read_tables
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    frame,
-    interrupted_after,
-    line_frame,
-    query_rows,
-    rows,
-)
+from tests.faults import interrupted_after
+from tests.support import assert_matches_sql, assert_same_rows, frame, line_frame, query_rows, rows
 
 MERGES = {
     "tokens": (TokenTally, "archive_count_lines", "draw_lines", merges.MERGE_TOKEN_COUNTS_SQL),

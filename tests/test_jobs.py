@@ -12,8 +12,9 @@ from faretally.jobs import conversions, draws, trips
 from faretally.jobs.output import JobOutput
 from faretally.jobs.validation import run_validation
 from faretally.plans.jobs import TRIP_DAILY_NET_SQL
+from faretally.session import configured
 from faretally.sources.delimited import Field, Layout
-from tests.support import assert_matches_sql, folder_lines, query_rows, rows, settings, write_text
+from tests.support import assert_matches_sql, folder_lines, query_rows, rows, write_text
 
 DRAW_LINES = [
     "2024-01-03,05 09 12 23 45,2",
@@ -142,7 +143,7 @@ def test_days_match_by_their_bytes_and_the_last_price_holds(spark, text, out):
 @pytest.mark.parametrize("line", ["", "t,d,x,x,x,x,1", "t,d,x,x,x,x,abc,1", "t,d,,,,,miles,fare"])
 def test_a_malformed_trip_fails_a_strict_run(spark, text, out, line, ansi):
     path = text("trips", [*TRIP_LINES, line])
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(Exception, match="malformed line in .*trips"):
             trips.run_daily_totals(spark, path, str(out), strict=True)
     assert subfolders(out) == []
@@ -217,7 +218,8 @@ def test_saved_totals_are_priced_in_both_forms(spark, text, out):
 
 
 def test_one_malformed_line_rejects_its_whole_file(spark, text, out):
-    files = [text("a", TRIP_LINES[:3]), text("b", TRIP_LINES[:1]), text("c", [*TRIP_LINES, "z", ""])]
+    contents = {"a": TRIP_LINES[:3], "b": TRIP_LINES[:1], "c": [*TRIP_LINES, "z", ""]}
+    files = [text(name, lines) for name, lines in contents.items()]
     trips.run_whole_file_totals(spark, files, str(out))
     assert [line.split(",")[:3] for line in folder_lines(out / "totals")] == [
         ["2024-01-04", "3", "2"],
@@ -251,7 +253,7 @@ def test_an_import_takes_any_layout_and_loses_no_line(spark, text, out):
 def test_sorted_files_give_one_order_by_their_names(spark, text, out):
     keys = ["hot", "hot", "hot", "9", "10", "", "Z", "a", "～", "\U0001f695"]
     lines = [f"{number},{keys[number * 7 % len(keys)]}" for number in range(2000)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         places = conversions.run_line_sort(spark, text("lines", [*lines, "no key"]), str(out))
     expected = sorted(lines, key=lambda line: line.split(",")[1].encode())
     assert len(list(out.glob("part-*"))) == 8
@@ -266,7 +268,7 @@ def test_landing_numbers_lines_in_input_order_and_takes_each_file_once(spark, te
     lines = [f"line {number}" for number in range(900)]
     text("inbox/b", lines[100:600])
     text("inbox/a", lines[:100])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         conversions.run_landing(spark, inbox, table, fleet_id=7)
         text("inbox/0", lines[600:])
         conversions.run_landing(spark, inbox, table, fleet_id=7)

@@ -209,7 +209,8 @@ def test_the_forecast_beats_its_baseline_on_held_out_days(spark, data_root):
     data_dir, start = str(data_root / "sf0.1"), date(2024, 12, 4)
     statement = f"""
         SELECT fleet_id, {sql.iso_date("day_key")} AS day, sum(earnings) FROM {sql.TRIP_ROWS}
-        WHERE fleet_id IS NOT NULL AND day IS NOT NULL AND isfinite(distance + earnings) GROUP BY ALL
+        WHERE fleet_id IS NOT NULL AND day IS NOT NULL AND isfinite(distance + earnings)
+        GROUP BY ALL
     """
     actual = {(fleet, day): total for fleet, day, total in query_rows(data_dir, statement)}
     forecast = rows(models.daily_earnings_forecast(spark, data_dir))

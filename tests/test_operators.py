@@ -21,8 +21,9 @@ from faretally.operators.rows import filter_complete, swap_columns
 from faretally.operators.sessions import sessionize
 from faretally.plans import draws as draw_plans
 from faretally.plans.models import clipped_earning_rates
+from faretally.session import configured
 from faretally.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_same_rows, query_rows, rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, query_rows, rows
 
 KEYS = ["hot"] * 5 + ["a", "b", None]
 
@@ -30,7 +31,7 @@ KEYS = ["hot"] * 5 + ["a", "b", None]
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
     """Keeps even small inputs spread over partitions, so that keys span their borders."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
@@ -91,8 +92,8 @@ def test_as_of_takes_the_latest_day_not_after_the_left_one(spark, rng):
     right = {(rng.choice(KEYS), rng.choice([*days, None])): rng.choice([1, None]) for _ in days}
 
     def match(key, day):
-        offers = [(d, v) for (k, d), v in right.items() if key and day and k == key and d and d <= day]
-        return max(offers, default=(None, None))
+        offers = [(d, v) for (k, d), v in right.items() if key and day and d and k == key]
+        return max((offer for offer in offers if offer[0] <= day), default=(None, None))
 
     result = joins.join_as_of(
         spark.createDataFrame(left, "id int, key string, day date"),
@@ -141,13 +142,16 @@ def test_quantiles_are_the_values_at_their_ranks(spark, rng):
 def test_copies_are_exact_even_if_all_hashes_collide(spark, hash_function):
     contents = {"z": "aab", "y": "abb", "x": "baa", "w": "bab", "v": "ab", "u": "abc", "t": "aba"}
     records = [(name, value) for name, values in contents.items() for value in values]
-    df = spark.createDataFrame([(*r, i) for i, r in enumerate(records)], "f string, v string, i int")
-    copies = copied_groups(df, "f", "v", "i", hash_function)
+    numbered = [(number, *record) for number, record in enumerate(records)]
+    df = spark.createDataFrame(numbered, "id int, file string, line string")
+    copies = copied_groups(df, "file", "line", "id", hash_function)
     assert sorted(rows(copies)) == [("t", "z", 3), ("w", "y", 3), ("x", "z", 3)]
 
 
 def test_frequent_sets_equal_a_count_of_all_subsets(spark, rng):
-    baskets = [(rng.choice(KEYS), sorted(rng.sample(range(14), rng.randint(0, 5)))) for _ in range(600)]
+    baskets = [
+        (rng.choice(KEYS), sorted(rng.sample(range(14), rng.randint(0, 5)))) for _ in range(600)
+    ]
     baskets += [("a", list(range(20, 28)))] * 6 + [("few", [1, 2])] * 2
     expected = []
     for key, own in grouped(baskets).items():

@@ -9,8 +9,9 @@ from faretally.incremental.batches import batches_by_arrival
 from faretally.operators.joins import join_lookup
 from faretally.operators.ordering import RANGE, sorted_ranges
 from faretally.plans import basics, draws, earnings
+from faretally.session import configured
 from faretally.sources.tables import read_table
-from tests.support import plan_of, rows, settings
+from tests.support import plan_of, rows
 
 
 def shuffles(plan: str) -> int:
@@ -37,7 +38,8 @@ def test_deduplication_reads_only_the_columns_in_use(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [earnings.monthly_top_routes, earnings.best_and_worst_days, draws.game_hot_cold_numbers]
+    "query",
+    [earnings.monthly_top_routes, earnings.best_and_worst_days, draws.game_hot_cold_numbers],
 )
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, query):
     assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
@@ -58,7 +60,8 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_bytes", "strategy"), [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin(skew=true)")]
+    ("broadcast_bytes", "strategy"),
+    [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin(skew=true)")],
 )
 def test_a_hot_key_is_split_if_its_lookup_is_too_large(spark, skewed, broadcast_bytes, strategy):
     scaled_down = {
@@ -67,7 +70,7 @@ def test_a_hot_key_is_split_if_its_lookup_is_too_large(spark, skewed, broadcast_
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
     }
-    with settings(spark, scaled_down):
+    with configured(spark, scaled_down):
         lookup = spark.range(1000).toDF("key")
         joined = join_lookup(skewed, lookup, ["key"], broadcast_bytes=broadcast_bytes)
         result = joined.groupBy("key").agg(F.count("*"), F.max("payload"))
@@ -76,6 +79,6 @@ def test_a_hot_key_is_split_if_its_lookup_is_too_large(spark, skewed, broadcast_
 
 
 def test_a_hot_key_spreads_over_ranges_of_even_size(spark, skewed):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = rows(sorted_ranges(skewed, ["key", "payload"]).groupBy(RANGE).count())
     assert max(size for _, size in sizes) < 300_000 / 5

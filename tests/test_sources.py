@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from faretally.session import configured
 from faretally.sources import scratch
 from faretally.sources.delimited import Field, Layout, parse_lines, read_delimited
 from faretally.sources.layouts import TRIPS
 from faretally.sources.lines import read_lines
 from faretally.sources.sinks import write_delimited
 from faretally.trips.prices import day_prices
-from tests.support import folder_lines, line_frame, rows, settings, write_text
+from tests.support import folder_lines, line_frame, rows, write_text
 
 
 def lines_of(spark, paths) -> list[str]:
@@ -40,7 +41,7 @@ def test_paths_must_be_of_one_kind(spark, paths):
 
 def test_input_order_holds_across_the_splits_of_a_file(spark, tmp_path):
     path = write_text(tmp_path / "fuel", [f"day,,,,{price}" for price in range(3000, 0, -1)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert rows(day_prices(read_lines(spark, path))) == [("day", 1.0)]
 
 

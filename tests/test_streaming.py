@@ -1,7 +1,5 @@
 """Streaming jobs on input that comes in any order, with a stop in the middle of a batch."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +13,8 @@ from faretally.streaming.lines import DailyNetStream, DailyTotalStream, TokenCou
 from faretally.streaming.prices import LatestPriceStream
 from faretally.streaming.replay import replay_table, stream_table
 from faretally.streaming.trips import SlidingTotalStream, TripLandingStream
-from tests.support import assert_matches_sql, interrupted_after, write_text
+from tests.faults import interrupted_after
+from tests.support import assert_matches_sql, write_text
 
 PARTS = 4
 
@@ -103,9 +102,10 @@ def test_latest_prices(run_with_restart):
 
 
 def test_prices_without_an_order_are_refused(spark, tmp_path):
-    # Made-up lines.
-    files = [write_text(tmp_path / "trips/a", ["t,d,,,,,1,1"]), write_text(tmp_path / "fuel/a", ["d,,,,3"])]
-    inputs = [stream_lines(spark, str(Path(file).parent), 1) for file in files]
+    # The lines are made up for the test.
+    write_text(tmp_path / "trips/a", ["t,d,,,,,1,1"])
+    write_text(tmp_path / "fuel/a", ["d,,,,3"])
+    inputs = [stream_lines(spark, str(tmp_path / folder), 1) for folder in ("trips", "fuel")]
     with pytest.raises(StreamingQueryException, match="need a line_id"):
         DailyNetStream(spark, str(tmp_path / "job")).run(*inputs)
 
