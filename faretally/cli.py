@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from faretally.jobs import conversions, draws, trips, validation
+from faretally.jobs import conversions, draws, landing, trips, validation
 from faretally.plans import merges
 from faretally.plans.catalog import named_queries
 from faretally.session import build_session
@@ -145,7 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("net-from-totals", trips.run_daily_net_from_totals, f"totals {pricing}")
     add("whole-file-totals", trips.run_whole_file_totals, "trips output")
     add("validate", validation.run_validation, "trips fuel draws output")
-    add("land", conversions.run_landing, "text table --fleet-id")
+    add("land", landing.run_landing, "text table --fleet-id")
     add("import", import_lines, "lines output --fields --separator --strict")
     add("export", conversions.run_trip_export, "trips output --folder --separator")
     add("sort", conversions.run_line_sort, "lines output --position --separator")

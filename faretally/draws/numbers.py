@@ -49,19 +49,20 @@ def running_top(draws: DataFrame, games: DataFrame, k: int = 5) -> DataFrame:
     drawn = valid_draws(draws.where(F.isnotnull("drawn_at")), games, "drawn_at").select(
         "game_id", month_start("drawn_at").alias("month"), F.explode("values").alias("number")
     )
-    history = Window.partitionBy("game_id", "number").orderBy("month")
-    running = (
+    game = Window.partitionBy("game_id")
+    monthly = (
         count_by_key(drawn, ["game_id", "number", "month"])
-        .withColumn("months", F.collect_set("month").over(Window.partitionBy("game_id")))
-        .withColumns({"freq": F.sum("freq").over(history), "until": F.lead("month").over(history)})
+        .withColumn("step", F.dense_rank().over(game.orderBy("month")))
+        .withColumn("last_step", F.max("step").over(game))
     )
-    # A number keeps its count until the next month in which it is drawn.
-    in_force = F.filter(
-        "months",
-        lambda month: (month >= F.col("month")) & (F.isnull("until") | (month < F.col("until"))),
-    )
-    standings = running.select(
-        "game_id", F.explode(in_force).alias("month_start"), "number", "freq"
+    # A number keeps its count through the game's months until it is drawn again.
+    history = Window.partitionBy("game_id", "number").orderBy("step")
+    until = F.coalesce(F.lead("step").over(history) - 1, "last_step")
+    month_of_step = F.max("month").over(Window.partitionBy("game_id", "step"))
+    standings = (
+        monthly.withColumns({"freq": F.sum("freq").over(history), "until": until})
+        .withColumn("step", F.explode(F.sequence("step", "until")))
+        .select("game_id", month_of_step.alias("month_start"), "number", "freq")
     )
     return top_k_per_key(standings, ["game_id", "month_start"], by_frequency(), k)
 

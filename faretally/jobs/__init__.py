@@ -1,5 +1,4 @@
 """Whole jobs, from input paths to an output folder.
 
-Each job returns its result as it was written. Malformed lines go to ``quarantine/<source>`` in
-the output folder, or fail the job in strict mode.
+Malformed lines go to ``quarantine/<source>`` in the output folder, or fail the job in strict mode.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretally.functions.text import percent_encode
 from faretally.sources.delimited import Layout, read_delimited
-from faretally.sources.folders import exists, refuse_existing
+from faretally.sources.folders import is_complete, refuse_existing
 from faretally.sources.sinks import write_delimited, write_table
 
 QUARANTINE = "quarantine"
@@ -41,8 +41,11 @@ class JobOutput:
         return posixpath.join(self._root, folder)
 
     def lacks(self, folder: str) -> bool:
-        """Whether a subfolder has yet to be written."""
-        return not exists(self._spark, self.path(folder))
+        """Whether a subfolder has yet to be written. An incomplete one is refused, not trusted."""
+        if is_complete(self._spark, self.path(folder)):
+            return False
+        refuse_existing(self._spark, self.path(folder))
+        return True
 
     def write_text(self, folder: str, rows: DataFrame, separator: str) -> None:
         """Write a subfolder of delimited text. Separators in a ``file_name`` are encoded."""

@@ -29,7 +29,7 @@ def run_validation(
     """List every line that would stop a strict job, with its reason.
 
     Writes them to the table ``quarantine/``, and the lines read and rejected per source and file
-    to the table ``report/``. Each input is read once.
+    to the table ``report/``. Each input is read once. They must be all text or all tables.
     """
     out = JobOutput(spark, output, [QUARANTINE, REPORT])
     sources = {

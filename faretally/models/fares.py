@@ -63,8 +63,8 @@ class FareModel:
         """Learn from trips with a ``fleet_id`` column, a ``basis`` and finite earnings.
 
         One pass sums them into cells of similar readings. The tariffs minimise the cells'
-        absolute errors relative to their length, so neither a wild amount nor a wild distance
-        has more pull than an ordinary trip.
+        absolute errors relative to the length of their trips, so neither a wild amount nor a wild
+        distance has more pull than an ordinary trip.
         """
         bins = {f"{name}_bin": log_bin(name, 8 if name == "earnings" else 4) for name in _READINGS}
         cells = (
@@ -125,7 +125,7 @@ def _fit_tariffs(cells: DataFrame, bins: list[str]) -> DataFrame:
                 tariffs.append((fleet_id, basis, *fit_one(fleet, ["distance"])))
         return pd.DataFrame(tariffs)
 
-    # The id travels as text, because pandas would round a nullable 64-bit integer to a float.
+    # The id travels as text, because pandas would turn a nullable 64-bit integer into a float.
     return (
         cells.withColumn("fleet_id", F.col("fleet_id").cast("string"))
         .groupBy("fleet_id")

@@ -25,7 +25,7 @@ def copied_groups(
     """The groups that hold the same values as an earlier one, equally often, in any order.
 
     The result has the group, its ``original`` and its ``size``. Among equal groups the original
-    is the one whose first row by ``order_by`` comes first.
+    is the one that holds the smallest value of the unique column ``order_by``.
 
     A sum of hashes picks the suspects without shuffling any values. Only their rows are then
     compared, each group with the earliest of its kind, so the answer does not rest on the hash.
@@ -55,14 +55,14 @@ def _with_earliest_match(groups: DataFrame) -> DataFrame:
         .agg(F.min_by("group", "first_row").alias("original"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return join_by_key(groups, shared.drop("members"), _FINGERPRINT)
+    return join_lookup(groups, checkpoint(shared.drop("members")), _FINGERPRINT)
 
 
 def _compare(rows: DataFrame, suspects: DataFrame) -> DataFrame:
     """Add ``is_copy`` to the suspects that are not originals. Their sizes are known to agree."""
     is_original = F.col("group").eqNullSafe(F.col("original"))
     members = join_lookup(rows, suspects.select("group", "original"), ["group"])
-    counts = count_by_key(members, ["group", "original", "value"])
+    counts = checkpoint(count_by_key(members, ["group", "original", "value"]))
     expected = counts.where(is_original).select("original", "value", F.col("freq").alias("wanted"))
     agreement = (
         join_by_key(counts.where(~is_original), expected, ["original", "value"], "left")

@@ -26,7 +26,7 @@ def join_by_key(
 
     Use it as well where a join with hot keys borders on an aggregation by the same keys. A plain
     join would share that aggregation's partitioning, and Spark does not split the skewed
-    partitions of such a join. A null-safe join always has a shuffle of its own.
+    partitions of such a join. A null-safe join on nullable keys has a shuffle of its own.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -139,5 +139,5 @@ def aggregate_lines(
 def read_delimited(
     spark: SparkSession, paths: Paths, layout: Layout, strict: bool = True
 ) -> DataFrame:
-    """Read delimited text as a table of the layout's fields, failing on malformed lines."""
+    """Read a table of the layout's fields. Malformed lines fail it if strict, or are skipped."""
     return good_lines(read_lines(spark, paths), layout, strict).select(*layout.names)

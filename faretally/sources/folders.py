@@ -11,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_SUCCESS_MARKER = "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder bears the mark of a finished write."""
+    return exists(spark, posixpath.join(path, _SUCCESS_MARKER))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, path)
@@ -48,10 +54,12 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     refuse_existing(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
-    draft = posixpath.join(parent, f"_draft-{name}-{uuid.uuid4().hex}")
+    draft = posixpath.join(parent, f".draft-{name}-{uuid.uuid4().hex}")
     file_system, draft_location = locate(spark, draft)
     try:
         yield draft
+        # Spark can be set up not to leave the mark itself.
+        file_system.createNewFile(draft_location.suffix(f"/{_SUCCESS_MARKER}"))
         refuse_existing(spark, path)
         if not file_system.rename(draft_location, locate(spark, path)[1]):
             raise OSError(f"could not rename {draft} to {path}")

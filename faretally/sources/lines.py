@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     if len(landed) != 1:
         raise ValueError("give at least one path, and either text or .parquet paths, not both")
     if landed.pop():
-        return spark.read.schema(LINE_SCHEMA).parquet(*paths)
+        return spark.read.schema(LINE_SCHEMA).parquet(*paths, recursiveFileLookup=True)
     line_id = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -42,7 +42,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if is_line_table(folder):
-        return reader.schema(LINE_SCHEMA).parquet(folder)
+        return reader.schema(LINE_SCHEMA).parquet(folder, recursiveFileLookup=True)
     return _as_lines(reader.text(folder, recursiveFileLookup=True), F.lit(None).cast("bigint"))
 
 

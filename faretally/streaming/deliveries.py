@@ -46,5 +46,6 @@ class DeliveryLog:
         return self._table.read().drop("sent_day")
 
     def _landed_on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The calendar bounds the list of days, however large the batch is."""
         days = rows.agg(F.collect_set("sent_day")).first()[0]
         return self._table.read().where(F.col("sent_day").isin(days))

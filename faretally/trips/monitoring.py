@@ -19,7 +19,7 @@ DELAY_LIMITS_SECONDS = {"within_hour": 3600, "within_day": 86_400, "within_week"
 
 
 def arrival_delays(trips: DataFrame) -> DataFrame:
-    """How soon after their drop-off each day's trips were sent, to judge when to close a day."""
+    """How soon after their drop-off each day's trips were sent, to tell when to close a day."""
     delay = whole_periods(micros_between("dropoff_at", "sent_at"), period_seconds=1)
     timed = trips.where(F.isnotnull("dropoff_at"))
     return (

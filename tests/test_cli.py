@@ -10,8 +10,8 @@ from faretally.cli import main
 from faretally.incremental.tallies import TokenTally
 from faretally.plans.basics import TOP_K_SQL
 from faretally.plans.merges import MERGE_TOKEN_COUNTS_SQL
-from faretally.streaming.lines import DailyTotalStream
-from tests.support import assert_matches_sql, folder_lines, rows, write_text
+from faretally.streaming.lines import DailyTotalStream, TokenCountStream
+from tests.support import assert_matches_sql, folder_lines, rows, write_tables, write_text
 
 
 def test_options_reach_the_job(spark, tmp_path):
@@ -57,6 +57,20 @@ def test_a_merge_can_be_run_again(spark, awkward_dir, tmp_path):
     assert_matches_sql(TokenTally(spark, str(tmp_path)).read(), awkward_dir, MERGE_TOKEN_COUNTS_SQL)
 
 
+def test_landed_text_reaches_a_merge_and_a_stream(spark, tmp_path):
+    write_tables(tmp_path / "empty")
+    archive = "archive_count_lines.parquet"
+    (tmp_path / archive).write_bytes((tmp_path / "empty" / archive).read_bytes())
+    table, tally, live = (str(tmp_path / x) for x in ("draw_lines.parquet", "tally", "live"))
+    for name in ("monday", "tuesday"):
+        write_text(tmp_path / "inbox" / name, [f"d,07 {name}"])
+        assert main(["land", str(tmp_path / "inbox"), table]) == 0
+        assert main(["merge", "token-counts", str(tmp_path), tally]) == 0
+        assert main(["stream", "draw-frequencies", table, live]) == 0
+    for result in (TokenTally(spark, tally).read(), TokenCountStream(spark, live).read()):
+        assert dict(rows(result.select("token", "freq"))) == {"07": 2, "monday": 1, "tuesday": 1}
+
+
 def test_a_stream_follows_a_folder_of_text(spark, tmp_path):
     command = ["stream", "daily-totals", str(tmp_path / "inbox"), str(tmp_path / "out")]
     for name in ("first", "second"):

@@ -40,7 +40,7 @@ def test_a_batch_that_fails_half_written_leaves_no_trace(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         table.append("first", failing)
     # What a killed process leaves behind.
-    spark.range(5).write.parquet(str(tmp_path / "_draft-00000000.rows.first-1"))
+    spark.range(5).write.parquet(str(tmp_path / ".draft-00000000.rows.first-1"))
     assert not table.has("first") and rows(table.read()) == []
     table.append("first", spark.range(2))
     assert sorted(rows(table.read())) == [(0,), (1,)]

@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 
 from faretally.jobs import conversions, draws, trips
+from faretally.jobs.landing import run_landing
 from faretally.jobs.output import JobOutput
 from faretally.jobs.validation import run_validation
 from faretally.plans.jobs import TRIP_DAILY_NET_SQL
 from faretally.session import configured
 from faretally.sources.delimited import Field, Layout
+from faretally.sources.tables import read_table
 from tests.support import assert_matches_sql, folder_lines, query_rows, rows, write_text
 
 DRAW_LINES = [
@@ -193,6 +195,13 @@ def test_a_fresh_run_refuses_existing_folders(spark, text, out, job, inputs, fol
     assert subfolders(out) == [folder]
 
 
+def test_a_restart_neither_trusts_nor_removes_a_half_written_folder(spark, text, out):
+    text("out/aggregate/part-0", TOTAL_LINES[:1])
+    with pytest.raises(FileExistsError):
+        trips.run_daily_totals(spark, text("trips", TRIP_LINES), str(out), resume=True)
+    assert folder_lines(out / "aggregate") == TOTAL_LINES[:1]
+
+
 @pytest.mark.parametrize("distance_per_unit", [0, -21.3, math.nan, math.inf])
 def test_the_fuel_economy_must_be_positive(spark, out, distance_per_unit):
     with pytest.raises(ValueError, match="positive"):
@@ -269,10 +278,11 @@ def test_landing_numbers_lines_in_input_order_and_takes_each_file_once(spark, te
     text("inbox/b", lines[100:600])
     text("inbox/a", lines[:100])
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        conversions.run_landing(spark, inbox, table, fleet_id=7)
+        run_landing(spark, inbox, table, fleet_id=7)
         text("inbox/0", lines[600:])
-        conversions.run_landing(spark, inbox, table, fleet_id=7)
-        landed = conversions.run_landing(spark, inbox, table)
+        run_landing(spark, inbox, table, fleet_id=7)
+        run_landing(spark, inbox, table)
+    landed = read_table(spark, str(tmp_path), "trip_lines")
     assert sorted(rows(landed.select("line_id", "line", "fleet_id"))) == [
         (line_id, line, 7) for line_id, line in enumerate(lines, 1)
     ]

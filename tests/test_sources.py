@@ -8,6 +8,7 @@ import pytest
 from faretally.session import configured
 from faretally.sources import scratch
 from faretally.sources.delimited import Field, Layout, parse_lines, read_delimited
+from faretally.sources.folders import exists
 from faretally.sources.layouts import TRIPS
 from faretally.sources.lines import read_lines
 from faretally.sources.sinks import write_delimited
@@ -120,3 +121,12 @@ def test_scratch_space_lies_in_the_shared_folder():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(session_stub("yarn", None), "job")
+
+
+def test_discarding_scratch_space_spares_everything_else(spark):
+    own = scratch.scratch_folder(spark, "mine")
+    spark.range(1).write.parquet(own)
+    saved = scratch.checkpoint(spark.range(3))
+    scratch.discard_scratch(spark)
+    assert not exists(spark, own)
+    assert saved.count() == 3
