@@ -54,12 +54,12 @@ class CorrectedTrips:
     def merge(self, label: str, corrections: DataFrame) -> None:
         """Apply one batch of corrections, unless one with this label was applied before.
 
-        Any correction beats an uncorrected trip, so the batch is compared with earlier
-        corrections only. The bulk of the table is neither read nor rewritten.
+        Any correction beats an uncorrected trip, so the batch is compared only with the earlier
+        corrections of its own trips. The bulk of the table is neither read nor rewritten.
         """
         self.quarantine.upsert(label, corrections.where(~is_valid_correction()))
         in_force = (
-            self._table.read()
+            self._table.read(only=corrections)
             .where(F.isnotnull("correction_id"))
             .select("trip_id", F.struct(*VERSION).alias("in_force"))
         )

@@ -33,6 +33,19 @@ def join_by_key(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it takes at most ``max_bytes``.
+
+    Spark's own estimate is the compressed size for a file, and a mere guess for a checkpoint.
+    """
+    size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    is_small = (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes
+    return F.broadcast(table) if is_small else table
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,12 +58,7 @@ def join_lookup(
     The table is measured, and broadcast if it takes at most ``broadcast_bytes``. Otherwise both
     sides are shuffled, and adaptive execution splits the partitions of hot keys.
     """
-    size = F.lit(_BYTES_PER_VALUE * len(lookup.columns)).cast("bigint")
-    for field in lookup.schema:
-        if not isinstance(field.dataType, NumericType):
-            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    is_small = (lookup.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
-    return join_by_key(rows, F.broadcast(lookup) if is_small else lookup, keys, how)
+    return join_by_key(rows, broadcast_if_small(lookup, broadcast_bytes), keys, how)
 
 
 def join_last(left: DataFrame, right: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:

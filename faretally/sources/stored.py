@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faretally.operators.aggregates import last_by_key
-from faretally.operators.joins import join_by_key
+from faretally.operators.joins import broadcast_if_small, join_by_key
 from faretally.sources.folders import list_names, publishing
 
 _LABEL = r"[A-Za-z0-9_-]+"
@@ -129,14 +129,16 @@ class KeyedTable:
         added = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in measures}
         self.upsert(label, join_by_key(increments, stored, self._keys, "left").withColumns(added))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys occur in ``only``, picked before any shuffle."""
         snapshot, changes = self._current_batches()
-        changed = self._log.read(changes)
+        base, changed = self._log.read(snapshot), self._log.read(changes)
+        if only is not None:
+            wanted = broadcast_if_small(only.select(*self._keys).distinct())
+            base, changed = (join_by_key(df, wanted, self._keys, "semi") for df in (base, changed))
+        unchanged = join_by_key(base, changed.select(*self._keys), self._keys, "anti")
         if len(changes) > 1:
             changed = last_by_key(changed, self._keys, "_sequence")
-        changed_keys = self._log.read(changes).select(*self._keys)
-        unchanged = join_by_key(self._log.read(snapshot), changed_keys, self._keys, "anti")
         return unchanged.unionByName(changed.where(~F.col("_deleted"))).select(*self._columns)
 
     def read_batch(self, label: str) -> DataFrame:

@@ -32,6 +32,8 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_every)
         table.upsert(f"step{number}", batch, delete_where=F.col("value") == 0)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(rows(table.read()), list(expected.items()))
+        own = [item for item in expected.items() if item[0] in changes]
+        assert_same_rows(rows(table.read(only=batch)), own)
 
 
 def test_a_batch_that_fails_half_written_leaves_no_trace(spark, tmp_path):

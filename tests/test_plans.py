@@ -11,6 +11,7 @@ from faretally.operators.ordering import RANGE, sorted_ranges
 from faretally.plans import basics, draws, earnings
 from faretally.session import configured
 from faretally.sources.tables import read_table
+from faretally.trips.feed import usable_trips
 from tests.support import plan_of, rows
 
 
@@ -82,3 +83,8 @@ def test_a_hot_key_spreads_over_ranges_of_even_size(spark, skewed):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = rows(sorted_ranges(skewed, ["key", "payload"]).groupBy(RANGE).count())
     assert max(size for _, size in sizes) < 300_000 / 5
+
+
+def test_trips_that_are_partitioned_by_id_are_not_shuffled_again(spark, sample_dir):
+    trips = read_table(spark, sample_dir, "trips").repartition("trip_id")
+    assert shuffles(plan_of(usable_trips(trips))) == 1

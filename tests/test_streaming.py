@@ -110,10 +110,16 @@ def test_prices_without_an_order_are_refused(spark, tmp_path):
         DailyNetStream(spark, str(tmp_path / "job")).run(*inputs)
 
 
-def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_dir, tmp_path):
-    sizes = []
-    writer = replay_table(spark, awkward_dir, "trips", batches=4).writeStream
-    writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_dir, tmp_path, files):
+    trips, sizes = read_table(spark, awkward_dir, "trips"), []
+    trips.repartition(files).write.parquet(table_path(str(tmp_path), "trips"))
+    (
+        replay_table(spark, str(tmp_path), "trips", batches=4)
+        .writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        .trigger(availableNow=True)
+        .start(checkpointLocation=str(tmp_path / "checkpoint"))
+        .awaitTermination()
+    )
     assert len(sizes) == 4
-    assert sum(sizes) == read_table(spark, awkward_dir, "trips").count()
+    assert sum(sizes) == trips.count()
