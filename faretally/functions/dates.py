@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faretally.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
+WEEK = 7
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

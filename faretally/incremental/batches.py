@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.dates import day_of, epoch_micros, moment_at
 
 DEFAULT_BATCHES = 3
@@ -24,10 +25,10 @@ def batches_by_arrival(
 ) -> dict[str, DataFrame]:
     """The new lines by label, in up to ``batches`` batches of whole days of arrival.
 
-    Each batch is also limited to the range of line ids that it spans. That filter reaches the
-    Parquet reader, which skips the row groups of all other batches.
+    The cuts are chosen on one row per day, without reading any text. Each batch is also limited to
+    the range of line ids that it spans, so that Parquet skips the row groups of the others.
     """
-    _check(batches)
+    require_at_least(1, batches=batches)
     arrived_at, line_id = F.col("arrived_at"), F.col("line_id")
     if (mark := _last_mark(applied)) is not None:
         lines = lines.where(arrived_at > moment_at(mark))
@@ -54,7 +55,7 @@ def batches_by_id(
     rows: DataFrame, id_column: str, applied: Iterable[str], batches: int
 ) -> dict[str, DataFrame]:
     """The new rows by label, in up to ``batches`` equally wide ranges of an integer id."""
-    _check(batches)
+    require_at_least(1, batches=batches)
     row_id = F.col(id_column)
     if (mark := _last_mark(applied)) is not None:
         rows = rows.where(row_id > mark)
@@ -66,11 +67,6 @@ def batches_by_id(
     return {f"{_PREFIX}{last}": rows.where(row_id.between(first, last)) for first, last in spans}
 
 
-def _check(batches: int) -> None:
-    if batches < 1:
-        raise ValueError(f"batches must be at least 1, got {batches}")
-
-
 def _last_mark(labels: Iterable[str]) -> int | None:
     marks = [int(label.removeprefix(_PREFIX)) for label in labels if label.startswith(_PREFIX)]
     return max(marks, default=None)

@@ -44,6 +44,8 @@ class CorrectedTrips:
             "trip_id bigint, cab_id bigint, dropoff_at timestamp_ntz, distance double,"
             " earnings double, issued_at timestamp_ntz, correction_id bigint, voided boolean",
             ["trip_id"],
+            # A snapshot rewrites all trips, which far outnumber their corrections.
+            compact_every=200,
         )
 
     def create(self, trips: DataFrame) -> None:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.draws.tokens import token_counts_and_rejects, top_numbers
 from faretally.jobs.output import JobOutput
 from faretally.operators.ordering import sort_by_key
-from faretally.operators.ranking import by_frequency, check_k, top_k_per_key
+from faretally.operators.ranking import by_frequency, top_k_per_key
 from faretally.operators.rows import swap_columns
 from faretally.sources import layouts
 from faretally.sources.delimited import malformed, parse_lines
@@ -47,7 +48,7 @@ def run_top_numbers(
     Writes ``counter/`` with every token, then ``sorted/`` as ``freq TAB number`` and ``top5/``
     (``top<k>/``) as ``number TAB freq``. Tokens that are not integers count as malformed.
     """
-    check_k(k)
+    require_at_least(1, k=k)
     top = TOP.format(k=k)
     out = JobOutput(spark, output, [COUNTER, SORTED, top], ["draws", "tokens"], resume)
     if out.lacks(top):
@@ -69,7 +70,7 @@ def run_top_numbers_from_counts(
 
     Writes ``top5/`` (``top<k>/``) as ``file_name TAB pos TAB number TAB freq``.
     """
-    check_k(k)
+    require_at_least(1, k=k)
     top = TOP.format(k=k)
     out = JobOutput(spark, output, [top], ["counts"])
     saved = _reload_counts(read_lines(spark, counts), out, "counts", strict)

@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import clamp
-from faretally.models.solvers import cluster_means, fit_centres
+from faretally.models.solvers import cluster_means, fit_centres, settle_centres
 from faretally.sources.scratch import materialize
 from faretally.trips.feed import paid_trips
 
@@ -29,10 +30,11 @@ _CELLS_PER_SPREAD = 5
 # It ends this many cells from the centre, which bounds a summary to 81 * 81 cells per centre.
 _GRID_RADIUS = 40
 
-# Centres are final if each is this close to the mean of its points ...
+# A final centre is this close to the mean of its points, absolutely and relative to their spread.
 _MAX_SHIFT = 0.01
+_MAX_SHIFT_IN_SPREADS = 0.1
 
-# ... and no others were found that cost less than this share of their cost.
+# Other centres replace the current ones only if they cost less than this share of their cost.
 _MIN_GAIN = 0.98
 
 
@@ -41,8 +43,7 @@ def cluster_trips(trips: DataFrame, k: int = 5) -> DataFrame:
 
     There are ``k`` clusters, none of them empty, or one per different point if there are fewer.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
+    require_at_least(1, k=k)
     logarithms = [F.log("distance").alias(_AXES[0]), F.log("earnings").alias(_AXES[1])]
     points = materialize(paid_trips(trips).select("trip_id", *logarithms))
     centres = find_centres(points, k)
@@ -61,18 +62,17 @@ def find_centres(points: DataFrame, k: int, max_passes: int = 100) -> np.ndarray
     centres = np.array([mean])
     for _ in range(max_passes):
         labels, weights, cells, inner_cost = _summarise(points, centres, variance**0.5 or 1.0)
-        used, own = np.unique(labels, return_inverse=True)
         means = cluster_means(cells, weights, labels)
-        cost = inner_cost + weights @ ((cells - means[own]) ** 2).sum(axis=1)
-
-        rival, rival_cost = fit_centres(cells, weights, k)
-        if len(rival) > len(means) or inner_cost + rival_cost < _MIN_GAIN * cost:
-            means, cost = rival, inner_cost + rival_cost
-        elif len(used) == len(centres):
-            shifts = np.linalg.norm(means - centres, axis=1)
-            if shifts.max() <= min(_MAX_SHIFT, 0.1 * (cost / count) ** 0.5):
+        own_means = means[np.unique(labels, return_inverse=True)[1]]
+        cost = inner_cost + weights @ ((cells - own_means) ** 2).sum(axis=1)
+
+        better, better_cost = fit_centres(cells, weights, k)
+        if len(better) <= len(means) and inner_cost + better_cost >= _MIN_GAIN * cost:
+            tolerance = min(_MAX_SHIFT, _MAX_SHIFT_IN_SPREADS * (cost / count) ** 0.5)
+            if means.shape == centres.shape and np.hypot(*(means - centres).T).max() <= tolerance:
                 return centres
-        centres, variance = np.unique(means, axis=0), cost / count
+            better, better_cost = settle_centres(cells, weights, means)
+        centres, variance = np.unique(better, axis=0), (inner_cost + better_cost) / count
     log.warning("the centres were still moving after %d passes", max_passes)
     return centres
 

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.columns import with_columns_once
-from faretally.functions.dates import iso_date
+from faretally.functions.dates import WEEK, iso_date
 from faretally.functions.numbers import finite_or_null, is_finite, is_positive
 from faretally.operators.aggregates import sum_by_key
 from faretally.sources.delimited import good_lines
@@ -21,7 +22,6 @@ from faretally.sources.scratch import checkpoint
 
 FORECAST_FROM = date(2024, 12, 4)
 
-WEEK = 7
 BASELINE_WEEKS = 4
 LEVEL_WEEKS = 8
 PROFILE_WEEKS = 52
@@ -35,8 +35,7 @@ def forecast_earnings(
     ``baseline_earnings`` is the plain daily mean of the last four weeks, for comparison. Trips of
     ``start`` and later are never looked at.
     """
-    if days < 1:
-        raise ValueError(f"days must be at least 1, got {days}")
+    require_at_least(1, days=days)
     first_day = F.lit(start.isoformat()).cast("date")
     history = checkpoint(_history(trip_lines, first_day))
     shares = F.lit(_weekday_shares(history))

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.numbers import log_bin
 from faretally.models.solvers import fit_huber, huber_loss, weighted_median
 from faretally.models.tariffs import MIN_TRIPS, fleet_trips
@@ -46,8 +47,7 @@ def robust_tariffs(
 
     Fleets with fewer than ``min_trips`` of them, or with only one distance, are left out.
     """
-    if max_passes < 2:
-        raise ValueError(f"max_passes must be at least 2, got {max_passes}")
+    require_at_least(2, max_passes=max_passes)
     points = materialize(fleet_trips(trips, cabs).select("fleet_id", *MEASURES))
     start = points.withColumns({name: F.lit(value) for name, value in _START.items()})
     unfinished = checkpoint(_solve(_cells(start, fineness=2), min_trips))

@@ -60,8 +60,20 @@ def weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
 def fit_centres(points: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, float]:
     """Up to ``k`` k-means centres and their cost: the best of several k-means++ starts."""
     random = np.random.default_rng(0)
-    fits = [_settle(points, weights, _seed(points, weights, k, random)) for _ in range(_RESTARTS)]
-    return min(fits, key=lambda fit: fit[1])
+    starts = [_seed(points, weights, k, random) for _ in range(_RESTARTS)]
+    return min((settle_centres(points, weights, start) for start in starts), key=lambda fit: fit[1])
+
+
+def settle_centres(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Move centres to the means of their points until they rest, and give their cost."""
+    for _ in range(_MAX_STEPS):
+        moved = cluster_means(points, weights, _squared_distances(points, centres).argmin(axis=1))
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    return centres, float(weights @ _squared_distances(points, centres).min(axis=1))
 
 
 def cluster_means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -86,14 +98,3 @@ def _seed(
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
     return points[chosen]
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, float]:
-    for _ in range(_MAX_STEPS):
-        moved = cluster_means(points, weights, _squared_distances(points, centres).argmin(axis=1))
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres, float(weights @ _squared_distances(points, centres).min(axis=1))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.columns import ColumnOrName
 from faretally.operators.ordering import with_position
 
@@ -21,15 +22,9 @@ def sort_by_frequency(df: DataFrame, freq: str = "freq", tie_break: str = "numbe
     return with_position(df, by_frequency(freq, tie_break))
 
 
-def check_k(k: int) -> None:
-    """Refuse a number of places that is not positive."""
-    if k < 1:
-        raise ValueError(f"k must be at least 1, got {k}")
-
-
 def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int = 5) -> DataFrame:
     """The first ``k`` rows of an order, in that order. Ties at the edge are cut."""
-    check_k(k)
+    require_at_least(1, k=k)
     return df.orderBy(*order).limit(k)
 
 
@@ -44,7 +39,7 @@ def top_k_per_key(
 
     With ``keep_ties``, rows that are equal in the order share a place and all stay.
     """
-    check_k(k)
+    require_at_least(1, k=k)
     place = F.rank() if keep_ties else F.row_number()
     others = [column for column in df.columns if column not in keys]
     position = place.over(Window.partitionBy(*keys).orderBy(*order)).alias("pos")

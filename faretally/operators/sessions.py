@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.dates import (
     MICROS_PER_SECOND,
     epoch_micros,
@@ -34,8 +35,7 @@ def sessionize(
     merged before the shuffle. The window then sees one row per key and period, a number that the
     calendar bounds however busy the key is.
     """
-    if gap_seconds < 1:
-        raise ValueError(f"gap_seconds must be at least 1, got {gap_seconds}")
+    require_at_least(1, gap_seconds=gap_seconds)
     extent = [F.min(start).alias(start), F.max(end).alias(end)]
     period = whole_periods(epoch_micros(start), gap_seconds).alias("_period")
     periods = spans.groupBy(*keys, period).agg(*extent, row_count(count_as), *sums(*measures))

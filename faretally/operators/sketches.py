@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.columns import ColumnOrName
 from faretally.operators.rows import filter_complete
 
@@ -39,8 +40,7 @@ def trailing_distinct(df: DataFrame, day: str, value: str, days: int) -> DataFra
 
     The rows are read once. Only each day's sketch is repeated for the ``days`` it counts in.
     """
-    if days < 1:
-        raise ValueError(f"days must be at least 1, got {days}")
+    require_at_least(1, days=days)
     daily = filter_complete(df, [day, value]).groupBy(day).agg(distinct_sketch(value).alias("seen"))
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

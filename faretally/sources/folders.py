@@ -10,13 +10,12 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 _SUCCESS_MARKER = "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms. PySpark has no API for it."""
-    location = getattr(spark._jvm, _HADOOP_PATH)(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,12 +30,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, posixpath.join(path, _SUCCESS_MARKER))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location, matching))
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

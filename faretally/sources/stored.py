@@ -36,19 +36,19 @@ class Batch(NamedTuple):
 class AppendTable:
     """A table that only ever gains rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self.schema = StructType.fromDDL(schema)
         self._spark = spark
         self._path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._known = self._list("*")
 
     def batches(self) -> list[Batch]:
-        """The complete batches, oldest first."""
-        matches = map(_FOLDER.fullmatch, list_names(self._spark, self._path))
-        return sorted(
-            Batch(int(m[1]), m[2] == "snapshot", m[3], posixpath.join(self._path, m[0]))
-            for m in matches
-            if m
-        )
+        """The complete batches, oldest first. Only those added since the last call are fetched."""
+        known = self._known
+        while added := self._list(f"{next_sequence(known):08d}.*"):
+            known = known + added
+        self._known = known
+        return known
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was written."""
@@ -58,10 +58,10 @@ class AppendTable:
         """Add a batch, unless one with this label is there already."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label consists of letters, digits, _ and -, got {label!r}")
-        batches = self.batches()
-        if any(batch.label == label for batch in batches):
+        if self.has(label):
             return
-        name = f"{next_sequence(batches):08d}.{'snapshot' if is_snapshot else 'rows'}.{label}"
+        kind = "snapshot" if is_snapshot else "rows"
+        name = f"{next_sequence(self.batches()):08d}.{kind}.{label}"
         with publishing(self._spark, posixpath.join(self._path, name)) as draft:
             rows.select(*self.schema.names).to(self.schema).write.parquet(draft)
 
@@ -76,6 +76,13 @@ class AppendTable:
         """The rows of one batch."""
         return self.read([batch for batch in self.batches() if batch.label == label])
 
+    def _list(self, pattern: str) -> list[Batch]:
+        return sorted(
+            Batch(int(match[1]), match[2] == "snapshot", match[3], posixpath.join(self._path, name))
+            for name in list_names(self._spark, self._path, pattern)
+            if (match := _FOLDER.fullmatch(name))
+        )
+
 
 def next_sequence(batches: Sequence[Batch]) -> int:
     """The sequence number of the batch that follows the given ones."""

@@ -14,7 +14,10 @@ from faretally.sources.stored import KeyedTable
 
 
 class StreamJob(ABC):
-    """Streaming queries that write into one folder and resume from its checkpoints."""
+    """Streaming queries that write into one folder and resume from its checkpoints.
+
+    The tables and checkpoints in the folder belong together. To start over, take a new folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

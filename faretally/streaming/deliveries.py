@@ -1,19 +1,25 @@
 """Taking each row of a feed exactly once, however late it is delivered again.
 
-``dropDuplicates`` would keep every id in streaming state for ever, and a watermark would drop late
-first deliveries. Here the rows that were landed are the memory, and it lies in storage.
+Streaming state would have to keep every id for ever, or drop late first deliveries at a watermark.
+Here the rows that were landed are the memory, and it lies in storage.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.functions.dates import MICROS_PER_SECOND, day_of, micros_between
-from faretally.sources.stored import AppendTable
+from faretally.sources.stored import AppendTable, Batch
 
 OVERDUE_AFTER_SECONDS = 24 * 3600
 
+# A stored label ends with the last day on which a row of its batch was sent.
+_UNTIL = "_until_"
+
 
 def is_overdue(happened_at: str) -> Column:
     """Whether a row was first sent too long after its event to count in live figures."""
@@ -28,24 +34,35 @@ class DeliveryLog:
         self._id_column = id_column
 
     def land(self, label: str, batch: DataFrame) -> DataFrame:
-        """Append the rows of a batch that are new, and return them, also for a replayed batch.
-
-        A copy carries the ``sent_at`` of its first delivery. So a batch is checked only against
-        the days on which its own rows were sent, and Parquet skips the rest of the history.
-        """
-        if not self._table.has(label):
+        """Append the rows of a batch that are new, and return them, also for a replayed batch."""
+        if not self._batches_of(label):
             rows = batch.withColumn("sent_day", F.unix_date(day_of("sent_at")))
-            new = rows.select(*self._table.schema.names).distinct()
-            if self._table.batches():
-                new = new.join(self._landed_on_days_of(rows), self._id_column, "anti")
-            self._table.append(label, new.sortWithinPartitions("sent_day"))
-        return self._table.read_batch(label).drop("sent_day")
+            # The calendar bounds this list, however large the batch is.
+            days = rows.agg(F.collect_set("sent_day")).first()[0]
+            ids = [self._id_column]
+            new = rows.dropDuplicates(ids).join(self.sent_on(days), ids, "anti")
+            stored_label = f"{label}{_UNTIL}{max(days, default=0)}"
+            self._table.append(stored_label, new.sortWithinPartitions("sent_day"))
+        return self._table.read(self._batches_of(label)).drop("sent_day")
 
     def read(self) -> DataFrame:
         """Every id that was landed, once."""
         return self._table.read().drop("sent_day")
 
-    def _landed_on_days_of(self, rows: DataFrame) -> DataFrame:
-        """The calendar bounds the list of days, however large the batch is."""
-        days = rows.agg(F.collect_set("sent_day")).first()[0]
-        return self._table.read().where(F.col("sent_day").isin(days))
+    def sent_on(self, days: Sequence[int]) -> DataFrame:
+        """The landed rows that were first sent on some days, counted from 1970.
+
+        A copy carries the ``sent_at`` of its first delivery, so a batch need only be checked
+        against its own days. Batches that ended before them are not even opened.
+        """
+        first_day = min(days, default=math.inf)
+        recent = [
+            batch
+            for batch in self._table.batches()
+            if int(batch.label.rpartition(_UNTIL)[2]) >= first_day
+        ]
+        listed = ", ".join(f"{day:d}" for day in days) or "NULL"
+        return self._table.read(recent).where(f"sent_day IN ({listed})").drop("sent_day")
+
+    def _batches_of(self, label: str) -> list[Batch]:
+        return [batch for batch in self._table.batches() if batch.label.startswith(label + _UNTIL)]

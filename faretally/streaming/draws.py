@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from faretally.arguments import require_at_least
 from faretally.draws.tokens import with_number
 from faretally.functions.dates import week_start
 from faretally.operators.aggregates import count_by_key
-from faretally.operators.ranking import by_frequency, check_k, top_k_per_key
+from faretally.operators.ranking import by_frequency, top_k_per_key
 from faretally.operators.rows import explode_tokens, filter_complete
 from faretally.sources.stored import AppendTable, KeyedTable
 from faretally.streaming.base import StreamJob, for_each_batch
@@ -26,7 +27,7 @@ class WeeklyTopStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int = 5) -> None:
-        check_k(k)
+        require_at_least(1, k=k)
         super().__init__(spark, folder)
         self.overdue = AppendTable(spark, self._path("overdue"), f"{_DRAW}, sent_at timestamp_ntz")
         self._k = k

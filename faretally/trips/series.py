@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretally.functions.dates import month_start
+from faretally.functions.dates import WEEK, month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, net_earnings
 from faretally.operators.aggregates import sum_by_key
 from faretally.operators.joins import join_as_of
@@ -16,8 +16,6 @@ from faretally.trips.daily import with_net_earnings
 from faretally.trips.feed import MEASURES, distinct_trips, trip_day, usable_trips
 from faretally.trips.prices import date_prices
 
-WEEK = 7
-
 
 def net_per_trip(
     trips: DataFrame, fuel_lines: DataFrame, distance_per_unit: float = DISTANCE_PER_UNIT
@@ -42,7 +40,10 @@ def date_totals(trips: DataFrame) -> DataFrame:
 def net_with_carried_price(
     trips: DataFrame, fuel_lines: DataFrame, distance_per_unit: float = DISTANCE_PER_UNIT
 ) -> DataFrame:
-    """Daily net earnings at the last known price, so that weekends and holidays stay in."""
+    """Daily net earnings at the last known price, so that weekends and holidays stay in.
+
+    Both sides are reduced to one row per date first, so the one window that matches them is small.
+    """
     totals = checkpoint(date_totals(trips).drop("trip_count"))
     prices = date_prices(fuel_lines, "price_day", finite_only=True)
     priced = join_as_of(totals, prices, [], "trip_day", "price_day")

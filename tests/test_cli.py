@@ -1,5 +1,6 @@
 """The command line. All input lines are made up for these tests."""
 
+import os
 import subprocess
 import sys
 from pathlib import Path
@@ -30,6 +31,7 @@ def test_a_strict_run_ends_the_process_with_a_nonzero_status(tmp_path):
     process = subprocess.run(
         [sys.executable, "-m", "faretally", *command],
         cwd=Path(__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
         capture_output=True,
         text=True,
         timeout=300,

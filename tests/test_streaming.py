@@ -1,5 +1,7 @@
 """Streaming jobs on input that comes in any order, with a stop in the middle of a batch."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,13 +10,14 @@ from faretally.plans import sql, streams
 from faretally.plans.jobs import MALFORMED_LINE_QUARANTINE_SQL
 from faretally.sources.lines import stream_lines
 from faretally.sources.tables import read_table, table_path
+from faretally.streaming.deliveries import DeliveryLog
 from faretally.streaming.draws import WeeklyTopStream
 from faretally.streaming.lines import DailyNetStream, DailyTotalStream, TokenCountStream
 from faretally.streaming.prices import LatestPriceStream
 from faretally.streaming.replay import replay_table, stream_table
 from faretally.streaming.trips import SlidingTotalStream, TripLandingStream
 from tests.faults import interrupted_after
-from tests.support import assert_matches_sql, write_text
+from tests.support import assert_matches_sql, frame, write_text
 
 PARTS = 4
 
@@ -101,6 +104,21 @@ def test_latest_prices(run_with_restart):
     run_with_restart(LatestPriceStream, ["fuel_quotes"], streams.STREAM_LATEST_PRICES_SQL, 2)
 
 
+def test_copies_are_found_however_old_but_other_history_is_not_opened(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path), "trip_id bigint", "trip_id")
+
+    def land(label, *ids):
+        records = [{"trip_id": n, "sent_at": datetime(1970, 1, 1 + n)} for n in ids]
+        new = log.land(label, frame(spark, "trips", records))
+        return sorted(row.trip_id for row in new.collect())
+
+    assert [land("a", 1, 2, 2), land("b"), land("c", 8), land("d", 1, 9)] == [[1, 2], [], [8], [9]]
+    assert land("c", 8) == [8]
+    recent = log.sent_on([8])
+    assert [row.trip_id for row in recent.collect()] == [8]
+    assert not any(".rows.a_" in file for file in recent.inputFiles())
+
+
 def test_prices_without_an_order_are_refused(spark, tmp_path):
     # The lines are made up for the test.
     write_text(tmp_path / "trips/a", ["t,d,,,,,1,1"])
