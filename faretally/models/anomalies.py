@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretally.functions.dates import day_of
 from faretally.functions.numbers import clamp, is_finite, is_positive
 from faretally.models.fares import FareModel, with_basis
 from faretally.sources.scratch import materialize
@@ -19,8 +20,12 @@ _MAD_TO_SIGMA = 1.4826
 # Fares are never taken to be more regular than this, so that rounding alone raises no alarm.
 _MIN_SPREAD = 0.01
 
+# An expected fare counts as at least this, so that it has a logarithm.
 _SMALLEST_FARE = 0.01
 
+# A drop-off that lies further than this from the day of sending comes from a reset clock.
+_MAX_DAYS_OFF = 365
+
 
 def score_trips(trips: DataFrame, cabs: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per trip, with its ``expected_earnings``, a ``score`` and maybe a ``reason``.
@@ -72,9 +77,11 @@ def _fault() -> Column:
         return F.isnotnull(measure) & ~is_positive(measure)
 
     has_times = F.isnotnull("pickup_at") & F.isnotnull("dropoff_at")
+    days_off = F.abs(F.datediff(day_of("sent_at"), day_of("dropoff_at")))
     return (
         F.when(is_wrong("distance"), "impossible_distance")
         .when(is_wrong("earnings"), "impossible_earnings")
+        .when(days_off > _MAX_DAYS_OFF, "impossible_date")
         .when(has_times & F.isnull("minutes"), "impossible_duration")
         .when(is_finite("distance") & (F.col("basis") == "minutes"), "impossible_speed")
     )

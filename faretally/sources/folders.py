@@ -45,12 +45,19 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Unlike a rename, that is a single step on every kind of storage."""
+    file_system, location = locate(spark, path)
+    if not file_system.createNewFile(location):
+        raise FileExistsError(f"{path} already exists")
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden draft folder to write into, and rename it to ``path`` on success.
 
-    So ``path`` either holds a complete result or does not exist. That takes a file system that
-    renames folders atomically, such as HDFS. After a failure only the draft is removed.
+    A failed write so leaves nothing at ``path``, and only the draft is removed. The folder is
+    marked as complete after the rename, because an object store renames file by file.
     """
     refuse_existing(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
@@ -58,11 +65,11 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, draft_location = locate(spark, draft)
     try:
         yield draft
-        # Spark can be set up not to leave the mark itself.
-        file_system.createNewFile(draft_location.suffix(f"/{_SUCCESS_MARKER}"))
+        file_system.delete(draft_location.suffix(f"/{_SUCCESS_MARKER}"), False)
         refuse_existing(spark, path)
         if not file_system.rename(draft_location, locate(spark, path)[1]):
             raise OSError(f"could not rename {draft} to {path}")
     except Exception:
         file_system.delete(draft_location, True)
         raise
+    create_marker(spark, posixpath.join(path, _SUCCESS_MARKER))

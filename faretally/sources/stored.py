@@ -1,14 +1,16 @@
 """Parquet tables that are written batch by batch, each batch exactly once.
 
-A batch is one subfolder, ``<sequence>.<kind>.<label>``, that appears complete or not at all. The
-label says which input it came from, so writing a label again changes nothing, and an interrupted
-job simply starts over with the first label that is missing. A table has one writer at a time.
+A batch is written to ``data/<sequence>.<kind>.<label>.<attempt>``, and counts once an empty file of
+the same name exists in ``commits/``. The label says which input it came from, so writing a label
+again changes nothing, and an interrupted job simply starts over with the first label that is
+missing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -18,14 +20,14 @@ from pyspark.sql.types import StructType
 
 from faretally.operators.aggregates import last_by_key
 from faretally.operators.joins import broadcast_if_small, join_by_key
-from faretally.sources.folders import list_names, publishing
+from faretally.sources.folders import create_marker, list_names
 
 _LABEL = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"(\d+)\.(rows|snapshot)\.({_LABEL})")
+_NAME = re.compile(rf"(\d+)\.(rows|snapshot)\.({_LABEL})\.[0-9a-f]+")
 
 
 class Batch(NamedTuple):
-    """One subfolder of a table."""
+    """One committed batch of a table."""
 
     sequence: int
     is_snapshot: bool
@@ -39,7 +41,8 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.schema = StructType.fromDDL(schema)
         self._spark = spark
-        self._path = path
+        self._data = posixpath.join(path, "data")
+        self._commits = posixpath.join(path, "commits")
         self._known = self._list("*")
 
     def batches(self) -> list[Batch]:
@@ -61,9 +64,10 @@ class AppendTable:
         if self.has(label):
             return
         kind = "snapshot" if is_snapshot else "rows"
-        name = f"{next_sequence(self.batches()):08d}.{kind}.{label}"
-        with publishing(self._spark, posixpath.join(self._path, name)) as draft:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(draft)
+        name = f"{next_sequence(self.batches()):08d}.{kind}.{label}.{uuid.uuid4().hex}"
+        typed = rows.select(*self.schema.names).to(self.schema)
+        typed.write.parquet(posixpath.join(self._data, name))
+        create_marker(self._spark, posixpath.join(self._commits, name))
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -78,9 +82,9 @@ class AppendTable:
 
     def _list(self, pattern: str) -> list[Batch]:
         return sorted(
-            Batch(int(match[1]), match[2] == "snapshot", match[3], posixpath.join(self._path, name))
-            for name in list_names(self._spark, self._path, pattern)
-            if (match := _FOLDER.fullmatch(name))
+            Batch(int(match[1]), match[2] == "snapshot", match[3], posixpath.join(self._data, name))
+            for name in list_names(self._spark, self._commits, pattern)
+            if (match := _NAME.fullmatch(name))
         )
 
 

@@ -48,6 +48,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for game_id, picks, most in GAMES
         ],
     }
+    after_a_gap = ["t,5/1/2024,,,,,1,2", "t,2024-09-30,,,,,1,2"]
+    tables["trip_lines"] += line_records(after_a_gap, "late.txt", first_id=9000, fleet_id=1)
     for records in tables.values():
         rng.shuffle(records)
     return tables

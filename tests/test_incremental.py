@@ -36,13 +36,13 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_every)
         assert_same_rows(rows(table.read(only=batch)), own)
 
 
-def test_a_batch_that_fails_half_written_leaves_no_trace(spark, tmp_path):
+def test_a_batch_counts_only_once_it_is_committed(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     failing = spark.range(0, 100, 1, 1).where(F.assert_true(F.col("id") < 90).isNull())
     with pytest.raises(Exception, match="is not true"):
         table.append("first", failing)
-    # What a killed process leaves behind.
-    spark.range(5).write.parquet(str(tmp_path / ".draft-00000000.rows.first-1"))
+    # What a process leaves behind that is killed between writing and committing.
+    spark.range(5).write.parquet(str(tmp_path / "data" / "00000000.rows.first.1a"))
     assert not table.has("first") and rows(table.read()) == []
     table.append("first", spark.range(2))
     assert sorted(rows(table.read())) == [(0,), (1,)]

@@ -198,6 +198,14 @@ def test_planted_faults_are_flagged_and_honest_trips_are_not(spark):
     assert all(row.is_suspicious == (row.reason is not None) for row in scores)
 
 
+def test_a_reset_clock_is_flagged_but_a_late_trip_is_not(spark):
+    trips, cabs = build(spark, metered(1, 100))
+    delay = F.make_dt_interval(F.when(F.col("trip_id") == 7, 9000).otherwise(40))
+    scores = score_trips(trips.withColumn("sent_at", F.col("dropoff_at") + delay), cabs)
+    flagged = scores.where("is_suspicious").select("trip_id", "reason")
+    assert rows(flagged) == [(7, "impossible_date")]
+
+
 def test_every_trip_gets_one_score(spark, data_dir):
     scores = models.suspicious_trip_scores(spark, data_dir).collect()
     trips = query_rows(data_dir, "SELECT DISTINCT trip_id FROM trips")

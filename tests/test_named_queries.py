@@ -5,7 +5,8 @@ import re
 import pytest
 
 from faretally.plans.catalog import named_queries, sql_of
-from tests.support import assert_matches_sql, plan_of
+from faretally.session import configured
+from tests.support import assert_matches_sql, plan_of, query_rows
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -18,6 +19,28 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
 
 
+def test_the_awkward_tables_give_every_statement_something_to_return(awkward_dir):
+    assert [name for name in STATED if not query_rows(awkward_dir, sql_of(QUERIES[name]))] == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cab_shifts",
+        "daily_net_restatements",
+        "draw_rule_violations",
+        "merge_daily_totals",
+        "stream_sliding_totals",
+        "trip_arrival_delays",
+        "trip_net_earnings",
+    ],
+)
+def test_the_sessions_time_zone_and_ansi_mode_do_not_matter(spark, awkward_dir, name):
+    unusual = {"spark.sql.session.timeZone": "America/New_York", "spark.sql.ansi.enabled": "false"}
+    with configured(spark, unusual):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(QUERIES[name]))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
