@@ -1,8 +1,6 @@
 """Runs the command line, as ``python -m faretally`` or through ``spark-submit``."""
 
-import sys
-
-from faretally.cli import main
+from faretally.cli import run
 
 if __name__ == "__main__":
-    sys.exit(main())
+    run()

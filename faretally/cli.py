@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -168,3 +169,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     finally:
         discard_scratch(spark)
     return 0
+
+
+def run() -> None:
+    """The program: run the command in ``sys.argv``, reporting progress on standard error."""
+    logging.basicConfig(format="faretally: %(message)s")
+    logging.getLogger("faretally").setLevel(logging.INFO)
+    sys.exit(main())

@@ -19,7 +19,7 @@ from faretally.sources.scratch import checkpoint
 # The folders that these jobs write.
 COUNTER = "counter"
 SORTED = "sorted"
-TOP = "top{k}"
+TOP = "top"
 
 
 def run_draw_frequencies(
@@ -45,21 +45,22 @@ def run_top_numbers(
 ) -> DataFrame:
     """Find the most frequently drawn numbers.
 
-    Writes ``counter/`` with every token, then ``sorted/`` as ``freq TAB number`` and ``top5/``
-    (``top<k>/``) as ``number TAB freq``. Tokens that are not integers count as malformed.
+    Writes ``counter/`` with every token, then ``sorted/`` as ``freq TAB number`` and ``top5/`` as
+    ``number TAB freq``. Tokens that are not integers count as malformed. Another ``k`` writes
+    ``sorted<k>/`` and ``top<k>/``, so a resumed run never takes over a shorter ranking.
     """
     require_at_least(1, k=k)
-    top = TOP.format(k=k)
-    out = JobOutput(spark, output, [COUNTER, SORTED, top], ["draws", "tokens"], resume)
+    ranked, top = SORTED if k == 5 else f"{SORTED}{k}", f"{TOP}{k}"
+    out = JobOutput(spark, output, [COUNTER, ranked, top], ["draws", "tokens"], resume)
     if out.lacks(top):
-        if out.lacks(SORTED):
+        if out.lacks(ranked):
             if out.lacks(COUNTER):
                 _count(read_lines(spark, draws), out, strict)
             counts = _reload_counts(read_lines(spark, out.path(COUNTER)), out, "tokens", strict)
             ranking = swap_columns(top_numbers(counts, k), "number", "freq")
-            out.write_text(SORTED, ranking, layouts.TAB)
-        ranked = out.read_text(SORTED, layouts.SAVED_RANKING)
-        out.write_text(top, top_numbers(ranked, k), layouts.TAB)
+            out.write_text(ranked, ranking, layouts.TAB)
+        saved_ranking = out.read_text(ranked, layouts.SAVED_RANKING)
+        out.write_text(top, top_numbers(saved_ranking, k), layouts.TAB)
     return out.read_text(top, layouts.SAVED_NUMBER_COUNTS)
 
 
@@ -71,7 +72,7 @@ def run_top_numbers_from_counts(
     Writes ``top5/`` (``top<k>/``) as ``file_name TAB pos TAB number TAB freq``.
     """
     require_at_least(1, k=k)
-    top = TOP.format(k=k)
+    top = f"{TOP}{k}"
     out = JobOutput(spark, output, [top], ["counts"])
     saved = _reload_counts(read_lines(spark, counts), out, "counts", strict)
     ranking = checkpoint(top_k_per_key(saved, ["file_name"], by_frequency(), k))

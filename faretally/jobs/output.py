@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Sequence
 
@@ -12,6 +13,8 @@ from faretally.sources.delimited import Layout, read_delimited
 from faretally.sources.folders import is_complete, refuse_existing
 from faretally.sources.sinks import write_delimited, write_table
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 
 
@@ -52,6 +55,7 @@ class JobOutput:
         if "file_name" in rows.columns:
             rows = rows.withColumn("file_name", percent_encode("file_name", f"{separator}\n\r"))
         write_delimited(rows, self.path(folder), separator)
+        log.info("wrote %s", self.path(folder))
 
     def read_text(self, folder: str, layout: Layout) -> DataFrame:
         """Read a subfolder of delimited text back. A damaged line fails the read."""
@@ -61,4 +65,6 @@ class JobOutput:
         """Keep a source's malformed lines, unless an interrupted run got that far."""
         folder = f"{QUARANTINE}/{source}"
         if self.lacks(folder):
-            write_table(rejected, self.path(folder))
+            stored = write_table(rejected, self.path(folder))
+            if log.isEnabledFor(logging.INFO):
+                log.info("malformed lines kept in %s: %d", self.path(folder), stored.count())

@@ -8,6 +8,7 @@ missing. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
@@ -22,6 +23,8 @@ from faretally.operators.aggregates import last_by_key
 from faretally.operators.joins import broadcast_if_small, join_by_key
 from faretally.sources.folders import create_marker, list_names
 
+log = logging.getLogger(__name__)
+
 _LABEL = r"[A-Za-z0-9_-]+"
 _NAME = re.compile(rf"(\d+)\.(rows|snapshot)\.({_LABEL})\.[0-9a-f]+")
 
@@ -68,6 +71,7 @@ class AppendTable:
         typed = rows.select(*self.schema.names).to(self.schema)
         typed.write.parquet(posixpath.join(self._data, name))
         create_marker(self._spark, posixpath.join(self._commits, name))
+        log.info("committed %s in %s", label, self._commits)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -108,22 +112,22 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 20,
     ) -> None:
-        self._log = AppendTable(spark, path, f"{schema}, _sequence bigint, _deleted boolean")
+        self._history = AppendTable(spark, path, f"{schema}, _sequence bigint, _deleted boolean")
         self._keys = list(keys)
-        self._columns = self._log.schema.names[:-2]
+        self._columns = self._history.schema.names[:-2]
         self._compact_every = compact_every
 
     def labels(self) -> list[str]:
         """The labels of the batches that were applied, oldest first."""
-        return [batch.label for batch in self._log.batches()]
+        return [batch.label for batch in self._history.batches()]
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was applied."""
-        return self._log.has(label)
+        return self._history.has(label)
 
     def create(self, rows: DataFrame) -> None:
         """Fill a new table. A table that has any batch is left as it is."""
-        if not self._log.batches():
+        if not self._history.batches():
             self._write("initial", rows, is_snapshot=True)
 
     def upsert(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
@@ -143,7 +147,7 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those whose keys occur in ``only``, picked before any shuffle."""
         snapshot, changes = self._current_batches()
-        base, changed = self._log.read(snapshot), self._log.read(changes)
+        base, changed = self._history.read(snapshot), self._history.read(changes)
         if only is not None:
             wanted = broadcast_if_small(only.select(*self._keys).distinct())
             base, changed = (join_by_key(df, wanted, self._keys, "semi") for df in (base, changed))
@@ -154,11 +158,11 @@ class KeyedTable:
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one upsert was given, deleting ones included."""
-        return self._log.read_batch(label).select(*self._columns)
+        return self._history.read_batch(label).select(*self._columns)
 
     def _current_batches(self) -> tuple[list[Batch], list[Batch]]:
         """The latest snapshot, if there is one, and the changes since."""
-        batches = self._log.batches()
+        batches = self._history.batches()
         start = max((i + 1 for i, batch in enumerate(batches) if batch.is_snapshot), default=0)
         return batches[:start][-1:], batches[start:]
 
@@ -170,7 +174,7 @@ class KeyedTable:
         is_snapshot: bool = False,
     ) -> None:
         marks = {
-            "_sequence": F.lit(next_sequence(self._log.batches())),
+            "_sequence": F.lit(next_sequence(self._history.batches())),
             "_deleted": F.lit(False) if delete_where is None else delete_where.eqNullSafe(True),
         }
-        self._log.append(label, rows.withColumns(marks), is_snapshot)
+        self._history.append(label, rows.withColumns(marks), is_snapshot)

@@ -106,7 +106,13 @@ def test_short_draw_lines_and_words_are_quarantined(spark, text, out):
     assert rows(draws.run_top_numbers(spark, text("draws", lines), str(out), k=2)) == [(7, 2)]
     assert quarantined(spark, out, "draws") == [(x, "too_few_fields") for x in sorted(lines[2:])]
     assert [line for line, _ in quarantined(spark, out, "tokens")] == tabbed("numbers:1 winning:1")
-    assert subfolders(out) == ["counter", "quarantine", "sorted", "top2"]
+    assert subfolders(out) == ["counter", "quarantine", "sorted2", "top2"]
+
+
+def test_a_finished_run_can_be_ranked_again_with_more_places(spark, text, out):
+    draws.run_top_numbers(spark, text("draws", DRAW_LINES), str(out))
+    draws.run_top_numbers(spark, "/no/such/input", str(out), k=7, resume=True)
+    assert folder_lines(out / "top7") == tabbed("5:6 9:5 12:4 23:3 45:2 7:1 11:1")
 
 
 def test_a_rare_word_stops_a_strict_ranking_but_not_the_count(spark, text, out):
@@ -124,6 +130,12 @@ def test_daily_totals_are_written_in_order(spark, text, out):
     assert folder_lines(out / "aggregate") == TOTAL_LINES
 
 
+def test_a_run_reports_how_many_lines_it_set_aside(spark, text, out, caplog):
+    with caplog.at_level("INFO", logger="faretally"):
+        trips.run_daily_totals(spark, text("trips", [*TRIP_LINES, "", "cut"]), str(out))
+    assert f"malformed lines kept in {out}/quarantine/trips: 2" in caplog.messages
+
+
 def test_daily_net_writes_its_two_folders(spark, text, out):
     trips.run_daily_net(spark, text("trips", TRIP_LINES), text("fuel", FUEL_LINES), str(out))
     assert folder_lines(out / "aggregate") == [f"{line},0.0" for line in TOTAL_LINES]

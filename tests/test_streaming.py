@@ -1,6 +1,9 @@
 """Streaming jobs on input that comes in any order, with a stop in the middle of a batch."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -119,6 +122,28 @@ def test_copies_are_found_however_old_but_other_history_is_not_opened(spark, tmp
     assert not any(".rows.a_" in file for file in recent.inputFiles())
 
 
+def test_with_an_interval_a_job_follows_its_input_until_it_is_stopped(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", TokenCountStream(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, stream_lines(spark, str(inbox), 9), interval="1 second")
+        try:
+            for count in (1, 2):
+                # The line is made up for the test. The rename makes the file appear whole.
+                Path(write_text(tmp_path / "draft", ["d,07"])).rename(inbox / str(count))
+                deadline = time.monotonic() + 120
+                while [row.freq for row in job.read().collect()] != [count]:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        assert running.result(timeout=120).count() == 1
+    assert spark.streams.active == []
+
+
 def test_prices_without_an_order_are_refused(spark, tmp_path):
     # The lines are made up for the test.
     write_text(tmp_path / "trips/a", ["t,d,,,,,1,1"])
