@@ -17,6 +17,8 @@ MAX_SCORE = 100.0
 # For normal errors, the standard deviation is this many median absolute deviations.
 _MAD_TO_SIGMA = 1.4826
 
+_ERROR_STEPS = 1000
+
 # Fares are never taken to be more regular than this, so that rounding alone raises no alarm.
 _MIN_SPREAD = 0.01
 
@@ -46,9 +48,7 @@ def score_trips(trips: DataFrame, cabs: DataFrame, threshold: float = 4.0) -> Da
         "excess", F.when(is_positive("earnings") & expected.isNotNull(), excess)
     )
     # One row per basis: a fare that is predicted from a single reading scatters more.
-    spreads = compared.groupBy("basis").agg(
-        (F.percentile_approx(F.abs("excess"), 0.5, 1000) * _MAD_TO_SIGMA).alias("spread")
-    )
+    spreads = compared.where(F.isnotnull("excess")).groupBy("basis").agg(_spread("excess"))
 
     deviations = F.abs("excess") / F.greatest("spread", F.lit(_MIN_SPREAD))
     score = F.when(F.isnull("fault"), clamp(deviations, 0.0, MAX_SCORE)).otherwise(MAX_SCORE)
@@ -70,6 +70,15 @@ def score_trips(trips: DataFrame, cabs: DataFrame, threshold: float = 4.0) -> Da
     )
 
 
+def _spread(error: str) -> Column:
+    """A robust standard deviation that is the same in every run.
+
+    The exact median needs one counter per different value, so errors are first cut into steps.
+    """
+    step = F.ceil(F.least(F.abs(error), F.lit(1.0)) * _ERROR_STEPS)
+    return (F.median(step) / _ERROR_STEPS * _MAD_TO_SIGMA).alias("spread")
+
+
 def _fault() -> Column:
     """Why a trip's readings cannot be true. A missing reading is no fault."""
 

@@ -179,6 +179,17 @@ def test_a_prediction_is_null_only_without_training(spark, training):
     assert all(map(math.isfinite, predicted)) if training else predicted == [None, None]
 
 
+@pytest.mark.parametrize("model", [least_squares_tariffs, robust_tariffs, score_trips])
+def test_a_fleet_with_overflowing_readings_does_not_disturb_the_others(spark, model):
+    extremes = [5e-324, 1e-200, 1e200, 1.7e308, 1.7e308]
+    wild = [(2, distance, 9, earnings) for distance in extremes for earnings in extremes]
+    alone, together = (
+        model(*build(spark, readings)).where("fleet_id = 1").drop("score")
+        for readings in (metered(1, 300), metered(1, 300) + metered(2, 40) + wild)
+    )
+    assert_same_rows(rows(together), rows(alone))
+
+
 def test_planted_faults_are_flagged_and_honest_trips_are_not(spark):
     planted = {
         (1, 10.0, 30, 55.0): "overcharged",
@@ -213,6 +224,11 @@ def test_every_trip_gets_one_score(spark, data_dir):
     assert all(0 <= row.score <= 100 for row in scores)
 
 
+def test_scores_do_not_depend_on_the_order_of_the_rows(spark, sample_dir):
+    trips, cabs = read_tables(spark, sample_dir, "trips", "cabs")
+    assert_same_rows(rows(score_trips(trips.repartition(5), cabs)), rows(score_trips(trips, cabs)))
+
+
 def test_the_forecast_beats_its_baseline_on_held_out_days(spark, data_root):
     data_dir, start = str(data_root / "sf0.1"), date(2024, 12, 4)
     statement = f"""
