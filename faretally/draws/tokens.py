@@ -13,11 +13,18 @@ from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import parse_integer
 from faretally.functions.text import tokens
 from faretally.operators.aggregates import count_by_key, row_count
-from faretally.operators.ranking import by_frequency, top_k
+from faretally.operators.ranking import by_frequency, top_k, top_k_per_key
 from faretally.operators.rows import explode_tokens
 from faretally.operators.sketches import frequent_values
-from faretally.sources.delimited import aggregate_lines, good_lines, parse_lines
-from faretally.sources.layouts import DRAWS
+from faretally.sources.delimited import (
+    REJECTED,
+    aggregate_lines,
+    good_lines,
+    parse_lines,
+    rejected_line,
+    split_rejected,
+)
+from faretally.sources.layouts import DRAWS, SAVED_NUMBER_COUNTS
 from faretally.sources.scratch import checkpoint
 
 
@@ -58,6 +65,15 @@ def top_numbers(counts: DataFrame, k: int = 5) -> DataFrame:
     return top_k(counts.select("number", "freq"), by_frequency(), k)
 
 
+def saved_top_and_rejects(
+    count_lines: DataFrame, k: int = 5, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The top ``k`` of each file of saved counts, and the malformed lines, from a single pass."""
+    parsed = parse_lines(count_lines, SAVED_NUMBER_COUNTS, strict)
+    candidates = parsed.select("file_name", rejected_line(), "number", "freq")
+    return split_rejected(top_k_per_key(candidates, ["file_name", REJECTED], by_frequency(), k))
+
+
 def merged_spellings(draw_lines: DataFrame) -> DataFrame:
     """Count numbers by value, and show how many spellings split each number's count."""
     numbers = checkpoint(

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
-from faretally.draws.tokens import token_counts_and_rejects, top_numbers
+from faretally.draws.tokens import saved_top_and_rejects, token_counts_and_rejects, top_numbers
 from faretally.jobs.output import JobOutput
 from faretally.operators.ordering import sort_by_key
-from faretally.operators.ranking import by_frequency, top_k_per_key
 from faretally.operators.rows import swap_columns
 from faretally.sources import layouts
 from faretally.sources.delimited import malformed, parse_lines
 from faretally.sources.lines import Paths, read_lines
-from faretally.sources.scratch import checkpoint
 
 # The folders that these jobs write.
 COUNTER = "counter"
@@ -56,7 +54,7 @@ def run_top_numbers(
         if out.lacks(ranked):
             if out.lacks(COUNTER):
                 _count(read_lines(spark, draws), out, strict)
-            counts = _reload_counts(read_lines(spark, out.path(COUNTER)), out, "tokens", strict)
+            counts = _reload_counts(read_lines(spark, out.path(COUNTER)), out, strict)
             ranking = swap_columns(top_numbers(counts, k), "number", "freq")
             out.write_text(ranked, ranking, layouts.TAB)
         saved_ranking = out.read_text(ranked, layouts.SAVED_RANKING)
@@ -74,8 +72,8 @@ def run_top_numbers_from_counts(
     require_at_least(1, k=k)
     top = f"{TOP}{k}"
     out = JobOutput(spark, output, [top], ["counts"])
-    saved = _reload_counts(read_lines(spark, counts), out, "counts", strict)
-    ranking = checkpoint(top_k_per_key(saved, ["file_name"], by_frequency(), k))
+    ranking, rejected = saved_top_and_rejects(read_lines(spark, counts), k, strict)
+    out.quarantine("counts", rejected)
     out.write_text(top, ranking, layouts.TAB)
     return ranking
 
@@ -86,7 +84,7 @@ def _count(draw_lines: DataFrame, out: JobOutput, strict: bool) -> None:
     out.write_text(COUNTER, sort_by_key(counts, ["token"]), layouts.TAB)
 
 
-def _reload_counts(count_lines: DataFrame, out: JobOutput, source: str, strict: bool) -> DataFrame:
+def _reload_counts(count_lines: DataFrame, out: JobOutput, strict: bool) -> DataFrame:
     parsed = parse_lines(count_lines, layouts.SAVED_NUMBER_COUNTS, strict)
-    out.quarantine(source, malformed(parsed))
-    return parsed.where(F.isnull("reason")).select("file_name", "number", "freq")
+    out.quarantine("tokens", malformed(parsed))
+    return parsed.where(F.isnull("reason"))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import has_only_integers
 from faretally.jobs.output import QUARANTINE, JobOutput
-from faretally.operators.aggregates import row_count
+from faretally.operators.aggregates import count_by_key
 from faretally.operators.rows import union_all, union_tagged
 from faretally.sources import layouts
 from faretally.sources.delimited import (
     BAD_NUMBER,
     MALFORMED_COLUMNS,
-    aggregate_lines,
     parse_lines,
+    rejected_line,
+    split_rejected,
 )
 from faretally.sources.lines import Paths, read_lines
 from faretally.sources.sinks import write_table
@@ -39,7 +40,8 @@ def run_validation(
     }
     checked = union_tagged({name: df.select(*MALFORMED_COLUMNS) for name, df in sources.items()})
     keys = ["source", "file_name"]
-    accepted, rejected = aggregate_lines(checked, keys, [row_count("accepted")], checked.columns)
+    counts = count_by_key(checked, [*keys, rejected_line(checked.columns)], "accepted")
+    accepted, rejected = split_rejected(counts)
     quarantine = write_table(rejected, out.path(QUARANTINE))
 
     rejects = F.count_if(F.isnull("accepted"))

@@ -23,6 +23,7 @@ from faretally.sources.scratch import checkpoint
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
 MALFORMED_COLUMNS = ("line_id", "file_name", "reason", "line")
+REJECTED = "_rejected"
 
 PARSERS: dict[str, Callable[[Column], Column]] = {
     "string": lambda text: text,
@@ -117,25 +118,31 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select(*MALFORMED_COLUMNS)
 
 
-def aggregate_lines(
-    parsed: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    malformed_columns: Sequence[str] = MALFORMED_COLUMNS,
-) -> tuple[DataFrame, DataFrame]:
-    """Aggregate the good lines and set the malformed ones aside, reading the input only once.
+def rejected_line(columns: Sequence[str] = MALFORMED_COLUMNS) -> Column:
+    """A key, ``REJECTED``, that is null for good lines and holds the whole of a malformed one.
 
-    Each malformed line goes through the aggregation as a group of its own, so they spread evenly
-    however many there are. Both results are then read from the small, saved outcome.
+    Added to the keys of a reduction, it lets each malformed line pass as a group of its own. They
+    spread evenly however many there are, and the input need not be read again to find them.
     """
-    rejected = F.when(F.isnotnull("reason"), F.struct(*malformed_columns)).alias("_rejected")
-    outcome = checkpoint(parsed.groupBy(*keys, rejected).agg(*aggregates))
+    return F.when(F.isnotnull("reason"), F.struct(*columns)).alias(REJECTED)
+
+
+def split_rejected(reduced: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Save a reduction by ``rejected_line``, and return its rows and the malformed lines."""
+    saved = checkpoint(reduced)
     return (
-        outcome.where(F.isnull("_rejected")).drop("_rejected"),
-        outcome.where(F.isnotnull("_rejected")).select("_rejected.*"),
+        saved.where(F.isnull(REJECTED)).drop(REJECTED),
+        saved.where(F.isnotnull(REJECTED)).select(f"{REJECTED}.*"),
     )
 
 
+def aggregate_lines(
+    parsed: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Aggregate the good lines and set the malformed ones aside, reading the input only once."""
+    return split_rejected(parsed.groupBy(*keys, rejected_line()).agg(*aggregates))
+
+
 def read_delimited(
     spark: SparkSession, paths: Paths, layout: Layout, strict: bool = True
 ) -> DataFrame:
