@@ -26,7 +26,9 @@ def sort_by_key(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 
     Equal keys share a partition, so end the keys with a unique column if one value may be hot.
     """
-    if int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_RANGES:
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(adaptive or conf.get("spark.sql.shuffle.partitions")) > _MAX_RANGES:
         return df.repartitionByRange(_MAX_RANGES, *keys).sortWithinPartitions(*keys)
     return df.orderBy(*keys)
 

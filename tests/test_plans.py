@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faretally.incremental.batches import batches_by_arrival
 from faretally.operators.joins import join_lookup
-from faretally.operators.ordering import RANGE, sorted_ranges
+from faretally.operators.ordering import RANGE, sort_by_key, sorted_ranges
 from faretally.plans import basics, draws, earnings
 from faretally.session import configured
 from faretally.sources.tables import read_table
@@ -88,3 +88,12 @@ def test_a_hot_key_spreads_over_ranges_of_even_size(spark, skewed):
 def test_trips_that_are_partitioned_by_id_are_not_shuffled_again(spark, sample_dir):
     trips = read_table(spark, sample_dir, "trips").repartition("trip_id")
     assert shuffles(plan_of(usable_trips(trips))) == 1
+
+
+@pytest.mark.parametrize(
+    "setting",
+    ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"],
+)
+def test_a_sort_never_has_more_parts_than_file_names_can_order(spark, skewed, setting):
+    with configured(spark, {setting: "500000"}):
+        assert "NULLS FIRST, 100000)" in plan_of(sort_by_key(skewed, ["key"]))
