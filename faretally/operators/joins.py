@@ -33,8 +33,8 @@ def join_by_key(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it takes at most ``max_bytes``.
+def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a stored table, and tell whether it takes at most ``max_bytes`` as a broadcast.
 
     Spark's own estimate is the compressed size for a file, and a mere guess for a checkpoint.
     """
@@ -42,8 +42,12 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Da
     for field in table.schema:
         if not isinstance(field.dataType, NumericType):
             size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    is_small = (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes
-    return F.broadcast(table) if is_small else table
+    return (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured at no more than ``max_bytes``."""
+    return F.broadcast(table) if fits_broadcast(table, max_bytes) else table
 
 
 def join_lookup(
