@@ -74,7 +74,11 @@ def octets(data: bytes) -> np.ndarray:
 
 
 def common_prefixes(
-    left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, limit: np.ndarray
+    left: np.ndarray,
+    left_at: np.ndarray,
+    right: np.ndarray,
+    right_at: np.ndarray,
+    limit: np.ndarray,
 ) -> np.ndarray:
     """For how many bytes, up to ``limit``, two ``octets`` agree from each pair of positions."""
     lengths = np.zeros(len(limit), np.int64)

@@ -36,8 +36,8 @@ def connected_components(links: DataFrame, forest_nodes: int = FOREST_NODES) ->
             .where(F.col("root") != F.col("parent"))
             .select("root", "parent", F.lit(True))
         )
-        above = join_by_key(parents, parents.toDF("parent", "grandparent"), ["parent"], "left")
-        jumped = above.select("node", F.coalesce("grandparent", "parent"), F.isnotnull("grandparent"))
+        above = join_by_key(parents, parents.toDF("parent", "higher"), ["parent"], "left")
+        jumped = above.select("node", F.coalesce("higher", "parent"), F.isnotnull("higher"))
         edges = contract(hooked.union(jumped).toDF(*edges.columns))
     return edges.select("node", "root")
 

@@ -135,8 +135,9 @@ def _search(texts: Sequence[bytes], index: _Index) -> Iterator[tuple]:
     for table in index.tables:
         for at, window in search(text, ShiftTable(*table), source, index.starts, index.lengths):
             first = np.searchsorted(words.blanks, at)
+            after = np.searchsorted(words.blanks, at + index.lengths[window] - 1)
             np.add.at(depth_changes, first, 1)
-            np.add.at(depth_changes, np.searchsorted(words.blanks, at + index.lengths[window] - 1), -1)
+            np.add.at(depth_changes, after, -1)
             owners = np.searchsorted(words.firsts, first, "right") - 1
             for owner, item in set(zip(owners.tolist(), index.items[window].tolist())):
                 item_ids[owner].add(index.item_ids[item])

@@ -69,11 +69,12 @@ def with_fingerprints(
 
 def likeness(left: ColumnOrName, right: ColumnOrName, sketch: Sketch = Sketch()) -> Column:
     """The Jaccard similarity that two fingerprints suggest, from 0 to 1; null if either is null."""
+    left, right = as_column(left), as_column(right)
     lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, sketch.bits))
     digits = _WORD_BITS // 4
 
     def differing_bits(start: Column) -> Column:
-        words = (as_column(side).cast("binary").substr(start, F.lit(digits)) for side in (left, right))
+        words = (side.cast("binary").substr(start, F.lit(digits)) for side in (left, right))
         first, second = (F.conv(word.cast("string"), 16, 10).cast("bigint") for word in words)
         return first.bitwiseXOR(second)
 
@@ -87,7 +88,7 @@ def likeness(left: ColumnOrName, right: ColumnOrName, sketch: Sketch = Sketch())
     differing = F.aggregate(F.transform(starts, differing_bits), F.lit(0), add_differing_bins)
     # Unrelated texts differ in this many bins on average.
     unrelated = sketch.bins * (1 - 0.5**sketch.bits)
-    both = as_column(left).isNotNull() & as_column(right).isNotNull()
+    both = left.isNotNull() & right.isNotNull()
     return F.when(both, F.greatest(1 - differing / unrelated, F.lit(0.0)))
 
 

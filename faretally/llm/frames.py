@@ -73,7 +73,9 @@ def count_below(ascending: Sequence[int], probe: Column) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
-def bounded_parts(table: DataFrame, size: Column, max_size: int) -> Iterator[tuple[list[Row], bool]]:
+def bounded_parts(
+    table: DataFrame, size: Column, max_size: int
+) -> Iterator[tuple[list[Row], bool]]:
     """Fetch the distinct rows of a side table in parts that are small enough to broadcast.
 
     Yields each part, and whether it is the last. The sizes of a part's rows add up to at most

@@ -200,7 +200,8 @@ def _row_lines(row: list[_Cell], edges: list[int]) -> Iterator[str]:
         for cell, text in zip(row, texts):
             if text:
                 spare = edges[cell.stop] - edges[cell.start] - _COLUMN_GAP - _width(text)
-                start = edges[cell.start] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                indent = {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                start = edges[cell.start] + indent
                 line += " " * (start - filled) + text
                 filled = start + _width(text)
         yield line

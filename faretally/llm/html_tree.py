@@ -90,7 +90,7 @@ class Element:
 
 
 def parse_html(html: str) -> Element:
-    """The tree of what a page shows. A tag or comment that the page leaves unfinished is dropped."""
+    """The tree of what a page shows. A tag or comment that is left unfinished is dropped."""
     builder = _TreeBuilder()
     builder.feed(_PADDED_REFERENCE.sub("&#", _HUGE_REFERENCE.sub("&#65533", html)))
     if not _UNFINISHED_MARKUP.match(builder.rawdata):

@@ -163,11 +163,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     np.add.at(counts[label], buckets, 1.0)
     for label, row in counts.items():
         seen = np.flatnonzero(row).astype(np.int32)
-        yield pa.record_batch({"label": np.full_like(seen, label), "column": seen, "value": row[seen]})
+        labels = np.full_like(seen, label)
+        yield pa.record_batch({"label": labels, "column": seen, "value": row[seen]})
 
 
 def _row_shares(cells: DataFrame, shape: tuple[int, int], prior: float = 1e-9) -> np.ndarray:
-    """Sum ``value`` by ``label`` and ``column`` into a matrix, and scale its rows to add up to 1."""
+    """Sum ``value`` by ``label`` and ``column`` into a matrix with rows scaled to add up to 1."""
     sums = cells.groupBy("label", "column").sum("value").toArrow()
     label, column, value = (field.to_numpy() for field in sums.columns)
     matrix = np.full(shape, prior)

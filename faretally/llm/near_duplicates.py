@@ -103,7 +103,8 @@ def _sketch(similarity: Similarity) -> Column:
         set_keys = (hashlib.blake2b(hashes, digest_size=16).digest() for hashes in sets.split())
         return zip(sets.sizes, set_keys, band_keys(signature, similarity.bands))
 
-    return map_texts(sketch, F.col("text"), "n_shingles bigint, set_key binary, bands array<bigint>")
+    returns = "n_shingles bigint, set_key binary, bands array<bigint>"
+    return map_texts(sketch, F.col("text"), returns)
 
 
 def _near_links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,8 +143,8 @@ def _group_members(entries: DataFrame) -> DataFrame:
     rank = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     buckets = entries.groupBy("bucket").agg(F.min(rank).alias("group"), _is_mixed().alias("mixed"))
     members = join_by_key(entries, buckets.where("mixed"), ["bucket"])
-    is_pivot = (rank == F.col("group")).alias("is_pivot")
-    return save(members.select("group", "doc_id", "n_shingles", "component_id", is_pivot).distinct())
+    members = members.select("group", "doc_id", "n_shingles", "component_id").distinct()
+    return save(members.withColumn("is_pivot", rank == F.col("group")))
 
 
 def _rare_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,7 +187,8 @@ def _blocks_across_components(members: DataFrame, similarity: Similarity) -> Dat
     members = join_by_key(members, counts.groupBy("group").agg(largest), ["group"])
     is_inside = F.col("component_id") == F.col("largest")
     sizes = members.groupBy("group").agg(
-        _parts(is_inside, similarity).alias("inside"), _parts(~is_inside, similarity).alias("outside")
+        _parts(is_inside, similarity).alias("inside"),
+        _parts(~is_inside, similarity).alias("outside"),
     )
     own = F.when(is_inside, _part_of("inside")).otherwise(F.col("inside") + _part_of("outside"))
     first_other = F.when(is_inside, F.col("inside")).otherwise(0)

@@ -53,7 +53,7 @@ class Bootstrap(NamedTuple):
 
     It needs ``min_support`` different known values. Its confidence, the mean confidence of its
     values with one unknown added, must reach ``min_confidence``. And its words must stand beside
-    a value in a share ``min_selectivity`` of their uses in the corpus, which rules out ``of the _``.
+    a value in a share ``min_selectivity`` of all their uses, which rules out ``of the _``.
     """
 
     min_support: int = 3
@@ -232,10 +232,10 @@ def _pattern_graph(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap)
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often the corpus uses each of the wanted words and pairs of words, if not others too."""
-    words = with_columns_once(texts, {"first": _words(F.col("text"))}).select("first")
-    words = words.where(F.size("first") > 0).withColumn("second", F.slice("first", 2, F.size("first")))
+    words = with_columns_once(texts, {"first": _words(F.col("text"))}).where(F.size("first") > 0)
+    shifted = words.withColumn("second", F.slice("first", 2, F.size("first")))
     pair = F.when(F.isnotnull("second"), F.xxhash64("first", "second"))
-    phrases = words.select(F.inline(F.arrays_zip("first", "second"))).select(
+    phrases = shifted.select(F.inline(F.arrays_zip("first", "second"))).select(
         F.explode(F.array(F.xxhash64("first"), pair)).alias("phrase")
     )
     if fits_broadcast(wanted):

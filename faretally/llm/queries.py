@@ -150,7 +150,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter that is held out."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.withColumn("held_out", fold.eqNullSafe(2))
     model = train_language_model(docs.where(~F.col("held_out")))
     identified = identify_languages(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")

@@ -157,7 +157,8 @@ def _deal_into_blocks(
     schema = (
         "doc_id bigint, text_key bigint, start bigint, data binary, block bigint, is_shared boolean"
     )
-    return pieces.join(routes, "piece").mapInArrow(partial(_cut_passages, min_bytes=min_bytes), schema)
+    cut = partial(_cut_passages, min_bytes=min_bytes)
+    return pieces.join(routes, "piece").mapInArrow(cut, schema)
 
 
 def _find_stretches(
@@ -244,7 +245,7 @@ def _block_search(min_bytes: int):
 
     def search_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
-        doc_id, text_key, start = (block[name].to_numpy() for name in ("doc_id", "text_key", "start"))
+        doc_id, text_key, start = (block[c].to_numpy() for c in ("doc_id", "text_key", "start"))
         passages = join_passages(block["data"].to_pylist())
         pointers, lengths = matching_statistics(build_index(passages), passages, min_bytes)
 
@@ -301,6 +302,7 @@ def _cut_out(data: Column, sorted_spans: Column) -> Column:
         return runs, text and b"".join([*kept, text[position:]])
 
     def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([cut(text.as_py(), marks.as_py()) for text, marks in zip(texts, spans)], result_type)
+        results = [cut(text.as_py(), marks.as_py()) for text, marks in zip(texts, spans)]
+        return pa.array(results, result_type)
 
     return F.arrow_udf(cut_out, f"spans {_SPANS}, kept binary")(data, sorted_spans)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, count
+from itertools import accumulate, count, product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -105,8 +105,8 @@ def ring(shards: int, virtual_nodes: int) -> tuple[Sequence[int], Sequence[int]]
         digest = hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest()
         return int.from_bytes(digest, "big", signed=True)
 
-    nodes = ((point(shard, node), shard) for shard in range(shards) for node in range(virtual_nodes))
-    points, owners = zip(*sorted(nodes))
+    nodes = product(range(shards), range(virtual_nodes))
+    points, owners = zip(*sorted((point(shard, node), shard) for shard, node in nodes))
     return points, owners
 
 

@@ -30,7 +30,7 @@ _MATCH_TYPE = "length int, host_length int, verdict string, rule string"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, trie_bytes: int = TRIE_BYTES
 ) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and the ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains, if
     the path starts with the rule's, even in the middle of a segment. An empty or null host fits

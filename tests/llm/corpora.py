@@ -78,7 +78,8 @@ def assert_passes_columns_through(operator, df, added: list[str]) -> None:
 def words(seed, count: int) -> list[str]:
     """Random words, of which no two runs are alike."""
     generator = random.Random(seed)
-    return ["".join(generator.choices("abcdefghé", k=generator.randint(2, 11))) for _ in range(count)]
+    lengths = (generator.randint(2, 11) for _ in range(count))
+    return ["".join(generator.choices("abcdefghé", k=length)) for length in lengths]
 
 
 def prose(seed, count: int) -> str:

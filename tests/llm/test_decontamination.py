@@ -36,7 +36,7 @@ def repetitive():
         picks = generator.choices(["a", "A", "ab", "É"], [4, 4, 2, 1], k=count)
         return "".join(word + generator.choice([" ", ", ", "\n", "_", "\0"]) for word in picks)
 
-    items = [(i, text(count)) for i, count in enumerate([0, 4, 7, 9, 10, 10, 11, 30, 30, 60, 6, 12])]
+    items = list(enumerate(map(text, [0, 4, 7, 9, 10, 10, 11, 30, 30, 60, 6, 12])))
     return {"documents": [(i, text(i)) for i in range(80)] + [(80, None)], "benchmark": items}
 
 
@@ -53,7 +53,7 @@ def test_the_search_finds_every_occurrence(seed):
         for pair in zip(*batch)
     ]
     patterns = list(enumerate(text[start : start + n] for start, n in zip(starts, lengths)))
-    expected = [(at, i) for at in range(3000) for i, string in patterns if text.startswith(string, at)]
+    expected = [(at, i) for at in range(3000) for i, part in patterns if text.startswith(part, at)]
     assert sorted(found) == expected
 
 

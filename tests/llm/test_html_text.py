@@ -48,15 +48,18 @@ TABLES = {
         "Name       Qty\nApple pie    3"
     ),
     "<table><td>漢字<td>a<tr><td>b<td>c</table>": "漢字  a\nb     c",
-    "<table><tr><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c</table>": "wide cell  z\na  b       c",
+    "<table><tr><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c</table>": (
+        "wide cell  z\na  b       c"
+    ),
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<br>d<td>e</table>": "a  b\n   c  e\n   d",
     "<table><caption>c</caption><thead><tr><td>a<tbody><tr><td>b</td>s</table>": "c\ns\na\nb",
     "<table><tr><td><table><td>a<td>b</table><td>c<tr><td>d<td>e</table>": "a  b  c\nd     e",
     f"<table><tr><td>menu<br>more<td>{'x' * 90}</table>": f"menu\nmore\n{'x' * 90}",
 }
+EXAMPLES = SPACING | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES
 
 
-@pytest.mark.parametrize("page, text", (SPACING | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES).items())
+@pytest.mark.parametrize("page, text", EXAMPLES.items())
 def test_rendering(page, text):
     assert render_html(page) == text
 
@@ -67,10 +70,12 @@ def test_tag_soup_loses_no_word():
     for seed in range(300):
         generator = random.Random(seed)
         page = "".join(f"{''.join(generator.choices(markup, k=2))} w{i} " for i in range(seed))
-        assert sorted(re.findall(r"w\d+", render_html(page))) == sorted(f"w{i}" for i in range(seed))
+        assert sorted(map(int, re.findall(r"w(\d+)", render_html(page)))) == list(range(seed))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<blockquote>", "<table><td>", "<table>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<b>", "<ul><li>", "<blockquote>", "<table><td>", "<table>"]
+)
 def test_endless_nesting(opening):
     assert render_html(f"{opening}x " * 3000).count("x") == 3000
 
@@ -89,7 +94,8 @@ def test_the_samples_keep_every_visible_word_in_order(spark, sample_dir):
 
 
 def test_nulls_repeats_and_long_pages(spark):
-    pages = [(1, None, None), (2, None, ""), *[(None, None, "<p>a")] * 2, (3, "", "<p>ab" * 100_000)]
+    pages = [(1, None, None), (2, None, ""), *[(None, None, "<p>a")] * 2]
+    pages.append((3, "", "<p>ab" * 100_000))
     texts = [text for text, in rows(extract_text(table(spark, "pages", pages)).select("text"))]
     assert texts == [None, "", "a", "a", "\n\n".join(["ab"] * 100_000)]
     assert extract_text(table(spark, "pages", [])).collect() == []

@@ -31,7 +31,8 @@ def speech(language: str, seed, count: int = 40) -> str:
 
 
 def identify(spark, model, texts):
-    return rows(identify_languages(documents(spark, [(None, t) for t in texts]), model).select(ADDED))
+    docs = documents(spark, [(None, text) for text in texts])
+    return rows(identify_languages(docs, model).select(ADDED))
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,8 @@ def test_a_tie_is_ambiguous_and_goes_to_the_first_language(spark):
 def test_models_of_one_language_or_none(spark):
     one, none = (train_language_model(documents(spark, r)) for r in ([(1, "abc", "xx")], []))
     assert identify(spark, one, ["def"]) == [("xx", 1.0, False, False)]
-    assert identify(spark, none, ["def", "1"]) == [("und", 0, False, False), ("und", 0, False, True)]
+    assert identify(spark, none, ["def"]) == [("und", 0.0, False, False)]
+    assert identify(spark, none, ["1"]) == [("und", 0.0, False, True)]
     assert identify(spark, one, []) == []
 
 
@@ -111,4 +113,5 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
         (doc["doc_id"], doc["text"], "xx" if doc["doc_id"] in held_out else doc["lang"])
         for doc in docs
     ]
-    assert_same_rows(rows(document_languages(spark, write_corpus(tmp_path, documents=relabelled))), found)
+    relabelled_dir = write_corpus(tmp_path, documents=relabelled)
+    assert_same_rows(rows(document_languages(spark, relabelled_dir)), found)

@@ -137,7 +137,8 @@ def test_one_row_of_each_group_stays(odd_docs):
 
 @pytest.mark.parametrize("records", [[], [(1, None)]])
 def test_tables_without_words(spark, records):
-    assert rows(near_duplicate_groups(documents(spark, records))) == [(1, 0, 1, True)] * len(records)
+    groups = near_duplicate_groups(documents(spark, records))
+    assert rows(groups) == [(1, 0, 1, True)] * len(records)
 
 
 def test_other_columns_pass_through(spark):

@@ -55,8 +55,8 @@ def test_the_samples_have_their_seeds_and_nothing_else(spark, sample_dir):
 
 
 def test_seeds_in_random_debris_match_the_plain_expressions(spark, tmp_path):
-    debris = ["a", "@", ".", "-", " ", "+", "_", "1", "0", "😀", "\n", "b@c.de", "1.2.3", "256", "("]
-    debris += ["4111 1111-1111 1111", "+1 (555) 010-0199", "0010.0.0.255", "٣"]
+    debris = ["a", "@", ".", "-", " ", "+", "_", "1", "0", "😀", "\n", "b@c.de", "1.2.3"]
+    debris += ["256", "(", "4111 1111-1111 1111", "+1 (555) 010-0199", "0010.0.0.255", "٣"]
     generator = random.Random(0)
     records = [(i, "".join(generator.choices(debris, k=i % 40))) for i in range(1500)]
     result = personal_data_spans(spark, write_corpus(tmp_path, documents=records))
@@ -93,7 +93,8 @@ def test_known_identifiers_serve_as_seeds(spark):
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
-    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a." * 100_000, "x@" + "y." * 50_000 + "z"]
+    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "a." * 100_000]
+    runs.append("x@" + "y." * 50_000 + "z")
     tie = "1.2.3.4@example.test"
     many = "see 10.0.0.1, " * 20_000
     found = finds(spark, [None, "", tie, tie, many, " ; ".join([*runs, "a@b.cd"])])

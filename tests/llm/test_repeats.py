@@ -94,7 +94,8 @@ def test_short_periods_and_other_lengths(spark, min_bytes):
     # Runs that barely overlap themselves, each of a letter that occurs nowhere else.
     texts += [letter * (min_bytes + extra) for extra, letter in enumerate("cdefgh")]
     records = list(enumerate(texts))
-    assert_same_rows(removed_from(spark, records, min_bytes=min_bytes), brute_force(records, min_bytes))
+    found = removed_from(spark, records, min_bytes=min_bytes)
+    assert_same_rows(found, brute_force(records, min_bytes))
 
 
 def test_nulls_repeats_and_long_texts(spark):
@@ -123,4 +124,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_other_columns_pass_through(spark):
     docs = documents(spark, [(1, prose(0, 30)), (2, prose(0, 40))])
-    assert_passes_columns_through(remove_repeats, docs, ["removed_spans", "kept_bytes", "kept_text"])
+    added = ["removed_spans", "kept_bytes", "kept_text"]
+    assert_passes_columns_through(remove_repeats, docs, added)

@@ -71,7 +71,8 @@ def test_the_longest_rule_wins_then_the_longer_host_then_block(spark):
 
 @pytest.mark.parametrize("trie_bytes", [1 << 20, 10_000])
 def test_many_rules_against_brute_force_in_one_trie_or_several(spark, trie_bytes):
-    places = list(product(["t", "a.t", "b.a.t", "ba.t"], ["", "/", "/a", "/a/", "/ab", "/a/b", "//"]))
+    paths = ["", "/", "/a", "/a/", "/ab", "/a/b", "//"]
+    places = list(product(["t", "a.t", "b.a.t", "ba.t"], paths))
     rules = [(*place, ["allow", "block"][i % 2]) for i, place in enumerate(places) if i % 3]
 
     def best(host, path):
