@@ -143,21 +143,28 @@ def _mentions(texts: DataFrame) -> DataFrame:
         .select("text_key", "kind", F.posexplode(F.arrays_zip("value", "before", "after")))
         .where(F.isnotnull("col.value"))
     )
+    # A match that fails its check is needed only for the room that it takes.
+    value, reach = F.col("col.value"), F.lit(_CONTEXT_CHARS)
+    left, right = F.right("col.before", reach), F.left("col.after", reach)
+    mention = F.struct(
+        F.lower(value).alias("value"),
+        F.length(value).alias("length"),
+        F.slice(F.reverse(_words(left)), 1, 2).alias("left"),
+        F.slice(_words(right), 1, 2).alias("right"),
+    )
     distinct = matches.groupBy(
         "text_key",
         "kind",
         "pos",
-        F.col("col.value").alias("value"),
-        F.length("col.before").alias("gap"),
-        F.slice(F.reverse(_words(F.right("col.before", F.lit(_CONTEXT_CHARS)))), 1, 2).alias("left"),
-        F.slice(_words(F.left("col.after", F.lit(_CONTEXT_CHARS))), 1, 2).alias("right"),
+        (F.length("col.before") + F.length(value)).alias("room"),
+        F.when(_passes_check(F.col("kind"), value), mention).alias("mention"),
     ).agg(F.count("*").alias("copies"))
-    so_far = Window.partitionBy("text_key", "kind").orderBy("pos")
+    end = F.sum("room").over(Window.partitionBy("text_key", "kind").orderBy("pos"))
     placed = (
         distinct.repartition("text_key")
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where(_passes_check(F.col("kind"), F.col("value")))
+        .select("text_key", "kind", "copies", end.alias("end"), "mention.*")
+        .where(F.isnotnull("value"))
+        .withColumn("start", F.col("end") - F.col("length"))
     )
 
     is_seed = F.col("kind") != DISCOVERED
@@ -165,12 +172,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     last_end = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start"))
     next_start = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     overlaps = ((last_end > F.col("start")) | (next_start < F.col("end"))).eqNullSafe(True)
-    return (
-        placed.withColumn("is_kept", is_seed | ~overlaps)
-        .where("is_kept")
-        .withColumn("value", F.lower("value"))
-        .drop("pos", "gap", "is_kept")
-    )
+    return placed.withColumn("is_kept", is_seed | ~overlaps).where("is_kept").drop("is_kept")
 
 
 def _passes_check(kind: Column, value: Column) -> Column:
