@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,13 +45,20 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists")
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
+def create_marker(spark: SparkSession, path: str, exist_ok: bool = False) -> None:
     """Create an empty file. Unlike a rename, that is a single step on every kind of storage."""
     file_system, location = locate(spark, path)
-    if not file_system.createNewFile(location):
+    if not file_system.createNewFile(location) and not exist_ok:
         raise FileExistsError(f"{path} already exists")
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with the given bytes."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return all(stream.read() == byte for byte in prefix)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden draft folder to write into, and rename it to ``path`` on success.

@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The subfolder that holds everything this process puts into the shared folder.
 _OWN_FOLDER = f"faretally-{uuid.uuid4().hex}"
 
+# Spark puts checkpoints into a folder of its own, beside those of the application's other code.
+_own_checkpoints: list[str] = []
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A temporary folder that is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="faretally-", ignore_cleanup_errors=True)
+
 
 def _shared_folder(spark: SparkSession) -> str | None:
     return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -30,7 +42,7 @@ def _require_shared_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="faretally-")
+        shared = _local_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)
     return _shared_folder(spark)
@@ -43,20 +55,53 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders of this process. Results that rest on them become unreadable."""
+    """Remove the scratch folders and checkpoints that this module has made in this process.
+
+    Results that rest on them become unreadable.
+    """
+    while _own_checkpoints:
+        _remove(spark, _own_checkpoints.pop())
     if shared := _shared_folder(spark):
-        file_system, own_folder = locate(spark, posixpath.join(shared, _OWN_FOLDER))
-        file_system.delete(own_folder, True)
+        _remove(spark, posixpath.join(shared, _OWN_FOLDER))
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it as it is, with its partitions and row order."""
     _require_shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    _own_checkpoints.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it as Parquet, which suits large ones that are read often."""
+    return _write_and_read(df, scratch_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for jobs that run too long to clean up later."""
     path = scratch_folder(df.sparkSession, "table")
+    try:
+        yield _write_and_read(df, path)
+    finally:
+        _remove(df.sparkSession, path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

@@ -8,8 +8,8 @@ import pytest
 from faretally.session import configured
 from faretally.sources import scratch
 from faretally.sources.delimited import Field, Layout, parse_lines, read_delimited
-from faretally.sources.folders import exists
-from faretally.sources.layouts import TRIPS
+from faretally.sources.folders import exists, list_names
+from faretally.sources.layouts import FUEL, TRIPS
 from faretally.sources.lines import read_lines
 from faretally.sources.sinks import write_delimited
 from faretally.trips.prices import day_prices
@@ -123,10 +123,36 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         scratch.scratch_folder(session_stub("yarn", None), "job")
 
 
-def test_discarding_scratch_space_spares_everything_else(spark):
+def test_discarding_scratch_space_takes_own_checkpoints_and_spares_everything_else(spark):
     own = scratch.scratch_folder(spark, "mine")
     spark.range(1).write.parquet(own)
-    saved = scratch.checkpoint(spark.range(3))
     scratch.discard_scratch(spark)
     assert not exists(spark, own)
-    assert saved.count() == 3
+
+    foreign, folder = spark.range(3).checkpoint(), spark.sparkContext.getCheckpointDir()
+    before = set(list_names(spark, folder))
+    saved = scratch.checkpoint(spark.range(4))
+    assert saved.count() == 4 and set(list_names(spark, folder)) - before
+    scratch.discard_scratch(spark)
+    assert not set(list_names(spark, folder)) - before
+    assert foreign.count() == 3
+
+
+def test_a_table_that_is_saved_for_a_block_goes_with_it(spark):
+    with scratch.materialized(spark.range(3)) as saved:
+        files = saved.inputFiles()
+        assert saved.count() == 3
+    assert files and not any(exists(spark, file) for file in files)
+
+
+def test_the_fuel_layout_takes_the_day_and_the_fifth_field(spark):
+    good = ["2024-01-04,1,2,3,4.5", "1/5/2024,,n/a,, 3e0 ,more", ",1,2,3,-0.5", " x ,,,,Infinity"]
+    bad = ["day,a,b,c,local", "d,1,2,3,n/a", "d,1,2,3,,5", "d,1,2,3,", "d,1,2,3", ""]
+    parsed = rows(parse_lines(line_frame(spark, good + bad), FUEL).select(*FUEL.names, "reason"))
+    assert parsed[:4] == [
+        ("2024-01-04", 4.5, None),
+        ("1/5/2024", 3.0, None),
+        ("", -0.5, None),
+        (" x ", float("inf"), None),
+    ]
+    assert [reason for *_, reason in parsed[4:]] == ["bad_number"] * 3 + ["too_few_fields"] * 3
