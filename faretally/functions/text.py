@@ -15,10 +15,11 @@ TOKEN_SEPARATORS = " \t\n\r\f"
 _REGEX_SYNTAX = re.compile(r"[\\.^$|?*+()\[\]{}]")
 
 
-def split_fields(line: ColumnOrName, separator: str, count: int) -> Column:
-    """The first ``count`` fields of a line, then the uncut rest, if any. There is no quoting."""
+def split_fields(line: ColumnOrName, separator: str, count: int | None = None) -> Column:
+    """All fields of a line, or the first ``count`` and then the uncut rest. There is no quoting."""
     # Only regex syntax is escaped: Spark splits at a plain character without running a regex.
-    return F.split(line, _REGEX_SYNTAX.sub(r"\\\g<0>", separator), count + 1)
+    pattern = _REGEX_SYNTAX.sub(r"\\\g<0>", separator)
+    return F.split(line, pattern, -1 if count is None else count + 1)
 
 
 def tokens(text: ColumnOrName) -> Column:
@@ -28,6 +29,11 @@ def tokens(text: ColumnOrName) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def has_line_break(text: ColumnOrName) -> Column:
+    """Whether a text holds LF or CR, either of which would end its line in a file."""
+    return as_column(text).contains("\n") | as_column(text).contains("\r")
+
+
 def percent_encode(text: ColumnOrName, characters: str) -> Column:
     """A text with the given ASCII characters spelled as in a URL, a comma as ``%2C``."""
     for character in characters:

@@ -54,7 +54,7 @@ def run_top_numbers(
         if out.lacks(ranked):
             if out.lacks(COUNTER):
                 _count(read_lines(spark, draws), out, strict)
-            counts = _reload_counts(read_lines(spark, out.path(COUNTER)), out, strict)
+            counts = _reload_counts(out.read_lines(COUNTER), out, strict)
             ranking = swap_columns(top_numbers(counts, k), "number", "freq")
             out.write_text(ranked, ranking, layouts.TAB)
         saved_ranking = out.read_text(ranked, layouts.SAVED_RANKING)

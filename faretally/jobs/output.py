@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from faretally.functions.text import percent_encode
-from faretally.sources.delimited import Layout, read_delimited
+from faretally.sources.delimited import Layout, good_lines
 from faretally.sources.folders import is_complete, refuse_existing
+from faretally.sources.lines import read_written_lines
 from faretally.sources.sinks import write_delimited, write_table
 
 log = logging.getLogger(__name__)
@@ -57,9 +58,13 @@ class JobOutput:
         write_delimited(rows, self.path(folder), separator)
         log.info("wrote %s", self.path(folder))
 
+    def read_lines(self, folder: str) -> DataFrame:
+        """Read the lines of a subfolder back, exactly as they were written."""
+        return read_written_lines(self._spark, self.path(folder))
+
     def read_text(self, folder: str, layout: Layout) -> DataFrame:
         """Read a subfolder of delimited text back. A damaged line fails the read."""
-        return read_delimited(self._spark, self.path(folder), layout)
+        return good_lines(self.read_lines(folder), layout, strict=True).select(*layout.names)
 
     def quarantine(self, source: str, rejected: DataFrame) -> None:
         """Keep a source's malformed lines, unless an interrupted run got that far."""

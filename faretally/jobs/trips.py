@@ -96,7 +96,7 @@ def run_whole_file_totals(spark: SparkSession, trips: Paths, output: str) -> Dat
     """
     out = JobOutput(spark, output, [REJECTED_FILES, TOTALS])
     file_days, rejected = aggregate_lines(
-        parse_lines(read_lines(spark, trips), layouts.TRIPS),
+        parse_lines(read_lines(spark, trips), layouts.TRIPS, text_key="day_key"),
         ["file_name", "day_key"],
         [row_count("trip_count"), *sums(*MEASURES)],
     )

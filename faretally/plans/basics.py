@@ -12,7 +12,7 @@ from faretally.operators import aggregates, ranking, rows
 from faretally.plans import sql
 from faretally.sources import layouts
 from faretally.sources.delimited import Layout, read_delimited
-from faretally.sources.lines import read_lines
+from faretally.sources.lines import read_written_lines
 from faretally.sources.scratch import scratch_folder
 from faretally.sources.sinks import write_delimited, write_lines
 from faretally.sources.tables import read_table, read_tables, table_path
@@ -28,7 +28,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draw lines, written to several text files and read back with nothing skipped."""
     lines, folder = read_table(spark, data_dir, "draw_lines"), scratch_folder(spark, "lines")
     write_lines(lines, folder, lines_per_file=math.ceil(lines.count() / 4))
-    return read_lines(spark, folder).select("line")
+    return read_written_lines(spark, folder).select("line")
 
 
 SCAN_LINES_SQL = "SELECT line FROM draw_lines"
@@ -81,7 +81,7 @@ def sink_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token counts, exported as tab-separated lines and read back."""
     folder = scratch_folder(spark, "counts")
     write_delimited(token_counts(read_table(spark, data_dir, "draw_lines")), folder, layouts.TAB)
-    return read_lines(spark, folder).select("line")
+    return read_written_lines(spark, folder).select("line")
 
 
 SINK_TAB_SQL = f"SELECT token || {sql.TAB} || freq AS line FROM {sql.TOKEN_COUNTS}"

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from faretally.functions.columns import all_of, with_columns_once
 from faretally.functions.numbers import parse_double, parse_integer
-from faretally.functions.text import split_fields
+from faretally.functions.text import has_line_break, split_fields
 from faretally.sources.lines import Paths, read_lines
 from faretally.sources.scratch import checkpoint
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
+LINE_BREAK = "line_break"
 MALFORMED_COLUMNS = ("line_id", "file_name", "reason", "line")
 REJECTED = "_rejected"
 
@@ -77,10 +78,14 @@ class Layout:
         return [field for field in self.fields if not field.optional]
 
 
-def parse_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, layout: Layout, strict: bool = False, text_key: str | None = None
+) -> DataFrame:
     """Add the layout's fields to every line, and a ``reason`` that is null for good lines.
 
     In strict mode the first malformed line fails the query, whichever columns it selects.
+    ``text_key`` names a field that will be written as text. A line break in it, which a table of
+    lines can hold, then makes the line malformed.
     """
     width = max(field.position for field in layout.fields) + 1
     needed = max(field.position for field in layout.required)
@@ -98,6 +103,8 @@ def parse_lines(lines: DataFrame, layout: Layout, strict: bool = False) -> DataF
 
     readable = all_of(F.isnotnull(field.name) for field in layout.required)
     reason = F.when(F.col("_short"), TOO_FEW_FIELDS).when(~readable, BAD_NUMBER)
+    if text_key:
+        reason = reason.when(has_line_break(text_key), LINE_BREAK)
     parsed = parsed.withColumn("reason", reason).drop("_fields", "_short")
     return fail_on_malformed(parsed) if strict else parsed
 

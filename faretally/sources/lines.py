@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faretally.sources.folders import list_names, starts_with
 from faretally.sources.tables import LINE_SCHEMA
 
 Paths = str | Sequence[str]
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read a file, a folder or a list of them as ``line_id, file_name, arrived_at, line``.
@@ -35,6 +39,26 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return _as_lines(spark.read.text(paths, recursiveFileLookup=True), line_id)
 
 
+def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for a folder that a job wrote, which gives every line back byte for byte.
+
+    Spark takes U+FEFF at the head of a file for a byte order mark and drops it. In a job's output
+    it is part of a key, so it is put back.
+    """
+    lines = read_lines(spark, folder)
+    marked = [
+        name
+        for name in list_names(spark, folder, "part-*")
+        if starts_with(spark, posixpath.join(folder, name), _BYTE_ORDER_MARK.encode())
+    ]
+    if not marked:
+        return lines
+    is_first = F.col("line_id") == F.min("line_id").over(Window.partitionBy("file_name"))
+    lost_mark = is_first & F.substring_index("file_name", "/", -1).isin(marked)
+    mark = F.when(lost_mark, _BYTE_ORDER_MARK).otherwise("")
+    return lines.withColumn("line", F.concat(mark, "line"))
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Follow a folder as a stream with the columns of ``read_lines``.
 

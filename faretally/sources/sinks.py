@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from faretally.functions.numbers import format_double
+from faretally.functions.text import has_line_break
 from faretally.sources.folders import publishing
 
 # None of these can occur in a printed number or date.
@@ -46,7 +47,7 @@ def write_delimited(df: DataFrame, path: str, separator: str = ",") -> None:
 def _field_text(field: StructField, separator: str) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, StringType):
-        breaks_line = value.contains(separator) | value.contains("\n") | value.contains("\r")
+        breaks_line = value.contains(separator) | has_line_break(value)
         refusal = F.lit(f"cannot write {field.name}: it holds the separator or a line break: ")
         text = F.when(breaks_line, F.raise_error(F.concat(refusal, value))).otherwise(value)
     elif isinstance(field.dataType, DoubleType):

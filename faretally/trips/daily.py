@@ -40,7 +40,7 @@ def day_totals_and_rejects(
     trip_lines: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """``day_totals`` and the malformed lines, from a single pass."""
-    parsed = parse_lines(trip_lines, TRIPS, strict)
+    parsed = parse_lines(trip_lines, TRIPS, strict, text_key="day_key")
     return aggregate_lines(parsed, ["day_key"], [row_count("trip_count"), *sums(*MEASURES)])
 
 
@@ -48,7 +48,7 @@ def saved_totals_and_rejects(
     total_lines: DataFrame, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The last totals that each file saved for each ``day_key``, and the malformed lines."""
-    parsed = parse_lines(total_lines, SAVED_TOTALS, strict)
+    parsed = parse_lines(total_lines, SAVED_TOTALS, strict, text_key="day_key")
     return aggregate_lines(parsed, ["file_name", "day_key"], last_values(MEASURES, "line_id"))
 
 

@@ -15,8 +15,16 @@ from faretally.jobs.validation import run_validation
 from faretally.plans.jobs import TRIP_DAILY_NET_SQL
 from faretally.session import configured
 from faretally.sources.delimited import Field, Layout
-from faretally.sources.tables import read_table
-from tests.support import assert_matches_sql, folder_lines, query_rows, rows, write_text
+from faretally.sources.tables import read_table, table_paths
+from tests.support import (
+    assert_matches_sql,
+    folder_lines,
+    line_records,
+    query_rows,
+    rows,
+    write_tables,
+    write_text,
+)
 
 DRAW_LINES = [
     "2024-01-03,05 09 12 23 45,2",
@@ -153,6 +161,34 @@ def test_days_match_by_their_bytes_and_the_last_price_holds(spark, text, out):
     assert folder_lines(out / "join") == [",1000.0", "a,9999996.0", "b,NaN"]
 
 
+def test_a_token_like_a_byte_order_mark_stays_as_it_is(spark, text, out):
+    path = text("draws", ["d,\ufeff05 \ufeff05 \ufeff\ufeff"])
+    for resume in (False, True):
+        counts = draws.run_draw_frequencies(spark, path, str(out), resume=resume)
+        assert sorted(rows(counts)) == [("\ufeff05", 2), ("\ufeff\ufeff", 1)]
+    assert rows(draws.run_top_numbers(spark, path, str(out), resume=True)) == []
+
+
+def test_a_day_like_a_byte_order_mark_stays_apart_in_any_part_file(spark, text, out):
+    trip_lines = text("trips", ["t,day,,,,,0,1", "t,\ufeffday,,,,,0,2", "t,\ufeffunpriced,,,,,0,4"])
+    fuel = text("fuel", ["day,,,,3", "\ufeffday,,,,3", "unpriced,,,,3"])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for resume in (False, True):
+            net = trips.run_daily_net(spark, trip_lines, fuel, str(out), resume=resume)
+            assert sorted(rows(net)) == [("day", 1.0), ("\ufeffday", 2.0)]
+    totals = trips.run_daily_totals(spark, trip_lines, str(out), resume=True)
+    assert sorted(row[0] for row in rows(totals)) == ["day", "\ufeffday", "\ufeffunpriced"]
+
+
+def test_a_landed_day_with_a_line_break_is_quarantined(spark, tmp_path, out):
+    lines = ["t,day,,,,,0,1,a\rremark", "t,d\ray,,,,,0,2", "t,d\nay,,,,,0,4"]
+    prices = line_records(["day,,,,3", "d\ray,,,,3"])
+    data_dir = write_tables(tmp_path, trip_lines=line_records(lines), fuel_lines=prices)
+    inputs = table_paths(data_dir, "trip_lines", "fuel_lines")
+    assert rows(trips.run_daily_net(spark, *inputs, str(out))) == [("day", 1.0)]
+    assert quarantined(spark, out, "trips") == [(line, "line_break") for line in sorted(lines[1:])]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("line", ["", "t,d,x,x,x,x,1", "t,d,x,x,x,x,abc,1", "t,d,,,,,miles,fare"])
 def test_a_malformed_trip_fails_a_strict_run(spark, text, out, line, ansi):
