@@ -1,12 +1,13 @@
 """Cutting the input that a table has not seen yet into batches.
 
-A batch is labelled with the last time or id that it covers. The labels of a table so tell where
-to go on, also if the input has grown or is now cut differently. New input must come after all
-that was merged before.
+Progress is kept by the input's unique id, which rises in the order of reading. A batch is labelled
+with what it covers, so the labels of a table, newest first, tell where to go on, also if the input
+has grown or is now cut differently.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -17,38 +18,29 @@ from faretally.functions.dates import day_of, epoch_micros, moment_at
 
 DEFAULT_BATCHES = 3
 
-_PREFIX = "through_"
+# All rows up to an id are merged, or only those of them that arrived by a time.
+_MARK = re.compile(r"through_(-?\d+)(?:_arrived_by_(-?\d+))?")
 
 
 def batches_by_arrival(
     lines: DataFrame, applied: Iterable[str], batches: int
 ) -> dict[str, DataFrame]:
-    """The new lines by label, in up to ``batches`` batches of whole days of arrival.
+    """The unseen lines by label, whenever they arrived, in batches of whole days of arrival.
 
-    The cuts are chosen on one row per day, without reading any text. Each batch is also limited to
-    the range of line ids that it spans, so that Parquet skips the row groups of the others.
+    New lines make up to ``batches`` batches. So do those that an interrupted run left over, and
+    they come first. Parquet skips the row groups of merged lines and of other batches by their ids.
     """
     require_at_least(1, batches=batches)
-    arrived_at, line_id = F.col("arrived_at"), F.col("line_id")
-    if (mark := _last_mark(applied)) is not None:
-        lines = lines.where(arrived_at > moment_at(mark))
-    days = lines.groupBy(day_of(arrived_at)).agg(
-        F.min(arrived_at).alias("first"),
-        F.max(arrived_at).alias("last"),
-        F.min(line_id).alias("low"),
-        F.max(line_id).alias("high"),
-    )
-    spans = (
-        days.withColumn("batch", F.ntile(batches).over(Window.orderBy("first")))
-        .groupBy("batch")
-        .agg(epoch_micros(F.min("first")), epoch_micros(F.max("last")), F.min("low"), F.max("high"))
-    )
-    return {
-        f"{_PREFIX}{last}": lines.where(
-            line_id.between(low, high) & arrived_at.between(moment_at(first), moment_at(last))
-        )
-        for _, first, last, low, high in sorted(spans.collect())
-    }
+    line_id = F.col("line_id")
+    merged_id, begun = _progress(applied)
+    if merged_id is not None:
+        lines = lines.where(line_id > merged_id)
+    if begun is None:
+        return _cut_by_arrival(lines, batches)
+    begun_id, arrived_by = begun
+    left_over = lines.where((line_id <= begun_id) & (F.col("arrived_at") > moment_at(arrived_by)))
+    new = lines.where(line_id > begun_id)
+    return _cut_by_arrival(left_over, batches, begun_id) | _cut_by_arrival(new, batches)
 
 
 def batches_by_id(
@@ -57,16 +49,49 @@ def batches_by_id(
     """The new rows by label, in up to ``batches`` equally wide ranges of an integer id."""
     require_at_least(1, batches=batches)
     row_id = F.col(id_column)
-    if (mark := _last_mark(applied)) is not None:
-        rows = rows.where(row_id > mark)
+    merged_id, _ = _progress(applied)
+    if merged_id is not None:
+        rows = rows.where(row_id > merged_id)
     low, high = rows.agg(F.min(row_id), F.max(row_id)).first()
     if low is None:
         return {}
     width = (high - low) // batches + 1
     spans = [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
-    return {f"{_PREFIX}{last}": rows.where(row_id.between(first, last)) for first, last in spans}
+    return {f"through_{last}": rows.where(row_id.between(first, last)) for first, last in spans}
+
+
+def _cut_by_arrival(
+    lines: DataFrame, batches: int, last_id: int | None = None
+) -> dict[str, DataFrame]:
+    """The cuts are chosen on one row per day, without reading any text."""
+    arrived_at, line_id = F.col("arrived_at"), F.col("line_id")
+    days = lines.groupBy(day_of(arrived_at)).agg(
+        F.min(arrived_at).alias("first"),
+        F.max(arrived_at).alias("last"),
+        F.min(line_id).alias("low"),
+        F.max(line_id).alias("high"),
+    )
+    spans = sorted(
+        days.withColumn("batch", F.ntile(batches).over(Window.orderBy("first")))
+        .groupBy("batch")
+        .agg(epoch_micros(F.min("first")), epoch_micros(F.max("last")), F.min("low"), F.max("high"))
+        .collect()
+    )
+    if last_id is None:
+        last_id = max((high for *_, high in spans), default=None)
+    cut = {}
+    for number, first, last, low, high in spans:
+        label = f"through_{last_id}" + (f"_arrived_by_{last}" if number < len(spans) else "")
+        in_time = arrived_at.between(moment_at(first), moment_at(last))
+        cut[label] = lines.where(line_id.between(low, high) & in_time)
+    return cut
 
 
-def _last_mark(labels: Iterable[str]) -> int | None:
-    marks = [int(label.removeprefix(_PREFIX)) for label in labels if label.startswith(_PREFIX)]
-    return max(marks, default=None)
+def _progress(newest_first: Iterable[str]) -> tuple[int | None, tuple[int, int] | None]:
+    """The id up to which all is merged, and the id and time that an interrupted run had reached."""
+    begun = None
+    for mark in filter(None, map(_MARK.fullmatch, newest_first)):
+        if mark[2] is None:
+            return int(mark[1]), begun
+        begun = begun or (int(mark[1]), int(mark[2]))
+    return None, begun

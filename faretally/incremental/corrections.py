@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import posixpath
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretally.functions.numbers import finite_or_null
 from faretally.incremental.batches import DEFAULT_BATCHES, batches_by_id
-from faretally.operators.joins import join_lookup
+from faretally.operators.joins import key_filter
 from faretally.operators.rows import filter_complete, union_all
-from faretally.sources.scratch import materialize
+from faretally.sources.scratch import materialized
 from faretally.sources.stored import KeyedTable
 from faretally.sources.tables import SCHEMAS
 from faretally.trips.corrections import (
@@ -23,6 +24,10 @@ from faretally.trips.corrections import (
 from faretally.trips.feed import MEASURES, distinct_trips, trip_day
 
 _CAB_DAY = ["cab_id", "trip_day"]
+_CORRECTED_TRIP = (
+    "trip_id bigint, cab_id bigint, dropoff_at timestamp_ntz, distance double, earnings double,"
+    " issued_at timestamp_ntz, correction_id bigint, voided boolean"
+)
 
 
 class CorrectedTrips:
@@ -41,8 +46,7 @@ class CorrectedTrips:
         self._table = KeyedTable(
             spark,
             posixpath.join(path, "trips"),
-            "trip_id bigint, cab_id bigint, dropoff_at timestamp_ntz, distance double,"
-            " earnings double, issued_at timestamp_ntz, correction_id bigint, voided boolean",
+            _CORRECTED_TRIP,
             ["trip_id"],
             # A snapshot rewrites all trips, which far outnumber their corrections.
             compact_every=200,
@@ -60,17 +64,8 @@ class CorrectedTrips:
         corrections of its own trips. The bulk of the table is neither read nor rewritten.
         """
         self.quarantine.upsert(label, corrections.where(~is_valid_correction()))
-        in_force = (
-            self._table.read(only=corrections)
-            .where(F.isnotnull("correction_id"))
-            .select("trip_id", F.struct(*VERSION).alias("in_force"))
-        )
-        newer = (
-            latest_corrections(corrections)
-            .join(in_force, "trip_id", "left")
-            .where(F.isnull("in_force") | (F.struct(*VERSION) > F.col("in_force")))
-        )
-        self._table.upsert(label, newer)
+        earlier = self._table.read(only=corrections).where(F.isnotnull("correction_id"))
+        self._table.upsert(label, _overruling(corrections, earlier))
 
     def catch_up(self, corrections: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
         """Apply the corrections that were delivered after those that were applied before."""
@@ -85,61 +80,98 @@ class CorrectedTrips:
 
 
 class CabDayTotals:
-    """Stored totals per cab and day, refreshed only where corrections touch them."""
+    """Stored totals per cab and day, refreshed only where new corrections touch them.
+
+    Beside ``totals/`` it keeps the correction that is in force for each trip, and the groups that
+    those touch. A group is touched if a corrected trip was in it or is now.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(
+        totals = "cab_id bigint, trip_day date, trip_count bigint, distance double, earnings double"
+        self._totals = KeyedTable(spark, posixpath.join(path, "totals"), totals, _CAB_DAY)
+        self._touched = KeyedTable(spark, posixpath.join(path, "touched"), totals, _CAB_DAY)
+        self._in_force = KeyedTable(
             spark,
-            path,
-            "cab_id bigint, trip_day date, trip_count bigint, distance double, earnings double,"
-            " touched boolean",
-            _CAB_DAY,
+            posixpath.join(path, "corrections"),
+            f"{_CORRECTED_TRIP}, overruled struct<cab_id: bigint, trip_day: date, voided: boolean>",
+            ["trip_id"],
         )
 
     def create(self, trips: DataFrame) -> None:
         """Start the table from the uncorrected trips, unless it exists."""
-        untouched = distinct_trips(_grouped(trips)).withColumn("touched", F.lit(False))
-        self._table.create(_totals(untouched))
+        self._totals.create(distinct_trips(_grouped(trips)).groupBy(*_CAB_DAY).agg(*_figures()))
 
     def refresh(self, trips: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Bring the touched groups in line with all corrections so far, and return their totals.
+        """Apply the corrections that are new, and return the totals of all touched groups.
 
-        A group is touched if a corrected trip was in it or is now. One that is left empty is
-        deleted and shows zeros. The groups are summed afresh, because subtracting a faulty
-        reading from a stored sum would leave its rounding error behind.
+        Only the groups that their trips leave or enter are rewritten. One that is left empty is
+        deleted and shows zeros.
         """
-        count, last_id = corrections.agg(F.count("*"), F.max("correction_id")).first()
-        label = f"{count}_corrections_through_{last_id}"
-        if not self._table.has(label):
-            latest = materialize(latest_corrections(corrections))
-            before, puts = _grouped(trips), _grouped(latest.where(~F.col("voided")))
-            replaced = join_lookup(before, latest.select("trip_id"), ["trip_id"], "semi")
-            stale = materialize(self._stale_groups(replaced, puts))
-            members = distinct_trips(join_lookup(before, stale.select(*_CAB_DAY), _CAB_DAY, "semi"))
-            uncorrected = members.join(latest, "trip_id", "anti")
-            totals = _totals(union_all([uncorrected, puts, stale]))
-            self._table.upsert(label, totals, delete_where=F.col("trip_count") == 0)
-        return self._table.read_batch(label).where("touched").drop("touched")
+        # An interrupted run may have stored corrections whose groups it did not reach.
+        for label in islice(self._in_force.labels(), 1):
+            self._rewrite_groups(label, trips)
+        pending = batches_by_id(corrections, "correction_id", self._in_force.labels(), batches=1)
+        for label, batch in pending.items():
+            earlier = self._in_force.read(only=batch)
+            overruled = F.struct("cab_id", trip_day(), "voided").alias("overruled")
+            self._in_force.upsert(label, _overruling(batch, earlier, overruled))
+            self._rewrite_groups(label, trips)
+        return self._touched.read()
 
     def read(self) -> DataFrame:
         """The totals of all groups that hold a trip."""
-        return self._table.read().drop("touched")
+        return self._totals.read()
+
+    def _rewrite_groups(self, label: str, trips: DataFrame) -> None:
+        """Sum afresh, because subtracting a faulty reading would leave its rounding error."""
+        if not self._touched.has(label):
+            with materialized(_moves(self._in_force.read_batch(label), trips)) as stale:
+                in_stale, in_force = key_filter(stale, _CAB_DAY), self._in_force.read()
+                corrected = in_force.select("trip_id", F.lit(True).alias("replaced"))
+                members = distinct_trips(in_stale(_grouped(trips)))
+                puts = in_stale(_grouped(in_force.where(~F.col("voided"))))
+                rows = union_all(
+                    [
+                        members.join(corrected, "trip_id", "left"),
+                        puts.withColumn("replaced", F.lit(False)),
+                        stale,
+                    ]
+                )
+                totals = rows.groupBy(*_CAB_DAY).agg(
+                    *_figures(counted=~F.col("replaced").eqNullSafe(True)),
+                    F.count("replaced").alias("corrections"),
+                )
+                self._touched.upsert(label, totals, delete_where=F.col("corrections") == 0)
+        rewritten = self._touched.read_batch(label)
+        self._totals.upsert(label, rewritten, delete_where=F.col("trip_count") == 0)
+
+
+def _overruling(corrections: DataFrame, earlier: DataFrame, *carried: Column) -> DataFrame:
+    """Each trip's latest correction, if it beats the earlier one, with columns of that one."""
+    in_force = earlier.select("trip_id", F.struct(*VERSION).alias("in_force"), *carried)
+    return (
+        latest_corrections(corrections)
+        .join(in_force, "trip_id", "left")
+        .where(F.isnull("in_force") | (F.struct(*VERSION) > F.col("in_force")))
+    )
 
-    def _stale_groups(self, replaced: DataFrame, puts: DataFrame) -> DataFrame:
-        """The touched groups, and those that may hold a put that has since been overruled."""
-        now = replaced.unionByName(puts).select(*_CAB_DAY, F.lit(True).alias("touched"))
-        earlier = self._table.read().where("touched").select(*_CAB_DAY, F.lit(False))
-        return now.union(earlier).groupBy(*_CAB_DAY).agg(F.bool_or("touched").alias("touched"))
+
+def _moves(changes: DataFrame, trips: DataFrame) -> DataFrame:
+    """The groups that changed trips enter, and those that they leave: a put's, or their own."""
+    entered = _grouped(changes.where(~F.col("voided")))
+    of_puts = filter_complete(changes.select("overruled.*").where(~F.col("voided")), _CAB_DAY)
+    original = key_filter(changes.where(F.isnull("overruled")), ["trip_id"])(_grouped(trips))
+    return union_all([entered, of_puts, original]).select(*_CAB_DAY).distinct()
 
 
 def _grouped(trips: DataFrame) -> DataFrame:
     return filter_complete(trips.select("trip_id", "cab_id", trip_day(), *MEASURES), _CAB_DAY)
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    """Sum up each group. A row without a ``trip_id`` only makes its group appear."""
-    return rows.groupBy(*_CAB_DAY).agg(
-        F.count("trip_id").alias("trip_count"),
-        *(F.zeroifnull(F.sum(finite_or_null(name))).alias(name) for name in MEASURES),
-        F.bool_or("touched").alias("touched"),
-    )
+def _figures(counted: Column | bool = True) -> list[Column]:
+    """The totals of a group. A row without a ``trip_id`` only makes its group appear."""
+    counted = F.lit(counted)
+    return [
+        F.count(F.when(counted, F.col("trip_id"))).alias("trip_count"),
+        *(F.zeroifnull(F.sum(F.when(counted, finite_or_null(m)))).alias(m) for m in MEASURES),
+    ]

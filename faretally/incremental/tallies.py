@@ -12,7 +12,7 @@ from faretally.incremental.batches import DEFAULT_BATCHES, batches_by_arrival
 from faretally.operators.aggregates import last_by_key, sum_by_key
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import SAVED_TOKEN_COUNTS, SAVED_TOTALS
-from faretally.sources.stored import KeyedTable
+from faretally.sources.stored import TotalsTable
 from faretally.trips.daily import day_totals
 from faretally.trips.feed import MEASURES
 
@@ -24,7 +24,7 @@ class Tally(ABC):
     schema: str
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self.schema, [self.key])
+        self._table = TotalsTable(spark, path, self.schema, [self.key])
 
     def create(self, archive_lines: DataFrame) -> None:
         """Start the table from the archive, unless it exists."""
@@ -32,10 +32,10 @@ class Tally(ABC):
 
     def merge(self, label: str, lines: DataFrame) -> None:
         """Add one batch of lines, unless one with this label was added before."""
-        self._table.accumulate(label, self._from_lines(lines))
+        self._table.upsert(label, self._from_lines(lines))
 
     def catch_up(self, lines: DataFrame, batches: int = DEFAULT_BATCHES) -> None:
-        """Add the lines that arrived after those that were added before."""
+        """Add the lines that were read after those that were added before, by ``line_id``."""
         for label, batch in batches_by_arrival(lines, self._table.labels(), batches).items():
             self.merge(label, batch)
 

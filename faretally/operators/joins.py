@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -38,11 +38,7 @@ def fits_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 
     Spark's own estimate is the compressed size for a file, and a mere guess for a checkpoint.
     """
-    size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType):
-            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (table.agg(F.sum(size)).first()[0] or 0) <= max_bytes
+    return table.agg(_broadcast_size(table)).first()[0] <= max_bytes
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -65,6 +61,24 @@ def join_lookup(
     return join_by_key(rows, broadcast_if_small(lookup, broadcast_bytes), keys, how)
 
 
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose keys occur in a stored table.
+
+    Beside the semi join it filters on the range of each key, so that Parquet skips the row groups
+    outside it. The keys are measured, and broadcast if they are few.
+    """
+    wanted = wanted.select(*keys).distinct()
+    # As text, since Python cannot hold every date that Spark can.
+    extremes = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys)
+    size, *ranges = wanted.agg(_broadcast_size(wanted), *extremes).first()
+    in_range = all_of(
+        F.isnull(key) | F.col(key).between(*(F.lit(end).cast(data_type) for end in ends))
+        for (key, data_type), ends in zip(wanted.dtypes, ranges)
+    )
+    lookup = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted
+    return lambda rows: join_by_key(rows.where(in_range), lookup, keys, "semi")
+
+
 def join_last(left: DataFrame, right: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """An inner join to the last right row of each key, so repeated keys never multiply rows."""
     return left.join(last_by_key(right, keys, order_by).drop(order_by), list(keys))
@@ -98,3 +112,11 @@ def join_as_of(
         .select(*keys, left_day, "_match.*")
     )
     return join_by_key(left, matches, [*keys, left_day], "left")
+
+
+def _broadcast_size(table: DataFrame) -> Column:
+    size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if not isinstance(field.dataType, NumericType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return F.zeroifnull(F.sum(size))

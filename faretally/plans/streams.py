@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a replay of the stored tables until all rows are consumed."""
+"""The streaming jobs, run over a replay of the stored tables until all rows are consumed.
+
+Given the ``folder`` of an earlier call, a query resumes where that one stopped.
+"""
 
 from __future__ import annotations
 
@@ -14,10 +17,12 @@ from faretally.streaming.replay import replay_table
 from faretally.streaming.trips import SlidingTotalStream, TripLandingStream
 
 
-def stream_draw_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_draw_frequencies(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Token frequencies, kept up to date as draw lines arrive."""
-    job = TokenCountStream(spark, scratch_folder(spark, "token-stream"))
-    return job.run(replay_table(spark, data_dir, "draw_lines"))
+    job = TokenCountStream(spark, folder or scratch_folder(spark, "token-stream"))
+    return job.run(replay_table(spark, data_dir, "draw_lines", job.folder))
 
 
 STREAM_DRAW_FREQUENCIES_SQL = f"""
@@ -26,10 +31,10 @@ FROM {sql.TOKEN_ROWS} GROUP BY token
 """
 
 
-def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily totals, kept up to date as trip lines arrive, however late."""
-    job = DailyTotalStream(spark, scratch_folder(spark, "total-stream"))
-    return job.run(replay_table(spark, data_dir, "trip_lines"))
+    job = DailyTotalStream(spark, folder or scratch_folder(spark, "total-stream"))
+    return job.run(replay_table(spark, data_dir, "trip_lines", job.folder))
 
 
 STREAM_DAILY_TOTALS_SQL = f"""
@@ -38,10 +43,11 @@ FROM {sql.TRIP_ROWS} GROUP BY day_key
 """
 
 
-def stream_daily_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_net(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily net earnings, revised whenever a day's trips or its price arrive."""
-    job = DailyNetStream(spark, scratch_folder(spark, "net-stream"))
-    return job.run(*(replay_table(spark, data_dir, name) for name in ("trip_lines", "fuel_lines")))
+    job = DailyNetStream(spark, folder or scratch_folder(spark, "net-stream"))
+    tables = ("trip_lines", "fuel_lines")
+    return job.run(*(replay_table(spark, data_dir, name, job.folder) for name in tables))
 
 
 STREAM_DAILY_NET_SQL = f"""
@@ -50,10 +56,12 @@ FROM {sql.DAY_TOTALS} JOIN {sql.DAY_PRICES} USING (day_key)
 """
 
 
-def stream_weekly_top_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_top_numbers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each game's weekly top five from the live feed, without redelivered and overdue draws."""
-    job = WeeklyTopStream(spark, scratch_folder(spark, "weekly-stream"))
-    return job.run(replay_table(spark, data_dir, "draws"))
+    job = WeeklyTopStream(spark, folder or scratch_folder(spark, "weekly-stream"))
+    return job.run(replay_table(spark, data_dir, "draws", job.folder))
 
 
 STREAM_WEEKLY_TOP_NUMBERS_SQL = f"""
@@ -70,10 +78,10 @@ FROM drawn WHERE number IS NOT NULL GROUP BY game_id, week_start, number QUALIFY
 """
 
 
-def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The usable trips of the live feed, each landed exactly once."""
-    job = TripLandingStream(spark, scratch_folder(spark, "landing-stream"))
-    return job.run(replay_table(spark, data_dir, "trips"))
+    job = TripLandingStream(spark, folder or scratch_folder(spark, "landing-stream"))
+    return job.run(replay_table(spark, data_dir, "trips", job.folder))
 
 
 STREAM_TRIP_DEDUP_SQL = f"""
@@ -81,10 +89,13 @@ SELECT trip_id, cab_id, dropoff_at, trip_day, distance, earnings FROM {sql.USABL
 """
 
 
-def stream_sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_totals(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each fleet's totals over one hour, every quarter of an hour, from the live feed."""
-    job = SlidingTotalStream(spark, scratch_folder(spark, "sliding-stream"))
-    return job.run(replay_table(spark, data_dir, "trips"), read_table(spark, data_dir, "cabs"))
+    job = SlidingTotalStream(spark, folder or scratch_folder(spark, "sliding-stream"))
+    cabs = read_table(spark, data_dir, "cabs")
+    return job.run(replay_table(spark, data_dir, "trips", job.folder), cabs)
 
 
 STREAM_SLIDING_TOTALS_SQL = f"""
@@ -96,10 +107,12 @@ WHERE sent_at <= dropoff_at + INTERVAL 24 HOUR GROUP BY ALL
 """
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each station's current and previous price, from a feed with late and corrected quotes."""
-    job = LatestPriceStream(spark, scratch_folder(spark, "price-stream"))
-    return job.run(replay_table(spark, data_dir, "fuel_quotes"))
+    job = LatestPriceStream(spark, folder or scratch_folder(spark, "price-stream"))
+    return job.run(replay_table(spark, data_dir, "fuel_quotes", job.folder))
 
 
 STREAM_LATEST_PRICES_SQL = f"""

@@ -1,9 +1,12 @@
 """Parquet tables that are written batch by batch, each batch exactly once.
 
 A batch is written to ``data/<sequence>.<kind>.<label>.<attempt>``, and counts once an empty file of
-the same name exists in ``commits/``. The label says which input it came from, so writing a label
-again changes nothing, and an interrupted job simply starts over with the first label that is
+the same name exists in ``commits/<page>/``. The label says which input it came from, so writing a
+label again changes nothing, and an interrupted job simply starts over with the first label that is
 missing. A table has one writer at a time.
+
+Writing a batch lists only the last page of commits. Older labels are looked up by name in
+``labels/``, where each is filed before the next batch is committed.
 """
 
 from __future__ import annotations
@@ -12,19 +15,23 @@ import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faretally.operators.aggregates import last_by_key
-from faretally.operators.joins import broadcast_if_small, join_by_key
-from faretally.sources.folders import create_marker, list_names
+from faretally.operators.aggregates import last_by_key, sums
+from faretally.operators.joins import join_by_key, key_filter
+from faretally.sources.folders import create_marker, exists, list_names
 
 log = logging.getLogger(__name__)
 
+COMMITS_PER_PAGE = 100
+
 _LABEL = r"[A-Za-z0-9_-]+"
 _NAME = re.compile(rf"(\d+)\.(rows|snapshot)\.({_LABEL})\.[0-9a-f]+")
 
@@ -44,21 +51,27 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.schema = StructType.fromDDL(schema)
         self._spark = spark
-        self._data = posixpath.join(path, "data")
-        self._commits = posixpath.join(path, "commits")
-        self._known = self._list("*")
-
-    def batches(self) -> list[Batch]:
-        """The complete batches, oldest first. Only those added since the last call are fetched."""
-        known = self._known
-        while added := self._list(f"{next_sequence(known):08d}.*"):
-            known = known + added
-        self._known = known
-        return known
+        self._path = path
+        self._last_page = max(map(int, list_names(spark, self._at("commits"), "[0-9]*")), default=0)
+
+    def newest_first(self) -> Iterator[Batch]:
+        """The complete batches. Older pages are listed only as far as the caller reads."""
+        while exists(self._spark, self._at("commits", self._last_page + 1)):
+            self._last_page += 1
+        for page in range(self._last_page, -1, -1):
+            for name in reversed(list_names(self._spark, self._at("commits", page))):
+                if match := _NAME.fullmatch(name):
+                    sequence, kind, label = match.groups()
+                    yield Batch(int(sequence), kind == "snapshot", label, self._at("data", name))
+
+    def next_sequence(self) -> int:
+        """The sequence number that the next batch gets."""
+        return next((batch.sequence + 1 for batch in self.newest_first()), 0)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was written."""
-        return any(batch.label == label for batch in self.batches())
+        is_newest = any(batch.label == label for batch in islice(self.newest_first(), 1))
+        return is_newest or exists(self._spark, self._at("labels", label))
 
     def append(self, label: str, rows: DataFrame, is_snapshot: bool = False) -> None:
         """Add a batch, unless one with this label is there already."""
@@ -66,42 +79,36 @@ class AppendTable:
             raise ValueError(f"a label consists of letters, digits, _ and -, got {label!r}")
         if self.has(label):
             return
+        sequence = 0
+        if newest := next(self.newest_first(), None):
+            sequence = newest.sequence + 1
+            create_marker(self._spark, self._at("labels", newest.label), exist_ok=True)
         kind = "snapshot" if is_snapshot else "rows"
-        name = f"{next_sequence(self.batches()):08d}.{kind}.{label}.{uuid.uuid4().hex}"
-        typed = rows.select(*self.schema.names).to(self.schema)
-        typed.write.parquet(posixpath.join(self._data, name))
-        create_marker(self._spark, posixpath.join(self._commits, name))
-        log.info("committed %s in %s", label, self._commits)
+        name = f"{sequence:08d}.{kind}.{label}.{uuid.uuid4().hex}"
+        rows.select(*self.schema.names).to(self.schema).write.parquet(self._at("data", name))
+        create_marker(self._spark, self._at("commits", sequence // COMMITS_PER_PAGE, name))
+        log.info("committed %s in %s", label, self._path)
 
-    def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+    def read(self, batches: Iterable[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        paths = [batch.path for batch in (self.batches() if batches is None else batches)]
+        paths = [batch.path for batch in (self.newest_first() if batches is None else batches)]
         if not paths:
             return self._spark.range(0).drop("id").to(self.schema).limit(0)
         return self._spark.read.schema(self.schema).parquet(*paths)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows of one batch."""
-        return self.read([batch for batch in self.batches() if batch.label == label])
-
-    def _list(self, pattern: str) -> list[Batch]:
-        return sorted(
-            Batch(int(match[1]), match[2] == "snapshot", match[3], posixpath.join(self._data, name))
-            for name in list_names(self._spark, self._commits, pattern)
-            if (match := _NAME.fullmatch(name))
-        )
+        return self.read(islice((b for b in self.newest_first() if b.label == label), 1))
 
+    def _at(self, *names: str | int) -> str:
+        return posixpath.join(self._path, *map(str, names))
 
-def next_sequence(batches: Sequence[Batch]) -> int:
-    """The sequence number of the batch that follows the given ones."""
-    return batches[-1].sequence + 1 if batches else 0
 
-
-class KeyedTable:
+class _UpsertTable(ABC):
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the rows that it changes. Reading lays the changes over the latest
-    snapshot, and after ``compact_every`` upserts a new snapshot is written to keep that cheap.
+    An upsert writes only its own rows, and reads none. Reading lays the upserts over the latest
+    snapshot, and after ``compact_every`` of them a new snapshot is written to keep that cheap.
     """
 
     def __init__(
@@ -117,9 +124,9 @@ class KeyedTable:
         self._columns = self._history.schema.names[:-2]
         self._compact_every = compact_every
 
-    def labels(self) -> list[str]:
-        """The labels of the batches that were applied, oldest first."""
-        return [batch.label for batch in self._history.batches()]
+    def labels(self) -> Iterator[str]:
+        """The labels of the upserts that were applied, newest first."""
+        return (batch.label for batch in self._history.newest_first() if not batch.is_snapshot)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label was applied."""
@@ -127,54 +134,89 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Fill a new table. A table that has any batch is left as it is."""
-        if not self._history.batches():
-            self._write("initial", rows, is_snapshot=True)
-
-    def upsert(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
-        """Insert or replace rows, one per key. Those that meet ``delete_where`` delete theirs."""
-        self._write(label, rows, delete_where)
-        _, changes = self._current_batches()
-        if len(changes) >= self._compact_every:
-            self._write(f"compacted_{changes[-1].sequence}", self.read(), is_snapshot=True)
-
-    def accumulate(self, label: str, increments: DataFrame) -> None:
-        """Add non-null increments, one row per key, to the stored values of their keys."""
-        measures = [column for column in self._columns if column not in self._keys]
-        stored = self.read().select(*self._keys, F.struct(*measures).alias("_stored"))
-        added = {name: F.col(name) + F.zeroifnull(F.col("_stored")[name]) for name in measures}
-        self.upsert(label, join_by_key(increments, stored, self._keys, "left").withColumns(added))
+        if self._history.next_sequence() == 0:
+            self._write("initial", rows, F.lit(False), is_snapshot=True)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose keys occur in ``only``, picked before any shuffle."""
+        """The current rows, or those that match ``only`` in the key columns that it has.
+
+        They are picked before any shuffle.
+        """
         snapshot, changes = self._current_batches()
-        base, changed = self._history.read(snapshot), self._history.read(changes)
-        if only is not None:
-            wanted = broadcast_if_small(only.select(*self._keys).distinct())
-            base, changed = (join_by_key(df, wanted, self._keys, "semi") for df in (base, changed))
-        unchanged = join_by_key(base, changed.select(*self._keys), self._keys, "anti")
-        if len(changes) > 1:
-            changed = last_by_key(changed, self._keys, "_sequence")
-        return unchanged.unionByName(changed.where(~F.col("_deleted"))).select(*self._columns)
+        parts = [self._history.read(snapshot), self._history.read(changes)]
+        if only is not None and (snapshot or changes):
+            parts = map(key_filter(only, [key for key in self._keys if key in only.columns]), parts)
+        return self._overlay(*parts, len(changes)).select(*self._columns)
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that one upsert was given, deleting ones included."""
         return self._history.read_batch(label).select(*self._columns)
 
+    @abstractmethod
+    def _overlay(self, snapshot: DataFrame, changed: DataFrame, upserts: int) -> DataFrame:
+        """The current rows, from those of a snapshot and of the given number of later upserts."""
+
+    def _upsert(self, label: str, rows: DataFrame, deleted: Column) -> None:
+        self._write(label, rows, deleted)
+        _, changes = self._current_batches()
+        if len(changes) >= self._compact_every:
+            label = f"compacted_{changes[0].sequence}"
+            self._write(label, self.read(), F.lit(False), is_snapshot=True)
+
     def _current_batches(self) -> tuple[list[Batch], list[Batch]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        batches = self._history.batches()
-        start = max((i + 1 for i, batch in enumerate(batches) if batch.is_snapshot), default=0)
-        return batches[:start][-1:], batches[start:]
+        """The latest snapshot, if there is one, and the changes since, newest first."""
+        changes = []
+        for batch in self._history.newest_first():
+            if batch.is_snapshot:
+                return [batch], changes
+            changes.append(batch)
+        return [], changes
 
     def _write(
-        self,
-        label: str,
-        rows: DataFrame,
-        delete_where: Column | None = None,
-        is_snapshot: bool = False,
+        self, label: str, rows: DataFrame, deleted: Column, is_snapshot: bool = False
     ) -> None:
-        marks = {
-            "_sequence": F.lit(next_sequence(self._history.batches())),
-            "_deleted": F.lit(False) if delete_where is None else delete_where.eqNullSafe(True),
-        }
+        marks = {"_sequence": F.lit(self._history.next_sequence()), "_deleted": deleted}
         self._history.append(label, rows.withColumns(marks), is_snapshot)
+
+
+class KeyedTable(_UpsertTable):
+    """A table with one row per key, in which a later row replaces an earlier one."""
+
+    def upsert(self, label: str, rows: DataFrame, delete_where: Column | None = None) -> None:
+        """Insert or replace rows, one per key. Those that meet ``delete_where`` delete theirs."""
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        self._upsert(label, rows, deleted)
+
+    def _overlay(self, snapshot: DataFrame, changed: DataFrame, upserts: int) -> DataFrame:
+        unchanged = join_by_key(snapshot, changed.select(*self._keys), self._keys, "anti")
+        if upserts > 1:
+            changed = last_by_key(changed, self._keys, "_sequence")
+        return unchanged.unionByName(changed.where(~F.col("_deleted")))
+
+
+class TotalsTable(_UpsertTable):
+    """A table with one row per key, in which a later row is added to an earlier one.
+
+    All other columns are summed, unless ``aggregates`` gives a rule for each, such as a maximum.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        aggregates: Sequence[Column] = (),
+        compact_every: int = 20,
+    ) -> None:
+        super().__init__(spark, path, schema, keys, compact_every)
+        self._aggregates = aggregates or sums(*(name for name in self._columns if name not in keys))
+
+    def upsert(self, label: str, increments: DataFrame) -> None:
+        """Insert the keys that are new, and add to the stored values of the others."""
+        self._upsert(label, increments, F.lit(False))
+
+    def _overlay(self, snapshot: DataFrame, changed: DataFrame, upserts: int) -> DataFrame:
+        if not upserts:
+            return snapshot
+        return snapshot.unionByName(changed).groupBy(*self._keys).agg(*self._aggregates)

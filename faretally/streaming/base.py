@@ -1,22 +1,17 @@
-"""What all streaming jobs share: a folder, checkpoints and a way to run them."""
+"""What all streaming jobs share: a folder, a checkpoint and a way to run them."""
 
 from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from faretally.session import configured
-from faretally.sources.stored import KeyedTable
 
 
 class StreamJob(ABC):
-    """Streaming queries that write into one folder and resume from its checkpoints.
+    """One streaming query that writes into a folder and resumes from its checkpoint there.
 
-    The tables and checkpoints in the folder belong together. To start over, take a new folder.
+    The tables and the checkpoint in the folder belong together. To start over, take a new folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -28,55 +23,31 @@ class StreamJob(ABC):
         """The stored result as of the last complete batch."""
 
     @abstractmethod
-    def _writers(self, *inputs: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, ready to start."""
+    def _select(self, *inputs: DataFrame) -> DataFrame:
+        """The stream of the rows and columns that the job needs."""
+
+    @abstractmethod
+    def _add(self, label: str, batch: DataFrame, *tables: DataFrame) -> None:
+        """Store one batch of that stream. A replayed batch comes with the same label."""
 
     def run(self, *inputs: DataFrame, interval: str | None = None) -> DataFrame:
-        """Consume what the inputs hold now and return the stored result.
+        """Consume what the streams among the inputs hold now, and return the stored result.
 
-        With an ``interval`` such as ``"1 minute"``, keep following them until a query is stopped.
-        If one query fails, the others are stopped and its error is raised.
+        With an ``interval`` such as ``"1 minute"``, keep following them until the query is stopped.
         """
+        tables = [table for table in inputs if not table.isStreaming]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        queries: list[StreamingQuery] = []
+        query = (
+            self._select(*(stream for stream in inputs if stream.isStreaming))
+            .writeStream.foreachBatch(lambda batch, n: self._add(f"batch_{n}", batch, *tables))
+            .trigger(**trigger)
+            .start(checkpointLocation=self._path("checkpoint"))
+        )
         try:
-            for name, writer in self._writers(*inputs).items():
-                location = self._path("checkpoints", name)
-                with configured(self.spark, self._settings()):
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
-            _wait(queries, until=any if interval else all)
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
-    def _settings(self) -> dict[str, str]:
-        """Session settings for the job's queries, each of which takes a copy as it starts."""
-        return {}
-
-    def _path(self, *names: str) -> str:
-        return posixpath.join(self.folder, *names)
-
-
-def _wait(queries: Sequence[StreamingQuery], until: Callable[[list[bool]], bool]) -> None:
-    """Watch all queries in turn, so that the failure of any of them is noticed."""
-    while not until([query.awaitTermination(timeout=1) for query in queries]):
-        pass
-
-
-def for_each_batch(stream: DataFrame, action: Callable[[str, DataFrame], None]) -> DataStreamWriter:
-    """A writer that calls ``action(label, batch)``. A replayed batch gets the same label."""
-    return stream.writeStream.foreachBatch(lambda batch, number: action(f"batch_{number}", batch))
-
-
-def upsert_changes(aggregation: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the rows of a streaming aggregation as each batch changes them."""
-
-    def upsert(label: str, changed: DataFrame) -> None:
-        if table.has(label):
-            # A replayed batch must still be computed, or its state would not be saved.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(label, changed)
-
-    return for_each_batch(aggregation, upsert).outputMode("update")
+    def _path(self, name: str) -> str:
+        return posixpath.join(self.folder, name)

@@ -6,19 +6,23 @@ Here the rows that were landed are the memory, and it lies in storage.
 
 from __future__ import annotations
 
-import math
+import posixpath
+import re
 from collections.abc import Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretally.arguments import require_at_least
 from faretally.functions.dates import MICROS_PER_SECOND, day_of, micros_between
+from faretally.sources.folders import create_marker, exists
 from faretally.sources.stored import AppendTable, Batch
 
 OVERDUE_AFTER_SECONDS = 24 * 3600
 
-# A stored label ends with the last day on which a row of its batch was sent.
-_UNTIL = "_until_"
+# A stored label ends with the first and the last day on which a row of its batch was sent.
+_DAYS = re.compile(r".*_sent_(-?\d+)_(-?\d+)")
 
 
 def is_overdue(happened_at: str) -> Column:
@@ -27,42 +31,71 @@ def is_overdue(happened_at: str) -> Column:
 
 
 class DeliveryLog:
-    """A table with the first delivery of each id. Deliveries of one id must be identical rows."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, id_column: str) -> None:
+    """A table with the first delivery of each id. Deliveries of one id must be identical rows.
+
+    A copy carries the ``sent_at`` of its first delivery, so a batch need only be checked against
+    its own days. After ``file_every`` batches, their ids are filed under ``ids/sent_day=N``. A
+    check so opens the folders of its days and at most that many batches, however old the table is.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, id_column: str, file_every: int = 60
+    ) -> None:
+        require_at_least(1, file_every=file_every)
+        self._spark = spark
         self._table = AppendTable(spark, path, f"{schema}, sent_at timestamp_ntz, sent_day int")
+        self._ids = posixpath.join(path, "ids")
         self._id_column = id_column
+        self._file_every = file_every
 
     def land(self, label: str, batch: DataFrame) -> DataFrame:
-        """Append the rows of a batch that are new, and return them, also for a replayed batch."""
-        if not self._batches_of(label):
-            rows = batch.withColumn("sent_day", F.unix_date(day_of("sent_at")))
-            # The calendar bounds this list, however large the batch is.
-            days = rows.agg(F.collect_set("sent_day")).first()[0]
-            ids = [self._id_column]
-            new = rows.dropDuplicates(ids).join(self.sent_on(days), ids, "anti")
-            stored_label = f"{label}{_UNTIL}{max(days, default=0)}"
-            self._table.append(stored_label, new.sortWithinPartitions("sent_day"))
-        return self._table.read(self._batches_of(label)).drop("sent_day")
+        """Append the rows of a batch that are new, and return them, also for a replayed batch.
+
+        The batch is used twice, so cache it.
+        """
+        rows = batch.withColumn("sent_day", F.unix_date(day_of("sent_at")))
+        # The calendar bounds this list, however large the batch is.
+        days = rows.agg(F.collect_set("sent_day")).first()[0]
+        label = f"{label}_sent_{min(days, default=0)}_{max(days, default=0)}"
+        ids = [self._id_column]
+        new = rows.dropDuplicates(ids).join(self.ids_sent_on(days), ids, "anti")
+        self._table.append(label, new.sortWithinPartitions("sent_day"))
+        self._file_ids()
+        return self._table.read_batch(label).drop("sent_day")
 
     def read(self) -> DataFrame:
         """Every id that was landed, once."""
         return self._table.read().drop("sent_day")
 
-    def sent_on(self, days: Sequence[int]) -> DataFrame:
-        """The landed rows that were first sent on some days, counted from 1970.
+    def ids_sent_on(self, days: Sequence[int]) -> DataFrame:
+        """The landed ids that were first sent on some days, counted from 1970."""
 
-        A copy carries the ``sent_at`` of its first delivery, so a batch need only be checked
-        against its own days. Batches that ended before them are not even opened.
-        """
-        first_day = min(days, default=math.inf)
-        recent = [
-            batch
-            for batch in self._table.batches()
-            if int(batch.label.rpartition(_UNTIL)[2]) >= first_day
-        ]
-        listed = ", ".join(f"{day:d}" for day in days) or "NULL"
-        return self._table.read(recent).where(f"sent_day IN ({listed})").drop("sent_day")
+        def may_hold_them(batch: Batch) -> bool:
+            first, last = map(int, _DAYS.fullmatch(batch.label).groups())
+            return any(first <= day <= last for day in days)
 
-    def _batches_of(self, label: str) -> list[Batch]:
-        return [batch for batch in self._table.batches() if batch.label.startswith(label + _UNTIL)]
+        listed = ", ".join(f"{day:d}" for day in days) or "NULL"
+        recent = self._table.read(filter(may_hold_them, self._unfiled()))
+        ids = recent.where(f"sent_day IN ({listed})").select(self._id_column)
+        if exists(self._spark, self._ids):
+            folders = (posixpath.join(self._ids, f"sent_day={day}") for day in days)
+            if filed := [folder for folder in folders if exists(self._spark, folder)]:
+                ids = ids.union(self._spark.read.schema(ids.schema).parquet(*filed))
+        return ids
+
+    def _file_ids(self) -> None:
+        """An interrupted filing is made again. An id that is filed twice does no harm."""
+        batches = self._unfiled()
+        if len(batches) >= self._file_every:
+            ids = self._table.read(batches).select(self._id_column, "sent_day")
+            ids.hint("rebalance", "sent_day").write.parquet(self._ids, "append", "sent_day")
+            create_marker(self._spark, self._filed_through(batches[0]))
+
+    def _unfiled(self) -> list[Batch]:
+        def is_unfiled(batch: Batch) -> bool:
+            return not exists(self._spark, self._filed_through(batch))
+
+        return list(takewhile(is_unfiled, self._table.newest_first()))
+
+    def _filed_through(self, batch: Batch) -> str:
+        return posixpath.join(self._ids, "_filed", str(batch.sequence))

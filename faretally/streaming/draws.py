@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from faretally.arguments import require_at_least
 from faretally.draws.tokens import with_number
@@ -11,8 +10,9 @@ from faretally.functions.dates import week_start
 from faretally.operators.aggregates import count_by_key
 from faretally.operators.ranking import by_frequency, top_k_per_key
 from faretally.operators.rows import explode_tokens, filter_complete
-from faretally.sources.stored import AppendTable, KeyedTable
-from faretally.streaming.base import StreamJob, for_each_batch
+from faretally.sources.scratch import cached
+from faretally.sources.stored import AppendTable, KeyedTable, TotalsTable
+from faretally.streaming.base import StreamJob
 from faretally.streaming.deliveries import DeliveryLog, is_overdue
 
 _DRAW = "draw_id bigint, game_id bigint, drawn_at timestamp_ntz, numbers string"
@@ -32,7 +32,7 @@ class WeeklyTopStream(StreamJob):
         self.overdue = AppendTable(spark, self._path("overdue"), f"{_DRAW}, sent_at timestamp_ntz")
         self._k = k
         self._deliveries = DeliveryLog(spark, self._path("deliveries"), _DRAW, "draw_id")
-        self._counts = KeyedTable(
+        self._counts = TotalsTable(
             spark,
             self._path("counts"),
             "game_id bigint, week_start date, number int, freq bigint",
@@ -48,18 +48,18 @@ class WeeklyTopStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _writers(self, draws: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": for_each_batch(filter_complete(draws, ["game_id", "drawn_at"]), self._add)}
+    def _select(self, draws: DataFrame) -> DataFrame:
+        return filter_complete(draws, ["game_id", "drawn_at"]).drop("multiplier")
 
     def _add(self, label: str, batch: DataFrame) -> None:
-        new = self._deliveries.land(label, batch)
+        with cached(batch):
+            new = self._deliveries.land(label, batch)
         self.overdue.append(label, new.where(is_overdue("drawn_at")))
         counted = new.where(~is_overdue("drawn_at")).select(
             "game_id", week_start("drawn_at").alias("week_start"), "numbers"
         )
         numbers = with_number(explode_tokens(counted, "numbers"))
-        self._counts.accumulate(label, count_by_key(numbers, [*_GAME_WEEK, "number"]))
+        self._counts.upsert(label, count_by_key(numbers, [*_GAME_WEEK, "number"]))
 
-        touched = self._counts.read_batch(label).select(*_GAME_WEEK).distinct()
-        counts = self._counts.read().join(touched, _GAME_WEEK, "semi")
+        counts = self._counts.read(only=self._counts.read_batch(label).select(*_GAME_WEEK))
         self._table.upsert(label, top_k_per_key(counts, _GAME_WEEK, by_frequency(), self._k))

@@ -1,8 +1,8 @@
 """Streams of raw lines.
 
-Each job is a streaming aggregation whose state is one row per token or day. There is no watermark
-because a line may come months late and must still reopen its day. Malformed lines do not stop a
-stream; a second query keeps them in ``quarantine/``.
+Each batch is read once and reduced to one row per token or day, which is upserted into the stored
+totals. Nothing is kept in streaming state, so a line may come months late and still reopen its day.
+Malformed lines do not stop a stream; they are kept in ``quarantine/``.
 """
 
 from __future__ import annotations
@@ -11,15 +11,22 @@ from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from faretally.functions.fuel import DISTANCE_PER_UNIT, check_distance_per_unit
-from faretally.operators.aggregates import row_count, sums
-from faretally.operators.rows import explode_tokens, filter_complete, union_tagged
+from faretally.functions.text import tokens
+from faretally.operators.aggregates import last_values, row_count, sums
+from faretally.operators.rows import filter_complete, union_tagged
 from faretally.sources import layouts
-from faretally.sources.delimited import MALFORMED_COLUMNS, Layout, parse_lines
-from faretally.sources.stored import KeyedTable
-from faretally.streaming.base import StreamJob, upsert_changes
+from faretally.sources.delimited import (
+    MALFORMED_COLUMNS,
+    REJECTED,
+    Layout,
+    parse_lines,
+    rejected_line,
+)
+from faretally.sources.scratch import materialized
+from faretally.sources.stored import AppendTable, TotalsTable
+from faretally.streaming.base import StreamJob
 from faretally.trips.daily import with_net_earnings
 from faretally.trips.feed import MEASURES
 
@@ -27,53 +34,55 @@ _QUARANTINE_SCHEMA = "source string, line_id bigint, file_name string, reason st
 
 
 class LineStream(StreamJob):
-    """An aggregation over streams of lines, one for each of its ``sources``.
-
-    Lines are summed before they reach the state, so it needs far fewer partitions than a batch
-    job does, and each one costs files in every batch. ``state_partitions`` defaults to one per 16
-    cores and at least 4. Spark fixes the number when a stream first starts.
-    """
+    """An aggregation over streams of lines, one for each of its ``sources``."""
 
     sources: dict[str, Layout]
     key: str
     schema: str
 
-    def __init__(
-        self, spark: SparkSession, folder: str, *, state_partitions: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        cores = spark.sparkContext.defaultParallelism
-        self._state_partitions = state_partitions or max(4, cores // 16)
-        self._table = KeyedTable(spark, self._path("table"), self.schema, [self.key])
+        self._quarantine = AppendTable(spark, self._path("quarantine"), _QUARANTINE_SCHEMA)
+        self._table = TotalsTable(
+            spark, self._path("table"), self.schema, [self.key], self._aggregates()
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def read_quarantine(self) -> DataFrame:
         """The malformed lines so far, with their source and reason."""
-        return self.spark.read.schema(_QUARANTINE_SCHEMA).parquet(self._path("quarantine"))
+        return self._quarantine.read()
 
     @abstractmethod
-    def _aggregate(self, good: DataFrame) -> DataFrame:
-        """The stored rows, from the parsed good lines of all sources."""
+    def _contributions(self, parsed: DataFrame) -> DataFrame:
+        """Give the lines the table's columns, as if each were the only one of its key."""
 
-    def _settings(self) -> dict[str, str]:
-        return {"spark.sql.shuffle.partitions": str(self._state_partitions)}
+    @abstractmethod
+    def _aggregates(self) -> list[Column]:
+        """How such rows combine, within a batch and across batches."""
 
-    def _writers(self, *inputs: DataFrame) -> dict[str, DataStreamWriter]:
+    def _select(self, *inputs: DataFrame) -> DataFrame:
         pairs = zip(self.sources.items(), inputs, strict=True)
         parsed = union_tagged({name: parse_lines(lines, layout) for (name, layout), lines in pairs})
-        rejected = parsed.where(F.isnotnull("reason")).select("source", *MALFORMED_COLUMNS)
-        return {
-            "table": upsert_changes(self._aggregate(parsed.where(F.isnull("reason"))), self._table),
-            "quarantine": rejected.writeStream.format("parquet").option(
-                "path", self._path("quarantine")
-            ),
-        }
+        rejected = rejected_line(["source", *MALFORMED_COLUMNS])
+        return parsed.select("*", rejected).drop("file_name", "line", "fleet_id")
+
+    def _add(self, label: str, batch: DataFrame) -> None:
+        # Lines from text files have no id, so equal ones fall into one group and are counted.
+        reduced = (
+            self._contributions(batch)
+            .groupBy(self.key, REJECTED)
+            .agg(*self._aggregates(), row_count("_lines"))
+        )
+        each_line = F.inline(F.array_repeat(REJECTED, F.col("_lines").cast("int")))
+        with materialized(reduced) as saved:
+            self._quarantine.append(label, saved.where(F.isnotnull(REJECTED)).select(each_line))
+            self._table.upsert(label, saved.where(F.isnull(REJECTED) & F.isnotnull(self.key)))
 
 
 def _last_arrival() -> Column:
-    return F.max("arrived_at").alias("last_arrived_at")
+    return F.max("last_arrived_at").alias("last_arrived_at")
 
 
 class TokenCountStream(LineStream):
@@ -83,9 +92,12 @@ class TokenCountStream(LineStream):
     key = "token"
     schema = "token string, freq bigint, last_arrived_at timestamp_ntz"
 
-    def _aggregate(self, good: DataFrame) -> DataFrame:
-        drawn = explode_tokens(good.select("arrived_at", "numbers"), "numbers")
-        return drawn.groupBy("token").agg(row_count("freq"), _last_arrival())
+    def _contributions(self, parsed: DataFrame) -> DataFrame:
+        drawn = parsed.withColumn("token", F.explode_outer(tokens("numbers")))
+        return drawn.withColumns({"freq": F.lit(1), "last_arrived_at": F.col("arrived_at")})
+
+    def _aggregates(self) -> list[Column]:
+        return [*sums("freq"), _last_arrival()]
 
 
 class DailyTotalStream(LineStream):
@@ -98,37 +110,38 @@ class DailyTotalStream(LineStream):
         " last_arrived_at timestamp_ntz"
     )
 
-    def _aggregate(self, good: DataFrame) -> DataFrame:
-        figures = [row_count("trip_count"), *sums(*MEASURES), _last_arrival()]
-        return good.groupBy("day_key").agg(*figures)
+    def _contributions(self, parsed: DataFrame) -> DataFrame:
+        return parsed.withColumns({"trip_count": F.lit(1), "last_arrived_at": F.col("arrived_at")})
+
+    def _aggregates(self) -> list[Column]:
+        return [*sums("trip_count", *MEASURES), _last_arrival()]
 
 
 class DailyNetStream(LineStream):
     """Daily net earnings, from a stream of trip lines and one of fuel lines.
 
     Both feed one aggregation instead of a join, so a day is revised whenever either side changes
-    it and no single line is kept in state. Fuel lines need a ``line_id`` to tell which is last.
+    it. A day shows once it has both. Fuel lines need a ``line_id`` to tell which is last.
     """
 
     sources = {"taxi": layouts.TRIPS, "fuel": layouts.FUEL}
     key = "day_key"
-    schema = "day_key string, distance double, earnings double, price double, net_earnings double"
+    schema = "day_key string, distance double, earnings double, price double, price_line bigint"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        distance_per_unit: float = DISTANCE_PER_UNIT,
-        *,
-        state_partitions: int | None = None,
+        self, spark: SparkSession, folder: str, distance_per_unit: float = DISTANCE_PER_UNIT
     ) -> None:
         check_distance_per_unit(distance_per_unit)
-        super().__init__(spark, folder, state_partitions=state_partitions)
+        super().__init__(spark, folder)
         self._distance_per_unit = distance_per_unit
 
-    def _aggregate(self, good: DataFrame) -> DataFrame:
-        line_id = F.coalesce("line_id", F.raise_error("fuel lines need a line_id"))
-        price = F.max_by("price", F.when(F.col("source") == "fuel", line_id)).alias("price")
-        days = good.groupBy("day_key").agg(*sums(*MEASURES), price)
-        complete = filter_complete(days, [*MEASURES, "price"])
+    def read(self) -> DataFrame:
+        complete = filter_complete(super().read().drop("price_line"), [*MEASURES, "price"])
         return with_net_earnings(complete, self._distance_per_unit)
+
+    def _contributions(self, parsed: DataFrame) -> DataFrame:
+        line_id = F.coalesce("line_id", F.raise_error("fuel lines need a line_id"))
+        return parsed.withColumn("price_line", F.when(F.isnotnull("price"), line_id))
+
+    def _aggregates(self) -> list[Column]:
+        return [*sums(*MEASURES), *last_values(["price", "price_line"], "price_line")]

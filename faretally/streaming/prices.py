@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from faretally.operators.aggregates import last_by_key
 from faretally.operators.ranking import top_k_per_key
 from faretally.operators.rows import union_all
+from faretally.sources.scratch import cached
 from faretally.sources.stored import KeyedTable
-from faretally.streaming.base import StreamJob, for_each_batch
+from faretally.streaming.base import StreamJob
 from faretally.trips.prices import usable_quotes
 
 # The stored columns of a station's latest priced day, and of the one before it.
@@ -38,24 +38,29 @@ class LatestPriceStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("quote_id", "previous_quote_id")
 
-    def _writers(self, quotes: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": for_each_batch(usable_quotes(quotes), self._add)}
+    def _select(self, quotes: DataFrame) -> DataFrame:
+        return usable_quotes(quotes).withColumn("is_new", F.lit(True))
 
     def _add(self, label: str, batch: DataFrame) -> None:
-        quotes = union_all([batch.withColumn("is_new", F.lit(True)), self._stored_quotes()])
-        days = last_by_key(quotes, ["station_id", "business_day"], "quote_id")
-        latest = top_k_per_key(days, ["station_id"], [F.desc("business_day")], k=2)
-        columns = [
-            F.max(F.when(F.col("pos") == pos, F.col(value))).alias(name)
-            for pos, names in enumerate((_CURRENT, _PREVIOUS), start=1)
-            for value, name in zip(_CURRENT, names)
-        ]
-        stations = latest.groupBy("station_id").agg(*columns, F.bool_or("is_new").alias("changed"))
-        self._table.upsert(label, stations.where("changed"))
-
-    def _stored_quotes(self) -> DataFrame:
-        both = [
-            F.struct(*(F.col(name).alias(value) for value, name in zip(_CURRENT, names)))
-            for names in (_CURRENT, _PREVIOUS)
-        ]
-        return usable_quotes(self._table.read().select("station_id", F.inline(F.array(*both))))
+        with cached(batch):
+            stored = _as_quotes(self._table.read(only=batch))
+            self._table.upsert(label, _latest_two(union_all([batch, stored])).where("changed"))
+
+
+def _latest_two(quotes: DataFrame) -> DataFrame:
+    days = last_by_key(quotes, ["station_id", "business_day"], "quote_id")
+    latest = top_k_per_key(days, ["station_id"], [F.desc("business_day")], k=2)
+    columns = [
+        F.max(F.when(F.col("pos") == pos, F.col(value))).alias(name)
+        for pos, names in enumerate((_CURRENT, _PREVIOUS), start=1)
+        for value, name in zip(_CURRENT, names)
+    ]
+    return latest.groupBy("station_id").agg(*columns, F.bool_or("is_new").alias("changed"))
+
+
+def _as_quotes(stations: DataFrame) -> DataFrame:
+    both = [
+        F.struct(*(F.col(name).alias(value) for value, name in zip(_CURRENT, names)))
+        for names in (_CURRENT, _PREVIOUS)
+    ]
+    return usable_quotes(stations.select("station_id", F.inline(F.array(*both))))

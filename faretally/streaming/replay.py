@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretally.sources.scratch import scratch_folder
+from faretally.sources.folders import is_complete, publishing
 from faretally.sources.tables import SCHEMAS, read_table, table_path
 
 # Below this many rows, another file per batch costs more than the extra task gains.
 _MIN_FILE_ROWS = 50_000
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3
+) -> DataFrame:
     """Stream a standard table, unchanged and with its declared schema, in about ``batches`` parts.
 
-    Spark forms batches from whole files. A table with enough files is read where it lies; any
-    other is first copied into more files, and such a stream cannot be resumed by a later call.
+    Spark forms batches from whole files. A table with enough files is read where it lies. Any other
+    is copied once into more files, under the ``folder`` of the job that reads it. Either way, a
+    later call gives the same stream, so the job can resume.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(table.inputFiles()) < batches:
+    copy = posixpath.join(folder, "input", name)
+    if is_complete(spark, copy):
+        if spark.read.schema(table.schema).parquet(copy).count() != table.count():
+            raise ValueError(f"{path} has changed since its replay began; take a new folder")
+        path = copy
+    elif len(table.inputFiles()) < batches:
         batch_rows = max(1, math.ceil(table.count() / batches))
         tasks = min(spark.sparkContext.defaultParallelism, math.ceil(batch_rows / _MIN_FILE_ROWS))
-        path = scratch_folder(spark, name)
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    return stream_table(spark, path, name, math.ceil(len(table.inputFiles()) / batches))
+        with publishing(spark, copy) as draft:
+            table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(draft)
+        path = copy
+    files = spark.read.schema(table.schema).parquet(path).inputFiles()
+    return stream_table(spark, path, name, math.ceil(len(files) / batches))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from faretally.operators.aggregates import sum_by_key
-from faretally.sources.stored import AppendTable, KeyedTable
-from faretally.streaming.base import StreamJob, for_each_batch
+from faretally.sources.scratch import cached
+from faretally.sources.stored import AppendTable, TotalsTable
+from faretally.streaming.base import StreamJob
 from faretally.streaming.deliveries import DeliveryLog, is_overdue
 from faretally.trips.feed import MEASURES, is_usable, trip_day, with_fleet
 
@@ -18,6 +16,7 @@ WINDOW = "1 hour"
 SLIDE = "15 minutes"
 
 _TRIP = "trip_id bigint, cab_id bigint, dropoff_at timestamp_ntz, distance double, earnings double"
+_COLUMNS_IN_USE = ["trip_id", "cab_id", "dropoff_at", *MEASURES, "sent_at"]
 
 
 class TripLandingStream(StreamJob):
@@ -31,12 +30,13 @@ class TripLandingStream(StreamJob):
     def read(self) -> DataFrame:
         return self._trips.read().select("trip_id", "cab_id", "dropoff_at", "trip_day", *MEASURES)
 
-    def _writers(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": for_each_batch(trips, self._land)}
+    def _select(self, trips: DataFrame) -> DataFrame:
+        return trips.select(*_COLUMNS_IN_USE)
 
-    def _land(self, label: str, batch: DataFrame) -> None:
-        self.quarantine.land(label, batch.where(~is_usable()))
-        self._trips.land(label, batch.where(is_usable()).select("*", trip_day()))
+    def _add(self, label: str, batch: DataFrame) -> None:
+        with cached(batch):
+            self.quarantine.land(label, batch.where(~is_usable()))
+            self._trips.land(label, batch.where(is_usable()).select("*", trip_day()))
 
 
 class SlidingTotalStream(StreamJob):
@@ -50,7 +50,7 @@ class SlidingTotalStream(StreamJob):
         super().__init__(spark, folder)
         self.overdue = AppendTable(spark, self._path("overdue"), f"{_TRIP}, sent_at timestamp_ntz")
         self._deliveries = DeliveryLog(spark, self._path("deliveries"), _TRIP, "trip_id")
-        self._table = KeyedTable(
+        self._table = TotalsTable(
             spark,
             self._path("table"),
             "fleet_id bigint, window_start timestamp_ntz, trip_count bigint, distance double,"
@@ -61,15 +61,15 @@ class SlidingTotalStream(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _writers(self, trips: DataFrame, cabs: DataFrame) -> dict[str, DataStreamWriter]:
-        timed = trips.where(F.isnotnull("dropoff_at"))
-        return {"table": for_each_batch(timed, partial(self._add, cabs))}
+    def _select(self, trips: DataFrame) -> DataFrame:
+        return trips.where(F.isnotnull("dropoff_at")).select(*_COLUMNS_IN_USE)
 
-    def _add(self, cabs: DataFrame, label: str, batch: DataFrame) -> None:
-        new = self._deliveries.land(label, batch)
+    def _add(self, label: str, batch: DataFrame, cabs: DataFrame) -> None:
+        with cached(batch):
+            new = self._deliveries.land(label, batch)
         self.overdue.append(label, new.where(is_overdue("dropoff_at")))
         counted = with_fleet(new.where(is_usable() & ~is_overdue("dropoff_at")), cabs)
-        self._table.accumulate(label, sliding_totals(counted))
+        self._table.upsert(label, sliding_totals(counted))
 
 
 def sliding_totals(trips: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from faretally.sources.tables import LINE_SCHEMA, SCHEMAS, table_path
 
@@ -117,3 +119,16 @@ def plan_of(df, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain(mode)
     return text.getvalue()
+
+
+@contextmanager
+def recorded_plans():
+    """Yield a list that gets the plan of every DataFrame that is written as Parquet meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faretally.plans import sql, streams
+from faretally.plans.catalog import named_queries, sql_of
 from faretally.plans.jobs import MALFORMED_LINE_QUARANTINE_SQL
 from faretally.sources.lines import stream_lines
 from faretally.sources.tables import read_table, table_path
@@ -107,8 +108,41 @@ def test_latest_prices(run_with_restart):
     run_with_restart(LatestPriceStream, ["fuel_quotes"], streams.STREAM_LATEST_PRICES_SQL, 2)
 
 
+@pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
+def test_a_named_stream_resumes_on_a_table_of_one_file(spark, awkward_dir, tmp_path, name):
+    query = named_queries()[name]
+    with interrupted_after(2), pytest.raises(StreamingQueryException, match="by the test"):
+        query(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, sql_of(query))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), awkward_dir, sql_of(query))
+    assert sorted(tmp_path.rglob("*.parquet")) == files
+
+
+def test_a_replay_refuses_to_go_on_with_an_outdated_copy(spark, awkward_dir, empty_dir, tmp_path):
+    replay_table(spark, empty_dir, "trips", str(tmp_path))
+    with pytest.raises(ValueError, match="has changed"):
+        replay_table(spark, awkward_dir, "trips", str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("kind", "name"), [(DailyTotalStream, "trip_lines"), (TripLandingStream, "trips")]
+)
+def test_each_row_of_a_stream_is_read_once(spark, awkward_dir, tmp_path, kind, name):
+    counter = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    stream = replay_table(spark, awkward_dir, name, str(tmp_path))
+    kind(spark, str(tmp_path)).run(stream.mapInArrow(count, stream.schema))
+    assert counter.value == read_table(spark, awkward_dir, name).count()
+
+
 def test_copies_are_found_however_old_but_other_history_is_not_opened(spark, tmp_path):
-    log = DeliveryLog(spark, str(tmp_path), "trip_id bigint", "trip_id")
+    log = DeliveryLog(spark, str(tmp_path), "trip_id bigint", "trip_id", file_every=3)
 
     def land(label, *ids):
         records = [{"trip_id": n, "sent_at": datetime(1970, 1, 1 + n)} for n in ids]
@@ -117,9 +151,11 @@ def test_copies_are_found_however_old_but_other_history_is_not_opened(spark, tmp
 
     assert [land("a", 1, 2, 2), land("b"), land("c", 8), land("d", 1, 9)] == [[1, 2], [], [8], [9]]
     assert land("c", 8) == [8]
-    recent = log.sent_on([8])
-    assert [row.trip_id for row in recent.collect()] == [8]
-    assert not any(".rows.a_" in file for file in recent.inputFiles())
+    assert [land("e", 9, 10), land("f", 11), land("g", 12)] == [[10], [11], [12]]
+    old = log.ids_sent_on([2])
+    assert [row.trip_id for row in old.collect()] == [2]
+    assert [Path(file).parent.name for file in old.inputFiles()] == ["sent_day=2"]
+    assert land("h", 2, 3, 12) == [3]
 
 
 def test_with_an_interval_a_job_follows_its_input_until_it_is_stopped(spark, tmp_path):
@@ -138,7 +174,7 @@ def test_with_an_interval_a_job_follows_its_input_until_it_is_stopped(spark, tmp
             for query in spark.streams.active:
                 query.processAllAvailable()
         finally:
-            for query in spark.streams.active[:1]:
+            for query in spark.streams.active:
                 query.stop()
         assert running.result(timeout=120).count() == 1
     assert spark.streams.active == []
@@ -158,7 +194,7 @@ def test_a_replay_delivers_all_rows_in_several_batches(spark, awkward_dir, tmp_p
     trips, sizes = read_table(spark, awkward_dir, "trips"), []
     trips.repartition(files).write.parquet(table_path(str(tmp_path), "trips"))
     (
-        replay_table(spark, str(tmp_path), "trips", batches=4)
+        replay_table(spark, str(tmp_path), "trips", str(tmp_path / "job"), batches=4)
         .writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
         .trigger(availableNow=True)
         .start(checkpointLocation=str(tmp_path / "checkpoint"))
