@@ -7,8 +7,6 @@ next pass checks the result exactly and refines the grid, so two passes are usua
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +14,10 @@ from pyspark.sql import functions as F
 from faretally.arguments import require_at_least
 from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import clamp
-from faretally.models.solvers import cluster_means, fit_centres, settle_centres
+from faretally.models.solvers import NotConverged, cluster_means, fit_centres, settle_centres
 from faretally.sources.scratch import materialize
 from faretally.trips.feed import paid_trips
 
-log = logging.getLogger(__name__)
-
 _AXES = ("log_distance", "log_earnings")
 
 # The grid has this many cells per unit of spread near a centre, and wider ones further out.
@@ -38,15 +34,16 @@ _MAX_SHIFT_IN_SPREADS = 0.1
 _MIN_GAIN = 0.98
 
 
-def cluster_trips(trips: DataFrame, k: int = 5) -> DataFrame:
+def cluster_trips(trips: DataFrame, k: int = 5, max_passes: int = 100) -> DataFrame:
     """Give each paid trip its nearest centre. Centres are numbered from 1 in ascending order.
 
     There are ``k`` clusters, none of them empty, or one per different point if there are fewer.
+    Raises ``NotConverged`` rather than return centres that are still moving.
     """
     require_at_least(1, k=k)
     logarithms = [F.log("distance").alias(_AXES[0]), F.log("earnings").alias(_AXES[1])]
     points = materialize(paid_trips(trips).select("trip_id", *logarithms))
-    centres = find_centres(points, k)
+    centres = find_centres(points, k, max_passes)
     return _assign(points, centres).select(
         "trip_id",
         (F.col("cluster") + 1).alias("cluster_no"),
@@ -54,7 +51,7 @@ def cluster_trips(trips: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def find_centres(points: DataFrame, k: int, max_passes: int = 100) -> np.ndarray:
+def find_centres(points: DataFrame, k: int, max_passes: int) -> np.ndarray:
     """The sorted k-means centres of the points."""
     count, variance, *mean = points.agg(F.count("*"), _variance(), *_mean()).first()
     if count == 0:
@@ -73,8 +70,7 @@ def find_centres(points: DataFrame, k: int, max_passes: int = 100) -> np.ndarray
                 return centres
             better, better_cost = settle_centres(cells, weights, means)
         centres, variance = np.unique(better, axis=0), (inner_cost + better_cost) / count
-    log.warning("the centres were still moving after %d passes", max_passes)
-    return centres
+    raise NotConverged(f"the centres were still moving after {max_passes} passes")
 
 
 def _summarise(

@@ -1,14 +1,15 @@
 """Forecasting each fleet's daily earnings.
 
 The forecast is the fleet's usual weekly total, spread over the weekdays in the shares that all
-fleets show together. Both are medians over recent weeks, so one extraordinary day moves neither.
+fleets show together. Both are medians over all earlier weeks, in which a week weighs less the older
+it is. They follow a lasting change, and one extraordinary day moves neither.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
@@ -23,8 +24,10 @@ from faretally.sources.scratch import checkpoint
 FORECAST_FROM = date(2024, 12, 4)
 
 BASELINE_WEEKS = 4
-LEVEL_WEEKS = 8
-PROFILE_WEEKS = 52
+
+# After this many weeks, a week counts half for a fleet's level, and for the shares of the weekdays.
+LEVEL_HALF_LIFE = 4
+PROFILE_HALF_LIFE = 26
 
 
 def forecast_earnings(
@@ -39,18 +42,10 @@ def forecast_earnings(
     first_day = F.lit(start.isoformat()).cast("date")
     history = checkpoint(_history(trip_lines, first_day))
     shares = F.lit(_weekday_shares(history))
-
-    def total(weeks: Column) -> Column:
-        return F.sum(F.when(weeks, F.col("earnings")).otherwise(0.0))
-
-    week = F.col("weeks_back")
-    # Weeks before a fleet's first trip say nothing about its level.
-    weekly = F.array(*(total(week == back) for back in range(LEVEL_WEEKS)))
-    fleets = history.groupBy("fleet_id").agg(
-        (total(week < BASELINE_WEEKS) / (BASELINE_WEEKS * WEEK)).alias("baseline_earnings"),
-        F.sort_array(F.slice(weekly, 1, F.max(week) + 1)).alias("weekly"),
-    )
-    expected = _median_of_sorted(F.col("weekly")) * F.get(shares, F.col("ahead") % WEEK)
+    recent = F.when(F.col("weeks_back") < BASELINE_WEEKS, F.col("earnings")).otherwise(0.0)
+    baseline = (F.sum(recent) / (BASELINE_WEEKS * WEEK)).alias("baseline_earnings")
+    fleets = history.groupBy("fleet_id").agg(baseline).join(_weekly_levels(history), "fleet_id")
+    expected = F.col("median") * F.get(shares, F.col("ahead") % WEEK)
     return fleets.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
         "fleet_id",
         F.date_add(first_day, "ahead").alias("forecast_day"),
@@ -77,23 +72,41 @@ def _history(trip_lines: DataFrame, first_day: Column) -> DataFrame:
     )
 
 
+def _weekly_levels(history: DataFrame) -> DataFrame:
+    """Each fleet's usual weekly total, over the weeks since its first trip."""
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE)
+    weeks = sum_by_key(history, ["fleet_id", "weeks_back"], ["earnings"])
+    weeks = weeks.withColumn("weight", F.pow(decay, "weeks_back"))
+    # One row of zero earnings carries the weight of all the weeks without a trip.
+    full_weight = (1 - F.pow(decay, F.max("weeks_back") + 1)) / (1 - decay)
+    idle = weeks.groupBy("fleet_id").agg(
+        F.lit(0.0).alias("earnings"), (full_weight - F.sum("weight")).alias("weight")
+    )
+    return _weighted_medians(weeks.drop("weeks_back").unionByName(idle), "fleet_id", "earnings")
+
+
 def _weekday_shares(history: DataFrame) -> list[float]:
     """The usual share of a week's earnings on each of its seven days; equal if there is none."""
     on_day = [F.when(F.col("weekday") == day, F.col("earnings")) for day in range(WEEK)]
-    weeks = (
-        history.where(F.col("weeks_back") < PROFILE_WEEKS)
-        .groupBy("weeks_back")
+    days = (
+        history.groupBy("weeks_back")
         .agg(
             F.sum("earnings").alias("total"),
             F.array(*(F.zeroifnull(F.sum(earnings)) for earnings in on_day)).alias("days"),
         )
         .where(is_positive("total"))
+        .select("*", F.posexplode("days").alias("weekday", "earnings"))
+        .withColumn("share", F.col("earnings") / F.col("total"))
+        .withColumn("weight", F.pow(0.5, F.col("weeks_back") / PROFILE_HALF_LIFE))
     )
-    medians = weeks.agg(*(F.median(F.col("days")[day] / F.col("total")) for day in range(WEEK)))
-    shares = [max(share or 0.0, 0.0) for share in medians.first()]
+    medians = dict(_weighted_medians(days, "weekday", "share").collect())
+    shares = [max(medians.get(day, 0.0), 0.0) for day in range(WEEK)]
     return [share / sum(shares) if sum(shares) else 1 / WEEK for share in shares]
 
 
-def _median_of_sorted(values: Column) -> Column:
-    middle = [F.shiftright(F.size(values) - offset, 1) for offset in (1, 0)]
-    return (F.get(values, middle[0]) + F.get(values, middle[1])) / 2
+def _weighted_medians(weeks: DataFrame, key: str, value: str) -> DataFrame:
+    """Per key, the smallest value with half the ``weight`` at or below it. A row is one week."""
+    own = Window.partitionBy(key)
+    reaches_half = 2 * F.sum("weight").over(own.orderBy(value)) >= F.sum("weight").over(own)
+    upper = weeks.select(key, F.when(reaches_half, F.col(value)).alias(value))
+    return upper.groupBy(key).agg(F.min(value).alias("median"))

@@ -10,16 +10,14 @@ with proven optimality in machine learning" (2016).
 
 from __future__ import annotations
 
-import logging
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
-from faretally.functions.numbers import log_bin
-from faretally.models.solvers import fit_huber, huber_loss, weighted_median
+from faretally.functions.numbers import clamp, log_bin
+from faretally.models.solvers import NotConverged, fit_huber, huber_loss, weighted_median
 from faretally.models.tariffs import MIN_TRIPS, fleet_trips
 from faretally.operators.aggregates import row_count
 from faretally.operators.joins import join_lookup
@@ -27,8 +25,6 @@ from faretally.operators.rows import union_all
 from faretally.sources.scratch import checkpoint, materialize
 from faretally.trips.feed import MEASURES
 
-log = logging.getLogger(__name__)
-
 # A residual up to this size counts quadratically, a larger one linearly.
 THRESHOLD = 1.0
 
@@ -36,32 +32,37 @@ THRESHOLD = 1.0
 RELATIVE_MARGIN = 8e-4
 ABSOLUTE_MARGIN = 8e-7
 
+# The bins per factor of e near the middle of the grid. With these it has 160 * 638 cells, which
+# bounds what one task gets of a fleet at about 100,000 rows.
+_DISTANCE_RESOLUTION, _RESIDUAL_RESOLUTION = 8, 32
+
 # What a pass starts from: a line, and the middle and width of the distances for its grid.
 _START = {"base_fare": 0.0, "rate": 0.0, "middle": 0.0, "width": 0.1}
 
 
 def robust_tariffs(
-    trips: DataFrame, cabs: DataFrame, min_trips: int = MIN_TRIPS, max_passes: int = 12
+    trips: DataFrame, cabs: DataFrame, min_trips: int = MIN_TRIPS, max_passes: int = 50
 ) -> DataFrame:
     """Fit ``earnings = base_fare + rate * distance`` to each fleet's paid trips.
 
     Fleets with fewer than ``min_trips`` of them, or with only one distance, are left out.
+    Raises ``NotConverged`` rather than return a fit that is not proven to be within the margins.
     """
     require_at_least(2, max_passes=max_passes)
     points = materialize(fleet_trips(trips, cabs).select("fleet_id", *MEASURES))
     start = points.withColumns({name: F.lit(value) for name, value in _START.items()})
-    unfinished = checkpoint(_solve(_cells(start, fineness=2), min_trips))
+    unfinished = checkpoint(_solve(_cells(start), min_trips))
 
     margin = F.greatest(RELATIVE_MARGIN * F.col("loss_bound"), F.lit(ABSOLUTE_MARGIN))
     tried = []
-    for fineness in range(1, max_passes):
+    for _ in range(1, max_passes):
         lines = join_lookup(points, unfinished.select("fleet_id", "next.*"), ["fleet_id"])
-        tried.append(checkpoint(_solve(_cells(lines, fineness), min_trips)))
+        tried.append(checkpoint(_solve(_cells(lines), min_trips)))
         unfinished = tried[-1].where(F.col("mean_loss") > F.col("loss_bound") + margin)
         if unfinished.isEmpty():
             break
     else:
-        log.warning("some tariffs could not be shown to be optimal in %d passes", max_passes)
+        raise NotConverged(f"some tariffs could not be shown to be optimal in {max_passes} passes")
 
     best = F.min(F.struct("mean_loss", "base_fare", "rate")).alias("best")
     return (
@@ -72,15 +73,20 @@ def robust_tariffs(
     )
 
 
-def _cells(trips: DataFrame, fineness: int) -> DataFrame:
+def _grid_bin(value: Column, resolution: int) -> Column:
+    """``log_bin`` with bins that widen further out, where the loss is linear and needs few."""
+    return log_bin(clamp(F.asinh(value), -24.0, 24.0) / 4, 4 * resolution)
+
+
+def _cells(trips: DataFrame) -> DataFrame:
     """Sum trips that carry their fleet's current line into a grid around that line."""
     residual = F.col("earnings") - F.col("base_fare") - F.col("rate") * F.col("distance")
     offset = (F.col("distance") - F.col("middle")) / F.col("width")
     capped = F.least(F.abs(residual), F.lit(THRESHOLD))
     return trips.groupBy(
         "fleet_id",
-        log_bin(offset, 4 * fineness).alias("distance_bin"),
-        log_bin(residual * 30, 16 * fineness).alias("residual_bin"),
+        _grid_bin(offset, _DISTANCE_RESOLUTION).alias("distance_bin"),
+        _grid_bin(residual * 30, _RESIDUAL_RESOLUTION).alias("residual_bin"),
     ).agg(
         F.first("base_fare").alias("base_fare"),
         F.first("rate").alias("rate"),

@@ -14,6 +14,10 @@ _MAX_STEPS = 500
 _RESTARTS = 12
 
 
+class NotConverged(ArithmeticError):
+    """A model did not reach its tolerance in the passes that it was given."""
+
+
 def huber_loss(residuals: np.ndarray, threshold: float) -> np.ndarray:
     """Quadratic up to the threshold and linear beyond it."""
     size = np.abs(residuals)

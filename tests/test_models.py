@@ -13,6 +13,7 @@ from faretally.models.clusters import cluster_trips
 from faretally.models.fares import impute_earnings
 from faretally.models.forecast import forecast_earnings
 from faretally.models.robust import robust_tariffs
+from faretally.models.solvers import NotConverged
 from faretally.models.tariffs import least_squares_tariffs
 from faretally.plans import models, sql
 from faretally.sources.tables import read_tables
@@ -118,7 +119,7 @@ def test_the_robust_fit_comes_close_to_the_least_loss(spark, data_dir):
     assert not fits
 
 
-def test_the_robust_fit_handles_hard_fleets(spark, caplog):
+def test_the_robust_fit_handles_hard_fleets(spark):
     fleets = {
         1: metered(1, 60, per_minute=0, noise=0),
         2: metered(2, 400, per_minute=0, noise=0.01) + [(2, 5.0, 9, 21474836.47)] * 8,
@@ -135,7 +136,18 @@ def test_the_robust_fit_handles_hard_fleets(spark, caplog):
         assert_nearly_optimal(fit, distance, earnings)
         if fit.fleet_id in (1, 2):
             assert (fit.base_fare, fit.rate) == pytest.approx((3, 2), abs=0.1)
-    assert not caplog.records
+
+
+def test_a_model_that_runs_out_of_passes_raises(spark):
+    # Two tariffs that lie too close together for the first grid to tell them apart.
+    usual, dearer = metered(1, 2000, rate=2e4, noise=0), metered(1, 900, rate=2.02e4, noise=0)
+    trips, cabs = build(spark, usual + dearer)
+    with pytest.raises(NotConverged, match="tariffs"):
+        robust_tariffs(trips, cabs, max_passes=2)
+    with pytest.raises(NotConverged, match="centres"):
+        cluster_trips(trips, max_passes=1)
+    [fit] = robust_tariffs(trips, cabs).collect()
+    assert_nearly_optimal(fit, *zip(*rows(trips.select("distance", "earnings"))))
 
 
 def test_imputed_earnings_cover_the_right_trips_and_beat_the_median(spark, data_dir):
@@ -267,6 +279,21 @@ def test_the_forecast_keeps_the_weekly_pattern_despite_spikes_and_later_lines(sp
     assert_same_rows(rows(forecast.drop("baseline_earnings")), expected)
 
 
+def test_the_forecast_learns_from_all_weeks_but_most_from_recent_ones(spark):
+    start = date(2024, 6, 3)
+
+    def weekly(fleet, weeks, earnings):
+        lines = [f"t,{start - timedelta(weeks=week)},,,,,1,{earnings}" for week in weeks]
+        return line_records(lines, fleet_id=fleet)
+
+    # The last three weeks hold 41% of the weight, and the last five 58%.
+    records = weekly(1, range(1, 4), 900) + weekly(1, range(4, 99), 100)
+    records += weekly(2, range(1, 6), 900) + weekly(2, range(6, 99), 100)
+    records += weekly(3, range(6, 99), 100)
+    forecast = forecast_earnings(frame(spark, "trip_lines", records), start, days=1)
+    assert dict(rows(forecast.select("fleet_id", "forecast_earnings"))) == {1: 100, 2: 900, 3: 0}
+
+
 def least_cost(points, k):
     """The best of many runs of Lloyd's algorithm on the points themselves."""
     rng, costs = np.random.default_rng(5), []
