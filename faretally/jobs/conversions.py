@@ -13,6 +13,7 @@ from faretally.operators.ordering import number_rows, sorted_ranges
 from faretally.operators.rows import filter_complete
 from faretally.sources.delimited import Layout, parse_lines
 from faretally.sources.lines import Paths, read_lines
+from faretally.sources.scratch import materialize
 from faretally.sources.sinks import write_delimited, write_lines, write_table
 from faretally.sources.tables import SCHEMAS
 from faretally.trips.feed import MEASURES, trip_day
@@ -63,4 +64,4 @@ def run_line_sort(
     keyed = with_columns_once(read_lines(spark, lines).select("line_id", "line"), {"key": key})
     ranges = sorted_ranges(keyed.where(F.isnotnull("key")), ["key", "line_id"])
     write_lines(ranges, output)
-    return number_rows(ranges).drop("line")
+    return number_rows(materialize(ranges.drop("line")))

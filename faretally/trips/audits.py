@@ -11,9 +11,11 @@ from faretally.functions.fuel import DISTANCE_PER_UNIT, fuel_cost
 from faretally.functions.numbers import is_finite
 from faretally.operators.aggregates import count_by_key, last_by_key, row_count
 from faretally.operators.copies import copied_groups
+from faretally.operators.joins import BROADCAST_BYTES, fits_broadcast
 from faretally.operators.rows import filter_complete
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import TRIPS
+from faretally.sources.scratch import materialize
 from faretally.trips.daily import all_days, day_totals
 from faretally.trips.feed import MEASURES
 from faretally.trips.prices import price_lines
@@ -25,11 +27,25 @@ def resent_files(lines: DataFrame) -> DataFrame:
     return copies.withColumnsRenamed({"original": "original_file", "size": "line_count"})
 
 
-def repeated_line_overcount(trip_lines: DataFrame) -> DataFrame:
-    """By how much further copies of a trip line inflate the totals of each day that has some."""
-    different = good_lines(count_by_key(trip_lines, ["line"], "copies"), TRIPS)
+def repeated_line_overcount(
+    trip_lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """By how much further copies of a trip line inflate the totals of each day that has some.
+
+    A first pass shuffles only a hash of each line. If the hashes that repeat are few enough to
+    broadcast, only their lines are shuffled to be compared byte for byte; otherwise all good ones.
+    """
+    hashed = trip_lines.select("line", F.xxhash64("line").alias("hash"))
+    repeated = materialize(count_by_key(hashed, ["hash"]).where(F.col("freq") > 1))
+    lines, compared = good_lines(hashed, TRIPS), F.col("line")
+    if fits_broadcast(repeated, broadcast_bytes):
+        lines = lines.join(F.broadcast(repeated), "hash", "left")
+        compared = F.when(F.isnotnull("freq"), compared)
+    different = lines.groupBy("day_key", compared.alias("compared")).agg(
+        row_count("copies"), *(F.first(measure).alias(measure) for measure in MEASURES)
+    )
     # Null for a line without copies, so that its NaN cannot reach the sums.
-    extra = F.nullif(F.col("copies") - 1, F.lit(0))
+    extra = F.when(F.isnotnull("compared") & (F.col("copies") > 1), F.col("copies") - 1)
     return (
         different.groupBy("day_key")
         .agg(

@@ -9,9 +9,11 @@ from faretally.functions.dates import month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, fuel_cost, net_earnings
 from faretally.functions.numbers import is_finite
 from faretally.operators.aggregates import sum_by_key, sums
+from faretally.operators.joins import join_lookup
 from faretally.operators.ranking import both_ends_per_key
 from faretally.sources.delimited import good_lines
 from faretally.sources.layouts import TRIPS
+from faretally.sources.scratch import checkpoint
 from faretally.trips.feed import MEASURES, distinct_trips, is_usable, trip_day, with_fleet
 from faretally.trips.prices import date_prices, day_prices
 
@@ -27,14 +29,10 @@ def net_rollup(
     ``grain`` tells a subtotal from the rows of cabs without a fleet. The subtotals are added up
     from the monthly rows, so the trips are not repeated for each level.
     """
-    prices = date_prices(fuel_lines, "trip_day", finite_only=True)
-    # Pricing comes first, so that unpriced trips are never shuffled.
-    priced = (
-        trips.where(is_usable())
-        .select("*", trip_day())
-        .join(F.broadcast(prices), "trip_day")
-        .withColumn("fuel_cost", fuel_cost(distance_per_unit))
-    )
+    prices = checkpoint(date_prices(fuel_lines, "trip_day", finite_only=True))
+    # Pricing comes first, so that unpriced trips are not shuffled to be counted once.
+    priced = join_lookup(trips.where(is_usable()).select("*", trip_day()), prices, ["trip_day"])
+    priced = priced.withColumn("fuel_cost", fuel_cost(distance_per_unit))
     counted = with_fleet(distinct_trips(priced), cabs)
     month = month_start("trip_day").alias("month_start")
     months = sum_by_key(counted, ["fleet_id", month], ["earnings", "fuel_cost"], "trip_count")

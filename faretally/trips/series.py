@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faretally.functions.dates import WEEK, month_start
 from faretally.functions.fuel import DISTANCE_PER_UNIT, net_earnings
 from faretally.operators.aggregates import sum_by_key
-from faretally.operators.joins import join_as_of
+from faretally.operators.joins import join_as_of, join_lookup
 from faretally.operators.ranking import top_k_per_key
 from faretally.operators.rows import filter_complete
 from faretally.sources.scratch import checkpoint
@@ -22,12 +22,9 @@ def net_per_trip(
 ) -> DataFrame:
     """The net earnings of each trip whose distance, earnings and price are all present."""
     net = net_earnings(distance_per_unit)
-    prices = date_prices(fuel_lines, "trip_day", finite_only=False)
-    priced = (
-        filter_complete(trips, MEASURES)
-        .select("trip_id", trip_day(), *MEASURES)
-        .join(F.broadcast(prices), "trip_day")
-    )
+    prices = checkpoint(date_prices(fuel_lines, "trip_day", finite_only=False))
+    complete = filter_complete(trips, ["dropoff_at", *MEASURES])
+    priced = join_lookup(complete.select("trip_id", trip_day(), *MEASURES), prices, ["trip_day"])
     day_key = F.col("trip_day").cast("string").alias("day_key")
     return distinct_trips(priced).select("trip_id", day_key, *MEASURES, "price", net)
 

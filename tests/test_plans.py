@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from faretally.incremental.batches import batches_by_arrival
-from faretally.operators.joins import join_lookup
+from faretally.operators.joins import join_lookup, key_filter
 from faretally.operators.ordering import RANGE, sort_by_key, sorted_ranges
-from faretally.plans import basics, draws, earnings
+from faretally.plans import audits, basics, draws, earnings
 from faretally.session import configured
 from faretally.sources.tables import read_table
+from faretally.trips.audits import repeated_line_overcount
 from faretally.trips.feed import usable_trips
-from tests.support import plan_of, rows
+from tests.support import assert_matches_sql, plan_of, rows
 
 
 def shuffles(plan: str) -> int:
@@ -53,6 +54,39 @@ def test_a_batch_of_arrivals_lets_parquet_skip_the_others(spark, sample_dir):
         assert re.search(r"PushedFilters: .*LessThanOrEqual\(line_id", plan_of(batch, "formatted"))
 
 
+def test_a_catch_up_lets_parquet_skip_what_was_merged(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "trip_lines")
+    [batch] = batches_by_arrival(lines, ["through_9"], 1).values()
+    assert re.search(r"PushedFilters: .*GreaterThan\(line_id,9\)", plan_of(batch, "formatted"))
+
+
+def test_looking_up_a_few_keys_lets_parquet_skip_the_others(spark, sample_dir):
+    wanted = key_filter(spark.range(5, 8).toDF("trip_id"), ["trip_id"])
+    plan = plan_of(wanted(read_table(spark, sample_dir, "trips")), "formatted")
+    assert "LessThanOrEqual(trip_id,7)" in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("fits", [True, False])
+@pytest.mark.parametrize("query", [earnings.trip_net_earnings, earnings.fleet_net_rollup])
+def test_prices_are_broadcast_only_if_they_are_small(spark, sample_dir, monkeypatch, query, fits):
+    monkeypatch.setattr("faretally.operators.joins.fits_broadcast", lambda *_: fits)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ("BroadcastHashJoin" in plan_of(query(spark, sample_dir))) == fits
+
+
+def test_sorted_lines_are_numbered_without_reading_them(spark, sample_dir):
+    plan = plan_of(basics.sort_by_key(spark, sample_dir), "formatted")
+    assert "Scan parquet" in plan and not re.search(r"\bline#", plan)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_only_suspects_are_compared_if_they_are_few(spark, awkward_dir, broadcast_bytes):
+    result = repeated_line_overcount(read_table(spark, awkward_dir, "trip_lines"), broadcast_bytes)
+    only_suspects = re.search(r"WHEN isnotnull\(freq#\w+\) THEN line#", plan_of(result))
+    assert bool(only_suspects) == bool(broadcast_bytes)
+    assert_matches_sql(result, awkward_dir, audits.REPEATED_TRIP_OVERCOUNT_SQL)
+
+
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
