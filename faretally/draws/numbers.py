@@ -46,25 +46,29 @@ def hot_and_cold(draws: DataFrame, games: DataFrame, k: int = 5) -> DataFrame:
 
 def running_top(draws: DataFrame, games: DataFrame, k: int = 5) -> DataFrame:
     """Each game's all-time top ``k`` as it stood after every month in which the game was drawn."""
-    drawn = valid_draws(draws.where(F.isnotnull("drawn_at")), games, "drawn_at").select(
-        "game_id", month_start("drawn_at").alias("month"), F.explode("values").alias("number")
-    )
+    dated = valid_draws(draws.where(F.isnotnull("drawn_at")), games, "drawn_at")
+    return standings(dated.withColumn("month_start", month_start("drawn_at")), "month_start", k)
+
+
+def standings(proper_draws: DataFrame, period: str, k: int) -> DataFrame:
+    """Each game's all-time top ``k`` at the end of every ``period`` in which it was drawn."""
+    drawn = proper_draws.select("game_id", period, F.explode("values").alias("number"))
     game = Window.partitionBy("game_id")
-    monthly = (
-        count_by_key(drawn, ["game_id", "number", "month"])
-        .withColumn("step", F.dense_rank().over(game.orderBy("month")))
+    counts = (
+        count_by_key(drawn, ["game_id", "number", period])
+        .withColumn("step", F.dense_rank().over(game.orderBy(period)))
         .withColumn("last_step", F.max("step").over(game))
     )
-    # A number keeps its count through the game's months until it is drawn again.
+    # A number keeps its count through the game's periods until it is drawn again.
     history = Window.partitionBy("game_id", "number").orderBy("step")
     until = F.coalesce(F.lead("step").over(history) - 1, "last_step")
-    month_of_step = F.max("month").over(Window.partitionBy("game_id", "step"))
-    standings = (
-        monthly.withColumns({"freq": F.sum("freq").over(history), "until": until})
+    period_of_step = F.max(period).over(Window.partitionBy("game_id", "step"))
+    totals = (
+        counts.withColumns({"freq": F.sum("freq").over(history), "until": until})
         .withColumn("step", F.explode(F.sequence("step", "until")))
-        .select("game_id", month_of_step.alias("month_start"), "number", "freq")
+        .select("game_id", period_of_step.alias(period), "number", "freq")
     )
-    return top_k_per_key(standings, ["game_id", "month_start"], by_frequency(), k)
+    return top_k_per_key(totals, ["game_id", period], by_frequency(), k)
 
 
 def uniformity(draws: DataFrame, games: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +57,21 @@ def number_rows(ranges: DataFrame) -> DataFrame:
     return ranges.join(F.broadcast(shifts), RANGE).select(position, *columns)
 
 
+def with_running_sums(ranges: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add the sums of non-null values up to and including each row of ``sorted_ranges``.
+
+    As in ``number_rows``, only one row per range passes through a single task and is broadcast.
+    """
+    totals = ranges.groupBy(RANGE).agg(*(F.sum(value).alias(n) for n, value in values.items()))
+    earlier = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in values))
+    so_far = Window.partitionBy(RANGE).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    carried = ranges.join(F.broadcast(totals.select(RANGE, carry.alias("_carry"))), RANGE)
+    return carried.withColumns(
+        {name: F.col("_carry")[name] + F.sum(value).over(so_far) for name, value in values.items()}
+    ).drop("_carry")
+
+
 def with_position(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's place in the total order of the keys, from 1, as a first column ``pos``."""
     return number_rows(sorted_ranges(df, keys))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretally.plans import sql
+from faretally.sources.profile import profile_fields
 from faretally.sources.tables import read_table, read_tables
 from faretally.trips import audits, corrections, monitoring
 
@@ -140,3 +141,49 @@ SELECT trip_day, coalesce(removed.n, 0) AS trips_removed,
        coalesce(added.e, 0) AS earnings_added
 FROM removed FULL JOIN added USING (trip_day)
 """
+
+
+def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different trips that one cab billed for the same time."""
+    return monitoring.double_billed(read_table(spark, data_dir, "trips"))
+
+
+OVERLAPPING_TRIPS_SQL = f"""
+WITH timed AS (FROM {sql.DISTINCT_TRIPS} WHERE pickup_at < dropoff_at),
+shared AS (
+    SELECT a.trip_id, cab_id, a.earnings, epoch_us(greatest(a.pickup_at, b.pickup_at)) AS since,
+           epoch_us(least(a.dropoff_at, b.dropoff_at)) AS till,
+           max(till) OVER (PARTITION BY a.trip_id ORDER BY since, b.trip_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_till
+    FROM timed a JOIN timed b USING (cab_id)
+    WHERE a.trip_id <> b.trip_id AND a.pickup_at < b.dropoff_at AND b.pickup_at < a.dropoff_at)
+SELECT trip_id, cab_id, count(*) AS overlap_count,
+       sum(greatest(till - greatest(since, covered_till), 0)) / 1e6 AS shared_seconds, earnings
+FROM shared GROUP BY ALL
+"""
+
+
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each field position of the trip, fuel and draw lines holds, read or not."""
+    tables = read_tables(spark, data_dir, "trip_lines", "fuel_lines", "draw_lines")
+    return profile_fields(dict(zip(("taxi", "fuel", "draw"), tables)))
+
+
+RAW_FIELD_PROFILE_SQL = f"""
+WITH lines AS (
+    SELECT 'taxi' AS source, line FROM trip_lines
+    UNION ALL SELECT 'fuel', line FROM fuel_lines UNION ALL SELECT 'draw', line FROM draw_lines),
+fields AS (
+    SELECT source, unnest(range(len(string_split(line, ','))))::INT AS field_no,
+           unnest(string_split(line, ',')) AS field
+    FROM lines),
+counts AS (SELECT *, {sql.number("field")} AS number, count(*) AS freq FROM fields GROUP BY ALL)
+SELECT source, field_no, sum(freq)::BIGINT AS line_count,
+       coalesce(sum(freq) FILTER (field = ''), 0)::BIGINT AS empty_count,
+       count(*) AS distinct_count, first(field ORDER BY freq DESC, field) AS top_value,
+       max(freq) AS top_count,
+       coalesce(sum(freq) FILTER (isfinite(number)), 0)::BIGINT AS number_count,
+       min(number) FILTER (isfinite(number)) AS min_number,
+       max(number) FILTER (isfinite(number)) AS max_number
+FROM counts GROUP BY ALL
+"""

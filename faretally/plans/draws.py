@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faretally.draws import combinations, numbers, rules, sequences, tokens
+from faretally.draws import backtest, combinations, numbers, rules, sequences, tokens
 from faretally.plans import sql
 from faretally.sources.tables import read_table, read_tables
 
@@ -179,3 +179,34 @@ SELECT game_id, len(list_intersect(picks, previous))::INT AS shared_numbers,
        count(*) AS draw_count, count(*) / sum(count(*)) OVER (PARTITION BY game_id) AS share
 FROM {_ORDERED_DRAWS} WHERE place > 1 GROUP BY game_id, shared_numbers
 """
+
+
+def top_five_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each game's five most frequent numbers so far its draws held, against chance."""
+    return backtest.backtest_top_numbers(*read_tables(spark, data_dir, "draws", "games"))
+
+
+TOP_FIVE_BACKTEST_SQL = f"""
+WITH dated AS (SELECT *, drawn_at::DATE AS day FROM {sql.VALID_DRAWS} WHERE drawn_at IS NOT NULL),
+drawn AS (
+    SELECT game_id, day, number, count(*) AS freq
+    FROM (SELECT *, unnest(picks) AS number FROM dated) GROUP BY ALL),
+earlier AS (
+    SELECT game_id, day, number, sum(coalesce(freq, 0)) OVER (
+        PARTITION BY game_id, number ORDER BY day
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS so_far
+    FROM (SELECT DISTINCT game_id, day, unnest(generate_series(1, max_number)) AS number FROM dated)
+    LEFT JOIN drawn USING (game_id, day, number)),
+tested AS (
+    SELECT game_id, len(list_intersect(picks, top)) AS hits
+    FROM dated JOIN (SELECT game_id, day, list(number ORDER BY so_far DESC, number)[:5] AS top
+                     FROM earlier WHERE so_far IS NOT NULL GROUP BY ALL) USING (game_id, day)),
+possible AS (
+    SELECT game_id, n, pick_count AS k, max_number AS m, least(5, m) AS p,
+           unnest(generate_series(0, least(p, k)))::INT AS hits
+    FROM games JOIN (SELECT game_id, count(*) AS n FROM tested GROUP BY ALL) USING (game_id))
+SELECT game_id, hits, count(tested.hits) AS draw_count,
+       CASE WHEN k - hits > m - p THEN 0 ELSE n * {sql.binomial("p", "hits")}
+           * {sql.binomial("m - p", "k - hits")} / {sql.binomial("m", "k")} END AS expected_count
+FROM possible LEFT JOIN tested USING (game_id, hits) GROUP BY game_id, hits, n, k, m, p
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faretally.incremental.corrections import CabDayTotals, CorrectedTrips
+from faretally.incremental.ledger import Ledger
+from faretally.incremental.prices import PriceHistory
 from faretally.incremental.tallies import DailyTally, TokenTally
 from faretally.plans import sql
 from faretally.sources.scratch import scratch_folder
@@ -87,3 +89,59 @@ SELECT cab_id, trip_day, count(trip_id) AS trip_count,
 FROM touched LEFT JOIN corrected USING (cab_id, trip_day)
 WHERE cab_id IS NOT NULL AND trip_day IS NOT NULL GROUP BY ALL
 """
+
+
+def monthly_ledger_close(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The stored ledger: trips posted by month, and corrections as reversals and new entries."""
+    ledger = Ledger(spark, folder or scratch_folder(spark, "ledger"))
+    ledger.close(*read_tables(spark, data_dir, "trips", "trip_corrections"))
+    return ledger.read()
+
+
+MONTHLY_LEDGER_CLOSE_SQL = f"""
+WITH known AS (
+    SELECT *, {sql.month("sent_at")} AS since, 'put' AS change_kind FROM {sql.DISTINCT_TRIPS}
+    UNION ALL BY NAME
+    SELECT *, dropoff_at::DATE AS trip_day, {sql.month("issued_at")} AS since FROM trip_corrections
+    WHERE trip_id IS NOT NULL AND change_kind IN ('put', 'void')),
+months AS (
+    SELECT since AS this_month, lead(since) OVER (ORDER BY since) AS next_month
+    FROM known GROUP BY since),
+states AS (
+    FROM (FROM months JOIN known ON since <= this_month
+          QUALIFY row_number() OVER (PARTITION BY this_month, trip_id
+                                     ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1)
+    WHERE change_kind = 'put' AND trip_day IS NOT NULL
+      AND isfinite(distance) AND isfinite(earnings)),
+closing AS (SELECT trip_id, this_month, cab_id, trip_day, distance, earnings FROM states),
+opening AS (
+    SELECT trip_id, next_month, cab_id, trip_day, distance, earnings FROM states
+    WHERE next_month IS NOT NULL)
+SELECT trip_id, this_month AS posting_month, entry, cab_id, trip_day, distance, earnings
+FROM (SELECT 'post' AS entry, * FROM (FROM closing EXCEPT FROM opening)
+      UNION ALL SELECT 'reverse', * FROM (FROM opening EXCEPT FROM closing))
+"""
+
+
+def fuel_price_history(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The stored periods in which each station's prices were valid, with all quotes merged in."""
+    history = PriceHistory(spark, folder or scratch_folder(spark, "price-history"))
+    history.catch_up(read_table(spark, data_dir, "fuel_quotes"))
+    return history.read()
+
+
+FUEL_PRICE_HISTORY_SQL = f"""
+WITH marked AS (
+    SELECT *, price IS DISTINCT FROM lag(price) OVER (
+        PARTITION BY station_id ORDER BY business_day) AS opens
+    FROM {sql.STATION_PRICES}),
+numbered AS (
+    SELECT *, sum(opens::INT) OVER (PARTITION BY station_id ORDER BY business_day) AS period
+    FROM marked)
+SELECT station_id, min(business_day) AS valid_from,
+       lead(min(business_day)) OVER (PARTITION BY station_id ORDER BY period) AS valid_to,
+       min(price) AS price, count(*) AS quoted_days
+FROM numbered GROUP BY station_id, period
+"""

@@ -37,6 +37,11 @@ def month(moment: str) -> str:
     return f"date_trunc('month', {moment})::DATE"
 
 
+def binomial(n: str, k: str) -> str:
+    """The number of ways to choose ``k`` of ``n``, as a double."""
+    return f"exp(lgamma({n} + 1) - lgamma({k} + 1) - lgamma({n} - ({k}) + 1))"
+
+
 def sum_in_cents(value: str) -> str:
     """The exact sum of the values below 1e15, each rounded to two decimals."""
     return f"""sum(CASE WHEN isfinite({value}) AND abs({value}) < 1e15

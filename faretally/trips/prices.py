@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.functions.dates import iso_date
@@ -34,10 +34,7 @@ def day_prices_and_rejects(
 
 
 def date_prices(fuel_lines: DataFrame, name: str, finite_only: bool) -> DataFrame:
-    """The ``price`` of each day key that is exactly a ``yyyy-MM-dd`` date, in a column ``name``.
-
-    There are fewer than 3.7 million such dates, so the result is always safe to broadcast.
-    """
+    """The ``price`` of each day key that is exactly a ``yyyy-MM-dd`` date, as ``name``."""
     lines = price_lines(fuel_lines)
     if finite_only:
         lines = lines.where(is_finite("price"))
@@ -68,3 +65,21 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
 def station_prices(quotes: DataFrame) -> DataFrame:
     """The ``price`` of the last usable quote of each station and business day."""
     return last_by_key(usable_quotes(quotes), _STATION_DAY, "quote_id").drop("quote_id")
+
+
+def price_periods(priced_days: DataFrame) -> DataFrame:
+    """Each station's runs of priced days with one price. A period lasts until the next begins."""
+    by_day = Window.partitionBy("station_id").orderBy("business_day")
+    marks = {
+        "opens": ~F.col("price").eqNullSafe(F.lag("price").over(by_day)),
+        "place": F.count("*").over(by_day),
+        "end": F.count("*").over(Window.partitionBy("station_id")) + 1,
+    }
+    first_days = priced_days.withColumns(marks).where("opens")
+    return first_days.select(
+        "station_id",
+        F.col("business_day").alias("valid_from"),
+        F.lead("business_day").over(by_day).alias("valid_to"),
+        "price",
+        (F.coalesce(F.lead("place").over(by_day), "end") - F.col("place")).alias("quoted_days"),
+    )

@@ -1,17 +1,30 @@
 """Stored tables: batches, repeats and interruptions. The lines are made up for these tests."""
 
-from datetime import datetime
+from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from faretally.incremental.corrections import CabDayTotals, CorrectedTrips
+from faretally.incremental.ledger import Ledger
+from faretally.incremental.prices import PriceHistory
 from faretally.incremental.tallies import DailyTally, TokenTally
 from faretally.plans import merges
-from faretally.sources.stored import AppendTable, KeyedTable
+from faretally.sources import stored as storage
+from faretally.sources.stored import AppendTable, KeyedTable, TotalsTable
 from faretally.sources.tables import read_tables
 from tests.faults import interrupted_after
-from tests.support import assert_matches_sql, assert_same_rows, frame, line_frame, query_rows, rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    line_frame,
+    line_records,
+    query_rows,
+    recorded_plans,
+    rows,
+)
 
 MERGES = {
     "tokens": (TokenTally, "archive_count_lines", "draw_lines", merges.MERGE_TOKEN_COUNTS_SQL),
@@ -36,6 +49,31 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, compact_every)
         assert_same_rows(rows(table.read(only=batch)), own)
 
 
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_a_totals_table_adds_up_without_reading_what_it_holds(spark, tmp_path, compact_every):
+    table = TotalsTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=compact_every)
+    table.create(spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], SCHEMA))
+    with recorded_plans() as plans:
+        for number, changes in enumerate([[("a", 10)], [(None, 5), ("c", 4)], [("a", -3)]]):
+            table.upsert(f"step{number}", spark.createDataFrame(changes, SCHEMA))
+    assert_same_rows(rows(table.read()), [("a", 8), ("b", 2), (None, 8), ("c", 4)])
+    assert "Scan parquet" not in plans[0] and "Exchange" not in plans[0]
+
+
+def test_a_long_history_is_not_listed_but_its_labels_still_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "COMMITS_PER_PAGE", 2)
+    table = AppendTable(spark, str(tmp_path), "id bigint")
+    for number in range(7):
+        table.append(f"step{number}", spark.range(number, number + 1))
+
+    reopened = AppendTable(spark, str(tmp_path), "id bigint")
+    monkeypatch.setattr(storage, "list_names", listing := mock.Mock(wraps=storage.list_names))
+    for number in (0, 6, 7):
+        reopened.append(f"step{number}", spark.range(number, number + 1))
+    assert {call.args[1] for call in listing.call_args_list} == {f"{tmp_path}/commits/3"}
+    assert sorted(rows(table.read())) == [(number,) for number in range(8)]
+
+
 def test_a_batch_counts_only_once_it_is_committed(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     failing = spark.range(0, 100, 1, 1).where(F.assert_true(F.col("id") < 90).isNull())
@@ -78,6 +116,26 @@ def test_a_restart_finishes_the_work_and_a_repeat_adds_nothing(spark, awkward_di
     assert sorted(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("stop_after", [None, 1, 2])
+def test_files_count_whenever_they_claim_to_have_arrived(spark, tmp_path, stop_after):
+    tally, records = DailyTally(spark, str(tmp_path)), []
+
+    def deliver(*days):
+        for day in days:
+            line = f"t,d,,,,,1,{2 ** len(records)}"
+            records.extend(line_records([line], line, datetime(2024, 1, day), len(records)))
+        tally.catch_up(frame(spark, "trip_lines", records))
+
+    deliver(12)
+    if stop_after:
+        with interrupted_after(stop_after), pytest.raises(InterruptedError):
+            deliver(13, 12, 11)
+    else:
+        deliver(13, 12, 11)
+    deliver(11, 12, 1)
+    assert rows(tally.read()) == [("d", 7, 7.0, 127.0)]
+
+
 def test_applying_a_batch_again_changes_nothing(spark, tmp_path):
     tally = TokenTally(spark, str(tmp_path))
     tally.create(line_frame(spark, ["05\t2", "05\t3", "x\tmany"]))
@@ -112,11 +170,13 @@ def test_invalid_corrections_are_quarantined_once_across_a_restart(spark, awkwar
     assert_same_rows(quarantined, query_rows(awkward_dir, invalid))
 
 
-def test_refreshed_totals_equal_totals_of_the_corrected_trips(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_refreshed_totals_equal_totals_of_the_corrected_trips(spark, awkward_dir, tmp_path, writes):
     trips, corrections = read_tables(spark, awkward_dir, "trips", "trip_corrections")
     totals = CabDayTotals(spark, str(tmp_path))
     totals.create(trips)
-    totals.refresh(trips, corrections.where("correction_id < 100"))
+    with interrupted_after(writes), pytest.raises(InterruptedError):
+        totals.refresh(trips, corrections.where("correction_id < 100"))
     for _ in range(2):
         report = totals.refresh(trips, corrections)
         assert_matches_sql(report, awkward_dir, merges.CAB_DAY_TOTALS_REFRESH_SQL)
@@ -128,3 +188,76 @@ def test_refreshed_totals_equal_totals_of_the_corrected_trips(spark, awkward_dir
         WHERE cab_id IS NOT NULL AND trip_day IS NOT NULL GROUP BY ALL
     """
     assert_matches_sql(totals.read(), awkward_dir, recomputed)
+
+
+def ride(trip_id, cab_id=1, earnings=10.0, month=1, **more):
+    at = datetime(2024, month, 9)
+    values = {"cab_id": cab_id, "distance": 1.0, "earnings": earnings}
+    times = {"dropoff_at": datetime(2024, 1, 9), "sent_at": at, "issued_at": at}
+    return {"trip_id": trip_id, "change_kind": "put", **values, **times, **more}
+
+
+def test_a_new_correction_rewrites_only_the_groups_that_its_trip_leaves_and_enters(spark, tmp_path):
+    trips = frame(spark, "trips", [ride(trip, cab_id=trip) for trip in range(9)])
+    corrections = [ride(trip, cab_id=10 + trip, correction_id=trip) for trip in range(3)]
+    totals = CabDayTotals(spark, str(tmp_path))
+    totals.create(trips)
+    totals.refresh(trips, frame(spark, "trip_corrections", corrections))
+    corrections.append(ride(0, cab_id=8, correction_id=3))
+    report = totals.refresh(trips, frame(spark, "trip_corrections", corrections))
+
+    rewritten = spark.read.parquet(str(max((tmp_path / "totals" / "data").iterdir())))
+    assert dict(rows(rewritten.select("cab_id", "trip_count"))) == {10: 0, 8: 2}
+    assert dict(rows(report["cab_id", "trip_count"])) == {0: 0, 1: 0, 2: 0, 8: 2, 11: 1, 12: 1}
+
+
+def test_a_ledger_that_is_closed_every_month_equals_one_closed_once(spark, sample_dir, tmp_path):
+    trips, corrections = read_tables(spark, sample_dir, "trips", "trip_corrections")
+    ledger = Ledger(spark, str(tmp_path))
+    with interrupted_after(writes=1), pytest.raises(InterruptedError):
+        until = "< '2024-03-15'"
+        ledger.close(trips.where(f"sent_at {until}"), corrections.where(f"issued_at {until}"))
+    ledger.close(trips, corrections)
+    files = sorted(tmp_path.rglob("*"))
+    ledger.close(trips, corrections)
+    assert sorted(tmp_path.rglob("*")) == files
+    assert_matches_sql(ledger.read(), sample_dir, merges.MONTHLY_LEDGER_CLOSE_SQL)
+    totals = f"""
+        SELECT posting_month, sum(sign * distance) AS distance, sum(sign * earnings) AS earnings
+        FROM (SELECT *, if(entry = 'post', 1, -1) AS sign FROM ({merges.MONTHLY_LEDGER_CLOSE_SQL}))
+        GROUP BY ALL
+    """
+    assert_matches_sql(ledger.read_totals(), sample_dir, totals)
+
+
+def test_what_turns_up_for_a_closed_month_is_booked_in_the_open_one(spark, tmp_path):
+    ledger, trips = Ledger(spark, str(tmp_path)), [ride(1), ride(2, month=3)]
+    ledger.close(frame(spark, "trips", trips), frame(spark, "trip_corrections", []))
+    backdated = frame(spark, "trip_corrections", [ride(1, earnings=12.0, correction_id=1)])
+    ledger.close(frame(spark, "trips", [*trips, ride(3, month=2)]), backdated)
+    entries = ledger.read().select("trip_id", F.month("posting_month"), "entry", "earnings")
+    assert sorted(rows(entries)) == [
+        (1, 1, "post", 10.0),
+        (1, 3, "post", 12.0),
+        (1, 3, "reverse", 10.0),
+        (2, 3, "post", 10.0),
+        (3, 3, "post", 10.0),
+    ]
+
+
+def test_late_quotes_split_and_merge_stored_periods_across_a_restart(spark, tmp_path):
+    history, quotes = PriceHistory(spark, str(tmp_path)), []
+
+    def quote(*days_and_prices):
+        for day, price in days_and_prices:
+            values = {"station_id": 1, "business_day": date(2024, 1, day), "price": price}
+            quotes.append({"quote_id": len(quotes), **values})
+        history.catch_up(frame(spark, "fuel_quotes", quotes), batches=1)
+        days = F.day("valid_from"), F.day("valid_to")
+        return sorted(rows(history.read().select(*days, "price", "quoted_days")))
+
+    assert quote((1, 3.0), (9, 3.0)) == [(1, None, 3.0, 2)]
+    assert quote((5, 4.0)) == [(1, 5, 3.0, 1), (5, 9, 4.0, 1), (9, None, 3.0, 1)]
+    with interrupted_after(writes=1), pytest.raises(InterruptedError):
+        quote((5, 3.0))
+    assert quote((12, 2.0)) == quote() == [(1, 12, 3.0, 3), (12, None, 2.0, 1)]
