@@ -7,12 +7,16 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from faretally.jobs import conversions, draws, landing, trips, validation
+from faretally.models.fares import impute_earnings
+from faretally.models.forecast import forecast_earnings
+from faretally.models.solvers import NotConverged
 from faretally.plans import merges
 from faretally.plans.catalog import named_queries
 from faretally.session import build_session
@@ -20,7 +24,7 @@ from faretally.sources.delimited import Field, Layout
 from faretally.sources.lines import stream_lines
 from faretally.sources.scratch import discard_scratch
 from faretally.sources.sinks import write_table
-from faretally.sources.tables import SCHEMAS
+from faretally.sources.tables import SCHEMAS, read_table, read_tables
 from faretally.streaming.draws import WeeklyTopStream
 from faretally.streaming.lines import DailyNetStream, DailyTotalStream, TokenCountStream
 from faretally.streaming.prices import LatestPriceStream
@@ -32,6 +36,8 @@ MERGES = {
     "daily-totals": merges.merge_daily_totals,
     "trip-corrections": merges.trip_corrections_upsert,
     "cab-day-totals": merges.cab_day_totals_refresh,
+    "ledger": merges.monthly_ledger_close,
+    "price-history": merges.fuel_price_history,
 }
 
 # Each streaming job, with the kinds of table that its inputs are.
@@ -67,6 +73,19 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show(truncate=60)
 
 
+def run_forecast(
+    spark: SparkSession, data_dir: str, output: str, start: date, days: int = 28
+) -> None:
+    """Forecast each fleet's daily earnings from a date on, and write them as a table."""
+    write_table(forecast_earnings(read_table(spark, data_dir, "trip_lines"), start, days), output)
+
+
+def run_imputation(spark: SparkSession, data_dir: str, output: str, train_before: date) -> None:
+    """Predict missing earnings from the trips before a date, and write them as a table."""
+    trips_and_cabs = read_tables(spark, data_dir, "trips", "cabs")
+    write_table(impute_earnings(*trips_and_cabs, train_before), output)
+
+
 def run_merge(spark: SparkSession, name: str, data_dir: str, table: str) -> None:
     """Create a stored table from the standard tables, or bring it up to date with them."""
     MERGES[name](spark, data_dir, table)
@@ -111,6 +130,9 @@ _OPTIONS = {
     "--folder": {"help": "the subfolder to write (trips)"},
     "--fleet-id": {"type": int, "help": "the fleet that sent the files"},
     "--fields": {"type": field, "nargs": "+", "required": True, "metavar": "NAME:POSITION[:TYPE]"},
+    "--start": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--train-before": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--days": {"type": int, "help": "how many days to forecast (28)"},
     "--output": {"help": "write the result to this Parquet table"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch takes (1000)"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
@@ -151,6 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("export", conversions.run_trip_export, "trips output --folder --separator")
     add("sort", conversions.run_line_sort, "lines output --position --separator")
     add("query", run_query, "data_dir --output", sorted(named_queries()))
+    add("forecast", run_forecast, "data_dir output --start --days")
+    add("impute", run_imputation, "data_dir output --train-before")
     add("merge", run_merge, "data_dir table", list(MERGES))
     add("stream", run_stream, "inputs output --files-per-batch --interval", list(STREAMS))
     return parser
@@ -163,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         function(spark, **arguments)
-    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
+    except (OSError, ValueError, NotConverged, PySparkException, Py4JJavaError) as error:
         print(f"faretally: {error}", file=sys.stderr)
         return 1
     finally:

@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -53,6 +54,15 @@ def test_a_named_query_can_be_written_as_a_table(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(out), awkward_dir, TOP_K_SQL)
 
 
+def test_the_models_take_their_dates(spark, awkward_dir, tmp_path):
+    ahead, imputed = str(tmp_path / "ahead"), str(tmp_path / "imputed")
+    assert main(["forecast", awkward_dir, ahead, "--start", "2024-01-09", "--days", "2"]) == 0
+    days = spark.read.parquet(ahead).select("forecast_day").distinct()
+    assert sorted(rows(days)) == [(date(2024, 1, 9),), (date(2024, 1, 10),)]
+    assert main(["impute", awkward_dir, imputed, "--train-before", "2030-01-01"]) == 0
+    assert rows(spark.read.parquet(imputed).select("subset").distinct()) == [("missing",)]
+
+
 def test_a_merge_can_be_run_again(spark, awkward_dir, tmp_path):
     for _ in range(2):
         assert main(["merge", "token-counts", awkward_dir, str(tmp_path)]) == 0
