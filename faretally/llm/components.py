@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,20 +15,25 @@ from faretally.operators.joins import join_by_key
 # A task hands its forest on, and starts a new one, when it has grown to this many nodes.
 FOREST_NODES = 500_000
 
+_EDGES = "node bigint, root bigint, moved boolean"
+
 
 def connected_components(links: DataFrame, forest_nodes: int = FOREST_NODES) -> DataFrame:
     """The smallest id that each node can reach, as ``node, root``.
 
-    ``links`` has two columns of non-null ids. Nodes that are their own root are left out. Passes
-    go on until every component is a star, which takes a few for a group of copies of any size,
-    and a logarithmic number for a chain. No task needs to hold a whole component.
+    ``links`` has two columns of non-null ids. Nodes that are their own root are left out. A task
+    takes about ``forest_nodes`` links, so none needs to hold a whole component. Passes go on until
+    every component is a star: a few for a group of copies of any size, more for a long chain.
     """
+    links = save(links.toDF("node", "root"))
+    tasks = links.count() // forest_nodes + 1
 
     def contract(edges: DataFrame) -> DataFrame:
-        schema = "node bigint, root bigint, moved boolean"
-        return save(edges.mapInArrow(lambda batches: _stars(batches, forest_nodes), schema))
+        stars = partial(_stars, forest_nodes=forest_nodes)
+        return save(edges.coalesce(tasks).mapInArrow(stars, _EDGES))
 
-    edges = contract(links.toDF("node", "root").withColumn("moved", F.lit(True)))
+    # Links that all fit into one forest are stars after a single pass.
+    edges = contract(links.withColumn("moved", F.lit(tasks > 1)))
     while not edges.where("moved").isEmpty():
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         # A node with several roots ties them to the smallest.

@@ -142,7 +142,7 @@ def _group_members(entries: DataFrame) -> DataFrame:
     """Unite the buckets that have the same pivot, leaving out those within one component."""
     rank = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(F.xxhash64("doc_id"), 32)
     buckets = entries.groupBy("bucket").agg(F.min(rank).alias("group"), _is_mixed().alias("mixed"))
-    members = join_by_key(entries, buckets.where("mixed"), ["bucket"])
+    members = join_lookup(entries, save(buckets.where("mixed").drop("mixed")), ["bucket"])
     members = members.select("group", "doc_id", "n_shingles", "component_id").distinct()
     return save(members.withColumn("is_pivot", rank == F.col("group")))
 
