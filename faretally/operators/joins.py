@@ -28,7 +28,7 @@ def join_by_key(
     join would share that aggregation's partitioning, and Spark does not split the skewed
     partitions of such a join. A null-safe join on nullable keys has a shuffle of its own.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: _unused_name(f"_right_{key}", left) for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -114,6 +114,13 @@ def join_as_of(
     return join_by_key(left, matches, [*keys, left_day], "left")
 
 
+def _unused_name(name: str, df: DataFrame) -> str:
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _broadcast_size(table: DataFrame) -> Column:
     size = F.lit(_BYTES_PER_VALUE * len(table.columns)).cast("bigint")
     for field in table.schema:
