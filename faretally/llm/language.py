@@ -125,7 +125,8 @@ def codewords(n_languages: int) -> np.ndarray:
 def decode(margins: np.ndarray, model: LanguageModel) -> np.ndarray:
     """A score for each language, which falls with the weighted logistic loss of its codeword."""
     losses = (model.trust * np.logaddexp(0, -model.codewords * margins)).sum(axis=1)
-    nearness = np.exp((losses.min() - losses) * len(margins))
+    # Two codewords differ in about half their bits, and those all weigh the same evidence.
+    nearness = np.exp(2 * (losses.min() - losses))
     return nearness / nearness.sum()
 
 

@@ -65,7 +65,9 @@ def test_decoding_forgives_bits_that_are_unreliable_for_a_language():
     tied = decode(margins, LanguageModel(list("abcd"), code, np.zeros((0, 7)), trust))
     assert tied[0] == pytest.approx(tied[1])
     trust[1] = np.where(np.isin(np.arange(7), unreliable), 0, 1 / 5)
-    assert decode(margins, LanguageModel(list("abcd"), code, np.zeros((0, 7)), trust))[1] > 0.9
+    scores = decode(margins, LanguageModel(list("abcd"), code, np.zeros((0, 7)), trust))
+    # The first language still has two of seven bits wrong, each by a margin of 3.
+    assert scores.argmax() == 1 and scores[1] / scores[0] == pytest.approx(np.exp(2 * 3 * 2 / 7))
 
 
 def test_unseen_texts_of_nine_languages(spark, model):
