@@ -20,6 +20,9 @@ _DEVIATIONS = 9
 # From this mean on, the sum starts near the mean, because exp(-mean) is about to underflow.
 _LARGE_MEAN = 500
 
+# A document's copies are listed this many at a time, which bounds the size of a row.
+_COPIES_AT_ONCE = 1000
+
 
 def source_rates(
     docs: DataFrame,
@@ -77,11 +80,14 @@ def mix_sources(
             "n_copies": poisson_quantile(uniform(F.col(_SEED)), target["rate"]),
         }
     )
-    numbers = F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))
+    first, last = F.col("copy"), F.col("n_copies") - 1
+    firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE)))
+    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))
+    copies = drawn.withColumn("copy", F.explode(firsts)).withColumn("copy", F.explode(numbers))
     # The partition that a row came from parts identical rows, which would all meet in one task.
     order = {"shuffle_key": F.xxhash64(_SEED, "copy"), _ORIGIN: F.spark_partition_id()}
-    copies = drawn.withColumn("copy", F.explode(numbers)).withColumns(order)
-    return sort_by_key(copies, list(order)).drop(_SOURCE, _TARGET, _SEED, _ORIGIN)
+    shuffled = sort_by_key(copies.withColumns(order), list(order))
+    return shuffled.drop(_SOURCE, _TARGET, _SEED, _ORIGIN)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
