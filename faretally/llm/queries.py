@@ -35,11 +35,13 @@ URL_RULES = [
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of 16 shards: each document's place, with its size and checksum.
 
+    A null text has no bytes, like an empty one.
+
     ``law`` names the balance that holds: row counts are at most one apart. Loads have a say in a
     document's shard, so its key alone cannot foretell ``grown_shard``, the one among 17.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    checksum = F.crc32(F.col("text").cast("binary"))
+    checksum = F.zeroifnull(F.crc32(F.col("text").cast("binary")))
     manifest = docs.select(
         "doc_id",
         document_size().alias("size"),

@@ -20,7 +20,7 @@ SCHEMAS = {
 # Names that the operators use for their own work, and one that needs quoting.
 CLASHING_NAMES = (
     "anchor arc block bucket count data end group kind left origin piece pos rank root row size"
-    " start text_key value _range _row a.b"
+    " start text_key value _range _right_doc_id _row a.b"
 ).split()
 
 
