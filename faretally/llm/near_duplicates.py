@@ -117,7 +117,7 @@ def _near_links(originals: DataFrame, texts: DataFrame, similarity: Similarity)
     )
     members = _group_members(entries)
     wanted = members.select("doc_id").distinct()
-    texts = save(join_lookup(texts, wanted, ["doc_id"], "semi").distinct())
+    texts = save(join_lookup(texts.dropna(), wanted, ["doc_id"], "semi").distinct())
 
     # The pivot joins every part of its group, so near copies of it meet through it.
     sizes = members.groupBy("group").agg(_parts(F.lit(True), similarity).alias("parts"))

@@ -130,6 +130,13 @@ def test_nulls_repeats_and_long_texts(odd_docs):
     assert_same_rows(rows(near_duplicate_groups(odd_docs)), expected)
 
 
+def test_an_id_with_a_null_text_beside_a_real_one_keeps_its_links(spark):
+    text = prose(0, 100)
+    docs = documents(spark, [(1, text), (2, None), (2, edited(text, 0, 1))])
+    expected = [(1, 96, 1, True), (2, 0, 1, False), (2, 96, 1, False)]
+    assert_same_rows(rows(near_duplicate_groups(docs)), expected)
+
+
 def test_one_row_of_each_group_stays(odd_docs):
     kept = rows(drop_near_duplicates(odd_docs).select("doc_id"))
     assert_same_rows(kept, [(i,) for i in (None, 1, 2, 3, 4, 5, 7, 9)])
