@@ -63,7 +63,7 @@ def literal_table(spark: SparkSession, records: Sequence[Mapping], fields: str)
 
 
 def count_below(ascending: Sequence[int], probe: Column) -> Column:
-    """How many of the sorted integers are below ``probe``, by binary search. None for a null."""
+    """How many of the sorted integers are below ``probe``, by binary search. 0 for a null."""
     table = F.from_json(F.lit(json.dumps(list(ascending))), "array<bigint>")
     steps = [1 << bit for bit in range(len(ascending).bit_length(), -1, -1)]
 
