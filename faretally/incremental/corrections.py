@@ -126,22 +126,11 @@ class CabDayTotals:
         """Sum afresh, because subtracting a faulty reading would leave its rounding error."""
         if not self._touched.has(label):
             with materialized(_moves(self._in_force.read_batch(label), trips)) as stale:
-                in_stale, in_force = key_filter(stale, _CAB_DAY), self._in_force.read()
-                corrected = in_force.select("trip_id", F.lit(True).alias("replaced"))
-                members = distinct_trips(in_stale(_grouped(trips)))
-                puts = in_stale(_grouped(in_force.where(~F.col("voided"))))
-                rows = union_all(
-                    [
-                        members.join(corrected, "trip_id", "left"),
-                        puts.withColumn("replaced", F.lit(False)),
-                        stale,
-                    ]
-                )
-                totals = rows.groupBy(*_CAB_DAY).agg(
-                    *_figures(counted=~F.col("replaced").eqNullSafe(True)),
-                    F.count("replaced").alias("corrections"),
-                )
-                self._touched.upsert(label, totals, delete_where=F.col("corrections") == 0)
+                in_stale = key_filter(stale, _CAB_DAY)
+                puts = in_stale(_grouped(self._in_force.read().where(~F.col("voided"))))
+                with materialized(distinct_trips(in_stale(_grouped(trips)))) as members:
+                    totals = _corrected_totals(stale, members, self._in_force.read(members), puts)
+                    self._touched.upsert(label, totals, delete_where=~F.col("is_touched"))
         rewritten = self._touched.read_batch(label)
         self._totals.upsert(label, rewritten, delete_where=F.col("trip_count") == 0)
 
@@ -164,6 +153,17 @@ def _moves(changes: DataFrame, trips: DataFrame) -> DataFrame:
     return union_all([entered, of_puts, original]).select(*_CAB_DAY).distinct()
 
 
+def _corrected_totals(
+    groups: DataFrame, members: DataFrame, corrected: DataFrame, puts: DataFrame
+) -> DataFrame:
+    """The totals of some groups: their original members that are not corrected, and their puts."""
+    replaced = corrected.select("trip_id", F.lit(True).alias("replaced"))
+    rows = [members.join(replaced, "trip_id", "left"), puts.withColumn("replaced", F.lit(False))]
+    figures = _figures(counted=~F.col("replaced").eqNullSafe(True))
+    is_touched = (F.count("replaced") > 0).alias("is_touched")
+    return union_all([*rows, groups]).groupBy(*_CAB_DAY).agg(*figures, is_touched)
+
+
 def _grouped(trips: DataFrame) -> DataFrame:
     return filter_complete(trips.select("trip_id", "cab_id", trip_day(), *MEASURES), _CAB_DAY)
 
