@@ -11,6 +11,7 @@ table into an empty table.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,12 +97,12 @@ def _originals(docs: DataFrame) -> DataFrame:
     return docs.select(f"{_ORIGINAL}.*")
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line, and write the shards."""
     parser = argparse.ArgumentParser(description="Turn documents into shards of training data.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     spark = build_session("corpus-pipeline")
     try:
         refuse_existing(spark, arguments.output)

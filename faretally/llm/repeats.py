@@ -11,7 +11,7 @@ those blocks then meet in another pass, under longer anchors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, repeat
 
@@ -25,7 +25,7 @@ from faretally.arguments import require_at_least
 from faretally.llm.arrays import GOLDEN, chunks, mix, octets, run_heads, spread
 from faretally.llm.frames import private, save
 from faretally.llm.run_index import build_index, join_passages, matching_statistics
-from faretally.operators.joins import join_by_key, join_lookup
+from faretally.operators.joins import join_lookup
 from faretally.operators.rows import union_all
 
 # About the most text that one index covers.
@@ -240,7 +240,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
             )
 
 
-def _block_search(min_bytes: int):
+def _block_search(min_bytes: int) -> Callable[[pa.Table], pa.Table]:
     """A function from a block to its repeated spans, and to its undecided ones with their bytes."""
 
     def search_block(block: pa.Table) -> pa.Table:

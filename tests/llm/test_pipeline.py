@@ -55,9 +55,13 @@ def test_mixing_and_sharding_change_no_column(spark, corpus_dir):
     assert_same_rows(rows(placed.drop("shard", "slot")), originals)
 
 
-def test_every_decision_reaches_the_shards(spark, corpus_dir):
-    ids = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
+def test_every_decision_reaches_the_written_shards(spark, corpus_dir, tmp_path):
+    out = str(tmp_path / "out")
+    corpus_pipeline.main([corpus_dir, out])
+    ids = {row.doc_id for row in spark.read.parquet(out).collect()}
     assert {4, 8} <= ids <= {4, 7, 8, None}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([corpus_dir, out])
 
 
 def test_a_run_is_its_stages_in_order(spark, sample_dir):
