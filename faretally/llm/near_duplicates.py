@@ -21,9 +21,10 @@ from faretally.arguments import require_at_least
 from faretally.llm.arrays import map_texts
 from faretally.llm.components import connected_components
 from faretally.llm.frames import private, save
-from faretally.llm.shingles import ShingleSets, shingle_sets
+from faretally.llm.shingles import shingle_sets
 from faretally.llm.superminhash import band_keys, signatures
-from faretally.operators.joins import join_by_key, join_lookup
+from faretally.llm.verification import spanning_links
+from faretally.operators.joins import broadcast_if_small, join_by_key, join_lookup
 
 # A document adds this much to a block beyond its shingles, which bounds a block of short texts.
 _DOCUMENT_WEIGHT = 200
@@ -66,7 +67,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     firsts = originals.select("set_key", F.col("doc_id").alias("original"))
     copies = join_by_key(linkable, firsts, ["set_key"]).where(F.col("doc_id") != F.col("original"))
 
-    links = _near_links(originals, texts, similarity).union(copies.select("doc_id", "original"))
+    members = _group_members(_band_buckets(originals))
+    near = _near_links(members, _candidate_texts(texts, sketches, members), similarity)
+    links = near.union(copies.select("doc_id", "original"))
     grouped = _with_components(sketches.select("doc_id", "n_shingles"), connected_components(links))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -107,18 +110,21 @@ def _sketch(similarity: Similarity) -> Column:
     return map_texts(sketch, F.col("text"), returns)
 
 
-def _near_links(originals: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect every similar pair of documents that shares a band."""
-    entries = originals.select(
-        F.explode("bands").alias("bucket"),
-        "doc_id",
-        "n_shingles",
-        F.col("doc_id").alias("component_id"),
-    )
-    members = _group_members(entries)
-    wanted = members.select("doc_id").distinct()
-    texts = save(join_lookup(texts.dropna(), wanted, ["doc_id"], "semi").distinct())
+def _band_buckets(originals: DataFrame) -> DataFrame:
+    """One row per document and band. So far, each document is a component of its own."""
+    bucket, component = F.explode("bands").alias("bucket"), F.col("doc_id").alias("component_id")
+    return originals.select(bucket, "doc_id", "n_shingles", component)
+
+
+def _candidate_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of the members, each once. Only repeated ids make that take a shuffle."""
+    ids = save(sketches.groupBy("doc_id").count().join(members, "doc_id", "semi"))
+    texts = join_lookup(texts.dropna(), ids.select("doc_id"), ["doc_id"], "semi")
+    return save(texts if ids.where(F.col("count") > 1).isEmpty() else texts.distinct())
 
+
+def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect every similar pair of documents that shares a group."""
     # The pivot joins every part of its group, so near copies of it meet through it.
     sizes = members.groupBy("group").agg(_parts(F.lit(True), similarity).alias("parts"))
     members = save(join_by_key(members, sizes, ["group"]))
@@ -134,7 +140,7 @@ def _near_links(originals: DataFrame, texts: DataFrame, similarity: Similarity)
     mixed = divided.groupBy("group").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
     unsettled = join_by_key(divided, mixed, ["group"]).select("doc_id", "component_id").distinct()
     rare = _rare_shingles(texts.join(unsettled, "doc_id"), similarity)
-    blocks = _blocks_across_components(_group_members(rare), similarity)
+    blocks = save(_blocks_across_components(_group_members(rare), similarity))
     return roots.union(_verified_links(blocks, texts, similarity))
 
 
@@ -208,36 +214,10 @@ def _verified_links(members: DataFrame, texts: DataFrame, similarity: Similarity
         left, right = block["doc_id"].to_numpy()[pairs.reshape(-1, 2).T]
         return pa.table({"left": left, "right": right})
 
-    blocks = members.select("group", "block", "doc_id").join(texts, "doc_id")
+    blocks = texts.join(broadcast_if_small(members.select("group", "block", "doc_id")), "doc_id")
     return blocks.groupBy("group", "block").applyInArrow(link_block, "left bigint, right bigint")
 
 
-def spanning_links(sets: ShingleSets, threshold_percent: int) -> Iterator[tuple[int, int]]:
-    """Similar pairs that span the components of the sets. Connected sets are not compared."""
-    _, tokens, frequency = np.unique(sets.hashes, return_inverse=True, return_counts=True)
-    is_shared = frequency[tokens] > 1
-    sizes, owners, tokens = sets.sizes, sets.owners()[is_shared], tokens[is_shared]
-    n_shared = np.bincount(owners, minlength=len(sizes))
-    tokens_of = np.split(tokens, np.cumsum(n_shared)[:-1])
-    waiting = 100 * n_shared >= threshold_percent * np.maximum(sizes, 1)
-    held = np.zeros(len(frequency), bool)
-
-    reached: list[int] = []
-    while waiting.any():
-        current = reached.pop() if reached else int(waiting.argmax())
-        waiting[current] = False
-        is_open = waiting[owners]
-        owners, tokens = owners[is_open], tokens[is_open]
-        held[tokens_of[current]] = True
-        overlap = np.bincount(owners[held[tokens]], minlength=len(sizes))
-        held[tokens_of[current]] = False
-        union = sizes + sizes[current] - overlap
-        similar = np.flatnonzero(100 * overlap >= threshold_percent * union).tolist()
-        waiting[similar] = False
-        reached += similar
-        yield from ((current, other) for other in similar)
-
-
 def _with_components(docs: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = join_by_key(docs, roots.toDF("doc_id", "root"), ["doc_id"], "left")
     return rooted.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

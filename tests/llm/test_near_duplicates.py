@@ -12,10 +12,12 @@ from faretally.llm.near_duplicates import Similarity, drop_near_duplicates, near
 from faretally.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from faretally.llm.shingles import ShingleSets, shingle_sets
 from faretally.llm.superminhash import signatures
+from faretally.llm.verification import spanning_links
 from tests.llm.corpora import (
     assert_passes_columns_through,
     documents,
     edited,
+    jaccard,
     prose,
     shingles_of,
     sql_rows,
@@ -76,6 +78,17 @@ def test_signatures_are_unbiased_and_vary_less_than_minhash():
     assert estimates.var() < 0.7 * (0.5 * 0.5 / 128)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 10, 80])
+def test_verified_links_are_true_and_span_every_group(count):
+    generator = random.Random(count)
+    sizes = generator.choices(range(13), k=count)
+    texts = [" ".join(generator.sample("abcdefghijkl", size)) for size in sizes]
+    links = list(spanning_links(shingle_sets([text.encode() for text in texts], 1), 80))
+    assert all(jaccard(set(texts[a].split()), set(texts[b].split())) >= 0.8 for a, b in links)
+    groups = brute_force_groups(dict(enumerate(texts)), 1)
+    assert len({reached for _, reached in links}) == sum(not kept for *_, kept in groups)
+
+
 def test_components_of_chains_and_stars_that_no_task_holds(spark):
     ids = random.Random(0).sample(range(-500, 500), 200)
     chain, hub, spokes = ids[:60], max(ids[60:]), ids[60:]
