@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ _OWN_FOLDER = f"faretally-{uuid.uuid4().hex}"
 # Spark puts checkpoints into a folder of its own, beside those of the application's other code.
 _own_checkpoints: list[str] = []
 
+# What this thread has made in its innermost ``scratch_scope``.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -51,7 +55,25 @@ def _require_shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path in shared storage."""
     name = f"{purpose}-{uuid.uuid4().hex}"
-    return posixpath.join(_require_shared_folder(spark), _OWN_FOLDER, name)
+    path = posixpath.join(_require_shared_folder(spark), _OWN_FOLDER, name)
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders and checkpoints that a block has made, when it ends or fails.
+
+    Those made before it, or by other threads, stay. The block must store its result elsewhere.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            _remove(spark, path)
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -69,7 +91,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a result once and keep it as it is, with its partitions and row order."""
     _require_shared_folder(df.sparkSession)
     saved = df.checkpoint()
-    _own_checkpoints.append(saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    path = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    _own_checkpoints.append(path)
+    _made_in_scope.get([]).append(path)
     return saved
 
 

@@ -1,6 +1,7 @@
 """Reading lines, parsing layouts, writing text and scratch space. The lines are made up."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -145,6 +146,18 @@ def test_a_table_that_is_saved_for_a_block_goes_with_it(spark):
     assert files and not any(exists(spark, file) for file in files)
 
 
+def test_a_scope_removes_only_what_its_own_block_made(spark):
+    earlier, folder = scratch.materialize(spark.range(1)), spark.sparkContext.getCheckpointDir()
+    checkpoints = list_names(spark, folder, "rdd-*")
+    with pytest.raises(TimeoutError), scratch.scratch_scope(spark), ThreadPoolExecutor() as pool:
+        files = scratch.materialize(scratch.checkpoint(spark.range(2))).inputFiles()
+        beside = pool.submit(scratch.materialize, spark.range(3)).result()
+        raise TimeoutError
+    assert files and not any(exists(spark, file) for file in files)
+    assert set(list_names(spark, folder, "rdd-*")) <= set(checkpoints)
+    assert (earlier.count(), beside.count()) == (1, 3)
+
+
 def test_the_fuel_layout_takes_the_day_and_the_fifth_field(spark):
     good = ["2024-01-04,1,2,3,4.5", "1/5/2024,,n/a,, 3e0 ,more", ",1,2,3,-0.5", " x ,,,,Infinity"]
     bad = ["day,a,b,c,local", "d,1,2,3,n/a", "d,1,2,3,,5", "d,1,2,3,", "d,1,2,3", ""]
