@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
-from faretally.llm.arrays import map_texts, octets, spread
+from faretally.llm.arrays import map_texts, octets, run_heads, spread
 from faretally.llm.frames import bounded_parts, private, save
 from faretally.llm.wu_manber import ShiftTable, build_tables, search
 from faretally.operators.joins import join_lookup
@@ -91,12 +91,16 @@ class _Words(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """The windows of some items, each with the blanks around it, as places in ``source``."""
+    """The distinct windows of some items, each with the blanks around it, as places in ``source``.
+
+    The items that have window ``i`` are ``items[item_borders[i] : item_borders[i + 1]]``.
+    """
 
     source: bytes
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
+    item_borders: np.ndarray
     item_ids: list[str | None]
     tables: list[tuple]
 
@@ -117,9 +121,17 @@ def _build_index(items: Sequence[Row], window_words: int) -> _Index:
     item, window = spread(np.maximum(words.counts - window_words + 1, words.counts > 0))
     first = words.firsts[item] + window
     starts = words.blanks[first]
-    lengths = words.blanks[first + np.minimum(words.counts, window_words)[item]] + 1 - starts
+    stops = words.blanks[first + np.minimum(words.counts, window_words)[item]] + 1
+
+    # Thousands of items may share a template. Each of its windows is searched for once.
+    seen: dict[bytes, int] = {}
+    numbers = np.array([seen.setdefault(words.data[a:b], len(seen)) for a, b in zip(starts, stops)])
+    order = np.argsort(numbers)
+    heads = np.flatnonzero(run_heads(numbers[order]))
+    starts, lengths = starts[order[heads]], (stops - starts)[order[heads]]
     tables = [tuple(table) for table in build_tables(octets(words.data), starts, lengths)]
-    return _Index(words.data, starts, lengths, item, [row["item_id"] for row in items], tables)
+    borders, item_ids = np.append(heads, len(order)), [row["item_id"] for row in items]
+    return _Index(words.data, starts, lengths, item[order], borders, item_ids, tables)
 
 
 def _hits(index: Broadcast) -> Column:
@@ -131,7 +143,7 @@ def _search(texts: Sequence[bytes], index: _Index) -> Iterator[tuple]:
     words = _split_words(texts)
     text, source = octets(words.data), octets(index.source)
     depth_changes = np.zeros(len(words.blanks), np.int64)
-    item_ids = [set() for _ in texts]
+    windows = [set() for _ in texts]
     for table in index.tables:
         for at, window in search(text, ShiftTable(*table), source, index.starts, index.lengths):
             first = np.searchsorted(words.blanks, at)
@@ -139,10 +151,17 @@ def _search(texts: Sequence[bytes], index: _Index) -> Iterator[tuple]:
             np.add.at(depth_changes, first, 1)
             np.add.at(depth_changes, after, -1)
             owners = np.searchsorted(words.firsts, first, "right") - 1
-            for owner, item in set(zip(owners.tolist(), index.items[window].tolist())):
-                item_ids[owner].add(index.item_ids[item])
+            for owner, number in zip(owners.tolist(), window.tolist()):
+                windows[owner].add(number)
 
     hit = np.flatnonzero(np.cumsum(depth_changes))
     hit_words = np.split(hit, np.searchsorted(hit, words.firsts[1:]))
-    for count, first, positions, ids in zip(words.counts, words.firsts, hit_words, item_ids):
-        yield count, (positions - first).tolist(), sorted(ids - {None})
+    for count, first, positions, found in zip(words.counts, words.firsts, hit_words, windows):
+        yield count, (positions - first).tolist(), _ids_of_items(found, index)
+
+
+def _ids_of_items(windows: set[int], index: _Index) -> list[str]:
+    items, borders = set(), index.item_borders
+    for window in windows:
+        items.update(index.items[borders[window] : borders[window + 1]].tolist())
+    return sorted({index.item_ids[item] for item in items} - {None})

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from faretally.llm.arrays import GOLDEN, below, common_prefixes, mix
+from faretally.llm.arrays import GOLDEN, below, common_prefixes, mix, run_heads
 
 # The shortest pattern of a table limits its shifts, so lengths are parted at these borders.
 _LENGTH_CLASSES = (8, 16, 32)
@@ -24,7 +24,9 @@ class ShiftTable(NamedTuple):
 
     ``shifts`` says, by the hash of the ``block`` that ends the window, how far the window can move
     without passing a match. ``keys`` holds the hash of each pattern's last block, followed by that
-    of its first, in sorted order: a bucket is a range of it. ``patterns`` has their numbers.
+    of its first, in sorted order: a bucket is a range of it. ``patterns`` has their numbers, in
+    byte order within a bucket. ``shorter`` leads from an entry to the nearest earlier one that is
+    a prefix of it, or to -1.
     """
 
     window: int
@@ -32,12 +34,13 @@ class ShiftTable(NamedTuple):
     shifts: np.ndarray
     keys: np.ndarray
     patterns: np.ndarray
+    shorter: np.ndarray
 
 
 def build_tables(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[ShiftTable]:
     """Tables for the patterns that lie at ``starts`` in the ``octets`` of a source text."""
     classes = np.searchsorted(_LENGTH_CLASSES, lengths, "right")
-    tables = []
+    data, tables = source.astype(np.uint8).tobytes(), []
     for length_class in np.unique(classes):
         patterns = np.flatnonzero(classes == length_class)
         window = min(int(lengths[patterns].min()), _MAX_WINDOW)
@@ -49,24 +52,54 @@ def build_tables(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
             shifts[below(hashes, entries)] = window - block - offset
         keys = _bucket_keys(source, starts[patterns], window, block)
         order = np.argsort(keys)
-        tables.append(ShiftTable(window, block, shifts, keys[order], patterns[order]))
+        shorter = np.full(len(keys), -1, np.int32)
+        tables.append(ShiftTable(window, block, shifts, keys[order], patterns[order], shorter))
+        _order_buckets(tables[-1], data, starts, starts + lengths)
     return tables
 
 
 def search(
     text: np.ndarray, table: ShiftTable, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All occurrences in the ``octets`` of a text, as batches of positions and pattern numbers."""
+    """All occurrences in the ``octets`` of a text, as batches of positions and pattern numbers.
+
+    Patterns that start alike crowd one bucket, so a bucket is bisected for the last pattern that
+    does not sort after the text. Only that one and its prefixes can occur.
+    """
     positions = _unskipped(text, table)
     keys = _bucket_keys(text, positions, table.window, table.block)
-    entry, end = (np.searchsorted(table.keys, keys, side) for side in ("left", "right"))
-    while (going := entry < end).any():
-        positions, entry, end = positions[going], entry[going], end[going]
+    low, high = (np.searchsorted(table.keys, keys, side) for side in ("left", "right"))
+    entry, agreed = np.full_like(low, -1), np.zeros_like(low)
+    while len(going := np.flatnonzero(low < high)):
+        middle, at = (low[going] + high[going]) // 2, positions[going]
+        pattern, room = table.patterns[middle], len(text) - 1 - at
+        start, length = starts[pattern], lengths[pattern]
+        common = common_prefixes(text, at, source, start, np.minimum(length, room))
+        is_smaller = source[start + common].astype(np.uint8) < text[at + common].astype(np.uint8)
+        fits = (common == length) | ((common < room) & is_smaller)
+        entry[going[fits]], agreed[going[fits]] = middle[fits], common[fits]
+        low[going[fits]], high[going[~fits]] = middle[fits] + 1, middle[~fits]
+
+    while (going := entry >= 0).any():
+        positions, entry, agreed = positions[going], entry[going], agreed[going]
         pattern = table.patterns[entry]
-        room = np.minimum(lengths[pattern], len(text) - 1 - positions)
-        occurs = common_prefixes(text, positions, source, starts[pattern], room) == lengths[pattern]
+        occurs = lengths[pattern] <= agreed
         yield positions[occurs], pattern[occurs]
-        entry += 1
+        entry = table.shorter[entry]
+
+
+def _order_buckets(table: ShiftTable, data: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
+    """Sort the ``patterns`` of each bucket that has several, and fill in ``shorter``."""
+    borders = np.append(np.flatnonzero(run_heads(table.keys)), len(table.keys))
+    for bucket in np.flatnonzero(np.diff(borders) > 1):
+        first, end = borders[bucket : bucket + 2]
+        ordered = sorted((data[starts[n] : stops[n]], n) for n in table.patterns[first:end])
+        prefixes = [(b"", -1)]
+        for entry, (string, number) in enumerate(ordered, first):
+            while not string.startswith(prefixes[-1][0]):
+                prefixes.pop()
+            table.patterns[entry], table.shorter[entry] = number, prefixes[-1][1]
+            prefixes.append((string, entry))
 
 
 def _unskipped(text: np.ndarray, table: ShiftTable) -> np.ndarray:

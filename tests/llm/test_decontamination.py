@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from faretally.llm.arrays import octets
+from faretally.llm import wu_manber
+from faretally.llm.arrays import common_prefixes, octets
 from faretally.llm.decontamination import find_contamination
 from faretally.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from faretally.llm.wu_manber import build_tables, search
@@ -57,6 +58,35 @@ def test_the_search_finds_every_occurrence(seed):
     assert sorted(found) == expected
 
 
+def test_a_crowded_bucket_takes_few_comparisons(monkeypatch):
+    patterns = [b"the same first words", *(b"the same first words %d." % i for i in range(4000))]
+    lengths = np.array([len(pattern) for pattern in patterns])
+    source, starts = octets(b"".join(patterns)), np.cumsum(lengths) - lengths
+    compared = []
+
+    def counted(text, positions, *more):
+        compared.extend(positions)
+        return common_prefixes(text, positions, *more)
+
+    monkeypatch.setattr(wu_manber, "common_prefixes", counted)
+    (shifts,) = build_tables(source, starts, lengths)
+    text = octets(b"the same first words 77. the same first words 12")
+    found = [hit for batch in search(text, shifts, source, starts, lengths) for hit in zip(*batch)]
+    assert sorted(found) == [(0, 0), (0, 78), (25, 0)]
+    assert len(compared) <= 2 * 12
+
+
+def test_items_that_share_a_template_are_all_listed(spark):
+    template = prose("template", 10)
+    items = [(i, f"{template} {prose(i, 10)}") for i in range(3000)]
+    docs = [(1, template), (2, prose(7, 10)), (3, template.rpartition(" ")[0])]
+    assert found_in(spark, docs, items) == [
+        (1, 10, list(range(10)), sorted(map(str, range(3000))), True),
+        (2, 10, list(range(10)), ["7"], True),
+        (3, 9, [], [], False),
+    ]
+
+
 def test_the_query_matches_its_sql_without_a_shuffle(spark, sample_dir):
     result = benchmark_contamination(spark, sample_dir)
     assert_same_rows(rows(result), sql_rows(sample_dir, BENCHMARK_CONTAMINATION_SQL))
