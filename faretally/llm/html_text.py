@@ -23,13 +23,33 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _WHITE_SPACE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+# A table shows its head first and its foot last, wherever they are written.
+_ROW_GROUP_ORDER = {"thead": -1, "tfoot": 1}
+
+# The list styles of CSS, each with the letter that stands for it in the attribute ``type``.
+_LIST_STYLES = {
+    "decimal": "1",
+    "lower-alpha": "a",
+    "lower-latin": "a",
+    "lower-roman": "i",
+    "none": "none",
+    "upper-alpha": "A",
+    "upper-latin": "A",
+    "upper-roman": "I",
+}
+
+# The Roman numerals of the digits, and the signs for one, five and ten at each decimal place.
+_ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
+_ROMAN_PLACES = ("m??", "cdm", "xlc", "ivx")
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: all that a browser would show of each whole ``html``, in reading order.
 
     Paragraphs, headings, lists and tables stand between blank lines, and other blocks on lines of
     their own. List items get markers and indents, and the cells of a table line up. Scripts,
-    comments, the head and hidden elements are left out. Inline styles count; style sheets do not.
+    comments, the head, hidden elements and the values of attributes are left out. Inline styles
+    count; style sheets do not.
 
     Broken markup is mended, never refused. Null gives null, and a page that shows nothing gives an
     empty text. Repeated rows each get their result, and no rows give no rows. A column named
@@ -59,12 +79,12 @@ class _Flow:
         self._wants_gap = False
         self._in_item = in_item
         self._list: Element | None = None
-        self._item_number = 0
+        self._item_number = 1
 
     def add_children(self, parent: Element) -> None:
         for child in parent.children:
             if isinstance(child, str):
-                self._add_text(child, parent.keeps_spaces)
+                self._add_text(child, parent.white_space)
             elif child.tag == "br":
                 self.end_line(even_if_empty=True)
             elif child.is_block:
@@ -78,13 +98,18 @@ class _Flow:
         if line or (even_if_empty and self.lines and not self._wants_gap):
             self._add_lines([line])
 
-    def _add_text(self, text: str, keeps_spaces: bool) -> None:
-        if keeps_spaces:
+    def _add_text(self, text: str, white_space: str) -> None:
+        keeps_lines = white_space.startswith(("pre", "break"))
+        keeps_spaces = keeps_lines and white_space != "pre-line"
+        if keeps_lines:
             *whole_lines, text = text.split("\n")
             for line in whole_lines:
-                self._pieces.append(line)
+                self._add_piece(line, keeps_spaces)
                 self.end_line(even_if_empty=True)
-        else:
+        self._add_piece(text, keeps_spaces)
+
+    def _add_piece(self, text: str, keeps_spaces: bool) -> None:
+        if not keeps_spaces:
             text = _WHITE_SPACE.sub(" ", text)
             text = text.lstrip(" ") if self._after_blank else text
         if text:
@@ -113,7 +138,7 @@ class _Flow:
             self._add_lines(_lines_of(block), _INDENTS[block.tag])
         elif block.tag in LISTS:
             outer = self._list, self._item_number
-            self._list, self._item_number = block, _integer(block, "start", 1) - 1
+            self._list, self._item_number = block, _first_number(block)
             self.add_children(block)
             self._list, self._item_number = outer
         else:
@@ -122,8 +147,41 @@ class _Flow:
         self._wants_gap |= is_spaced
 
     def _next_marker(self, item: Element) -> str:
-        self._item_number = _integer(item, "value", self._item_number + 1)
-        return f"{self._item_number}. " if self._list and self._list.tag == "ol" else "- "
+        owner, number = self._list or item, _integer(item, "value", self._item_number)
+        self._item_number = number + (-1 if "reversed" in owner.attributes else 1)
+        kind = _list_kind(item) or _list_kind(owner)
+        if kind == "none":
+            return ""
+        return f"{_numeral(number, kind)}. " if kind or owner.tag == "ol" else "- "
+
+
+def _first_number(items: Element) -> int:
+    n_items = sum(_tag_of(child) == "li" for child in items.children)
+    return _integer(items, "start", n_items if "reversed" in items.attributes else 1)
+
+
+def _list_kind(element: Element) -> str | None:
+    style = element.style.get("list-style-type") or element.style.get("list-style")
+    kind = _LIST_STYLES.get(style) or element.attributes.get("type")
+    return kind if kind in _LIST_STYLES.values() else None
+
+
+def _numeral(number: int, kind: str | None) -> str:
+    """An item's number in letters or Roman numerals, or in digits where those cannot say it."""
+    if kind in ("a", "A") and number > 0:
+        higher, letter = divmod(number - 1, 26)
+        return (_numeral(higher, kind) if higher else "") + chr(ord(kind) + letter)
+    if kind in ("i", "I") and 0 < number < 4000:
+        roman = "".join(
+            _ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", signs))
+            for digit, signs in zip(f"{number:04}", _ROMAN_PLACES)
+        )
+        return roman.upper() if kind == "I" else roman
+    return str(number)
+
+
+def _tag_of(child: Element | str) -> str | None:
+    return child.tag if isinstance(child, Element) else None
 
 
 def _lines_of(element: Element, in_item: bool = False) -> list[str]:
@@ -164,8 +222,8 @@ def _table_lines(table: Element) -> list[str]:
 
 
 def _gather_rows(part: Element, rows: list[list[Element]], strays: Element) -> None:
-    for child in part.children:
-        tag = child.tag if isinstance(child, Element) else None
+    for child in sorted(part.children, key=lambda child: _ROW_GROUP_ORDER.get(_tag_of(child), 0)):
+        tag = _tag_of(child)
         if tag in CELLS and rows:
             rows[-1].append(child)
         elif tag in ROW_GROUPS or tag in ("tr", "form"):
@@ -186,10 +244,10 @@ def _place_cells(rows: list[list[Element]]) -> Iterator[list[_Cell]]:
                 column += 1
             stop = column + max(_integer(element, "colspan", 1), 1)
             for covered in range(column, min(stop, _MAX_COLUMNS)):
-                covered_until[covered] = number + _integer(element, "rowspan", 1)
+                covered_until[covered] = number + (_integer(element, "rowspan", 1) or len(rows))
             lines = [line.expandtabs() for line in _lines_of(element)]
-            align = element.style.get("text-align") or element.attributes.get("align", "").lower()
-            cells.append(_Cell(column, stop, lines, max(map(_width, lines), default=0), align))
+            width = max(map(_width, lines), default=0)
+            cells.append(_Cell(column, stop, lines, width, element.align))
             column = stop
         yield cells
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Container
+from html import unescape
 from html.parser import HTMLParser
 
 # How browsers treat elements by default, after the HTML standard.
@@ -11,7 +12,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset("td th".split())
 ROW_GROUPS = frozenset("tbody tfoot thead".split())
-SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table".split())
+SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
 _BLOCKS = SPACED | _TABLE_PARTS | frozenset(
     "address article aside center dd details dialog div dt fieldset figcaption footer form header"
@@ -22,9 +23,12 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style"
     " template title video".split()
 )
-_PREFORMATTED = frozenset("listing pre textarea".split())
+_PREFORMATTED = frozenset("listing pre textarea xmp".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_RAW_TEXT = tuple("iframe noembed noframes script style textarea title xmp".split())
 
-# These need no node: whether written or implied, they add nothing to the layout.
+# These need no node: whether written or implied, they add nothing to the layout. A page that hides
+# its whole body does so only until its scripts have run.
 _FRAME = frozenset("body colgroup head html".split())
 
 # The search for an open element to close does not go beyond these.
@@ -49,7 +53,9 @@ _IMPLIED_ENDS = {
 # As in browsers, deeper elements become siblings. Their text stays.
 MAX_DEPTH = 200
 
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
+_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)([^;]*)")
+_STYLE_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
 _UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 # A character number of eight digits or more, and the zeros that may pad any.
@@ -64,7 +70,7 @@ class Element:
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
         self.depth = min(parent.depth + 1, MAX_DEPTH) if parent else 0
-        self.style = dict(_DECLARATION.findall(attributes.get("style", "").lower()))
+        self.style = _parse_style(attributes["style"]) if "style" in attributes else {}
         display = self.style.get("display", "block" if tag in _BLOCKS else "inline")
         self.is_block = not display.startswith(("inline", "contents"))
 
@@ -72,16 +78,20 @@ class Element:
         self.is_displayed = not (
             tag in _NEVER_SHOWN
             or display == "none"
-            or "hidden" in attributes
+            or ("hidden" in attributes and "display" not in self.style)
             or (tag == "dialog" and "open" not in attributes)
             or (parent and not parent.displays(tag))
         )
         self.is_visible = parent.is_visible if parent else True
         if self.style.get("visibility") in ("visible", "hidden", "collapse"):
             self.is_visible = self.style["visibility"] == "visible"
-        self.keeps_spaces = tag in _PREFORMATTED or bool(parent and parent.keeps_spaces)
-        if "white-space" in self.style:
-            self.keeps_spaces = self.style["white-space"].startswith(("pre", "break"))
+        inherited = parent.white_space if parent else "normal"
+        self.white_space = self.style.get("white-space", "inherit")
+        if self.white_space == "inherit":
+            self.white_space = "pre" if tag in _PREFORMATTED else inherited
+        self.align = self.style.get("text-align") or attributes.get("align", "").lower()
+        if not self.align and tag in _TABLE_PARTS and parent.tag in _TABLE_PARTS:
+            self.align = parent.align
 
     def displays(self, child_tag: str | None = None) -> bool:
         """Whether a child element, or text, takes part in the layout."""
@@ -89,17 +99,26 @@ class Element:
         return self.is_displayed and (child_tag == "summary" or not is_folded)
 
 
+def _parse_style(style: str) -> dict[str, str]:
+    """The first word of each property's value. Important declarations win, then later ones."""
+    declarations = _DECLARATION.findall(_STYLE_COMMENT.sub(" ", style.lower()))
+    declarations.sort(key=lambda declaration: "important" in declaration[2])
+    return {name: value for name, value, _ in declarations}
+
+
 def parse_html(html: str) -> Element:
     """The tree of what a page shows. A tag or comment that is left unfinished is dropped."""
     builder = _TreeBuilder()
     builder.feed(_PADDED_REFERENCE.sub("&#", _HUGE_REFERENCE.sub("&#65533", html)))
+    if builder.cdata_elem:
+        builder.feed(f"</{builder.cdata_elem}>")
     if not _UNFINISHED_MARKUP.match(builder.rawdata):
         builder.close()
     return builder.stack[0]
 
 
 class _TreeBuilder(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("iframe", "noembed", "noframes", "script", "style", "title")
+    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
 
     def __init__(self) -> None:
         super().__init__()
@@ -131,13 +150,17 @@ class _TreeBuilder(HTMLParser):
         elif tag in _INLINE_SCOPE:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE)
         elif not self._close({tag}, _INLINE_SCOPE) and (place := self._find({tag}, _SCOPE)):
-            # An inline element that ends inside a block leaves that block open.
-            del self.stack[place]
+            self._end_across_blocks(place)
 
     def handle_data(self, data: str) -> None:
         parent = self.stack[-1]
         if parent.is_visible and parent.displays():
-            parent.children.append(data)
+            parent.children.append(unescape(data) if self.cdata_elem == "textarea" else data)
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Browsers also end a comment at ``<!-->`` and ``--!>``, where the base class reads on."""
+        comment = _COMMENT.match(self.rawdata, i)
+        return comment.end() if comment else -1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise."""
@@ -152,6 +175,14 @@ class _TreeBuilder(HTMLParser):
         if tag not in _VOID:
             self.stack.append(element)
 
+    def _end_across_blocks(self, place: int) -> None:
+        """End an inline element inside blocks. They stay open, free of formatting that hid them."""
+        inline = self.stack.pop(place)
+        if inline.tag in _FORMATTING and not (inline.is_displayed and inline.is_visible):
+            self.stack, hidden = self.stack[:place], self.stack[place:]
+            for element in hidden:
+                self._open(element.tag, element.attributes)
+
     def _find(self, tags: Container[str], scope: Container[str]) -> int:
         """The place on the stack of the innermost open element among ``tags``; 0 for none."""
         for place in range(len(self.stack) - 1, 0, -1):

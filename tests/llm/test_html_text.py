@@ -19,6 +19,9 @@ SPACING = {
     "<blockquote>a<p>b</blockquote>": "  a\n\n  b",
     "&lt;a&gt; &amp;&nbsp;&nbsp;&#233; 1 < 2 &copy": "<a> &  é 1 < 2 ©",
     '<div style="display:inline">a</div>b<i style="display: block">c</i>': "ab\nc",
+    '<p style="white-space: pre-line">a   b \n  <b>c\nd</b>': "a b\nc\nd",
+    "<textarea><b>a</b>  &amp;</textarea><xmp><i> &amp;</xmp>": "<b>a</b>  &\n\n<i> &amp;",
+    "a <textarea><never closed": "a <never closed",
 }
 IMPLIED_TAGS = {
     "<head><title>t</title><p>a<p>b<div>c</div>": "a\n\nb\n\nc",
@@ -36,12 +39,22 @@ VISIBILITY = {
     "<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>": "a\nb",
     "<template><p>x</template><noscript><div>x</noscript><p aria-hidden=true>a": "a",
     "<span hidden><span>x</span>x</span>a<![if x]>b<![junk]>c": "abc",
+    "a<!-->b<!--->c<!-- x --!>d<!-- x -- > x -->e": "abcde",
+    '<p style="display:none !important;display:block">x<p style="/* ; */display:none">x<p>a': "a",
+    '<p hidden style="display: block">a': "a",
+    "<b hidden><p>x</b>a</p>b": "a\n\nb",
+    '<body style="display: none">a': "a",
     "a<!-- never closed": "a",
     'a<a href="never closed': "a",
 }
 LISTS = {
     "<ul><li>a<li>b<ul><li>c</ul><li>d<br>e</ul>f": "- a\n- b\n  - c\n- d\n  e\n\nf",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=3>d</ol>": "9. a\n10. b\n    c\n3. d",
+    "<ol reversed><li>a<li hidden>x<li>b<ol><li>c</ol><li>d</ol>": "3. a\n2. b\n   1. c\n1. d",
+    "<ol type=a start=26><li>a<li>b<li type=A>c<li value=0>d</ol>": "z. a\naa. b\nAB. c\n0. d",
+    "<ol type=I start=1994><li>a<li value=4000>b</ol>": "MCMXCIV. a\n4000. b",
+    '<ul style="list-style: none"><li>a<li style="list-style-type: lower-roman">b': "a\nii. b",
+    "<ul type=square><li>a</ul>": "- a",
 }
 TABLES = {
     "<table><tr><th>Name<th>Qty<tr><td>Apple pie<td align=right>3</table>": (
@@ -52,6 +65,9 @@ TABLES = {
         "wide cell  z\na  b       c"
     ),
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<br>d<td>e</table>": "a  b\n   c  e\n   d",
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>": "a  b\n   c\n   d",
+    "<table><tfoot><tr><td>c<tbody><tr><td>b<thead><tr><td>a</table>": "a\nb\nc",
+    "<table align=right><tr align=right><td>a<tr><td>b<tr><td>ccc</table>": "  a\nb\nccc",
     "<table><caption>c</caption><thead><tr><td>a<tbody><tr><td>b</td>s</table>": "c\ns\na\nb",
     "<table><tr><td><table><td>a<td>b</table><td>c<tr><td>d<td>e</table>": "a  b  c\nd     e",
     f"<table><tr><td>menu<br>more<td>{'x' * 90}</table>": f"menu\nmore\n{'x' * 90}",
