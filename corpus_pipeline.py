@@ -5,12 +5,14 @@ tables. Rows keep their columns as they came, extra ones included, whatever thei
 last stage adds any: ``shard`` and ``slot``. Every stage reads texts whole, and turns an empty
 table into an empty table.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUT [--stages FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,10 @@ from faretally.llm.near_duplicates import drop_near_duplicates
 from faretally.llm.queries import SHARDS
 from faretally.llm.sharding import assign_shards, write_shards
 from faretally.session import build_session
-from faretally.sources.folders import refuse_existing
-from faretally.sources.scratch import discard_scratch
+from faretally.sources.folders import is_complete, refuse_existing
+from faretally.sources.scratch import discard_scratch, scratch_folder, scratch_scope
+
+log = logging.getLogger(__name__)
 
 _ORIGINAL = private("original")
 
@@ -80,11 +84,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back.
+
+    The results go to scratch space, or into subfolders of ``folder`` named after the stages. A
+    later run with that folder goes on after the last stage that is complete there, so it must be
+    given the same tables. A stage's working tables are removed as soon as its result is written.
+    """
+    folder = folder or scratch_folder(spark, "pipeline")
+    paths = [posixpath.join(folder, name) for name, _ in STAGES]
+    n_done = max((n for n, path in enumerate(paths, 1) if is_complete(spark, path)), default=0)
+    if n_done:
+        docs = spark.read.parquet(paths[n_done - 1])
+    else:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+    for (name, stage), path in zip(STAGES[n_done:], paths[n_done:]):
+        refuse_existing(spark, path)
+        with scratch_scope(spark):
+            before, docs = docs, save(stage(spark, docs, sf_dir), path)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows in, %d out", name, before.count(), docs.count())
     return docs
 
 
@@ -102,11 +121,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into shards of training data.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, to resume from")
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
     spark = build_session("corpus-pipeline")
     try:
         refuse_existing(spark, arguments.output)
-        write_shards(run(spark, arguments.tables), arguments.output)
+        write_shards(run(spark, arguments.tables, arguments.stages), arguments.output)
     finally:
         discard_scratch(spark)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faretally.session import configured
 from faretally.sources.scratch import materialize
+from faretally.sources.sinks import write_table
 from faretally.sources.tables import table_path
 
 _PRIVATE_SUFFIX = uuid.uuid4().hex[:8]
@@ -32,10 +33,10 @@ def private(name: str) -> str:
     return f"_{name}_{_PRIVATE_SUFFIX}"
 
 
-def save(df: DataFrame) -> DataFrame:
-    """Write an intermediate table to shared storage, and free the shuffle files that made it."""
+def save(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write a table to scratch space or a new ``path``, and free the shuffle files that made it."""
     with configured(df.sparkSession, _SAVE_SETTINGS):
-        return materialize(df)
+        return write_table(df, path) if path else materialize(df)
 
 
 def with_fields(df: DataFrame, record: Column) -> DataFrame:

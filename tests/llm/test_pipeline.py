@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from faretally.llm.frames import read_corpus_table, save
+from faretally.sources.folders import exists
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -64,6 +65,28 @@ def test_every_decision_reaches_the_written_shards(spark, corpus_dir, tmp_path):
         corpus_pipeline.main([corpus_dir, out])
 
 
+def test_a_failed_run_resumes_and_leaves_no_working_table(spark, corpus_dir, tmp_path, monkeypatch):
+    calls, working_files = [], []
+
+    def without(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            kept = save(docs.where(f"doc_id != {doc_id}"))
+            working_files.extend(kept.inputFiles())
+            return kept.where("raise_error('interrupted') IS NULL") if len(calls) == 2 else kept
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(4), without(7)])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    for _ in range(2):
+        resumed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+        assert sorted(row.doc_id for row in resumed.collect()) == [2, 3, 5, 6, 8]
+    assert calls == [1, 4, 4, 7]
+    assert working_files and not any(exists(spark, file) for file in working_files)
+
+
 def test_a_run_is_its_stages_in_order(spark, sample_dir):
     docs, counts = read_corpus_table(spark, sample_dir, "documents"), []
     for stage in STAGES.values():
