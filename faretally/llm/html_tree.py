@@ -168,7 +168,9 @@ class _TreeBuilder(HTMLParser):
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes, self.stack[-1])
-        if self.stack[-1].depth == MAX_DEPTH and tag not in _VOID:
+        is_too_deep = self.stack[-1].depth == MAX_DEPTH and tag not in _VOID
+        # The element that begins a hidden part stays open, so that its end tag can end that part.
+        if is_too_deep and self.stack[-1].is_displayed == self.stack[-2].is_displayed:
             self.stack.pop()
         if element.is_displayed:
             self.stack[-1].children.append(element)

@@ -96,6 +96,11 @@ def test_endless_nesting(opening):
     assert render_html(f"{opening}x " * 3000).count("x") == 3000
 
 
+@pytest.mark.parametrize("hidden", ["<b hidden><div>y</b>", "<div><span hidden><i>y<u>y</span>"])
+def test_a_hidden_part_ends_at_any_depth(hidden):
+    assert render_html(f"{hidden}x " * 1000).split() == ["x"] * 1000
+
+
 def test_absurd_character_numbers():
     assert render_html(f"a&#{'9' * 5000};&#{'0' * 5000}98;") == "a\ufffdb"
 
