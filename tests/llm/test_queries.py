@@ -6,7 +6,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from faretally.llm import queries
+from faretally.llm import personal_data, queries
+from faretally.operators import joins
 from faretally.session import configured
 from faretally.sources.tables import table_path
 from tests.llm.corpora import CLASHING_NAMES, arrow_table, prose, write_corpus
@@ -32,6 +33,32 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.source_mixture,
+        queries.near_duplicates,
+        queries.repeated_passages,
+        queries.personal_data_spans,
+    ],
+)
+def test_lookups_too_large_to_broadcast_give_the_same(spark, tmp_path, monkeypatch, query):
+    copies = [(10 + i, TEXT, "aa", "web") for i in range(20)]
+    others = [(30 + i, f"{prose(i % 10, 60)} 10.0.0.{i}", "aa", f"s{i % 3}") for i in range(40)]
+    data_dir = write_corpus(tmp_path, documents=[*ODD_TABLES["documents"], *copies, *others])
+    expected, refused = rows(query(spark, data_dir)), []
+
+    def never_fits(table, *_):
+        refused.append(table)
+        return False
+
+    for module in (joins, personal_data):
+        monkeypatch.setattr(module, "fits_broadcast", never_fits)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(rows(query(spark, data_dir)), expected)
+    assert refused
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_extra_columns_and_ansi_mode_do_not_matter(spark, tmp_path_factory, tmp_path, query):
     plain = query(spark, write_corpus(tmp_path_factory.mktemp("plain"), **ODD_TABLES))
