@@ -3,7 +3,8 @@
 Each shard owns many virtual nodes on a ring of 64-bit hashes, and a key belongs to the first node
 clockwise from its hash. Keys that find that shard full go on to the next node with room. The keys
 of one arc all take the same walk, so the walk is made once per arc, on counts, and each row finds
-its place in the outcome by its rank in the arc.
+its place in the outcome by its rank in the arc. Arcs grow with the table, so they are ranked in
+stretches of bounded size.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
-from faretally.llm.frames import count_below, literal_table, private
+from faretally.llm.frames import count_below, literal_table, private, save
+from faretally.operators.joins import broadcast_if_small
 from faretally.operators.ordering import sort_by_key, with_position
 from faretally.sources.sinks import write_table
 
 _POINT, _ARC, _TIE, _RANK, _LOT = map(private, ("point", "arc", "tie", "rank", "lot"))
+_STRETCH, _BEFORE = map(private, ("stretch", "before"))
 
-# Only repeated keys can fill an arc with this many times the mean, plus this many rows.
+# Only repeated keys can fill a stretch with this many times the mean, plus this many rows.
 _CROWDED_FACTOR, _CROWDED_ROWS = 32, 1000
 
 _LOT_FIELDS = (
@@ -49,31 +52,38 @@ def assign_shards(
     key: str = "doc_id",
     virtual_nodes: int = 256,
     slack: float = 0.0,
+    stretch_rows: int = 100_000,
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` in the shard, gapless from 0.
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. Without slack
     the counts are at most one apart. Slack buys fewer moves when a shard is added.
+    ``stretch_rows`` sizes the groups that one task ranks, and has no bearing on the result.
 
     Only ``key`` decides a row's place on the ring, so texts may be null, empty, long or equal.
     Null is a key like any other. Rows with the same key each get a slot, in the order of a hash
     of their content. An empty table stays empty. Other columns pass through, but those named
-    ``shard`` or ``slot`` are replaced. ``rows`` is read twice, first for its keys only.
+    ``shard`` or ``slot`` are replaced. ``rows`` is counted, read for its keys, and read whole.
     """
-    require_at_least(1, shards=shards, virtual_nodes=virtual_nodes)
+    require_at_least(1, shards=shards, virtual_nodes=virtual_nodes, stretch_rows=stretch_rows)
     require_at_least(0, slack=slack)
     points, owners = ring(shards, virtual_nodes)
     content = F.xxhash64(F.struct("*").cast("string"))
     placed = rows.select("*", F.xxhash64(key).alias(_POINT), content.alias(_TIE))
+    # Hashes are spread evenly, so their leading bits cut the ring into stretches of equal load.
+    bits = max((rows.count() // stretch_rows).bit_length(), 1)
     placed = placed.withColumn(_ARC, count_below(points, F.col(_POINT)) % len(points))
+    placed = placed.withColumn(_STRETCH, F.shiftright(_POINT, 64 - bits))
+    stretches = save(placed.groupBy(_ARC, _STRETCH).count())
 
     # One row per virtual node at most, whatever the size of the table.
-    sizes = dict(sorted(placed.groupBy(_ARC).count().collect()))
+    arcs = sorted(stretches.groupBy(_ARC).agg(F.sum("count"), F.max("count")).collect())
+    sizes = {arc: size for arc, size, _ in arcs}
     total = sum(sizes.values())
     lots, loads = walk_ring(sizes, owners, capacities(total, shards, slack))
 
-    limit = _CROWDED_FACTOR * total / len(points) + _CROWDED_ROWS
-    crowded = {arc: size for arc, size in sizes.items() if size > limit}
+    limit = _CROWDED_FACTOR * min(total / len(points), stretch_rows) + _CROWDED_ROWS
+    crowded = {arc: size for arc, size, fullest in arcs if fullest > limit}
     strides = [_stride(load) for load in loads]
     records = [
         {**lot._asdict(), "load": loads[lot.shard], "stride": strides[lot.shard]} for lot in lots
@@ -89,8 +99,8 @@ def assign_shards(
         "shard": F.coalesce(lot["shard"], unplanned),
         "slot": (arrival * lot["stride"] % lot["load"]).cast("bigint"),
     }
-    planned = _ranked(placed, crowded).join(F.broadcast(plan), in_lot, "left")
-    return planned.withColumns(place).drop(_POINT, _ARC, _TIE, _RANK, _LOT)
+    planned = _ranked(placed, stretches, crowded).join(F.broadcast(plan), in_lot, "left")
+    return planned.withColumns(place).drop(_POINT, _ARC, _STRETCH, _TIE, _RANK, _LOT)
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
@@ -143,11 +153,10 @@ def _stride(load: int) -> int:
     return next(step for step in count(golden_section) if math.gcd(step, load) == 1)
 
 
-def _ranked(placed: DataFrame, crowded: Mapping[int, int]) -> DataFrame:
+def _ranked(placed: DataFrame, stretches: DataFrame, crowded: Mapping[int, int]) -> DataFrame:
     """Number the rows of each arc from 0. Crowded arcs are sorted across many tasks."""
-    rank = F.row_number().over(Window.partitionBy(_ARC).orderBy(_POINT, _TIE)).cast("bigint") - 1
     if not crowded:
-        return placed.withColumn(_RANK, rank)
+        return _ranked_by_stretch(placed, stretches)
     is_crowded = F.col(_ARC).isin(list(crowded))
     packed = placed.where(is_crowded).select(
         F.struct("*").alias("row"), F.spark_partition_id().alias("origin")
@@ -156,4 +165,15 @@ def _ranked(placed: DataFrame, crowded: Mapping[int, int]) -> DataFrame:
     firsts = zip(crowded, accumulate(crowded.values(), initial=1))
     first_position = F.create_map(*(F.lit(number) for pair in firsts for number in pair))
     spread_out = numbered.select("row.*", F.col("pos") - first_position[F.col(f"row.{_ARC}")])
-    return placed.where(~is_crowded).withColumn(_RANK, rank).union(spread_out)
+    return _ranked_by_stretch(placed.where(~is_crowded), stretches).union(spread_out)
+
+
+def _ranked_by_stretch(placed: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Number each stretch on its own, going on from the rows of its arc that lie before it."""
+    so_far = F.sum("count").over(Window.partitionBy(_ARC).orderBy(_STRETCH))
+    offsets = stretches.select(_ARC, _STRETCH, (so_far - F.col("count")).alias(_BEFORE))
+    in_stretch = Window.partitionBy(_ARC, _STRETCH).orderBy(_POINT, _TIE)
+    rank = F.col(_BEFORE) + F.row_number().over(in_stretch) - 1
+    # If the offsets are too many to broadcast, the join and the window share one shuffle.
+    joined = placed.join(broadcast_if_small(offsets), [_ARC, _STRETCH], "left")
+    return joined.withColumn(_RANK, rank).select(placed["*"], _RANK)
