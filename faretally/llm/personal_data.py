@@ -44,6 +44,9 @@ _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # The words of a pattern lie within this many characters of the value.
 _CONTEXT_CHARS = 80
 
+# In UTF-32 every code point takes four bytes. Decoding drops one leading byte order mark.
+_POINT_BYTES, _BYTE_ORDER_MARK = 4, "\ufeff".encode("utf-32-be")
+
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, confidence: double>>"
 _TEXT_KEY, _FOUND = private("text_key"), private("found")
 
@@ -94,6 +97,35 @@ def find_personal_data(
     return found.withColumn("spans", spans).drop(_TEXT_KEY, _FOUND)
 
 
+def redact(found: DataFrame) -> DataFrame:
+    """Replace the ``spans`` in each ``text`` by marks such as ``[EMAIL]``, and drop that column.
+
+    ``found`` is a result of ``find_personal_data``, whose spans may have been filtered by kind or
+    confidence. Spans that overlap give one mark, that of the first. A text without spans, null and
+    empty ones included, stays as it is. The time grows in proportion to a text, however many spans
+    it has. Repeated rows each get their result, no rows give no rows, and columns pass through.
+    """
+    text, spans = F.col("text").cast("string"), F.col("spans")
+    # With starts and ends each sorted on their own, what lies between an end and the next start
+    # is outside all spans.
+    gap_starts = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("bigint"))
+
+    def masked(wide: Column) -> Column:
+        def gap_and_mark(start: Column, span: Column) -> Column:
+            offset = start * _POINT_BYTES
+            length = F.coalesce(span["start"] * _POINT_BYTES, F.length(wide)) - offset
+            gap = F.concat(F.lit(_BYTE_ORDER_MARK), wide.substr(offset + 1, length))
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(length >= 0, F.concat_ws("", F.decode(gap, "UTF-32"), mark))
+
+        return F.array_join(F.zip_with(gap_starts, spans, gap_and_mark), "")
+
+    # UTF-8 would be scanned from its start for every gap. The array has the text encoded once.
+    redacted = F.transform(F.array(F.encode(text, "UTF-32")), masked)[0]
+    clean = F.when(F.size(spans) > 0, redacted).otherwise(text)
+    return found.withColumn("text", clean).drop("spans")
+
+
 def score_values(graph: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Spread the ``confidence`` of known values over a graph of ``pattern, value`` edges.
 

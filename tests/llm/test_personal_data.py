@@ -4,9 +4,10 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
-from faretally.llm.personal_data import find_personal_data
+from faretally.llm.personal_data import find_personal_data, redact
 from faretally.llm.queries import personal_data_spans
 from tests.llm.corpora import assert_passes_columns_through, documents, read_records, write_corpus
 from tests.support import assert_same_rows, plan_of, rows
@@ -112,3 +113,44 @@ def test_no_rows_and_no_id(spark, records):
 def test_other_columns_pass_through(spark):
     docs = documents(spark, [(1, "a@b.cd"), (2, "clean")])
     assert_passes_columns_through(find_personal_data, docs, ["spans"])
+
+
+def with_spans(spark, cases):
+    """Texts with spans given as ``(kind, start, end)``."""
+    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    texts, spans = zip(*cases)
+    columns = {"start": range(len(cases)), "text": texts, "spans": pa.array(spans, pa.list_(span))}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def test_redaction_covers_every_span_and_nothing_else(spark):
+    cases = [
+        (None, [], None),
+        ("", [], ""),
+        ("abc", None, "abc"),
+        ("abc", [("ip", 0, 3)], "[IP]"),
+        ("abc", [("ip", 0, 3)], "[IP]"),
+        ("abcd", [("ip", 0, 1), ("card", 1, 3)], "[IP][CARD]d"),
+        ("abcdefgh", [("phone", 1, 6), ("ip", 2, 3), ("card", 4, 7)], "a[PHONE]h"),
+        ("abcd", [("email", 1, 2), ("card", 1, 3)], "a[EMAIL]d"),
+        ("\ufeff😀é1\ufeff😀", [("ip", 3, 4)], "\ufeff😀é[IP]\ufeff😀"),
+        ("é12 " * 200_000, [("ip", i, i + 2) for i in range(1, 800_000, 4)], "é[IP] " * 200_000),
+    ]
+    found = with_spans(spark, [case[:2] for case in cases])
+    assert sorted(rows(redact(found))) == [(place, case[2]) for place, case in enumerate(cases)]
+    assert redact(found.limit(0)).isEmpty()
+
+
+def test_redacted_samples_equal_masking_by_hand(spark, sample_dir):
+    found = find_personal_data(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    expected = []
+    for doc_id, text, spans in found.select("doc_id", "text", "spans").collect():
+        chars, covered_to = list(text or ""), 0
+        for kind, start, end, _ in spans:
+            if start >= covered_to:
+                chars[start], covered_to = f"[{kind.upper()}]", start + 1
+            chars[covered_to:end] = [""] * (end - covered_to)
+            covered_to = max(covered_to, end)
+        expected.append((doc_id, text and "".join(chars)))
+    assert any("[EMAIL]" in (text or "") for _, text in expected)
+    assert_same_rows(rows(redact(found).select("doc_id", "text")), expected)
