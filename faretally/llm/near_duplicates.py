@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.arguments import require_at_least
-from faretally.llm.arrays import map_texts
+from faretally.llm.arrays import map_texts, spread
 from faretally.llm.components import connected_components
 from faretally.llm.frames import private, save
 from faretally.llm.shingles import shingle_sets
@@ -132,14 +133,19 @@ def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     parts = F.when(F.col("is_pivot"), all_parts).otherwise(F.array(_part_of("parts")))
     links = _verified_links(members.withColumn("block", F.explode(parts)), texts, similarity)
 
-    divided = members.where(F.col("parts") > 1).select("group", "doc_id")
+    divided = members.where(F.col("parts") > 1).select("group", "parts", "doc_id")
     if divided.isEmpty():
         return links
     roots = connected_components(links)
     divided = _with_components(divided, roots)
     mixed = divided.groupBy("group").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
-    unsettled = join_by_key(divided, mixed, ["group"]).select("doc_id", "component_id").distinct()
-    rare = _rare_shingles(texts.join(unsettled, "doc_id"), similarity)
+    # Each document goes on in just one of its parts, beside texts that resemble it.
+    unsettled = (
+        join_by_key(divided, mixed, ["group"])
+        .groupBy("doc_id", "component_id")
+        .agg(F.min_by(F.xxhash64("group", _part_of("parts")), "group").alias("block"))
+    )
+    rare = _rare_shingles(save(texts.join(unsettled, "doc_id")), similarity)
     blocks = save(_blocks_across_components(_group_members(rare), similarity))
     return roots.union(_verified_links(blocks, texts, similarity))
 
@@ -160,28 +166,57 @@ def _rare_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     of either from their first common shingle on. A shingle whose rest is too short for a link,
     even to the smallest set in its bucket, is left out. Boilerplate comes last, and so drops away.
     """
-
-    def as_lists(texts: list[bytes]) -> list[np.ndarray]:
-        return [row.view(np.int64) for row in shingle_sets(texts, similarity.shingle_words).split()]
-
-    sets = docs.withColumn("shingles", map_texts(as_lists, F.col("text"), "array<bigint>"))
-    sets = save(sets.withColumn("text_key", F.xxhash64("text")).drop("text"))
-    entries = sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
-    entries = entries.withColumn("bucket", F.explode("shingles")).drop("shingles")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-
+    prefixes = save(_prefixes(docs, _shared_shingles(docs, similarity), similarity))
     percent, size, rest = similarity.threshold_percent, F.col("n_shingles"), F.col("rest")
-    from_frequent = Window.partitionBy("doc_id", "text_key").orderBy(F.desc("count"), "bucket")
-    prefixes = save(
-        join_by_key(entries, shared, ["bucket"])
-        .withColumn("rest", F.row_number().over(from_frequent).cast("bigint"))
-        .where(100 * rest >= percent * size)
-    )
     smallest = prefixes.groupBy("bucket").agg(F.min(size).alias("smallest"))
     can_link = (100 + percent) * rest >= percent * (size + F.col("smallest"))
     return join_by_key(prefixes, smallest, ["bucket"]).where(can_link)
 
 
+def _shared_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block's shingles that several texts have, with their ``count`` over all blocks.
+
+    A shingle is listed once for a block, however many near copies have it there.
+    """
+
+    def count_block(block: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].to_pylist(), similarity.shingle_words)
+        hashes, counts = np.unique(sets.hashes.view(np.int64), return_counts=True)
+        key = pa.repeat(block["block"][0], len(hashes))
+        return pa.table({"block": key, "bucket": hashes, "held": counts})
+
+    returns = "block bigint, bucket bigint, held bigint"
+    held = save(docs.select("block", "text").groupBy("block").applyInArrow(count_block, returns))
+    shared = held.groupBy("bucket").agg(F.sum("held").alias("count")).where(F.col("count") > 1)
+    return join_by_key(held.drop("held"), shared, ["bucket"])
+
+
+def _prefixes(docs: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared shingles of each text whose ``rest`` reaches the threshold of the text's size."""
+
+    def cut_block(block: pa.Table, counts: pa.Table) -> pa.Table:
+        sets = shingle_sets(block["text"].to_pylist(), similarity.shingle_words)
+        from_frequent = counts.sort_by([("count", "descending"), ("bucket", "ascending")])["bucket"]
+        places = pc.index_in(sets.hashes.view(np.int64), from_frequent).fill_null(-1).to_numpy()
+        owners, places = sets.owners()[places >= 0], places[places >= 0]
+        places = places[np.lexsort((places, owners))]
+        rest = spread(np.bincount(owners))[1] + 1
+        in_prefix = 100 * rest >= similarity.threshold_percent * sets.sizes[owners]
+        owners = owners[in_prefix]
+        return pa.table(
+            {
+                "bucket": from_frequent.take(places[in_prefix]),
+                "doc_id": block["doc_id"].take(owners),
+                "component_id": block["component_id"].take(owners),
+                "n_shingles": sets.sizes[owners],
+                "rest": rest[in_prefix],
+            }
+        )
+
+    returns = "bucket bigint, doc_id bigint, component_id bigint, n_shingles bigint, rest bigint"
+    return docs.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut_block, returns)
+
+
 def _blocks_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Blocks of two parts each, in which all members of a group meet that are not yet connected.
 

@@ -13,6 +13,7 @@ from faretally.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from faretally.llm.shingles import ShingleSets, shingle_sets
 from faretally.llm.superminhash import signatures
 from faretally.llm.verification import spanning_links
+from faretally.operators.joins import join_by_key
 from tests.llm.corpora import (
     assert_passes_columns_through,
     documents,
@@ -128,6 +129,23 @@ def test_groups_too_large_for_a_task_lose_no_link(spark):
     assert_same_rows(rows(found), brute_force_groups(dict(enumerate(texts)), 4))
 
 
+def test_a_large_group_of_near_copies_is_not_joined_shingle_by_shingle(spark, monkeypatch):
+    # The texts are made up. The last ten share bands with the others, but are linked to none.
+    base = prose("base", 300)
+    texts = dict(enumerate(edited(base, i, 2 if i < 150 else 10) for i in range(160)))
+    joined_rows = []
+
+    def counted_join(*arguments):
+        joined = join_by_key(*arguments)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("faretally.llm.near_duplicates.join_by_key", counted_join)
+    docs, expected = documents(spark, texts.items()), brute_force_groups(texts, 5)
+    assert_same_rows(rows(near_duplicate_groups(docs, Similarity(block_shingles=20_000))), expected)
+    assert max(joined_rows) < sum(n_shingles for _, n_shingles, *_ in expected) / 4
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long = prose("long", 200_000)
