overlapping_trips: leave out trips that overlap nothing first

Symptom: overlapping_trips shuffled more than five times the size of the trips table.
Evidence: On 1,013,201 trips (0.03 GB) it wrote 185 MB of shuffle and read 215 MB. Every trip went through five shuffles, three of them as a start and an end row, though only 99,187 overlap another.
Fix: One window per cab now leaves out the trips that overlap nothing, before copies are dropped and overlaps measured. A cab with over 100,000 trips, or over one task's share, skips the window and is spread over ranges as before; only the ids of such cabs are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 219 s, shuffle 1.94 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.63 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 403 -> 134 MB; at 6 GB of input CPU 1422 -> 434 s, shuffle 11.71 -> 2.73 GB, spill 3.98 -> 0.00 GB, read 1.35 -> 3.76 GB, longest task 19 -> 4 s, peak JVM execution memory of a task 1208 -> 268 MB; with hot keys, at 1 GB of input CPU 348 -> 241 s, shuffle 1.89 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.62 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 403 -> 152 MB.

@@ -2,11 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretally.functions.dates import MICROS_PER_SECOND, epoch_micros
+from faretally.operators.aggregates import count_by_key
+from faretally.operators.joins import broadcast_if_small, join_by_key
 from faretally.operators.ordering import sorted_ranges, with_running_sums
+from faretally.sources.scratch import checkpoint
+
+# The most spans of one key that are put into one window, and so into one task.
+WINDOW_LIMIT = 100_000
+
+
+def overlap_candidates(
+    spans: DataFrame, key: str, start: str, end: str, window_limit: int = WINDOW_LIMIT
+) -> DataFrame:
+    """Leave out spans that overlap no other of their key, as they bear on no other's figures.
+
+    A key with more than ``window_limit`` spans, or more than one task's share of all, keeps them
+    all and is not shuffled. Each span must end after it starts. ``spans`` is read up to three
+    times, so save it first if it is costly to compute.
+    """
+    sizes = checkpoint(count_by_key(spans, [key]))
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = sizes.agg(F.zeroifnull(F.sum("freq"))).first()[0] // tasks
+    large = broadcast_if_small(sizes.where(F.col("freq") > min(window_limit, share)).select(key))
+
+    by_start = Window.partitionBy(key).orderBy(start)
+    latest_end = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead(start).over(by_start)
+    overlapping = (
+        join_by_key(spans, large, [key], "anti")
+        .withColumn("_overlaps", (latest_end > F.col(start)) | (next_start < F.col(end)))
+        .where("_overlaps")
+        .drop("_overlaps")
+    )
+    return overlapping.unionByName(join_by_key(spans, large, [key], "semi"))
 
 
 def measure_overlaps(spans: DataFrame, key: str, span_id: str, start: str, end: str) -> DataFrame:

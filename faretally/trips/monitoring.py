@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faretally.functions.dates import micros_between, month_start, whole_periods
 from faretally.operators.aggregates import count_by_key, row_count
 from faretally.operators.joins import join_lookup
-from faretally.operators.overlaps import measure_overlaps
+from faretally.operators.overlaps import measure_overlaps, overlap_candidates
 from faretally.operators.quantiles import exact_quantiles, value_counts
 from faretally.sources.scratch import checkpoint, materialize
 from faretally.trips.feed import distinct_trips, is_usable, trip_day, with_fleet
@@ -64,7 +64,8 @@ def feed_quality(trips: DataFrame, cabs: DataFrame) -> DataFrame:
 def double_billed(trips: DataFrame) -> DataFrame:
     """The trips that overlap another of their cab: a sign of double billing or a shared meter."""
     timed = trips.where(F.isnotnull("cab_id") & (F.col("pickup_at") < F.col("dropoff_at")))
-    spans = distinct_trips(timed).select("trip_id", "cab_id", "earnings", "pickup_at", "dropoff_at")
+    timed = timed.select("trip_id", "cab_id", "earnings", "pickup_at", "dropoff_at")
+    spans = distinct_trips(overlap_candidates(timed, "cab_id", "pickup_at", "dropoff_at"))
     return (
         measure_overlaps(spans, "cab_id", "trip_id", "pickup_at", "dropoff_at")
         .where(F.col("overlap_count") > 0)

@@ -16,6 +16,7 @@ from faretally.operators import joins, ordering, ranking
 from faretally.operators.clipping import ClipRule, sigma_clip
 from faretally.operators.copies import copied_groups
 from faretally.operators.itemsets import frequent_itemsets
+from faretally.operators.overlaps import measure_overlaps, overlap_candidates
 from faretally.operators.quantiles import exact_quantiles, value_counts
 from faretally.operators.rows import filter_complete, swap_columns
 from faretally.operators.sessions import sessionize
@@ -125,6 +126,27 @@ def test_sessions_equal_a_walk_through_the_spans(spark, rng):
     assert_same_rows(rows(sessionize(df, ["key"], "start", "end", 7200, [], "spans")), expected)
 
 
+@pytest.mark.parametrize("window_limit", [0, 30, 9999])
+def test_only_lone_spans_of_small_keys_are_left_out(spark, rng, window_limit):
+    def hour(number):
+        return datetime(1969, 12, 20) + timedelta(hours=number)
+
+    sizes, expected = Counter({"hot": 400, "a": 31, "b": 30, None: 20, "single": 1}), []
+    starts = [(key, rng.randrange(5 * sizes[key])) for key in sizes.elements()]
+    timed = [(key, range(at, at + rng.choice([1] * 9 + [2, 20]))) for key, at in starts]
+    for i, (key, hours) in enumerate(timed):
+        met = [{*hours} & {*other} for j, (k, other) in enumerate(timed) if k == key and j != i]
+        if any(met) or key == "hot" or sizes[key] > window_limit:
+            expected.append((i, key, sum(map(bool, met)), 3600.0 * len(set().union(*met))))
+
+    spans = spark.createDataFrame(
+        [(i, key, hour(hours.start), hour(hours.stop)) for i, (key, hours) in enumerate(timed)],
+        "id int, key string, start timestamp_ntz, end timestamp_ntz",
+    )
+    candidates = overlap_candidates(spans, "key", "start", "end", window_limit)
+    assert_same_rows(rows(measure_overlaps(candidates, "key", "id", "start", "end")), expected)
+
+
 def test_quantiles_are_the_values_at_their_ranks(spark, rng):
     records = [(rng.choice(KEYS), rng.choice([rng.random(), 0.5, -1.0])) for _ in range(1500)]
     records += [("single", 7.0)]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the results alone do not show."""
 
 import re
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from faretally.session import configured
 from faretally.sources.tables import read_table
 from faretally.trips.audits import repeated_line_overcount
 from faretally.trips.feed import usable_trips
-from tests.support import assert_matches_sql, plan_of, rows
+from tests.support import assert_matches_sql, plan_of, rows, write_tables
 
 
 def shuffles(plan: str) -> int:
@@ -87,6 +88,30 @@ def test_only_suspects_are_compared_if_they_are_few(spark, awkward_dir, broadcas
     assert_matches_sql(result, awkward_dir, audits.REPEATED_TRIP_OVERCOUNT_SQL)
 
 
+def test_trips_that_overlap_nothing_are_not_sorted_into_ranges(spark, tmp_path, monkeypatch):
+    sorted_rows = []
+
+    def counted_ranges(*arguments):
+        ranges = sorted_ranges(*arguments)
+        sorted_rows.append(ranges.count())
+        return ranges
+
+    def trip(trip_id, cab_id, *hours):
+        start, end = (datetime(2024, 1, 1) + timedelta(hours=hour) for hour in hours)
+        return {"trip_id": trip_id, "cab_id": cab_id, "pickup_at": start, "dropoff_at": end}
+
+    monkeypatch.setattr("faretally.operators.overlaps.sorted_ranges", counted_ranges)
+    # The trips are made up. Each cab's follow one another, and one lasts for decades.
+    trips = [trip(i, i % 40, i // 40, i // 40 + 1) for i in range(400)]
+    trips += [trips[0], trips[1], trip(400, 0, -200_000, 0.5)]
+    trips += [trip(401, None, 0, 1), trip(402, None, 0, 1), trip(403, 2, 1, 1), trip(404, 2, 3, 1)]
+    trips += [trip(405, 2, 0, 1) | {"pickup_at": None}, trip(406, 2, 0, 1) | {"dropoff_at": None}]
+    result = audits.overlapping_trips(spark, write_tables(tmp_path, trips=trips))
+    assert sorted(rows(result)) == [(0, 0, 1, 1800.0, None), (400, 0, 1, 1800.0, None)]
+    # The starts and ends of those two, and of the trip that meets only its own copy.
+    assert sorted_rows == [6]
+
+
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
