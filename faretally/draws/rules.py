number_gaps: drop copies and order the draws in one shuffle

Symptom: number_gaps shuffled more than four times the size of the draws table.
Evidence: On 707,701 draws (0.02 GB) it wrote 73 MB of shuffle and read 102 MB. Dropping redelivered draws took a 29 MB shuffle of its own, which the sort read twice before shuffling the draws again.
Fix: The draws are spread by range first, and copies are dropped as neighbours in the sort. If one draw's copies would crowd a task, they are dropped before any shuffle, as they were. consecutive_draw_overlap numbers its draws the same way. Nothing new is broadcast.
Effect: at 1 GB of input CPU 270 -> 250 s, shuffle 0.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 913 -> 793 s, shuffle 4.09 -> 2.04 GB, spill 1.95 -> 1.83 GB, read 0.73 -> 1.85 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 940 -> 1208 MB; with hot keys, at 1 GB of input CPU 255 -> 256 s, shuffle 0.70 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -5,12 +5,15 @@ The feed delivers some draws again as identical rows. Each ``draw_id`` counts on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretally.functions.columns import with_columns_once
 from faretally.functions.numbers import has_non_integer_token, integer_tokens
 from faretally.operators.joins import join_lookup
+from faretally.operators.ordering import distinct_rows
 
 
 def check_draws(draws: DataFrame, games: DataFrame) -> DataFrame:
@@ -45,11 +48,12 @@ def rule_violations(draws: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def valid_draws(draws: DataFrame, games: DataFrame, *columns: str) -> DataFrame:
-    """Each proper draw once: ``draw_id``, ``game_id``, sorted ``values`` and the given columns."""
-    return (
-        check_draws(draws, games)
-        .where(F.isnull("reason"))
-        .select("draw_id", "game_id", "values", *columns)
-        .distinct()
-    )
+def valid_draws(
+    draws: DataFrame, games: DataFrame, *columns: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Each proper draw once: ``draw_id``, ``game_id``, sorted ``values`` and the given columns.
+
+    ``order`` names the columns that the caller goes on to sort by, as in ``distinct_rows``.
+    """
+    proper = check_draws(draws, games).where(F.isnull("reason"))
+    return distinct_rows(proper.select("draw_id", "game_id", "values", *columns), order)

@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from faretally.draws.rules import valid_draws
 from faretally.operators.aggregates import count_by_key, row_count
-from faretally.operators.ordering import CHUNK_BITS, chunk_of, with_position, with_previous
+from faretally.operators.ordering import (
+    CHUNK_BITS,
+    chunk_of,
+    partition_for_sort,
+    with_position,
+    with_previous,
+)
 
 
 def numbered_draws(draws: DataFrame, games: DataFrame) -> DataFrame:
     """The proper draws that have a time. Within a game, ``pos`` rises by one from draw to draw."""
-    timed = valid_draws(draws.where(F.isnotnull("drawn_at")), games, "drawn_at")
-    return with_position(timed, ["game_id", "drawn_at", "draw_id"])
+    order = ["game_id", "drawn_at", "draw_id"]
+    timed = partition_for_sort(draws.where(F.isnotnull("drawn_at")), order)
+    return with_position(valid_draws(timed, games, "drawn_at", order=order), order)
 
 
 def gaps(draws: DataFrame, games: DataFrame, chunk_bits: int = CHUNK_BITS) -> DataFrame:

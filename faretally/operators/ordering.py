@@ -33,6 +33,31 @@ def sort_by_key(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def partition_for_sort(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread rows by range, so that ``distinct_rows`` and a sort by the keys share one shuffle.
+
+    Rows with equal keys meet in one task. If they would double a task's share, the rows stay where
+    they are, so that copies are dropped before any shuffle. ``df`` is read up to three times,
+    twice only for its keys.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = df.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks))).count()
+    is_even = loads.agg(F.max("count") <= 2 * F.sum("count") / tasks).first()[0]
+    return df.repartitionByRange(*keys) if is_even else df
+
+
+def distinct_rows(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Each different row once. Name the ``order`` of a sort that follows, to let it do the work.
+
+    Copies are neighbours in that sort, so the task needs no hash table beside it.
+    """
+    if not order:
+        return df.distinct()
+    others = [column for column in df.columns if column not in order]
+    copy = F.row_number().over(Window.partitionBy(*order, *others).orderBy(*order))
+    return df.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
+
+
 def sorted_ranges(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
     """Sort and save the rows, marking each with its ``RANGE`` and ``ROW``.
 

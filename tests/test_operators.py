@@ -24,7 +24,7 @@ from faretally.plans import draws as draw_plans
 from faretally.plans.models import clipped_earning_rates
 from faretally.session import configured
 from faretally.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_same_rows, query_rows, rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, query_rows, rows
 
 KEYS = ["hot"] * 5 + ["a", "b", None]
 
@@ -87,6 +87,20 @@ def test_draw_sequences_do_not_depend_on_the_chunks(spark, awkward_dir, chunk_bi
     assert_matches_sql(overlaps, awkward_dir, draw_plans.CONSECUTIVE_DRAW_OVERLAP_SQL)
 
 
+def test_copies_and_incomplete_draws_take_no_place(spark):
+    # The draws are made up. All share one instant, and the last id comes again with another.
+    noon, later = datetime(2024, 1, 1, 12), datetime(2024, 1, 2)
+    proper = [(i, 1, noon, "1 2") for i in range(1, 201)] + [(200, 1, later, "1 2")]
+    odd = [(7, 1, noon, "02\t+1"), (301, None, noon, "1 2"), (302, 2, noon, "1 2")]
+    odd += [(303, 1, None, "1 2"), (304, 1, noon, None), (305, 1, noon, ""), (306, 1, noon, "1 1")]
+    names = ("draw_id", "game_id", "drawn_at", "numbers")
+    draws = frame(spark, "draws", [dict(zip(names, draw)) for draw in proper + odd + proper])
+    games = frame(spark, "games", [{"game_id": 1, "pick_count": 2, "max_number": 9}])
+    assert sorted(rows(sequences.numbered_draws(draws, games))) == [
+        (pos, draw_id, 1, [1, 2], at) for pos, (draw_id, _, at, _) in enumerate(proper, 1)
+    ]
+
+
 def test_as_of_takes_the_latest_day_not_after_the_left_one(spark, rng):
     days = [date(2024, 1, 1) + timedelta(days=offset) for offset in range(20)]
     left = [(index, rng.choice(KEYS), rng.choice([*days, None])) for index in range(200)]

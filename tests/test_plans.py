@@ -6,12 +6,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from faretally.draws.sequences import numbered_draws
 from faretally.incremental.batches import batches_by_arrival
 from faretally.operators.joins import join_lookup, key_filter
 from faretally.operators.ordering import RANGE, sort_by_key, sorted_ranges
 from faretally.plans import audits, basics, draws, earnings
 from faretally.session import configured
-from faretally.sources.tables import read_table
+from faretally.sources.scratch import checkpoint
+from faretally.sources.tables import read_table, read_tables
 from faretally.trips.audits import repeated_line_overcount
 from faretally.trips.feed import usable_trips
 from tests.support import assert_matches_sql, plan_of, rows, write_tables
@@ -112,6 +114,28 @@ def test_trips_that_overlap_nothing_are_not_sorted_into_ranges(spark, tmp_path,
     assert sorted_rows == [6]
 
 
+@pytest.mark.parametrize(("copies", "exchanges"), [(3, ["range"]), (5000, ["range", "hash"])])
+def test_draws_are_numbered_in_one_shuffle_unless_copies_would_crowd_a_task(
+    spark, sample_dir, monkeypatch, copies, exchanges
+):
+    plans = []
+
+    def recorded_checkpoint(df):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    delivered, games = read_tables(spark, sample_dir, "draws", "games")
+    expected = sorted(rows(numbered_draws(delivered, games)))
+    first = delivered.where(F.col("draw_id") == expected[0][1])
+    again = first.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
+    monkeypatch.setattr("faretally.operators.ordering.checkpoint", recorded_checkpoint)
+    assert sorted(rows(numbered_draws(delivered.union(again), games))) == expected
+    [plan] = plans
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == exchanges
+    assert re.search("WindowGroupLimit .* Partial", plan) or "hash" not in exchanges
+    assert "HashAggregate" not in plan
+
+
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
