@@ -140,12 +140,12 @@ def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     divided = _with_components(divided, roots)
     mixed = divided.groupBy("group").agg(_is_mixed().alias("is_mixed")).where("is_mixed")
     # Each document goes on in just one of its parts, beside texts that resemble it.
-    unsettled = (
+    unsettled = save(
         join_by_key(divided, mixed, ["group"])
         .groupBy("doc_id", "component_id")
         .agg(F.min_by(F.xxhash64("group", _part_of("parts")), "group").alias("block"))
     )
-    rare = _rare_shingles(save(texts.join(unsettled, "doc_id")), similarity)
+    rare = _rare_shingles(save(join_lookup(texts, unsettled, ["doc_id"])), similarity)
     blocks = save(_blocks_across_components(_group_members(rare), similarity))
     return roots.union(_verified_links(blocks, texts, similarity))
 

@@ -1,6 +1,7 @@
 """SuperMinHash, verified links and their components, against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -14,6 +15,7 @@ from faretally.llm.shingles import ShingleSets, shingle_sets
 from faretally.llm.superminhash import signatures
 from faretally.llm.verification import spanning_links
 from faretally.operators.joins import join_by_key
+from faretally.session import configured
 from tests.llm.corpora import (
     assert_passes_columns_through,
     documents,
@@ -24,7 +26,7 @@ from tests.llm.corpora import (
     sql_rows,
     words,
 )
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, recorded_plans, rows
 
 
 def brute_force_groups(texts: dict[int, str], width: int) -> list[tuple]:
@@ -51,6 +53,13 @@ def unabridged_signature(hashes: np.ndarray, slots: int) -> list[int]:
     return signature
 
 
+def shuffled_columns(plans: list[str], key: str) -> list[list[str]]:
+    """The columns that each shuffle by just that key carries, in the order of the plans."""
+    exchanges = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: (.*)", "".join(plans))
+    names = re.compile(r"(\w+)#").findall
+    return [names(columns) for columns, keys in exchanges if set(names(keys)) == {key}]
+
+
 @pytest.mark.parametrize("width", [1, 4, 5])
 def test_hashed_shingles_overlap_like_the_shingles_themselves(width):
     texts = ["", " \t\n", "a", "A\x0bb", "a b", "a\xa0b", "É é", "a\0", "x" * 17, "x" * 16 + "y"]
@@ -146,6 +155,24 @@ def test_a_large_group_of_near_copies_is_not_joined_shingle_by_shingle(spark, mo
     assert max(joined_rows) < sum(n_shingles for _, n_shingles, *_ in expected) / 4
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_texts_are_not_shuffled_to_pick_a_few_for_the_exact_search(spark, monkeypatch, fits):
+    # The texts are made up. The last five share bands with the others, but are linked to none.
+    base = prose("base", 300)
+    texts = dict(enumerate(edited(base, i, 2 if i < 40 else 10) for i in range(45)))
+    expected = brute_force_groups(texts, 5)
+    docs = documents(spark, [*texts.items(), (44, texts[44]), (1, None), (None, base), (45, "")])
+    expected += [expected[44], (1, 0, 0, False), (None, 296, None, True), (45, 0, 45, True)]
+
+    monkeypatch.setattr("faretally.operators.joins.fits_broadcast", lambda *_: fits)
+    only_if_measured = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, only_if_measured), recorded_plans() as plans:
+        found = rows(near_duplicate_groups(docs, Similarity(block_shingles=10_000)))
+    assert_same_rows(found, expected)
+    assert any("FlatMapCoGroupsInArrow" in plan for plan in plans)
+    assert any("text" in columns for columns in shuffled_columns(plans, "doc_id")) != fits
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long = prose("long", 200_000)
