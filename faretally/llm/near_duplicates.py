@@ -112,9 +112,14 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _band_buckets(originals: DataFrame) -> DataFrame:
-    """One row per document and band. So far, each document is a component of its own."""
-    bucket, component = F.explode("bands").alias("bucket"), F.col("doc_id").alias("component_id")
-    return originals.select(bucket, "doc_id", "n_shingles", component)
+    """One row per document and shared band. So far, each document is a component of its own.
+
+    Most buckets hold a single document. Counting them first shuffles only their keys.
+    """
+    entries = originals.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
+    shared = save(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    entries = save(join_lookup(entries, shared, ["bucket"], "semi"))
+    return entries.withColumn("component_id", F.col("doc_id"))
 
 
 def _candidate_texts(texts: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:

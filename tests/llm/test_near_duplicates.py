@@ -14,7 +14,7 @@ from faretally.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from faretally.llm.shingles import ShingleSets, shingle_sets
 from faretally.llm.superminhash import signatures
 from faretally.llm.verification import spanning_links
-from faretally.operators.joins import join_by_key
+from faretally.operators.joins import join_by_key, join_lookup
 from faretally.session import configured
 from tests.llm.corpora import (
     assert_passes_columns_through,
@@ -173,6 +173,27 @@ def test_texts_are_not_shuffled_to_pick_a_few_for_the_exact_search(spark, monkey
     assert any("text" in columns for columns in shuffled_columns(plans, "doc_id")) != fits
 
 
+def test_bands_of_a_single_text_are_shuffled_as_bare_keys(spark, monkeypatch):
+    # The texts are made up. Only 0 and 50 resemble each other, and the two texts of id 1.
+    records = [(i, prose(i, 100)) for i in range(50)]
+    records += [(50, edited(prose(0, 100), 0, 1)), (1, edited(prose(1, 100), 1, 1))]
+    docs = documents(spark, [*records, (None, prose(2, 100)), (51, None), (52, "")])
+    expected = [(i, 96, i % 50, i < 50) for i, _ in records]
+    expected += [(None, 96, None, True), (51, 0, 51, True), (52, 0, 52, True)]
+    given_a_pivot = set()
+
+    def recorded_lookup(entries, lookup, *arguments):
+        if "group" in lookup.columns:
+            given_a_pivot.update(row.doc_id for row in entries.collect())
+        return join_lookup(entries, lookup, *arguments)
+
+    monkeypatch.setattr("faretally.llm.near_duplicates.join_lookup", recorded_lookup)
+    with recorded_plans() as plans:
+        assert_same_rows(rows(near_duplicate_groups(docs)), expected)
+    assert shuffled_columns(plans, "bucket")[0] == ["bucket", "count"]
+    assert given_a_pivot == {0, 1, 50}
+
+
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     long = prose("long", 200_000)
